@@ -1,0 +1,171 @@
+"""Training rows packed into random shards of bounded size, for jobs that pass over them often.
+
+Tree training is limited by how often the cluster must agree, not by arithmetic: choosing each split
+from statistics of the whole table takes a Spark job per tree level, thousands for one model. Here a
+tree's splits are searched on one shard, a different one from tree to tree, and its leaf values come
+from all shards. That takes two jobs for a forest, and two per stage of boosting.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forecourt.domain import FEATURES
+from forecourt.models.ensemble import Tree
+from forecourt.operators.design import ENCODED
+from forecourt.operators.one_hot import Layout
+from forecourt.runtime import checkpointed
+
+SHARD_ROWS = 32_768
+MIN_SHARDS = 4
+SHARDS_PER_TASK = 64
+
+# More shards than any model has trees: all are random, so any of them is as good as another.
+MAX_SHAPERS = 10_000
+
+# Sums are exchanged as integers in these units. Unlike floats, they add up to the same bits in any
+# order, so a rerun breaks ties between splits the same way on any cluster.
+_UNIT = 2.0**-20
+_DIRECT_COLLECT_BYTES = 16 * 2**20
+
+_SHARD_SCHEMA = "number int, inputs binary, copies binary, target binary, shapes binary"
+_SUMS_SCHEMA = "item int, sums binary"
+
+
+class Shard(NamedTuple):
+    """Distinct training rows: a (fields, cars) block, how often each car occurs, and its target."""
+
+    number: int
+    inputs: np.ndarray
+    copies: np.ndarray
+    target: np.ndarray
+
+
+@dataclass(frozen=True)
+class Shards:
+    """A table with one row per shard, in ``tasks`` partitions.
+
+    ``shapers`` lists shards that can be asked to shape trees. Targets start as log prices less
+    ``centre``.
+    """
+
+    table: DataFrame
+    tasks: int
+    shapers: list[int]
+    layout: Layout
+    centre: float
+
+    def only(self, numbers: Iterable[int]) -> "Shards":
+        """The named shards, for a step that the others have no part in."""
+        return replace(self, table=self.table.where(F.col("number").isin(set(numbers))))
+
+    def update(self, step: Callable[[Shard], tuple[Shard, dict[int, Tree]]]) -> "Shards":
+        """Replace each shard by what ``step`` makes of it, along with any trees it shaped."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_to_arrow(*step(shard)) for shard in _from_arrow(batches))
+
+        return replace(self, table=self.table.drop("shapes").mapInArrow(run, _SHARD_SCHEMA))
+
+    def shapes(self) -> list[Tree]:
+        """The trees shaped in the last update, in the order of their numbers."""
+        found = {}
+        for blob in self.table.select("shapes").dropna().toArrow()["shapes"].to_pylist():
+            found |= pickle.loads(blob)
+        return [Tree(*found[number]) for number in sorted(found)]
+
+    def total(self, measure: Callable[[Shard], Iterable[np.ndarray]], n_values: int) -> list[np.ndarray]:
+        """Sum over all shards the flat arrays that ``measure`` yields, ``n_values`` numbers in all."""
+
+        def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            measured = (entry for shard in _from_arrow(batches) for entry in enumerate(measure(shard)))
+            return _add_up((item, np.rint(values / _UNIT).astype(np.int64)) for item, values in measured)
+
+        partial = self.table.drop("shapes").mapInArrow(within_task, _SUMS_SCHEMA)
+        if 8 * n_values * self.tasks > _DIRECT_COLLECT_BYTES:
+            partial = partial.repartition("item").mapInArrow(lambda batches: _add_up(_entries(batches)), _SUMS_SCHEMA)
+        totals = dict(_entries(_add_up(_entries(partial.toArrow().to_batches()))))
+        return [totals[item] * _UNIT for item in sorted(totals)]
+
+
+def pack(rows: DataFrame, layout: Layout, n_rows: int, centre: float) -> Shards:
+    """Deal about ``n_rows`` encoded rows into shards by a hash of their values.
+
+    Equal rows are counted first and stored once, so no group of copies can swell a shard. Inputs
+    are kept in single precision, which also sheds the summation noise in the encodings.
+    """
+    count = max(MIN_SHARDS, math.ceil(n_rows / SHARD_ROWS))
+    tasks = min(count, max(2 * rows.sparkSession.sparkContext.defaultParallelism, count // SHARDS_PER_TASK))
+    values = [*(F.col(ENCODED[field]).cast("float").alias(field) for field in FEATURES), "log_price"]
+
+    def to_shard(key: tuple, group: pa.Table) -> pa.Table:
+        inputs = np.stack([group[field].to_numpy() for field in FEATURES])
+        target, copies = group["log_price"].to_numpy(), group["count"].to_numpy().astype(float)
+        order = np.lexsort([target, *inputs])
+        shard = Shard(key[0].as_py(), inputs[:, order], copies[order], target[order] - centre)
+        return pa.Table.from_batches([_to_arrow(shard, {})])
+
+    table = checkpointed(
+        rows.groupBy(*values)
+        .count()
+        .withColumn("shard", F.pmod(F.xxhash64(*FEATURES, "log_price"), F.lit(count)).cast("int"))
+        .repartitionById(tasks, "shard")
+        .groupBy("shard")
+        .applyInArrow(to_shard, _SHARD_SCHEMA)
+    )
+    shapers = [row.number for row in table.select("number").orderBy("number").limit(MAX_SHAPERS).collect()]
+    if not shapers:
+        raise ValueError("there are no rows to fit or to validate trees on")
+    return Shards(table, tasks, shapers, layout, centre)
+
+
+def leaf_sums(shape: Tree, leaves: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The weight that reaches each node as a leaf, followed by the weighted target that does."""
+    return np.concatenate([np.bincount(leaves, term, len(shape.left)) for term in (weight, weight * target)])
+
+
+def leaf_means(sums: np.ndarray) -> np.ndarray:
+    """The mean target of each leaf in :func:`leaf_sums`."""
+    weight, moment = sums.reshape(2, -1)
+    return moment / np.maximum(weight, 1)
+
+
+def fill_leaves(shape: Tree, sums: np.ndarray) -> Tree:
+    """Finish a tree from the :func:`leaf_sums` of all shards."""
+    row_count = np.rint(sums[: len(shape.left)]).astype(np.int64)
+    for level in reversed(list(shape.levels())):
+        row_count[level] = row_count[shape.left[level]] + row_count[shape.right[level]]
+    return shape._replace(value=leaf_means(sums), row_count=row_count)
+
+
+def _to_arrow(shard: Shard, shapes: dict[int, Tree]) -> pa.RecordBatch:
+    blobs = {name: getattr(shard, name).tobytes() for name in ("inputs", "copies", "target")}
+    blobs["shapes"] = pickle.dumps({number: tuple(tree) for number, tree in shapes.items()}) if shapes else None
+    columns = {name: pa.array([blob], pa.binary()) for name, blob in blobs.items()}
+    return pa.record_batch({"number": pa.array([shard.number], pa.int32())} | columns)
+
+
+def _from_arrow(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            inputs = np.frombuffer(row["inputs"], np.float32).reshape(len(FEATURES), -1)
+            yield Shard(row["number"], inputs, np.frombuffer(row["copies"]), np.frombuffer(row["target"]))
+
+
+def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    return ((row["item"], np.frombuffer(row["sums"], np.int64)) for batch in batches for row in batch.to_pylist())
+
+
+def _add_up(entries: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    totals = {}
+    for item, values in entries:
+        totals[item] = totals.get(item, 0) + values
+    sums = pa.array([values.tobytes() for values in totals.values()], pa.binary())
+    yield pa.record_batch({"item": pa.array(list(totals), pa.int32()), "sums": sums})

@@ -1,0 +1,102 @@
+"""The search for a tree's splits, run inside a task on one shard of the training rows."""
+
+import numpy as np
+
+from forecourt.domain import FEATURES, ONE_HOT
+from forecourt.models.ensemble import LEAF, Tree
+from forecourt.operators.one_hot import Layout
+
+MAX_BINS = 255
+MIN_GAIN = 1e-12
+
+
+class SplitSearch:
+    """Bins a (fields, cars) block once, then shapes any number of trees on it.
+
+    Every bin offers one test. A number's bin picks the cars in it and in the field's earlier bins;
+    a category's bin picks only its own cars, as a test of its indicator column would.
+    """
+
+    def __init__(self, inputs: np.ndarray, layout: Layout, max_leaves: int, min_leaf_rows: int):
+        self.max_leaves, self.min_leaf_rows = max_leaves, min_leaf_rows
+        self.bins = np.empty(inputs.T.shape, np.intp)
+        tests = []
+        for place, (field, values) in enumerate(zip(FEATURES, inputs)):
+            first, columns = len(tests), layout.span(field)
+            if field in ONE_HOT:
+                self.bins[:, place] = first + values
+                tests += [(place, first + offset, column, 0.5, False) for offset, column in enumerate(columns)]
+            else:
+                edges = _bin_edges(values)
+                self.bins[:, place] = first + np.searchsorted(edges, values)
+                tests += [(place, first, columns[0], edge, True) for edge in [*edges.tolist(), np.inf]]
+        self.field, self.first_bin, self.feature, self.threshold, self.picks_left = map(np.array, zip(*tests))
+
+    def shape(self, target: np.ndarray, weight: np.ndarray) -> Tree:
+        """A tree without leaf values. Each sweep splits the more promising half of the leaves."""
+        drawn = weight > 0
+        bins, weight, moment = self.bins[drawn], weight[drawn], (weight * target)[drawn]
+        capacity = 2 * self.max_leaves - 1
+        test, gain, left = np.zeros(capacity, np.intp), np.zeros(capacity), np.full(capacity, LEAF, np.int32)
+        node, moved = np.zeros(len(bins), np.intp), np.arange(len(bins))
+        moved_bins, newest, size = bins, 0, 1
+        while moved.size and size < capacity:
+            test[newest:size], gain[newest:size] = self._best_tests(
+                node[moved] - newest, moved_bins, weight[moved], moment[moved]
+            )
+            ready = np.flatnonzero((gain[:size] > MIN_GAIN) & (left[:size] == LEAF))
+            best_first = ready[np.argsort(-gain[ready], kind="stable")]
+            chosen = best_first[: min(len(ready) + 1, capacity - size) // 2]
+            newest, size = size, size + 2 * len(chosen)
+            left[chosen] = np.arange(newest, size, 2)
+
+            moved = np.flatnonzero(left.take(node) != LEAF)
+            moved_bins, parent = bins.take(moved, axis=0), node[moved]
+            asked = test[parent]
+            own = bins.ravel().take(moved * len(FEATURES) + self.field[asked])
+            picked = (self.first_bin[asked] <= own) & (own <= asked)
+            node[moved] = left[parent] + (picked != self.picks_left[asked])
+        test, left = test[:size], left[:size]
+        return Tree(self.feature[test].astype(np.int16), self.threshold[test], left, left + (left != LEAF))
+
+    def _best_tests(self, node, bins, weight, moment) -> tuple[np.ndarray, np.ndarray]:
+        """For each node, the test that removes the most squared error, and how much that is."""
+        n_bins = len(self.field)
+        keys = (bins + (node * n_bins)[:, None]).ravel()
+        weights, moments = (np.bincount(keys, np.repeat(term, len(FEATURES))) for term in (weight, moment))
+        filled = np.flatnonzero(weights > 0)
+        owner = filled // n_bins
+        test = filled - owner * n_bins
+
+        opens = np.diff(filled - test + self.first_bin[test], prepend=-1) > 0
+        start = np.maximum.accumulate(opens * np.arange(len(filled)))
+        picked_weight, picked_moment = (_running_sum(term[filled], start) for term in (weights, moments))
+        node_weight, node_moment = (np.bincount(node, term)[owner] for term in (weight, moment))
+        other_weight = node_weight - picked_weight
+        excess = picked_moment - picked_weight * node_moment / node_weight
+        allowed = np.minimum(picked_weight, other_weight) >= self.min_leaf_rows
+        gain = allowed * excess**2 * node_weight / np.maximum(picked_weight * other_weight, 1)
+
+        nodes = np.arange(owner[-1] + 1)
+        best_gain = np.maximum.reduceat(gain, np.searchsorted(owner, nodes))
+        winners = np.flatnonzero(gain == best_gain[owner])
+        best = winners[np.searchsorted(owner[winners], nodes)]
+        # Where empty bins follow the winner, cut in the middle of the gap.
+        gap = np.maximum(test.take(best + 1, mode="clip") - test[best] - 1, 0)
+        return test[best] + self.picks_left[test[best]] * (gap // 2), best_gain
+
+
+def _bin_edges(values: np.ndarray) -> np.ndarray:
+    """Cuts halfway between neighbouring values, thinned to even shares if there are too many."""
+    distinct, counts = np.unique(values, return_counts=True)
+    edges = (distinct[:-1] + distinct[1:]) / 2
+    if len(edges) < MAX_BINS:
+        return edges
+    share = np.cumsum(counts[:-1]) * MAX_BINS // len(values)
+    return edges[np.diff(share, prepend=0) > 0]
+
+
+def _running_sum(values: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """For each position, the sum of ``values`` from its ``start`` up to itself."""
+    total = np.cumsum(values)
+    return total - (total - values)[start]
