@@ -26,6 +26,11 @@ def inner_fold(key: Column | str, seed: int = SEED) -> Column:
     return random_bucket(key, "inner", FOLDS, seed)
 
 
+def in_validation(key: Column | str) -> Column:
+    """Whether a row is in the fifth of the ids that is always kept for validation."""
+    return fold_from_id(key) == 0
+
+
 def fold_from_id(key: Column | str, digit: int = 0) -> Column:
     """A fold that anyone can work out by hand: a base-five digit of the id, counted from the last."""
     place = FOLDS**digit

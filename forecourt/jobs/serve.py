@@ -1,15 +1,20 @@
 """Putting a saved model to work on requests, form submissions and the stock of adverts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.answers import answer_requests, answer_submissions
 from forecourt.operators.cleaning import clean
 from forecourt.operators.requests import check_requests
-from forecourt.sources.bundles import ModelNotLoaded, load_bundle
+from forecourt.sources.bundles import ModelNotLoaded, load_bundle, save_bundle
 from forecourt.sources.tables import write_table
 
 
+def deploy_bundle(spark: SparkSession, model_folder: str, output: str, bundle: str | None = None) -> str:
+    """Publish a saved bundle to the folder that a service loads its model from."""
+    return save_bundle(load_bundle(spark, model_folder, bundle), output)
+
+
 def answer_all_requests(requests: DataFrame, model_folder: str, output: str, bundle: str | None = None) -> DataFrame:
     """Write ``answers``: for each request once, status 200 and a price, or 422 and all its errors."""
     model = load_bundle(requests.sparkSession, model_folder, bundle)

@@ -1,15 +1,15 @@
-"""Gradient boosting with squared loss, in stages of many trees for two Spark jobs each.
+"""Gradient boosting with squared loss, in stages of many trees for three Spark jobs each.
 
-First a few shards, new ones every stage, boost ahead on their own rows to shape the stage's trees,
-as in stochastic gradient boosting (Friedman, 2002). Then every shard boosts through those shapes,
-and each leaf gets the mean of the residuals that reached it in all shards, as in iterative
-parameter mixing (McDonald, Hall and Mann, 2010). The next stage starts from exact residuals.
+1. A few shards, drawn anew every stage, boost ahead on their own rows to shape the stage's trees,
+   as in stochastic gradient boosting (Friedman, 2002).
+2. Every shard boosts through those shapes, and each leaf gets the mean of the residuals that
+   reached it anywhere, as in iterative parameter mixing (McDonald, Hall and Mann, 2010).
+3. An exact line search over all rows scales each tree in turn, so the training error never rises.
 """
 
 from collections.abc import Iterator
 from contextlib import closing
-from dataclasses import dataclass, replace
-from itertools import count
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -17,33 +17,38 @@ from forecourt.domain import SEED
 from forecourt.models.ensemble import Tree, TreeEnsemble
 from forecourt.models.shards import Shard, Shards, fill_leaves, leaf_means, leaf_sums
 from forecourt.models.splitting import SplitSearch
-from forecourt.runtime import checkpointed
 
 # Both in units of the learning rate summed over trees: how far shards may boost before they agree
 # again, and the longest stride that a shard may take when it shapes only every n-th tree.
-STAGE_LENGTH = 2.5
+STAGE_LENGTH = 5.0
 MAX_STRIDE = 0.4
+MAX_STAGE_TREES = 200
 
-CHECKPOINT_STAGES = 8
+# Residuals are cached between stages, and stored this often so that a lost executor costs little.
+CHECKPOINT_STAGES = 4
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """``rounds`` trees, each fitted to what the mean and the earlier trees leave unexplained."""
+    """``rounds`` trees, each fitted to what the mean and the earlier trees leave unexplained.
+
+    With ``exhaustive``, MLlib searches every split on all rows instead, at many times the cost.
+    """
 
     rounds: int = 600
     rate: float = 0.05
     max_leaves: int = 63
     min_leaf_rows: int = 20
+    max_bins: int = 255
     seed: int = SEED
+    exhaustive: bool = False
 
     kind = "boosted_trees"
 
 
 def fit_boosted(shards: Shards, settings: Boosting) -> TreeEnsemble:
     """Boost for the full number of rounds."""
-    trees = [tree for stage, _ in _stages(shards, settings) for tree in stage]
-    return TreeEnsemble(shards.layout, shards.centre, trees, [settings.rate] * len(trees))
+    return _ensemble(shards, [tree for stage, _ in _stages(shards, settings) for tree in stage], settings)
 
 
 def fit_with_early_stopping(
@@ -55,43 +60,43 @@ def fit_with_early_stopping(
     errors of every round that was looked at, from round 0.
     """
     trees, best = [], 0
-    curve = [(_errors(training, [], settings.rate)[0], _errors(validation, [], settings.rate)[0])]
+    curve = [tuple(_errors(side, [], settings.rate)[0] for side in (training, validation))]
     with closing(_stages(training, settings)) as stages:
-        for stage, before in stages:
-            errors = (_errors(side, stage, settings.rate)[1:] for side in (before, validation))
-            for tree, *point in zip(stage, *errors):
-                trees.append(tree)
-                curve.append(tuple(point))
-                best = len(trees) if point[1] < curve[best][1] else best
-                if len(trees) - best >= patience:
-                    break
-            if len(trees) - best >= patience:
-                break
-            validation = _advance(validation, stage, settings, {})
-            validation = replace(validation, table=checkpointed(validation.table))
-    return TreeEnsemble(training.layout, training.centre, trees[:best], [settings.rate] * best), curve
-
-
-def _stages(shards: Shards, settings: Boosting) -> Iterator[tuple[list[Tree], Shards]]:
-    """Each stage's trees, and the shards with the residuals that those trees start from."""
-    stage_size = max(1, round(STAGE_LENGTH / settings.rate))
-    n_shapers = min(len(shards.shapers), max(1, round(MAX_STRIDE / settings.rate)))
+        for stage, training_errors in stages:
+            trees += stage
+            for point in zip(training_errors, _errors(validation, stage, settings.rate)[1:]):
+                best = len(curve) if point[1] < curve[best][1] else best
+                curve.append(point)
+                if len(curve) - 1 - best >= patience:
+                    return _ensemble(training, trees[:best], settings), curve
+            validation = _advance(validation, stage, settings, {}).stored()
+    return _ensemble(training, trees[:best], settings), curve
+
+
+def _ensemble(shards: Shards, trees: list[Tree], settings: Boosting) -> TreeEnsemble:
+    return TreeEnsemble(shards.layout, shards.centre, trees, [settings.rate] * len(trees))
+
+
+def _stages(shards: Shards, settings: Boosting) -> Iterator[tuple[list[Tree], list[float]]]:
+    """Each stage's trees, and the root mean squared training error after each of them."""
+    stage_size = int(np.clip(round(STAGE_LENGTH / settings.rate), 1, MAX_STAGE_TREES))
+    n_shapers = int(np.clip(round(MAX_STRIDE / settings.rate), 1, len(shards.numbers)))
     draw = np.random.default_rng(settings.seed)
     trees, cached = [], []
     try:
-        for stage, done in zip(count(1), range(0, settings.rounds, stage_size)):
+        for stage, done in enumerate(range(0, settings.rounds, stage_size), 1):
             size = min(stage_size, settings.rounds - done)
-            picked = draw.choice(len(shards.shapers), n_shapers, replace=False)
-            orders = {shards.shapers[place]: range(turn, size, n_shapers) for turn, place in enumerate(picked)}
+            picked = draw.choice(len(shards.numbers), n_shapers, replace=False)
+            orders = {shards.numbers[place]: range(turn, size, n_shapers) for turn, place in enumerate(picked)}
             shards = _advance(shards, trees, settings, orders)
             if stage % CHECKPOINT_STAGES == 0:
-                shards = replace(shards, table=checkpointed(shards.table))
+                shards = shards.stored()
             cached.append(shards.table.persist())
             shapes = shards.shapes()
             if len(cached) > 1:
                 cached.pop(0).unpersist()
-            trees = _fit_leaves(shards, shapes, settings.rate)
-            yield trees, shards
+            trees, errors = _line_search(shards, _fit_leaves(shards, shapes, settings.rate), settings.rate)
+            yield trees, errors
     finally:
         for table in cached:
             table.unpersist()
@@ -106,7 +111,7 @@ def _advance(shards: Shards, trees: list[Tree], settings: Boosting, orders: dict
         shard = shard._replace(target=shard.target - settings.rate * sum(tree.predict(matrix) for tree in trees))
         shapes = {}
         if own := orders.get(shard.number):
-            search = SplitSearch(shard.inputs, layout, settings.max_leaves, settings.min_leaf_rows)
+            search = SplitSearch(shard.inputs, layout, settings.max_bins, settings.max_leaves, settings.min_leaf_rows)
             residual = shard.target.copy()
             for number in own:
                 shapes[number] = search.shape(residual, shard.copies)
@@ -130,10 +135,36 @@ def _boost_locally(shape: Tree, matrix: np.ndarray, residual: np.ndarray, copies
     """Move ``residual`` one step by the shard's own leaf means, and return the sums behind them."""
     leaves = shape.leaves(matrix)
     sums = leaf_sums(shape, leaves, residual, copies)
-    residual -= rate * leaf_means(sums).take(leaves)
+    residual -= (rate * leaf_means(sums)).take(leaves)
     return sums
 
 
+def _line_search(shards: Shards, trees: list[Tree], rate: float) -> tuple[list[Tree], list[float]]:
+    """Scale each tree to fit what the earlier ones leave, and give the error after each.
+
+    The sums of products among the trees' outputs and the first residual decide all of it.
+    """
+    layout, width = shards.layout, len(trees) + 1
+
+    def measure(shard: Shard) -> list[np.ndarray]:
+        matrix = layout.expand(shard.inputs)
+        outputs = np.stack([*(tree.predict(matrix) for tree in trees), shard.target])
+        outputs *= np.sqrt(shard.copies)
+        return [(outputs @ outputs.T).ravel(), shard.copies.sum(keepdims=True)]
+
+    products, [n_rows] = shards.total(measure, width**2 + 1)
+    products = products.reshape(width, width)
+    # The current residual, as a combination of the trees' outputs and the first residual.
+    residual, scaled, errors = np.eye(width)[-1], [], []
+    for place, tree in enumerate(trees):
+        own = products[place, place]
+        scale = np.clip(products[place] @ residual / own, 0, 2) if own > 0 else 0
+        residual[place] = -rate * scale
+        scaled.append(tree._replace(value=scale * tree.value))
+        errors.append(float(np.sqrt(max(residual @ products @ residual, 0) / n_rows)))
+    return scaled, errors
+
+
 def _errors(shards: Shards, trees: list[Tree], rate: float) -> list[float]:
     """The root mean squared residual before the first of ``trees`` and after each."""
     layout = shards.layout

@@ -1,0 +1,65 @@
+"""Tree ensembles from MLlib, which weighs every split on all training rows.
+
+That costs a Spark job per tree level, and its statistics grow with nodes times bins times
+partitions. It suits small ensembles, and shows what the sharded search gives up.
+"""
+
+import math
+
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forecourt.domain import FEATURES, ONE_HOT
+from forecourt.models.boosting import Boosting
+from forecourt.models.ensemble import Tree, TreeEnsemble
+from forecourt.models.forest import Forest
+from forecourt.operators.design import ENCODED
+from forecourt.operators.one_hot import Layout
+from forecourt.runtime import checkpointed, scratch_folder
+
+# A saved MLlib node as the fields of a ``Tree``. Node ids count from the root, 0, within each tree.
+_NODE_FIELDS = (
+    "greatest(split.featureIndex, 0)",
+    "coalesce(get(split.leftCategoriesOrThreshold, 0), 0)",
+    "leftChild",
+    "rightChild",
+    "prediction",
+    "bigint(impurityStats[0])",
+)
+
+
+def fit_exhaustively(rows: DataFrame, layout: Layout, settings: Forest | Boosting) -> TreeEnsemble:
+    """Fit on encoded rows. Trees grow level by level, to the depth that ``max_leaves`` needs."""
+    columns = [
+        F.col(ENCODED[field]) == position if field in ONE_HOT else F.col(ENCODED[field])
+        for field in FEATURES
+        for position in range(len(layout.span(field)))
+    ]
+    features = array_to_vector(F.array(*(column.cast("double") for column in columns)))
+    model = _estimator(settings).fit(checkpointed(rows.select(features.alias("features"), "log_price")))
+
+    saved = scratch_folder(rows.sparkSession, "mllib-model")
+    model.save(saved)
+    nodes = rows.sparkSession.read.parquet(f"{saved}/data").select("treeID", "nodeData.*").orderBy("treeID", "id")
+    node_ids, *fields = (column.to_numpy() for column in nodes.selectExpr("id", *_NODE_FIELDS).toArrow().columns)
+    roots = np.flatnonzero(node_ids == 0)[1:]
+    trees = [Tree(*parts) for parts in zip(*(np.split(field, roots) for field in fields))]
+    weights = [1 / len(trees)] * len(trees) if isinstance(settings, Forest) else model.treeWeights
+    return TreeEnsemble(layout, 0.0, trees, weights)
+
+
+def _estimator(settings: Forest | Boosting) -> RandomForestRegressor | GBTRegressor:
+    shared = {
+        "labelCol": "log_price",
+        "maxDepth": math.ceil(math.log2(settings.max_leaves)),
+        "maxBins": settings.max_bins,
+        "minInstancesPerNode": settings.min_leaf_rows,
+        "seed": settings.seed,
+    }
+    if isinstance(settings, Forest):
+        return RandomForestRegressor(numTrees=settings.trees, featureSubsetStrategy="all", **shared)
+    # MLlib gives its first tree full weight and fits the later ones to twice the residual.
+    return GBTRegressor(maxIter=settings.rounds, stepSize=settings.rate / 2, **shared)

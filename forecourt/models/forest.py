@@ -14,12 +14,17 @@ from forecourt.models.splitting import SplitSearch
 
 @dataclass(frozen=True)
 class Forest:
-    """The mean of ``trees`` trees, each fitted to a bootstrap sample with all features on offer."""
+    """The mean of ``trees`` trees, each fitted to a bootstrap sample with all features on offer.
+
+    With ``exhaustive``, MLlib searches every split on all rows instead, at many times the cost.
+    """
 
     trees: int = 200
     min_leaf_rows: int = 3
     max_leaves: int = 2_048
+    max_bins: int = 127
     seed: int = SEED
+    exhaustive: bool = False
 
     kind = "random_forest"
 
@@ -27,7 +32,7 @@ class Forest:
 def fit_forest(shards: Shards, settings: Forest) -> TreeEnsemble:
     """Each tree has a bootstrap sample of all rows: one shard's part shapes it, the whole values it."""
     layout = shards.layout
-    shaper = list(islice(cycle(shards.shapers), settings.trees))
+    shaper = list(islice(cycle(shards.numbers), settings.trees))
 
     def bootstrap(shard: Shard, tree: int) -> np.ndarray:
         """Poisson counts stand for drawing with replacement and need no word between shards."""
@@ -35,7 +40,7 @@ def fit_forest(shards: Shards, settings: Forest) -> TreeEnsemble:
 
     def shape_trees(shard: Shard) -> tuple[Shard, dict[int, Tree]]:
         own = [tree for tree, number in enumerate(shaper) if number == shard.number]
-        search = SplitSearch(shard.inputs, layout, settings.max_leaves, settings.min_leaf_rows)
+        search = SplitSearch(shard.inputs, layout, settings.max_bins, settings.max_leaves, settings.min_leaf_rows)
         return shard, {tree: search.shape(shard.target, bootstrap(shard, tree)) for tree in own}
 
     shapes = shards.only(shaper).update(shape_trees).shapes()

@@ -3,12 +3,12 @@
 Tree training is limited by how often the cluster must agree, not by arithmetic: choosing each split
 from statistics of the whole table takes a Spark job per tree level, thousands for one model. Here a
 tree's splits are searched on one shard, a different one from tree to tree, and its leaf values come
-from all shards. That takes two jobs for a forest, and two per stage of boosting.
+from all shards. That takes two jobs for a forest, and three per stage of boosting.
 """
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -25,15 +25,13 @@ from forecourt.runtime import checkpointed
 
 SHARD_ROWS = 32_768
 MIN_SHARDS = 4
-SHARDS_PER_TASK = 64
+SHARDS_PER_TASK = 256
 
-# More shards than any model has trees: all are random, so any of them is as good as another.
-MAX_SHAPERS = 10_000
+# The most shards that the copies of one row are shared among.
+MAX_PARTS = 2**20
 
-# Sums are exchanged as integers in these units. Unlike floats, they add up to the same bits in any
-# order, so a rerun breaks ties between splits the same way on any cluster.
-_UNIT = 2.0**-20
-_DIRECT_COLLECT_BYTES = 16 * 2**20
+# Partial sums up to this size in all are added where they are collected; larger ones by a shuffle.
+DIRECT_COLLECT_BYTES = 16 * 2**20
 
 _SHARD_SCHEMA = "number int, inputs binary, copies binary, target binary, shapes binary"
 _SUMS_SCHEMA = "item int, sums binary"
@@ -50,18 +48,22 @@ class Shard(NamedTuple):
 
 @dataclass(frozen=True)
 class Shards:
-    """A table with one row per shard, in ``tasks`` partitions.
+    """A table with a row for each of the shards in ``numbers``, in ``tasks`` partitions.
 
-    ``shapers`` lists shards that can be asked to shape trees. Targets start as log prices less
-    ``centre``.
+    Targets start as log prices less ``centre``.
     """
 
     table: DataFrame
     tasks: int
-    shapers: list[int]
+    numbers: Sequence[int]
+    n_rows: int
     layout: Layout
     centre: float
 
+    def stored(self) -> "Shards":
+        """The same shards, computed now and cut off from their lineage."""
+        return replace(self, table=checkpointed(self.table))
+
     def only(self, numbers: Iterable[int]) -> "Shards":
         """The named shards, for a step that the others have no part in."""
         return replace(self, table=self.table.where(F.col("number").isin(set(numbers))))
@@ -82,48 +84,63 @@ class Shards:
         return [Tree(*found[number]) for number in sorted(found)]
 
     def total(self, measure: Callable[[Shard], Iterable[np.ndarray]], n_values: int) -> list[np.ndarray]:
-        """Sum over all shards the flat arrays that ``measure`` yields, ``n_values`` numbers in all."""
+        """Sum over all shards the flat arrays that ``measure`` yields, ``n_values`` numbers in all.
+
+        Sums travel as integers, in the finest unit that leaves room for 256 from every row. Unlike
+        floats they add up to the same bits in any order, so a rerun builds the very same trees.
+        """
+        unit = 2.0 ** ((256 * self.n_rows).bit_length() - 63)
 
         def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             measured = (entry for shard in _from_arrow(batches) for entry in enumerate(measure(shard)))
-            return _add_up((item, np.rint(values / _UNIT).astype(np.int64)) for item, values in measured)
+            return _add_up((item, np.rint(values / unit).astype(np.int64)) for item, values in measured)
 
         partial = self.table.drop("shapes").mapInArrow(within_task, _SUMS_SCHEMA)
-        if 8 * n_values * self.tasks > _DIRECT_COLLECT_BYTES:
+        if 8 * n_values * self.tasks > DIRECT_COLLECT_BYTES:
             partial = partial.repartition("item").mapInArrow(lambda batches: _add_up(_entries(batches)), _SUMS_SCHEMA)
         totals = dict(_entries(_add_up(_entries(partial.toArrow().to_batches()))))
-        return [totals[item] * _UNIT for item in sorted(totals)]
+        return [totals[item] * unit for item in sorted(totals)]
 
 
 def pack(rows: DataFrame, layout: Layout, n_rows: int, centre: float) -> Shards:
-    """Deal about ``n_rows`` encoded rows into shards by a hash of their values.
+    """Deal ``n_rows`` encoded rows into shards by a hash of their values.
 
-    Equal rows are counted first and stored once, so no group of copies can swell a shard. Inputs
-    are kept in single precision, which also sheds the summation noise in the encodings.
+    Equal rows are counted first and their count is shared out, so a large group of copies neither
+    swells one shard nor is missing from the others. Inputs are kept in single precision, which also
+    sheds the summation noise in the encodings.
     """
     count = max(MIN_SHARDS, math.ceil(n_rows / SHARD_ROWS))
     tasks = min(count, max(2 * rows.sparkSession.sparkContext.defaultParallelism, count // SHARDS_PER_TASK))
     values = [*(F.col(ENCODED[field]).cast("float").alias(field) for field in FEATURES), "log_price"]
+    home = F.pmod(F.xxhash64(*FEATURES, "log_price"), F.lit(count))
 
     def to_shard(key: tuple, group: pa.Table) -> pa.Table:
         inputs = np.stack([group[field].to_numpy() for field in FEATURES])
-        target, copies = group["log_price"].to_numpy(), group["count"].to_numpy().astype(float)
+        target, copies = group["log_price"].to_numpy(), group["copies"].to_numpy()
         order = np.lexsort([target, *inputs])
         shard = Shard(key[0].as_py(), inputs[:, order], copies[order], target[order] - centre)
         return pa.Table.from_batches([_to_arrow(shard, {})])
 
     table = checkpointed(
         rows.groupBy(*values)
-        .count()
-        .withColumn("shard", F.pmod(F.xxhash64(*FEATURES, "log_price"), F.lit(count)).cast("int"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("parts", F.least("n", F.lit(min(count, MAX_PARTS))))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select(
+            *FEATURES,
+            "log_price",
+            F.expr("double((n + part) div parts)").alias("copies"),
+            ((home + F.col("part")) % count).cast("int").alias("shard"),
+        )
         .repartitionById(tasks, "shard")
         .groupBy("shard")
         .applyInArrow(to_shard, _SHARD_SCHEMA)
     )
-    shapers = [row.number for row in table.select("number").orderBy("number").limit(MAX_SHAPERS).collect()]
-    if not shapers:
+    # A shard stays empty only if the rows are so few that there are just the minimum of shards.
+    numbers = range(count) if count > MIN_SHARDS else sorted(row.number for row in table.select("number").collect())
+    if not numbers:
         raise ValueError("there are no rows to fit or to validate trees on")
-    return Shards(table, tasks, shapers, layout, centre)
+    return Shards(table, tasks, numbers, n_rows, layout, centre)
 
 
 def leaf_sums(shape: Tree, leaves: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:

@@ -6,7 +6,6 @@ from forecourt.domain import FEATURES, ONE_HOT
 from forecourt.models.ensemble import LEAF, Tree
 from forecourt.operators.one_hot import Layout
 
-MAX_BINS = 255
 MIN_GAIN = 1e-12
 
 
@@ -17,7 +16,7 @@ class SplitSearch:
     a category's bin picks only its own cars, as a test of its indicator column would.
     """
 
-    def __init__(self, inputs: np.ndarray, layout: Layout, max_leaves: int, min_leaf_rows: int):
+    def __init__(self, inputs: np.ndarray, layout: Layout, max_bins: int, max_leaves: int, min_leaf_rows: int):
         self.max_leaves, self.min_leaf_rows = max_leaves, min_leaf_rows
         self.bins = np.empty(inputs.T.shape, np.intp)
         tests = []
@@ -27,76 +26,75 @@ class SplitSearch:
                 self.bins[:, place] = first + values
                 tests += [(place, first + offset, column, 0.5, False) for offset, column in enumerate(columns)]
             else:
-                edges = _bin_edges(values)
+                edges = _bin_edges(values, max_bins)
                 self.bins[:, place] = first + np.searchsorted(edges, values)
                 tests += [(place, first, columns[0], edge, True) for edge in [*edges.tolist(), np.inf]]
         self.field, self.first_bin, self.feature, self.threshold, self.picks_left = map(np.array, zip(*tests))
 
     def shape(self, target: np.ndarray, weight: np.ndarray) -> Tree:
-        """A tree without leaf values. Each sweep splits the more promising half of the leaves."""
+        """A tree without leaf values. Each sweep splits the more promising half of the leaves.
+
+        The heavier side of a split keeps its leaf's slot, so only the lighter side is counted anew.
+        """
         drawn = weight > 0
-        bins, weight, moment = self.bins[drawn], weight[drawn], (weight * target)[drawn]
-        capacity = 2 * self.max_leaves - 1
-        test, gain, left = np.zeros(capacity, np.intp), np.zeros(capacity), np.full(capacity, LEAF, np.int32)
-        node, moved = np.zeros(len(bins), np.intp), np.arange(len(bins))
-        moved_bins, newest, size = bins, 0, 1
-        while moved.size and size < capacity:
-            test[newest:size], gain[newest:size] = self._best_tests(
-                node[moved] - newest, moved_bins, weight[moved], moment[moved]
-            )
-            ready = np.flatnonzero((gain[:size] > MIN_GAIN) & (left[:size] == LEAF))
-            best_first = ready[np.argsort(-gain[ready], kind="stable")]
-            chosen = best_first[: min(len(ready) + 1, capacity - size) // 2]
-            newest, size = size, size + 2 * len(chosen)
-            left[chosen] = np.arange(newest, size, 2)
-
-            moved = np.flatnonzero(left.take(node) != LEAF)
-            moved_bins, parent = bins.take(moved, axis=0), node[moved]
-            asked = test[parent]
-            own = bins.ravel().take(moved * len(FEATURES) + self.field[asked])
-            picked = (self.first_bin[asked] <= own) & (own <= asked)
-            node[moved] = left[parent] + (picked != self.picks_left[asked])
-        test, left = test[:size], left[:size]
-        return Tree(self.feature[test].astype(np.int16), self.threshold[test], left, left + (left != LEAF))
-
-    def _best_tests(self, node, bins, weight, moment) -> tuple[np.ndarray, np.ndarray]:
-        """For each node, the test that removes the most squared error, and how much that is."""
+        bins, terms = self.bins[drawn], np.stack([weight, weight * target])[:, drawn]
+        slot, row_start = np.zeros(len(bins), np.intp), np.arange(len(bins)) * len(FEATURES)
+        sums, gain = np.empty((2, self.max_leaves, len(self.field))), np.zeros(self.max_leaves)
+        node, test, picks_lighter = np.zeros((3, self.max_leaves), np.intp)
+        node_test, left = np.zeros(2 * self.max_leaves, np.intp), np.full(2 * self.max_leaves, LEAF, np.int32)
+
+        sums[:, :1], changed, n_leaves = self._histograms(slot, bins, terms), np.zeros(1, np.intp), 1
+        while n_leaves < min(self.max_leaves, len(bins)):
+            for part in np.array_split(changed, len(changed) // 64 + 1):
+                test[part], gain[part], picks_lighter[part] = self._best_tests(sums[:, part])
+            n_splits = min((np.count_nonzero(gain > MIN_GAIN) + 1) // 2, self.max_leaves - n_leaves)
+            if n_splits == 0:
+                break
+            chosen, fresh = np.argsort(-gain, kind="stable")[:n_splits], np.arange(n_leaves, n_leaves + n_splits)
+
+            destination = np.zeros(n_leaves, np.intp)
+            destination[chosen] = fresh
+            own = bins.ravel().take(row_start + self.field[test].take(slot))
+            picked = (self.first_bin[test].take(slot) <= own) & (own <= test.take(slot))
+            moved = np.flatnonzero(picked == np.where(destination, picks_lighter[:n_leaves], -1).take(slot))
+            slot[moved] = destination.take(slot[moved])
+            sums[:, fresh] = self._histograms(slot[moved] - n_leaves, bins.take(moved, 0), terms.take(moved, 1))
+            sums[:, chosen] -= sums[:, n_leaves : n_leaves + n_splits]
+
+            children, lighter_is_left = 2 * fresh - 1, picks_lighter[chosen] == self.picks_left[test[chosen]]
+            node_test[node[chosen]], left[node[chosen]] = test[chosen], children
+            node[fresh], node[chosen] = children + ~lighter_is_left, children + lighter_is_left
+            changed, n_leaves = np.append(chosen, fresh), n_leaves + n_splits
+
+        node_test, left = node_test[: 2 * n_leaves - 1], left[: 2 * n_leaves - 1]
+        return Tree(self.feature[node_test].astype(np.int16), self.threshold[node_test], left, left + (left != LEAF))
+
+    def _histograms(self, leaf: np.ndarray, bins: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """The weight and the weighted target in each bin of each leaf."""
         n_bins = len(self.field)
-        keys = (bins + (node * n_bins)[:, None]).ravel()
-        weights, moments = (np.bincount(keys, np.repeat(term, len(FEATURES))) for term in (weight, moment))
-        filled = np.flatnonzero(weights > 0)
-        owner = filled // n_bins
-        test = filled - owner * n_bins
-
-        opens = np.diff(filled - test + self.first_bin[test], prepend=-1) > 0
-        start = np.maximum.accumulate(opens * np.arange(len(filled)))
-        picked_weight, picked_moment = (_running_sum(term[filled], start) for term in (weights, moments))
-        node_weight, node_moment = (np.bincount(node, term)[owner] for term in (weight, moment))
-        other_weight = node_weight - picked_weight
-        excess = picked_moment - picked_weight * node_moment / node_weight
-        allowed = np.minimum(picked_weight, other_weight) >= self.min_leaf_rows
-        gain = allowed * excess**2 * node_weight / np.maximum(picked_weight * other_weight, 1)
-
-        nodes = np.arange(owner[-1] + 1)
-        best_gain = np.maximum.reduceat(gain, np.searchsorted(owner, nodes))
-        winners = np.flatnonzero(gain == best_gain[owner])
-        best = winners[np.searchsorted(owner[winners], nodes)]
-        # Where empty bins follow the winner, cut in the middle of the gap.
-        gap = np.maximum(test.take(best + 1, mode="clip") - test[best] - 1, 0)
-        return test[best] + self.picks_left[test[best]] * (gap // 2), best_gain
-
-
-def _bin_edges(values: np.ndarray) -> np.ndarray:
+        keys, size = bins.ravel() + np.repeat(leaf * n_bins, len(FEATURES)), (leaf.max(initial=0) + 1) * n_bins
+        return np.reshape([np.bincount(keys, np.repeat(term, len(FEATURES)), size) for term in terms], (2, -1, n_bins))
+
+    def _best_tests(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per leaf: the best test, the squared error it removes and whether it picks the lighter side."""
+        picked = np.cumsum(sums, axis=2)
+        whole = picked[:, :, -1:] / len(FEATURES)
+        picked -= whole * self.field.astype(float)
+        picked[:, :, ~self.picks_left] = sums[:, :, ~self.picks_left]
+        (weight, moment), (whole_weight, whole_moment) = picked, whole
+
+        balance = weight * (whole_weight - weight)
+        allowed = np.minimum(weight, whole_weight - weight) >= self.min_leaf_rows
+        gain = allowed * np.square(moment - weight * (whole_moment / whole_weight)) / np.maximum(balance, 1)
+        best = np.arange(len(gain)), gain.argmax(axis=1)
+        return best[1], gain[best] * whole_weight[:, 0], 2 * weight[best] <= whole_weight[:, 0]
+
+
+def _bin_edges(values: np.ndarray, max_bins: int) -> np.ndarray:
     """Cuts halfway between neighbouring values, thinned to even shares if there are too many."""
     distinct, counts = np.unique(values, return_counts=True)
     edges = (distinct[:-1] + distinct[1:]) / 2
-    if len(edges) < MAX_BINS:
+    if len(edges) < max_bins:
         return edges
-    share = np.cumsum(counts[:-1]) * MAX_BINS // len(values)
+    share = np.cumsum(counts[:-1]) * max_bins // len(values)
     return edges[np.diff(share, prepend=0) > 0]
-
-
-def _running_sum(values: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """For each position, the sum of ``values`` from its ``start`` up to itself."""
-    total = np.cumsum(values)
-    return total - (total - values)[start]

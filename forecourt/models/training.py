@@ -13,6 +13,7 @@ from forecourt.functions.reshape import one_row_each
 from forecourt.models.boosting import Boosting, fit_boosted
 from forecourt.models.bundle import Bundle
 from forecourt.models.ensemble import TreeEnsemble
+from forecourt.models.exhaustive import fit_exhaustively
 from forecourt.models.forest import Forest, fit_forest
 from forecourt.models.ridge import LinearModel, Ridge, normal_equations, score_by_split
 from forecourt.models.shards import Shards, pack
@@ -40,13 +41,17 @@ def train(rows: DataFrame, settings: Settings, inner: Column) -> Bundle:
     return as_bundle(design, 0, settings, fit_all(design, {settings.kind: settings})[settings.kind, 0])
 
 
-def as_bundle(design: Design, split: int, settings: Settings, regressor: Regressor | None) -> Bundle:
+def as_bundle(design: Design, split: int, settings: Settings, regressor: Regressor) -> Bundle:
     """Join a split's regressor with the encodings of all that split's training rows."""
-    if regressor is None:
-        raise ValueError("too few training rows: they must fill at least two inner folds")
+    _require_training_rows(design, split)
     return Bundle(settings.kind, design.encoder.final(split), regressor)
 
 
+def _require_training_rows(design: Design, split: int) -> None:
+    if not design.encoder.can_train(split):
+        raise ValueError("too few training rows: they must fill at least two inner folds")
+
+
 def fit_all(
     design: Design, models: Mapping[str | int, Settings], wanted: list[tuple[str | int, int]] | None = None
 ) -> dict[tuple[str | int, int], Regressor | None]:
@@ -65,20 +70,24 @@ def fit_all(
         equations = normal_equations(design)
         fits |= {(name, split): equations[split].solve(models[name]) for name, split in linear}
 
-    splits = sorted({split for _, split in trees})
+    splits = sorted({split for name, split in trees if not models[name].exhaustive})
     shards = dict(zip(splits, concurrently(spark, *(partial(pack_split, design, split) for split in splits))))
 
     def fit_trees(name: str | int, split: int) -> TreeEnsemble:
-        return (fit_forest if isinstance(models[name], Forest) else fit_boosted)(shards[split], models[name])
+        settings = models[name]
+        if settings.exhaustive:
+            return fit_exhaustively(design.training(split), design.layout, settings)
+        return (fit_forest if isinstance(settings, Forest) else fit_boosted)(shards[split], settings)
 
     return fits | dict(zip(trees, concurrently(spark, *(partial(fit_trees, *fit) for fit in trees))))
 
 
 def pack_split(design: Design, split: int, held_out: bool = False) -> Shards:
     """The shards of a split's training or held-out rows, centred on its mean training target."""
+    _require_training_rows(design, split)
     rows = design.held_out(split) if held_out else design.training(split)
-    centre = round(design.encoder.means(split)[FOLDS], 9)
-    return pack(rows, design.layout, design.encoder.training_rows(split), centre)
+    n_rows = rows.count() if held_out else design.encoder.training_rows(split)
+    return pack(rows, design.layout, n_rows, centre=round(design.encoder.means(split)[FOLDS], 8))
 
 
 def held_out_prices(design: Design, fits: Mapping[tuple[str | int, int], Regressor | None], *keep: str) -> DataFrame:

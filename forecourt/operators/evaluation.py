@@ -16,7 +16,7 @@ from forecourt.models.ensemble import input_block
 from forecourt.models.forest import Forest
 
 RESAMPLES = 1_000
-RESAMPLING_UNITS = 2_048
+RESAMPLING_UNITS = 1_024
 
 
 def error_curves(adverts: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
@@ -88,7 +88,8 @@ def bootstrap_mean(rows: DataFrame, group: str, value: str, key: str, seed: int
     original = F.col("resample") == 0
     drawn = F.when(original, 1).otherwise(sum((F.col("chance") > level).cast("int") for level in at_most))
     means = (
-        units.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(RESAMPLES))))
+        units.repartition(rows.sparkSession.sparkContext.defaultParallelism, "unit")
+        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(RESAMPLES))))
         .withColumn("chance", chance)
         .withColumn("drawn", drawn)
         .groupBy(group, "resample")

@@ -63,6 +63,8 @@ def _is_hot(rows: DataFrame, keys: tuple[str, ...]) -> Column:
 def _salted_join(rows: DataFrame, lookup: Lookup, hot: Column) -> DataFrame:
     """Copy the table's hot rows to every salt, and give each input partition a salt of its own."""
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = lookup.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+    # Equal values hash alike only if their types are equal too.
+    table = lookup.table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in lookup.keys})
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
     salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
     return _join(salted, copies.hint("merge"), (*lookup.keys, "_salt")).drop("_salt")

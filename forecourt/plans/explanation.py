@@ -62,7 +62,8 @@ def valuation_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A request's seven steps are sorted and summed within its row, so nothing is shuffled for it.
     """
-    explained = explain_fields(inputs.valid_requests(spark, data_dir), load_bundle(spark, data_dir, SERVED))
+    bundle = load_bundle(spark, data_dir, SERVED)
+    explained = explain_fields(inputs.valid_requests(spark, data_dir, busy=True), bundle)
     steps = F.sort_array(
         F.transform(
             "contributions",

@@ -14,7 +14,7 @@ from forecourt.sources.tables import read_table
 def adverts(spark: SparkSession, data_dir: str, busy: bool = False) -> DataFrame:
     """The stock of adverts, as it is stored."""
     stock = read_table(spark, data_dir, "adverts")
-    return spread(stock, "advert_id") if busy else stock
+    return spread(stock) if busy else stock
 
 
 def clean_adverts(spark: SparkSession, data_dir: str, busy: bool = False) -> DataFrame:
@@ -39,24 +39,26 @@ def distinct_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plausible update once, with its age."""
-    return clean(spread(updates(spark, data_dir), "update_id")).dropDuplicates(["update_id"])
+    feed = updates(spark, data_dir)
+    return spread(clean(feed).dropDuplicates(["update_id"]), feed)
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls to the valuation service, redelivered ones included."""
-    return spread(read_table(spark, data_dir, "valuation_requests"), "request_id")
+    return spread(read_table(spark, data_dir, "valuation_requests"))
 
 
 def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request once, with its errors. Bodies are parsed first, so they are never shuffled."""
+    """Each request once, with its errors. Parsing first leaves less to shuffle."""
     return check_requests(requests(spark, data_dir)).dropDuplicates(["request_id"])
 
 
-def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_requests(spark: SparkSession, data_dir: str, busy: bool = False) -> DataFrame:
     """Each valid request once, with its car's fields."""
-    return check_requests(requests(spark, data_dir)).where(is_valid()).dropDuplicates(["request_id"])
+    valid = check_requests(requests(spark, data_dir)).where(is_valid()).dropDuplicates(["request_id"])
+    return spread(valid, read_table(spark, data_dir, "valuation_requests")) if busy else valid
 
 
 def submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What people typed into the valuation form."""
-    return spread(read_table(spark, data_dir, "form_submissions"), "submission_id")
+    return spread(read_table(spark, data_dir, "form_submissions"))

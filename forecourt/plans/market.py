@@ -1,10 +1,11 @@
 """What the adverts say about the market, before any model is fitted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.domain import NUMERIC
-from forecourt.functions.metrics import correlation
+from forecourt.functions.literals import constant
+from forecourt.functions.metrics import correlation, varies
 from forecourt.functions.reshape import one_row_each
 from forecourt.jobs.explore import depreciation_points, explore
 from forecourt.operators.profiling import histograms, preview, price_measures, profile
@@ -49,25 +50,22 @@ def explore_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre, spread, skew and tails of prices and log prices: the case for training on the log."""
-    values = inputs.clean_adverts(spark, data_dir).select(one_row_each(price_measures(), "measure", "x"))
-    varied = F.col("lowest") < F.col("highest")
-    moments = values.groupBy("measure").agg(
-        F.count("*").alias("n"),
-        F.avg("x").alias("mean_value"),
-        F.stddev_pop("x").alias("std_dev"),
-        F.skewness("x").alias("skew"),
-        F.kurtosis("x").alias("excess_kurtosis"),
-        F.min("x").alias("lowest"),
-        F.max("x").alias("highest"),
-    )
-    medians = rank_values(values, ["measure"], "x").groupBy("measure").agg(quantile("x", 0.5).alias("median_value"))
-    return moments.join(medians, "measure").select(
-        "measure",
-        "n",
-        "mean_value",
-        "median_value",
-        F.when(varied, F.col("std_dev")).otherwise(0.0).alias("std_dev"),
-        *(F.when(varied, F.col(name)).alias(name) for name in ("skew", "excess_kurtosis")),
+    prices = rank_values(inputs.clean_adverts(spark, data_dir), [], "price")
+    values = prices.select("*", one_row_each(price_measures(), "measure", "x"))
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("copies")) / F.sum("copies")
+
+    means = dict(values.groupBy("measure").agg(mean(F.col("x"))).collect())
+    deviation = F.col("x") - constant(means, "map<string, double>")[F.col("measure")]
+    m2, m3, m4 = (F.when(varies("x"), mean(deviation**power)) for power in (2, 3, 4))
+    return values.groupBy("measure").agg(
+        F.sum("copies").alias("n"),
+        mean(F.col("x")).alias("mean_value"),
+        quantile("x", 0.5).alias("median_value"),
+        F.sqrt(F.zeroifnull(m2)).alias("std_dev"),
+        (m3 / m2**1.5).alias("skew"),
+        (m4 / m2**2 - 3).alias("excess_kurtosis"),
     )
 
 

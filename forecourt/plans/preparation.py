@@ -49,7 +49,7 @@ def csv_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "advert_lines")
     outcome, lacks_category = F.col("outcome"), F.concat(*CATEGORICAL).isNull()
     tallies = (
-        exports.parse_records(spread(lines, "line_id"))
+        exports.parse_records(spread(lines))
         .withColumn("outcome", exports.outcome())
         .groupBy("file_name")
         .agg(

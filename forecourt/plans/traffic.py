@@ -10,7 +10,7 @@ from forecourt.functions.reshape import one_row_each
 from forecourt.operators.one_hot import UNKNOWN
 from forecourt.operators.requests import is_valid
 from forecourt.plans import inputs
-from forecourt.runtime import checkpointed
+from forecourt.runtime import checkpointed, concurrently
 from forecourt.sources.bundles import load_bundle
 
 # Pairs from 0.5% of the traffic must show and those under 0.4% must not, so the line is drawn between.
@@ -67,27 +67,31 @@ def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is one minus the overlap of the two distributions, so only buckets with requests are joined.
     """
-    buckets = one_row_each({field: band_label(field) for field in FEATURES}, "feature", "bucket")
-    stock = inputs.clean_adverts(spark, data_dir)
-    advertised = stock.select(buckets).groupBy("feature", "bucket").agg(F.count("*").alias("n_adverts"))
-    n_adverts = stock.count()
-
-    month = utc_period("received_at", "month").alias("month_start")
-    asked = checkpointed(
-        inputs.valid_requests(spark, data_dir).select(month, buckets).groupBy("month_start", "feature", "bucket").count()
+    requests = inputs.valid_requests(spark, data_dir).withColumn("month_start", utc_period("received_at", "month"))
+    advertised, asked = concurrently(
+        spark, lambda: _bucket_counts(inputs.clean_adverts(spark, data_dir)), lambda: _bucket_counts(requests, "month_start")
     )
-    traffic = asked.where(F.col("feature") == "fuel").groupBy("month_start").agg(F.sum("count")).collect()
-    n_requests = constant({str(start): n for start, n in traffic}, "map<string, bigint>")[F.col("month_start").cast("string")]
+    # Every car is in exactly one bucket of each feature, so any feature gives the totals.
+    once_per_car = F.col("feature") == "age"
+    n_adverts = advertised.where(once_per_car).agg(F.sum("count")).first()[0]
+    traffic = asked.where(once_per_car).groupBy(F.col("month_start").cast("string")).agg(F.sum("count")).collect()
+    n_requests = constant(dict(traffic), "map<string, bigint>")[F.col("month_start").cast("string")]
 
-    overlap = F.least(F.col("count") / F.col("n_requests"), F.zeroifnull("n_adverts") / max(n_adverts, 1))
+    in_stock = F.zeroifnull("n_adverts") / F.lit(n_adverts)
+    overlap = F.when(in_stock.isNotNull(), F.least(F.col("count") / F.col("n_requests"), in_stock))
     return (
         asked.withColumn("n_requests", n_requests)
-        .join(advertised, ["feature", "bucket"], "left")
+        .join(advertised.withColumnRenamed("count", "n_adverts"), ["feature", "bucket"], "left")
         .groupBy("month_start", "feature", "n_requests")
-        .agg(F.when(F.lit(n_adverts > 0), F.greatest(1 - F.sum(overlap), F.lit(0.0))).alias("distance"))
+        .agg(F.abs(1 - F.sum(overlap)).alias("distance"))
     )
 
 
+def _bucket_counts(cars: DataFrame, *groups: str) -> DataFrame:
+    buckets = one_row_each({field: band_label(field) for field in FEATURES}, "feature", "bucket")
+    return checkpointed(cars.select(*groups, buckets).groupBy(*groups, "feature", "bucket").count())
+
+
 def approx_top_requested_cars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The makes and models with about 0.5% of valid requests or more, found by a sketch of fixed size."""
     cars = inputs.valid_requests(spark, data_dir).select(F.to_json(F.array("mark", "model")).alias("car"))
