@@ -12,10 +12,11 @@ def one_row_each(values: Mapping[str | int, Column], label: str, value: str) ->
     return F.stack(F.lit(len(values)), *cells).alias(label, value)
 
 
-def computed_once(struct: Column) -> Column:
-    """The fields of a costly struct as columns.
+def computed_once(*columns: Column | str) -> Column:
+    """Select ``columns`` as a step that the optimizer will not merge with its neighbours.
 
-    Spark pushes a filter through a projection by copying each expression that it refers to, which
-    would parse a text anew for every test on it. Filters on a generator's output stay above it.
+    Spark pushes a filter through a projection by copying the expressions it refers to, which would
+    parse a text anew for every test, and merged steps can grow too long for the JIT compiler.
+    Neither happens across a generator.
     """
-    return F.inline_outer(F.array(struct))
+    return F.inline_outer(F.array(F.struct(*columns)))

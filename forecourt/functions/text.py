@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 # What browsers strip from a form field: ASCII white space, Unicode spaces, separators and the BOM.
 _BLANK = r"[\t-\r\p{Zs}  ﻿]"
 
-# Groups: digits before the point, digits after it, exponent.
-_DECIMAL = r"\A *+[+-]?+(?=\.?[0-9])([0-9]*+)\.?+([0-9]*+)(?:[eE]([+-]?+[0-9]++))? *+\z"
+_DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _PLAIN_WHOLE = r"\A *+[+-]?+[0-9]++(?:\.0++)? *+\z"
+_ZERO = r"\A *+[+-]?+(?:0++\.?+0*+|\.0++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+
+# Parts of a decimal number: its fraction without closing zeros, the closing zeros of a whole
+# mantissa, and its exponent.
+_FRACTION = r"\.([0-9]*[1-9])"
+_SPARE_ZEROS = r"\A[^.eE]*[1-9](0*+)(?:\.0*+)?[eE]"
+_EXPONENT = r"[eE](.*)"
 
 
 def strip_blanks(text: Column) -> Column:
@@ -36,7 +42,6 @@ def is_whole(text: Column) -> Column:
 
     Decided on the digits, so it also holds for numbers that a double would round.
     """
-    before, after, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3))
-    significant = F.length(F.rtrim(F.concat(before, after), F.lit("0")))
-    point = F.length(before) + F.coalesce(exponent.try_cast("double"), F.lit(0.0))
-    return is_plain_whole(text) | (is_decimal(text) & ((significant == 0) | (significant <= point)))
+    fraction, zeros, exponent = (F.regexp_extract(text, part, 1) for part in (_FRACTION, _SPARE_ZEROS, _EXPONENT))
+    covered = F.octet_length(fraction) - F.octet_length(zeros) <= F.coalesce(exponent.try_cast("double"), F.lit(0.0))
+    return F.when(text.rlike(f"{_PLAIN_WHOLE}|{_ZERO}"), True).otherwise(is_decimal(text) & covered)

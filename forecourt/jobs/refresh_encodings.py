@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from forecourt.domain import TARGET_ENCODED
 from forecourt.operators.cleaning import is_plausible
+from forecourt.operators.lookup import broadcast_if_small
 from forecourt.operators.target_encoding import MOMENTS, category_moments, encodings_from
-from forecourt.operators.versions import VERSION, pair_with_updates, unversioned, update_wins
+from forecourt.operators.versions import VERSION, effective_updates, latest, unversioned
 from forecourt.runtime import checkpointed
 from forecourt.sources.folders import current_version, new_version
 from forecourt.sources.tables import read_table, write_table
@@ -31,25 +32,20 @@ def refresh_encodings(stock: DataFrame, updates: DataFrame, output: str) -> Data
     version = current_version(spark, output)
     stored, applied = read_table(spark, version, ENCODINGS), read_table(spark, version, APPLIED)
 
-    originals = stock.select("advert_id", F.struct(*stock.drop("advert_id").columns).alias("original"))
-    changes = checkpointed(
-        pair_with_updates(applied, _fitting_view(updates), "right")
-        .where(update_wins())
-        .join(originals, "advert_id", "left")
-        .select("advert_id", "update", F.coalesce("current", "original").alias("replaced"))
-    )
-    if changes.isEmpty():
+    added = effective_updates(applied, _fitting_view(updates))
+    if added.isEmpty():
         return stored
 
-    added = changes.select("advert_id", "update.*")
-    withdrawn = _moments(changes.select("replaced.*")).withColumns({name: -F.col(name) for name in MOMENTS})
+    changed = broadcast_if_small(added.select("advert_id"))
+    replaced = latest(stock.unionByName(applied).join(changed, "advert_id", "left_semi"))
+    withdrawn = _moments(replaced).withColumns({name: -F.col(name) for name in MOMENTS})
     moments = (
         stored.unionByName(_moments(added).unionByName(withdrawn), allowMissingColumns=True)
         .groupBy("feature", "category")
         .agg(*(F.sum(name).alias(name) for name in MOMENTS), F.max("encoding").alias("previous_encoding"))
         .where(F.col("n") > 0)
     )
-    return _publish(moments, applied.join(added, "advert_id", "left_anti").unionByName(added), output)
+    return _publish(moments, applied.join(changed, "advert_id", "left_anti").unionByName(added), output)
 
 
 def _fitting_view(adverts: DataFrame) -> DataFrame:

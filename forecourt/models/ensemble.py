@@ -1,7 +1,7 @@
 """Fitted regression trees, applied to whole Arrow batches of cars at a time."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -27,20 +27,33 @@ class Tree(NamedTuple):
 
     def leaves(self, matrix: np.ndarray) -> np.ndarray:
         """The node in which each car of a (columns, cars) matrix ends up."""
-        if 1 < len(self.left) <= 256:
-            return self._select(0, matrix).astype(np.intp)
-        return self._descend(matrix)
+        small = len(self.left) <= 256
+        return np.broadcast_to(self._select(matrix), matrix.shape[1]).astype(np.intp) if small else self._descend(matrix)
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         return self.value.take(self.leaves(matrix))
 
-    def _select(self, node: int, matrix: np.ndarray) -> np.ndarray:
+    def given(self, feature: int, value: float) -> "Tree":
+        """The tree for cars whose ``feature`` is set to ``value``: tests on it lead one way only."""
+        decided = self.feature == feature
+        child = np.where(value <= self.threshold, self.left, self.right)
+        return self._replace(left=np.where(decided, child, self.left), right=np.where(decided, child, self.right))
+
+    def _select(self, matrix: np.ndarray) -> np.ndarray:
         """Run every test on every car. While nodes fit a byte, that beats following pointers."""
-        if self.left[node] == LEAF:
-            return np.array([node], np.uint8)
-        left, right = self._select(self.left[node], matrix), self._select(self.right[node], matrix)
-        goes_right = matrix[self.feature[node]] > float(self.threshold[node])
-        return left + goes_right.view(np.uint8) * (right - left)
+        feature, threshold, left, right = (part.tolist() for part in self[:4])
+        numbers = np.arange(len(left), dtype=np.uint8)[:, None]
+
+        def below(node: int) -> np.ndarray:
+            if left[node] == right[node]:
+                return numbers[node] if left[node] == LEAF else below(left[node])
+            if_left, if_right = below(left[node]), below(right[node])
+            reached = (matrix[feature[node]] > threshold[node]).view(np.uint8)
+            reached *= if_right - if_left
+            reached += if_left
+            return reached
+
+        return below(0)
 
     def _descend(self, matrix: np.ndarray) -> np.ndarray:
         """Move all cars down a level at a time; a leaf leads back to itself."""
@@ -77,6 +90,10 @@ class TreeEnsemble:
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         return self.base_score + sum(self.terms(matrix), np.zeros(matrix.shape[1]))
 
+    def given(self, field: str, value: float) -> "TreeEnsemble":
+        """The model that values every car as if its numeric ``field`` were ``value``."""
+        return replace(self, trees=[tree.given(self.layout.span(field).start, value) for tree in self.trees])
+
     def score(self, inputs: Column) -> Column:
         """The estimate of ln(1 + price) for a column of encoded cars."""
 

@@ -40,13 +40,13 @@ class LinearModel:
 
     def score(self, inputs: Column) -> Column:
         """The estimate of ln(1 + price) for a column of encoded cars."""
-        return score_by_split(self.layout, [self], F.lit(0), inputs)
+        return score_by_one_of(self.layout, [self], F.lit(0), inputs)
 
 
-def score_by_split(layout: Layout, models: Sequence[LinearModel | None], split: Column, inputs: Column) -> Column:
-    """Score each row with the model of its split; null where the split has none."""
+def score_by_one_of(layout: Layout, models: Sequence[LinearModel | None], which: Column, inputs: Column) -> Column:
+    """Score each row with the model at position ``which``; null where there is none."""
     table = [model and [*model.coefficients, model.base_score] for model in models]
-    weights = constant(table, "array<array<double>>")[split]
+    weights = constant(table, "array<array<double>>")[which]
     score = weights[len(layout.columns)]
     for place, field in enumerate(FEATURES):
         first, value = layout.span(field).start, inputs[place]

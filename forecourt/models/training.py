@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from forecourt.domain import FOLDS, SEED
 from forecourt.functions.folds import inner_fold, outer_fold
 from forecourt.functions.metrics import error_metrics
-from forecourt.functions.reshape import one_row_each
 from forecourt.models.boosting import Boosting, fit_boosted
 from forecourt.models.bundle import Bundle
 from forecourt.models.ensemble import TreeEnsemble
 from forecourt.models.exhaustive import fit_exhaustively
 from forecourt.models.forest import Forest, fit_forest
-from forecourt.models.ridge import LinearModel, Ridge, normal_equations, score_by_split
+from forecourt.models.ridge import LinearModel, Ridge, normal_equations, score_by_one_of
 from forecourt.models.shards import Shards, pack
 from forecourt.operators.design import Design, build_design, cross_validation, model_inputs
 from forecourt.operators.ranking import with_place
@@ -23,6 +22,8 @@ from forecourt.runtime import concurrently
 
 Settings = Ridge | Forest | Boosting
 Regressor = LinearModel | TreeEnsemble
+Name = str | int
+Fits = dict[tuple[Name, int], Regressor | None]
 
 
 def standard_models(seed: int = SEED) -> dict[str, Settings]:
@@ -52,9 +53,7 @@ def _require_training_rows(design: Design, split: int) -> None:
         raise ValueError("too few training rows: they must fill at least two inner folds")
 
 
-def fit_all(
-    design: Design, models: Mapping[str | int, Settings], wanted: list[tuple[str | int, int]] | None = None
-) -> dict[tuple[str | int, int], Regressor | None]:
+def fit_all(design: Design, models: Mapping[Name, Settings], wanted: list[tuple[Name, int]] | None = None) -> Fits:
     """Fit every model on every split, or the ``wanted`` pairs of name and split.
 
     All linear models share one pass. The tree models of a split share its shards. A split with too
@@ -73,7 +72,7 @@ def fit_all(
     splits = sorted({split for name, split in trees if not models[name].exhaustive})
     shards = dict(zip(splits, concurrently(spark, *(partial(pack_split, design, split) for split in splits))))
 
-    def fit_trees(name: str | int, split: int) -> TreeEnsemble:
+    def fit_trees(name: Name, split: int) -> TreeEnsemble:
         settings = models[name]
         if settings.exhaustive:
             return fit_exhaustively(design.training(split), design.layout, settings)
@@ -90,34 +89,39 @@ def pack_split(design: Design, split: int, held_out: bool = False) -> Shards:
     return pack(rows, design.layout, n_rows, centre=round(design.encoder.means(split)[FOLDS], 8))
 
 
-def held_out_prices(design: Design, fits: Mapping[tuple[str | int, int], Regressor | None], *keep: str) -> DataFrame:
+def held_out_prices(design: Design, fits: Fits, *keep: str) -> DataFrame:
     """Each held-out row's ``predicted_price`` from every model fitted without it.
 
     The other columns are ``keep``, ``split``, ``model_name`` and ``price``.
     """
     names = list(dict.fromkeys(name for name, _ in fits))
+    linear = not any(isinstance(fit, TreeEnsemble) for fit in fits.values())
+    scored = (_linear_scores if linear else _scores_split_by_split)(design, fits, names)
+    model_name = F.lit(names)[F.col("model_no")].alias("model_name")
+    return scored.select(*keep, "split", "price", model_name, F.expm1("score").alias("predicted_price"))
 
-    def priced(rows: DataFrame, scores: list[Column]) -> DataFrame:
-        rows = rows.select(*keep, "split", "price", F.array(*scores).alias("scores"))
-        prices = {name: F.expm1(F.col("scores")[place]) for place, name in enumerate(names)}
-        return rows.select(*keep, "split", "price", one_row_each(prices, "model_name", "predicted_price"))
 
-    inputs = F.col("inputs")
-    rows = design.held_out().withColumn("inputs", model_inputs())
-    if not any(isinstance(fit, TreeEnsemble) for fit in fits.values()):
-        per_split = ([fits.get((name, split)) for split in design.splits] for name in names)
-        return priced(rows, [score_by_split(design.layout, models, F.col("split"), inputs) for models in per_split])
+def _linear_scores(design: Design, fits: Fits, names: list[Name]) -> DataFrame:
+    """One pass and one expression for any number of linear models: rows pick their coefficients."""
+    models = [fits.get((name, split)) for split in design.splits for name in names]
+    rows = design.held_out().withColumn("model_no", F.explode(F.lit(list(range(len(names))))))
+    which = F.col("split") * len(names) + F.col("model_no")
+    return rows.withColumn("score", score_by_one_of(design.layout, models, which, model_inputs()))
 
-    def score(fit: Regressor | None) -> Column:
-        return F.lit(None).cast("double") if fit is None else fit.score(inputs)
 
-    # A task holds the trees of one split only.
-    splits = sorted({split for _, split in fits})
-    parts = [priced(rows.where(F.col("split") == split), [score(fits[name, split]) for name in names]) for split in splits]
-    return reduce(DataFrame.unionByName, parts)
+def _scores_split_by_split(design: Design, fits: Fits, names: list[Name]) -> DataFrame:
+    """A pass per split, so that a task holds the trees of one split only."""
 
+    def of_split(split: int) -> DataFrame:
+        models = [fits[name, split] for name in names]
+        scores = [F.lit(None).cast("double") if model is None else model.score(model_inputs()) for model in models]
+        scored = design.held_out(split).withColumn("scores", F.array(*scores))
+        return scored.select("*", F.posexplode_outer("scores").alias("model_no", "score"))
 
-def cross_validate(rows: DataFrame, models: Mapping[str | int, Settings], splits: list[Column], *keep: str) -> DataFrame:
+    return reduce(DataFrame.unionByName, map(of_split, sorted({split for _, split in fits})))
+
+
+def cross_validate(rows: DataFrame, models: Mapping[Name, Settings], splits: list[Column], *keep: str) -> DataFrame:
     """:func:`held_out_prices` with encoders and regressors refitted for every split."""
     design = build_design(rows, splits)
     return held_out_prices(design, fit_all(design, models), *keep)

@@ -68,12 +68,14 @@ def build_design(rows: DataFrame, splits: Sequence[Column]) -> Design:
 
 def per_split(rows: DataFrame, splits: Sequence[Column]) -> DataFrame:
     """Repeat each row for every split, adding ``split`` and ``inner_fold``."""
-    return rows.select("*", F.posexplode(F.array(*splits)).alias("split", "inner_fold"))
+    listed = rows.withColumn("_folds", F.array(*splits))
+    return listed.select(*rows.columns, F.posexplode_outer("_folds").alias("split", "inner_fold"))
 
 
 def cross_validation(outer: Column, inner: Column, folds: int = FOLDS) -> list[Column]:
     """One split per outer fold, holding that fold out."""
-    return [F.when(outer != fold, inner) for fold in range(folds)]
+    # Outside the condition, ``inner`` is worked out once per row instead of once per split.
+    return [inner + F.when(outer != fold, 0) for fold in range(folds)]
 
 
 def with_positions(rows: DataFrame, layout: Layout) -> DataFrame:

@@ -53,15 +53,11 @@ def what_if(cars: DataFrame, bundle: Bundle, grid: Mapping[str, Sequence[int]])
     ensemble = bundle.ensemble
 
     def valuation_sums(batch: pa.RecordBatch) -> Iterator[dict]:
-        inputs = input_block(batch["inputs"])
-        matrix = ensemble.layout.expand(inputs)
+        matrix = ensemble.layout.expand(input_block(batch["inputs"]))
         for field, values in grid.items():
-            column = ensemble.layout.span(field).start
             for value in values:
-                matrix[column] = value
-                total = np.expm1(ensemble.predict(matrix)).sum()
+                total = np.expm1(ensemble.given(field, value).predict(matrix)).sum()
                 yield {"field": field, "set_to": value, "n": batch.num_rows, "total": total}
-            matrix[column] = inputs[FEATURES.index(field)]
 
     sums = bundle.encode(cars).select("inputs").mapInArrow(
         lambda batches: (pa.RecordBatch.from_pylist(list(valuation_sums(batch))) for batch in batches),

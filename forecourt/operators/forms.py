@@ -50,7 +50,7 @@ def problems() -> Column:
 
 def check(submissions: DataFrame) -> DataFrame:
     """Normalize, then add ``errors``, the form's messages joined, and their number ``n_errors``."""
-    checked = normalize(submissions).select("*", computed_once(F.struct(problems().alias("errors"))))
+    checked = normalize(submissions).select("*", computed_once(problems().alias("errors")))
     return checked.withColumns({"n_errors": F.size("errors"), "errors": F.array_join("errors", "; ")})
 
 

@@ -30,6 +30,12 @@ def table_bytes(numbers: int, text: str | None = None) -> Column:
     return F.sum(2 * key.cast("long") + 8 * numbers + _ROW_OVERHEAD)
 
 
+def broadcast_if_small(numbers: DataFrame) -> DataFrame:
+    """Measure a stored table of numbers, and mark it for a broadcast or for a shuffled join."""
+    size = numbers.agg(table_bytes(len(numbers.columns))).first()[0] or 0
+    return numbers.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
+
+
 def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add each table's other columns to ``rows``, null where a key is absent. Null matches null.
 
@@ -39,15 +45,16 @@ def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     result = rows
     for lookup in lookups:
         if lookup.fits_broadcast:
-            result = _join(result, F.broadcast(lookup.table), lookup.keys)
+            result = null_safe_join(result, F.broadcast(lookup.table), lookup.keys)
         elif rows.isStreaming:
-            result = _join(result, lookup.table.hint("merge"), lookup.keys)
+            result = null_safe_join(result, lookup.table.hint("merge"), lookup.keys)
         else:
             result = _salted_join(result, lookup, _is_hot(rows, lookup.keys))
     return result
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def null_safe_join(rows: DataFrame, table: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """A left join on columns of the same names, in which null matches null."""
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())
@@ -67,4 +74,4 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot: Column) -> DataFrame:
     table = lookup.table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in lookup.keys})
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
     salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
-    return _join(salted, copies.hint("merge"), (*lookup.keys, "_salt")).drop("_salt")
+    return null_safe_join(salted, copies.hint("merge"), (*lookup.keys, "_salt")).drop("_salt")

@@ -1,59 +1,69 @@
 """Exact positions, ranks and quantiles, without ever sorting a whole group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from forecourt.functions.literals import constant
 from forecourt.functions.reshape import one_row_each
-from forecourt.operators.lookup import Lookup, look_up, table_bytes
+from forecourt.operators.lookup import Lookup, look_up, null_safe_join, table_bytes
 from forecourt.runtime import checkpointed
 
+# A monotonically increasing id is the partition's number, followed by this many bits of row number.
+_ROW_BITS = 33
 
-def with_rows_before(
-    rows: DataFrame, order: Sequence[str], groups: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
-    """Add ``rows_before``, the weight of the group's earlier rows, and ``group_rows``, that of all.
 
-    ``order`` must be unique within a group. Rows are cut into ranges of even size, so a large
-    group spans many of them. Each range counts locally, and is told what the same group holds in
-    the others. Only a range's first and last group can reach beyond it, so that is two rows each.
+def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add each row's ``position``, from 0, in a unique ``order``, and the number of rows ``n_rows``.
+
+    This is one distributed sort. Only the sizes of its partitions are collected.
+    """
+    numbered = checkpointed(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    partition = F.shiftright("_id", _ROW_BITS).cast("int")
+    sizes = dict(numbered.groupBy(partition).count().collect())
+    starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
+    position = constant(starts, "array<bigint>")[partition] + F.col("_id") % 2**_ROW_BITS
+    return numbered.select(*rows.columns, position.alias("position"), F.lit(starts[-1]).cast("long").alias("n_rows"))
+
+
+def rank_values(rows: DataFrame, groups: Sequence[str], value: str, *totals: Column) -> DataFrame:
+    """One row per group and distinct value, with ``copies``, ``rows_before`` and ``group_rows``.
+
+    ``totals`` are further aggregates over the rows that share the value. The distinct values are
+    cut into ranges of even size, so a large group spans many of them. Each range counts by itself,
+    and is told what the same group holds in the others.
     """
-    amount = F.lit(1) if weight is None else F.col(weight)
+    distinct = rows.groupBy(*groups, value).agg(F.count("*").alias("copies"), *totals)
     # The range bounds come from a sample, so both readers below must see the same stored cut.
-    cut = checkpointed(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
-    cut = cut.withColumn("_part", F.struct("_range", *groups)).drop("_range")
+    cut = checkpointed(distinct.repartitionByRange(*groups, value).withColumn("_range", F.spark_partition_id()))
 
-    group = Window.partitionBy(*(F.col("_part")[name] for name in groups))
+    part = ("_range", *groups)
+    before, in_all = _copies_so_far(Window.partitionBy(*groups).orderBy("_range"))
     elsewhere = (
-        cut.groupBy("_part")
-        .agg(F.sum(amount).alias("own"))
-        .select(
-            "_part",
-            (_running(F.col("own"), group, F.col("_part._range")) - F.col("own")).alias("_earlier"),
-            (F.sum("own").over(group) - F.col("own")).alias("_others"),
-        )
+        cut.groupBy(*part)
+        .agg(F.sum("copies").alias("copies"))
+        .select(*part, before.alias("_earlier"), (in_all - F.col("copies")).alias("_others"))
         .where(F.col("_others") > 0)
     )
-    part = Window.partitionBy("_part")
-    return cut.join(elsewhere, "_part", "left").select(
-        *rows.columns,
-        (F.zeroifnull("_earlier") + _running(amount, part, *order) - amount).alias("rows_before"),
-        (F.zeroifnull("_others") + F.sum(amount).over(part)).alias("group_rows"),
+    # Only a range's first and last group can reach beyond it: two rows per range at most.
+    told = null_safe_join(cut, F.broadcast(elsewhere), part)
+    before, in_all = _copies_so_far(Window.partitionBy(*groups, "_range").orderBy(value))
+    return told.select(
+        *distinct.columns,
+        (F.zeroifnull("_earlier") + before).alias("rows_before"),
+        (F.zeroifnull("_others") + in_all).alias("group_rows"),
     )
 
 
-def _running(amount: Column, window, *order) -> Column:
-    return F.sum(amount).over(window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-
-def rank_values(rows: DataFrame, groups: Sequence[str], value: str, *totals: Column) -> DataFrame:
-    """One row per group and distinct value, with ``copies``, ``rows_before`` and ``group_rows``.
-
-    ``totals`` are further aggregates over the rows that share the value.
-    """
-    distinct = rows.groupBy(*groups, value).agg(F.count("*").alias("copies"), *totals)
-    return with_rows_before(distinct, [value], groups, weight="copies")
+def _copies_so_far(window: WindowSpec) -> tuple[Column, Column]:
+    """The copies in the window's earlier rows, and in all its rows."""
+    through, in_all = (
+        F.sum("copies").over(window.rowsBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, Window.unboundedFollowing)
+    )
+    return through - F.col("copies"), in_all
 
 
 def quantile(value: str, share: float) -> Column:

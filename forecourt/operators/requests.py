@@ -32,23 +32,22 @@ def check_requests(requests: DataFrame) -> DataFrame:
     carried = [name for name in requests.columns if name != "body"]
     tagged = F.regexp_replace("body", f"(?s){_TEXT_TOKEN}|{_BARE_TOKEN}", '"$2:$1"')
     document = F.from_json(F.concat(F.lit(_ENVELOPE[0]), tagged, F.lit(_ENVELOPE[1])), _SCHEMA, _STRICT)
-    parsed = requests.select(*carried, computed_once(document))
-
-    is_object = F.col("broken").isNull() & (F.size("items") == 2) & F.get("items", 1)["end"]
-    tokens = {name: F.get("items", 0)[f":{name}"] for name in CAR_FIELDS}
-    typed = parsed.withColumns(
-        {name: _text(tokens[name]) for name in CATEGORICAL} | {name: _whole(tokens[name]) for name in STATED_NUMBERS}
-    )
+    items = F.col("document.items")
+    is_object = F.col("document.broken").isNull() & (F.size(items) == 2) & F.get(items, 1)["end"]
+    tokens = {name: F.col("car")[f":{name}"] for name in CAR_FIELDS}
+    values = [(_text if name in CATEGORICAL else _whole)(token).alias(name) for name, token in tokens.items()]
     entries = [
         F.when(token.isNull(), f"{name}:missing").when(F.col(name).isNull(), f"{name}:type").otherwise(_refusal(name))
         for name, token in tokens.items()
     ]
-    car = F.struct(
-        *CATEGORICAL,
-        *(F.col(name).try_cast("long").alias(name) for name in STATED_NUMBERS),
-        F.when(is_object, F.concat_ws("; ", *entries)).otherwise(MALFORMED).alias("errors"),
+    errors = F.when(F.col("car").isNull(), MALFORMED).otherwise(F.concat_ws("; ", *entries))
+    numbers = [F.col(name).try_cast("long").alias(name) for name in STATED_NUMBERS]
+    return with_age(
+        requests.select(*carried, computed_once(document.alias("document")))
+        .select(*carried, F.when(is_object, F.get(items, 0)).alias("car"))
+        .select(computed_once(*carried, "car", *values))
+        .select(computed_once(*carried, *CATEGORICAL, *numbers, errors.alias("errors")))
     )
-    return with_age(typed.select(*carried, computed_once(car)))
 
 
 def is_valid() -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.domain import FOLDS, SEED
 from forecourt.functions.folds import shuffle_key
-from forecourt.operators.ranking import with_rows_before
+from forecourt.operators.ranking import with_position
 
 
 def draw_sample(rows: DataFrame, size: int, key: str = "advert_id", seed: int = SEED) -> DataFrame:
@@ -26,6 +26,5 @@ def draw_sample(rows: DataFrame, size: int, key: str = "advert_id", seed: int =
 
 def assign_equal_folds(rows: DataFrame, key: str = "advert_id", folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold`` by dealing the shuffled rows out in turn, so sizes differ by one at most."""
-    shuffled = rows.withColumn("_ticket", shuffle_key(key, "deal", seed))
-    dealt = with_rows_before(shuffled, ["_ticket", key])
-    return dealt.select(*rows.columns, (F.col("rows_before") % folds).cast("int").alias("fold"))
+    shuffled = with_position(rows, shuffle_key(key, "deal", seed), key)
+    return shuffled.select(*rows.columns, (F.col("position") % folds).cast("int").alias("fold"))

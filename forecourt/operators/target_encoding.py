@@ -111,13 +111,12 @@ class CrossFit:
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``mark_enc`` and ``model_enc`` such that no row's own price has a part in them."""
         entry = F.coalesce("inner_fold", F.lit(FOLDS))
-        means = constant([self.means(split) for split in range(len(self.overall))], "array<array<double>>")
         lookups = [
             Lookup(_part(self.table, field, F.col("encodings"), "split"), ("split", field), self.sizes.get(field, 0))
             for field in TARGET_ENCODED
         ]
         found = {field: F.col(f"_{field}_found") for field in TARGET_ENCODED}
-        unseen = means[F.col("split")][entry]
+        unseen = self._unseen()[entry]
         return (
             look_up(rows, *lookups)
             .withColumns({f"{field}_enc": F.coalesce(value[entry], unseen) for field, value in found.items()})
@@ -129,16 +128,26 @@ class CrossFit:
 
         They follow from the moments, so the rows are not read again.
         """
+        whole = F.col("moments")[FOLDS]
 
-        def about_encoding(entry: int) -> Column:
-            whole, others = F.col("moments")[FOLDS], F.col("moments")[entry]
-            n, total, squares = (whole[name] - (F.zeroifnull(others[name]) if entry < FOLDS else 0) for name in MOMENTS)
-            fallback = constant([_mean(split[entry]) for split in self.overall], "array<double>")[F.col("split")]
-            offset = F.coalesce(F.col("encodings")[entry], fallback) - _CENTRE
+        def about_encoding(others: Column, entry: Column) -> Column:
+            n, total, squares = (whole[name] - F.zeroifnull(F.when(entry < FOLDS, others[name])) for name in MOMENTS)
+            offset = F.coalesce(F.col("encodings")[entry], self._unseen()[entry]) - _CENTRE
             return F.when(n > 0, F.abs(squares - 2 * offset * total + n * offset * offset)).otherwise(0.0)
 
-        errors = {"full": about_encoding(FOLDS), "out_of_fold": sum(map(about_encoding, range(FOLDS)))}
-        return self.table.withColumns(errors).select("split", "feature", "category", "n", *errors)
+        errors = F.col("errors")
+        return self.table.withColumn("errors", F.transform("moments", about_encoding)).select(
+            "split",
+            "feature",
+            "category",
+            "n",
+            errors[FOLDS].alias("full"),
+            sum(errors[fold] for fold in range(FOLDS)).alias("out_of_fold"),
+        )
+
+    def _unseen(self) -> Column:
+        """For a row's split, what stands in for each entry of ``encodings`` that is missing."""
+        return constant(list(map(self.means, range(len(self.overall)))), "array<array<double>>")[F.col("split")]
 
     def final(self, split: int = 0) -> Encodings:
         """The encodings from all training rows of a split, which a fitted model scores with."""

@@ -13,7 +13,7 @@ from forecourt.models.training import leaderboard
 from forecourt.operators import forms
 from forecourt.operators.cleaning import with_age
 from forecourt.operators.evaluation import bootstrap_mean, error_curves
-from forecourt.operators.ranking import quantile, rank_values, with_rows_before
+from forecourt.operators.ranking import quantile, rank_values, with_position
 from forecourt.operators.requests import is_valid
 from forecourt.plans import inputs
 from forecourt.runtime import checkpointed
@@ -53,8 +53,8 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether valuations match asking prices on average, in ten equal groups from cheap to dear."""
     valued = _valued_stock(spark, data_dir).select("advert_id", "price", F.round("valuation", 2).alias("valuation"))
-    ordered = with_rows_before(checkpointed(valued), ["valuation", "advert_id"])
-    return ordered.groupBy(F.expr("int(10 * rows_before div group_rows) + 1").alias("decile")).agg(
+    ordered = with_position(checkpointed(valued), "valuation", "advert_id")
+    return ordered.groupBy(F.expr("int(10 * position div n_rows) + 1").alias("decile")).agg(
         F.count("*").alias("n"),
         F.min("valuation").alias("min_valuation"),
         F.max("valuation").alias("max_valuation"),
