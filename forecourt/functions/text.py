@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What browsers strip from a form field: ASCII white space, Unicode spaces, separators and the BOM.
-_BLANK = r"[\t-\r\p{Zs}  ﻿]"
+_BLANK = r"[\t-\r\p{Z}\x{FEFF}]"
 
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _PLAIN_WHOLE = r"\A *+[+-]?+[0-9]++(?:\.0++)? *+\z"

@@ -26,7 +26,9 @@ _SCORES = "mae double, mape double, r2 double"
 _REPORT = f"bundle string, place int, model_name string, {_SCORES}, example_price double"
 
 
-def publish_report(spark: SparkSession, model_folder: str, output: str, bundles: Sequence[str] | None = None) -> DataFrame:
+def publish_report(
+    spark: SparkSession, model_folder: str, output: str, bundles: Sequence[str] | None = None
+) -> DataFrame:
     """Write ``report``: each bundle's stored model comparison, best first, and its price for one car.
 
     A missing bundle is left out; without any, the report is empty.

@@ -22,7 +22,9 @@ def answer_all_requests(requests: DataFrame, model_folder: str, output: str, bun
     return write_table(answers.select("request_id", "status", "predicted_price_pln", "errors"), output, "answers")
 
 
-def value_all_submissions(submissions: DataFrame, model_folder: str, output: str, bundle: str | None = None) -> DataFrame:
+def value_all_submissions(
+    submissions: DataFrame, model_folder: str, output: str, bundle: str | None = None
+) -> DataFrame:
     """Write ``form_valuations``. A missing model is no error here: the offline estimate stands in."""
     try:
         model = load_bundle(submissions.sparkSession, model_folder, bundle)

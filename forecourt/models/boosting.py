@@ -9,7 +9,7 @@
 
 from collections.abc import Iterator
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -45,6 +45,17 @@ class Boosting:
 
     kind = "boosted_trees"
 
+    @property
+    def size(self) -> int:
+        return self.rounds
+
+    def sized(self, size: int) -> "Boosting":
+        return replace(self, rounds=size)
+
+    def cut_from(self, larger: TreeEnsemble) -> TreeEnsemble:
+        """The model of these settings, out of one that differs only in having more rounds."""
+        return replace(larger, trees=larger.trees[: self.rounds], weights=larger.weights[: self.rounds])
+
 
 def fit_boosted(shards: Shards, settings: Boosting) -> TreeEnsemble:
     """Boost for the full number of rounds."""

@@ -27,8 +27,9 @@ class Tree(NamedTuple):
 
     def leaves(self, matrix: np.ndarray) -> np.ndarray:
         """The node in which each car of a (columns, cars) matrix ends up."""
-        small = len(self.left) <= 256
-        return np.broadcast_to(self._select(matrix), matrix.shape[1]).astype(np.intp) if small else self._descend(matrix)
+        if len(self.left) > 256:
+            return self._descend(matrix)
+        return np.broadcast_to(self._select(matrix), matrix.shape[1]).astype(np.intp)
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         return self.value.take(self.leaves(matrix))

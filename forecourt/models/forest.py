@@ -1,7 +1,7 @@
 """Random forests in two passes over the shards: one to shape the trees, one to fill their leaves."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import cycle, islice
 
 import numpy as np
@@ -28,6 +28,18 @@ class Forest:
 
     kind = "random_forest"
 
+    @property
+    def size(self) -> int:
+        return self.trees
+
+    def sized(self, size: int) -> "Forest":
+        return replace(self, trees=size)
+
+    def cut_from(self, larger: TreeEnsemble) -> TreeEnsemble:
+        """The model of these settings, out of one that differs only in having more trees."""
+        trees = larger.trees[: self.trees]
+        return replace(larger, trees=trees, weights=[1 / len(trees) for _ in trees])
+
 
 def fit_forest(shards: Shards, settings: Forest) -> TreeEnsemble:
     """Each tree has a bootstrap sample of all rows: one shard's part shapes it, the whole values it."""

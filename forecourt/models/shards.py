@@ -30,7 +30,8 @@ SHARDS_PER_TASK = 256
 # The most shards that the copies of one row are shared among.
 MAX_PARTS = 2**20
 
-# Partial sums up to this size in all are added where they are collected; larger ones by a shuffle.
+# Partial sums are added up on the cluster, this many at a time, until all that is left fits this size.
+FAN_IN = 512
 DIRECT_COLLECT_BYTES = 16 * 2**20
 
 _SHARD_SCHEMA = "number int, inputs binary, copies binary, target binary, shapes binary"
@@ -96,8 +97,11 @@ class Shards:
             return _add_up((item, np.rint(values / unit).astype(np.int64)) for item, values in measured)
 
         partial = self.table.drop("shapes").mapInArrow(within_task, _SUMS_SCHEMA)
-        if 8 * n_values * self.tasks > DIRECT_COLLECT_BYTES:
-            partial = partial.repartition("item").mapInArrow(lambda batches: _add_up(_entries(batches)), _SUMS_SCHEMA)
+        senders = self.tasks
+        while senders > 1 and 8 * n_values * senders > DIRECT_COLLECT_BYTES:
+            senders = math.ceil(senders / FAN_IN)
+            gathered = partial.repartition("item", F.spark_partition_id() % senders)
+            partial = gathered.mapInArrow(lambda batches: _add_up(_entries(batches)), _SUMS_SCHEMA)
         totals = dict(_entries(_add_up(_entries(partial.toArrow().to_batches()))))
         return [totals[item] * unit for item in sorted(totals)]
 

@@ -56,29 +56,31 @@ def _require_training_rows(design: Design, split: int) -> None:
 def fit_all(design: Design, models: Mapping[Name, Settings], wanted: list[tuple[Name, int]] | None = None) -> Fits:
     """Fit every model on every split, or the ``wanted`` pairs of name and split.
 
-    All linear models share one pass. The tree models of a split share its shards. A split with too
-    few rows to be encoded gets no model.
+    All linear models share one pass. A split with too few rows to be encoded gets no model.
     """
-    spark = design.rows.sparkSession
     fits = dict.fromkeys(wanted or [(name, split) for name in models for split in design.splits])
     possible = [(name, split) for name, split in fits if design.encoder.can_train(split)]
-    linear = [(name, split) for name, split in possible if isinstance(models[name], Ridge)]
-    trees = [fit for fit in possible if fit not in linear]
-
-    if linear:
+    if linear := [(name, split) for name, split in possible if isinstance(models[name], Ridge)]:
         equations = normal_equations(design)
         fits |= {(name, split): equations[split].solve(models[name]) for name, split in linear}
+    return fits | _fit_ensembles(design, {fit: models[fit[0]] for fit in possible if fit not in linear})
 
-    splits = sorted({split for name, split in trees if not models[name].exhaustive})
+
+def _fit_ensembles(design: Design, wanted: dict[tuple[Name, int], Forest | Boosting]) -> Fits:
+    """The tree models of a split share its shards, and those that differ only in size share their trees."""
+    spark = design.rows.sparkSession
+    splits = sorted({split for (_, split), settings in wanted.items() if not settings.exhaustive})
     shards = dict(zip(splits, concurrently(spark, *(partial(pack_split, design, split) for split in splits))))
 
-    def fit_trees(name: Name, split: int) -> TreeEnsemble:
-        settings = models[name]
+    def fit(settings: Forest | Boosting, split: int) -> TreeEnsemble:
         if settings.exhaustive:
             return fit_exhaustively(design.training(split), design.layout, settings)
         return (fit_forest if isinstance(settings, Forest) else fit_boosted)(shards[split], settings)
 
-    return fits | dict(zip(trees, concurrently(spark, *(partial(fit_trees, *fit) for fit in trees))))
+    by_size = sorted(wanted.items(), key=lambda entry: entry[1].size)
+    largest = {(settings.sized(0), split): partial(fit, settings, split) for (_, split), settings in by_size}
+    fitted = dict(zip(largest, concurrently(spark, *largest.values())))
+    return {key: settings.cut_from(fitted[settings.sized(0), key[1]]) for key, settings in wanted.items()}
 
 
 def pack_split(design: Design, split: int, held_out: bool = False) -> Shards:
@@ -130,4 +132,5 @@ def cross_validate(rows: DataFrame, models: Mapping[Name, Settings], splits: lis
 def leaderboard(predictions: DataFrame) -> DataFrame:
     """Each model's errors over all its predictions pooled, and its ``place`` by mean absolute error."""
     metrics = predictions.groupBy("model_name").agg(*error_metrics("price", "predicted_price"))
-    return with_place(metrics, F.asc_nulls_last("mae"), "model_name").select("model_name", "place", *metrics.columns[1:])
+    ranked = with_place(metrics, F.asc_nulls_last("mae"), "model_name")
+    return ranked.select("model_name", "place", *metrics.columns[1:])

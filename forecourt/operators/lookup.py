@@ -1,14 +1,16 @@
-"""Left joins onto keyed tables of unknown size, safe when one key holds much of the data."""
+"""Joins onto keyed tables of unknown size, safe when one key holds much of the data."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.runtime import checkpointed
+
 BROADCAST_BYTES = 64 * 2**20
-HOT_KEYS = 1_000
 
-_ROW_OVERHEAD = 48
+# What a row costs in a hash table beyond its own bytes.
+ROW_OVERHEAD = 48
 
 
 @dataclass(frozen=True)
@@ -19,15 +21,11 @@ class Lookup:
     keys: tuple[str, ...]
     size: int
 
-    @property
-    def fits_broadcast(self) -> bool:
-        return self.size <= BROADCAST_BYTES
-
 
 def table_bytes(numbers: int, text: str | None = None) -> Column:
     """An aggregate that measures a lookup table with so many numbers, and a text key, per row."""
     key = F.lit(0) if text is None else F.coalesce(F.octet_length(text), F.lit(0))
-    return F.sum(2 * key.cast("long") + 8 * numbers + _ROW_OVERHEAD)
+    return F.sum(2 * key.cast("long") + 8 * numbers + ROW_OVERHEAD)
 
 
 def broadcast_if_small(numbers: DataFrame) -> DataFrame:
@@ -39,17 +37,20 @@ def broadcast_if_small(numbers: DataFrame) -> DataFrame:
 def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add each table's other columns to ``rows``, null where a key is absent. Null matches null.
 
-    A table of a safe size is broadcast. A larger one is joined by shuffle, with the most frequent
-    keys dealt out over all partitions. Streams skip that step: their batches are bounded.
+    A table of a safe size is broadcast. Of a larger one only the keys that are frequent in ``rows``
+    are, and just the rows with rare keys are shuffled. A stream cannot be counted beforehand; it
+    is shuffled whole, one bounded batch at a time.
     """
     result = rows
     for lookup in lookups:
-        if lookup.fits_broadcast:
+        if lookup.size <= BROADCAST_BYTES:
             result = null_safe_join(result, F.broadcast(lookup.table), lookup.keys)
         elif rows.isStreaming:
-            result = null_safe_join(result, lookup.table.hint("merge"), lookup.keys)
+            result = _shuffled_join(result, lookup)
         else:
-            result = _salted_join(result, lookup, _is_hot(rows, lookup.keys))
+            marked = null_safe_join(result, F.broadcast(_frequent_part(rows, lookup)), lookup.keys)
+            rare = marked.where(F.col("_share").isNull()).select(*result.columns)
+            result = marked.where(F.col("_share").isNotNull()).drop("_share").unionByName(_shuffled_join(rare, lookup))
     return result
 
 
@@ -60,18 +61,18 @@ def null_safe_join(rows: DataFrame, table: DataFrame, keys: tuple[str, ...]) ->
     return rows.join(table.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())
 
 
-def _is_hot(rows: DataFrame, keys: tuple[str, ...]) -> Column:
-    """A test for the most frequent keys. It compares hashes: a collision only salts a spare key."""
-    digest = F.xxhash64(*keys)
-    leading = rows.groupBy(digest.alias("digest")).count().orderBy(F.desc("count")).limit(HOT_KEYS)
-    return digest.isin([row.digest for row in leading.collect()])
+def _shuffled_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    return null_safe_join(rows, lookup.table.hint("merge"), lookup.keys)
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, hot: Column) -> DataFrame:
-    """Copy the table's hot rows to every salt, and give each input partition a salt of its own."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Equal values hash alike only if their types are equal too.
-    table = lookup.table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in lookup.keys})
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
-    salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
-    return null_safe_join(salted, copies.hint("merge"), (*lookup.keys, "_salt")).drop("_salt")
+def _frequent_part(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    """The frequent keys of ``rows``, listed in the table or not, with their values and their ``_share``.
+
+    A key qualifies if its share of the rows is at least its share of the broadcast limit. Shares of
+    rows add up to one, so the result fits the limit, and no key left out can overload a task.
+    """
+    counts = checkpointed(rows.groupBy(*lookup.keys).agg(F.count("*").alias("_rows")))
+    total = counts.agg(F.sum("_rows")).first()[0]
+    found = _shuffled_join(counts.select(*lookup.keys, (F.col("_rows") / F.lit(total)).alias("_share")), lookup)
+    own_bytes = F.octet_length(F.to_json(F.struct(*found.columns))) + ROW_OVERHEAD
+    return checkpointed(found.where(F.col("_share") * BROADCAST_BYTES >= own_bytes))

@@ -150,7 +150,8 @@ def price_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     in_time = Window.partitionBy("mark").orderBy("month_start")
     follows_on = F.add_months(F.lag("month_start").over(in_time), 1) == F.col("month_start")
-    return months.withColumn("index_ratio", F.when(follows_on, F.col("price_index") / F.lag("price_index").over(in_time)))
+    change = F.col("price_index") / F.lag("price_index").over(in_time)
+    return months.withColumn("index_ratio", F.when(follows_on, change))
 
 
 def _valued_stock(spark: SparkSession, data_dir: str) -> DataFrame:

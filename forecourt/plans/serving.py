@@ -24,7 +24,8 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valuation service as a batch: each request's price from the served model, or its errors."""
-    return serve.answer_all_requests(inputs.requests(spark, data_dir), data_dir, scratch_folder(spark, "answers"), SERVED)
+    output = scratch_folder(spark, "answers")
+    return serve.answer_all_requests(inputs.requests(spark, data_dir), data_dir, output, SERVED)
 
 
 def normalize_submissions(spark: SparkSession, data_dir: str) -> DataFrame:

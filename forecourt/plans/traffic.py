@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.domain import FEATURES, SERVED
 from forecourt.functions.buckets import band_label, utc_day, utc_period
+from forecourt.functions.folds import random_bucket
 from forecourt.functions.literals import constant
 from forecourt.functions.reshape import one_row_each
 from forecourt.operators.one_hot import UNKNOWN
@@ -17,12 +18,17 @@ from forecourt.sources.bundles import load_bundle
 # A sketch of this many items is off by less than 0.04% of the traffic, in any order of arrival.
 FREQUENT_SHARE = 0.0045
 SKETCH_ITEMS = 10_000
+MOST_LEADERS = 250
+
+# Cars are shared out among this many sketches, so that no one task merges those of all partitions.
+SKETCHES = 32
 
 
 def request_rejections_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each UTC day, how many requests failed on each field for each reason."""
     # Every request also yields a null entry, which counts the day's traffic in the same pass.
-    entries = F.array_append(F.when(is_valid(), F.array()).otherwise(F.split("errors", "; ")), F.lit(None).cast("string"))
+    failures = F.when(is_valid(), F.array()).otherwise(F.split("errors", "; "))
+    entries = F.array_append(failures, F.lit(None).cast("string"))
     counts = (
         inputs.checked_requests(spark, data_dir)
         .select(utc_day("received_at").alias("request_day"), F.explode(entries).alias("entry"))
@@ -48,7 +54,8 @@ def unseen_request_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         "model": ~F.col("model_seen"),
         "province": bundle.regressor.layout.position("province") == UNKNOWN,
     }
-    categories = one_row_each({field: F.when(test, F.col(field)) for field, test in unseen.items()}, "field", "category")
+    unseen_values = {field: F.when(test, F.col(field)) for field, test in unseen.items()}
+    categories = one_row_each(unseen_values, "field", "category")
     return (
         bundle.encodings.apply(inputs.valid_requests(spark, data_dir))
         .select("received_at", categories)
@@ -69,7 +76,9 @@ def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     requests = inputs.valid_requests(spark, data_dir).withColumn("month_start", utc_period("received_at", "month"))
     advertised, asked = concurrently(
-        spark, lambda: _bucket_counts(inputs.clean_adverts(spark, data_dir)), lambda: _bucket_counts(requests, "month_start")
+        spark,
+        lambda: _bucket_counts(inputs.clean_adverts(spark, data_dir)),
+        lambda: _bucket_counts(requests, "month_start"),
     )
     # Every car is in exactly one bucket of each feature, so any feature gives the totals.
     once_per_car = F.col("feature") == "age"
@@ -93,12 +102,16 @@ def _bucket_counts(cars: DataFrame, *groups: str) -> DataFrame:
 
 
 def approx_top_requested_cars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The makes and models with about 0.5% of valid requests or more, found by a sketch of fixed size."""
-    cars = inputs.valid_requests(spark, data_dir).select(F.to_json(F.array("mark", "model")).alias("car"))
-    sketch = F.expr(f"approx_top_k(car, {int(2 / FREQUENT_SHARE)}, {SKETCH_ITEMS})")
+    """The makes and models with about 0.5% of valid requests or more, found by sketches of fixed size."""
+    sketches = (
+        inputs.valid_requests(spark, data_dir)
+        .select(F.to_json(F.array("mark", "model")).alias("car"))
+        .groupBy(random_bucket("car", "sketch", SKETCHES))
+        .agg(F.expr(f"approx_top_k(car, {MOST_LEADERS}, {SKETCH_ITEMS})").alias("leaders"), F.count("*").alias("n"))
+    )
     car = F.from_json("item", "array<string>")
     return (
-        cars.agg(sketch.alias("leaders"), F.count("*").alias("n_total"))
+        sketches.agg(F.flatten(F.collect_list("leaders")).alias("leaders"), F.sum("n").alias("n_total"))
         .select(F.inline("leaders"), "n_total")
         .where(F.col("count") >= FREQUENT_SHARE * F.col("n_total"))
         .select(car[0].alias("mark"), car[1].alias("model"), F.col("count").alias("n_requests"), "n_total")

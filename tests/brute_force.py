@@ -23,6 +23,10 @@ def clean(rows: list[dict]) -> list[dict]:
     ]
 
 
+def stock(folder: str) -> list[dict]:
+    return clean(rows_of(folder, "adverts"))
+
+
 def encoder(rows: list[dict]) -> Callable[[dict], list[float]]:
     """A function from a car to the encodings of its make and model."""
     targets = np.array([row["y"] for row in rows])
@@ -78,7 +82,8 @@ class SavedModel:
 
     def features(self, car: dict) -> dict[str, float]:
         values = {name: car[name] for name in FIELDS[4:]}
-        values |= {field: self.encodings.get((field, car[field]), self.header["unseen_encoding"]) for field in FIELDS[:2]}
+        unseen = self.header["unseen_encoding"]
+        values |= {field: self.encodings.get((field, car[field]), unseen) for field in FIELDS[:2]}
         values |= {f"{field} is null" if car[field] is None else f"{field}_{car[field]}": 1 for field in FIELDS[2:4]}
         return {name: values.get(name, 0) for name in self.header["feature_names"]}
 

@@ -50,6 +50,7 @@ def any_dir(request) -> str:
 
 
 @pytest.fixture
-def no_broadcast(monkeypatch):
-    """Every lookup table counts as too large to broadcast."""
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+def tiny_broadcasts(monkeypatch):
+    """No lookup table fits a broadcast, only its one or two most frequent keys."""
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 600)
+    monkeypatch.setattr(lookup, "ROW_OVERHEAD", 200)

@@ -19,8 +19,8 @@ CAR = {
     "fuel": "Diesel",
     "province": "North",
     "year": 2015,
-    "mileage": 139_568,
-    "vol_engine": 1_248,
+    "mileage": 120_000,
+    "vol_engine": 1_400,
 }
 START = datetime(2024, 1, 31, 22, 30)
 
@@ -52,9 +52,9 @@ _SCHEMAS = {
 }
 
 # The last two provinces sort one way by code point and the other way in UTF-16.
-_MARKS = ["arvo", "Arvo", "arvo ", "b.r.x", "", None, "café", "café"]
+_MARKS = ["arvo", "Arvo", "arvo ", "b.r.x", "", None, "caf\xe9", "cafe\N{COMBINING ACUTE ACCENT}"]
 _FUELS = ["Diesel", "Diesel", "Gasoline", "Electric", "LPG", "diesel", None]
-_PROVINCES = ["North", "North", "north", "St. South", "", "nan", None, "Ｅast", "\U0001f697"]
+_PROVINCES = ["North", "North", "north", "St. South", "", "nan", None, "\N{FULLWIDTH TILDE}", "\N{AUTOMOBILE}"]
 
 
 def write_rows(path: Path, table: str, rows: list[dict]) -> str:
@@ -149,11 +149,12 @@ def odd_tables() -> dict[str, list[dict]]:
         {"vol_engine": True, "seller": {"year": 1}},
     ]
     requests = [request(number, hours(), **random_car(chance) | chance.choice(flaws)) for number in range(250)]
-    bodies = [None, "", "null", "[]", "{}", '{"mark":"arvo"', '{"Mark":"arvo"}', json.dumps([CAR]), json.dumps(CAR) + "x"]
+    bodies = [None, "", "null", "[]", "{}", '{"mark":"arvo"', '{"Mark":"arvo"}']
+    bodies += [json.dumps([CAR]), json.dumps(CAR) + "x"]
     requests += [request(900 + number) | {"body": body} for number, body in enumerate(bodies)]
 
     typos = [{}] * 6 + [
-        {"mark": "﻿ arvo \n", "year": "\t2.016e3 "},
+        {"mark": "\N{ZERO WIDTH NO-BREAK SPACE} arvo\xa0\n", "year": "\t2.016e3\N{LINE SEPARATOR}"},
         {"mark": None, "model": " ", "fuel": "diesel", "province": ""},
         {"mark": "m" * 41, "model": "m" * 61},
         {"province": "p" * 61},
@@ -167,7 +168,8 @@ def odd_tables() -> dict[str, list[dict]]:
     ]
 
     broken = ["", HEADER, "1,arvo", csv_line(2, advert(0)) + ",more", csv_line(3, advert(0, year=2015.5))]
-    broken += [csv_line(4, advert(0))[:-1], csv_line(5, advert(0, price="ask")), csv_line(6, advert(0, city='a ""b"", c'))]
+    broken += [csv_line(4, advert(0))[:-1], csv_line(5, advert(0, price="ask"))]
+    broken += [csv_line(6, advert(0, city='a ""b"", c'))]
     files = {
         "big export.csv": [HEADER, *(csv_line(number, row) for number, row in enumerate(adverts[:300])), *broken],
         "bare+1%.csv": [HEADER, ""],
@@ -199,11 +201,12 @@ def bundle_tables() -> dict[str, list[dict]]:
         {"bundle": "served", "kind": "random_forest", "base_score": 10.0, "metadata": json.dumps({"cv_all": scores})},
         {"bundle": "candidate", "kind": "boosted_trees", "base_score": 10.4, "metadata": "{}"},
     ]
-    known = {"mark": ["arvo", "b.r.x", "", "café"], "model": ["one", "two", "7"]}
+    known = {"mark": ["arvo", "b.r.x", "", "caf\xe9"], "model": ["one", "two", "7"]}
     return {
         "model_bundles": [header | {"unseen_encoding": 10.3, "feature_names": list(ranges)} for header in headers],
         "bundle_encodings": [
-            {"bundle": header["bundle"], "feature": feature, "category": category, "encoding": chance.uniform(9.5, 11.5)}
+            {"bundle": header["bundle"], "feature": feature, "category": category}
+            | {"encoding": chance.uniform(9.5, 11.5)}
             for header in headers
             for feature, categories in known.items()
             for category in categories

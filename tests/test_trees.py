@@ -53,7 +53,8 @@ def test_every_split_is_the_best_one_for_the_rows_that_reach_it():
         sides = [rows & goes_left, rows & ~goes_left]
         if min(weight[side].sum() for side in sides) < 10:
             return np.inf
-        return sum(weight[side] @ (target[side] - np.average(target[side], weights=weight[side])) ** 2 for side in sides)
+        means = [np.average(target[side], weights=weight[side]) for side in sides]
+        return sum(weight[side] @ (target[side] - mean) ** 2 for side, mean in zip(sides, means))
 
     reaching = {0: weight > 0}
     for node in np.concatenate(list(tree.levels())):
@@ -89,7 +90,8 @@ def test_boosted_leaves_cover_all_rows_and_follow_their_residuals(spark, data_di
 @pytest.mark.parametrize("kind", SMALL)
 def test_a_fit_depends_on_the_seed_but_not_on_row_order_or_how_sums_travel(spark, odd_dir, monkeypatch, kind):
     def fingerprint(rows, settings) -> list[bytes]:
-        return [part.tobytes() for tree in train(rows, settings, inner_fold("advert_id")).ensemble.trees for part in tree]
+        trees = train(rows, settings, inner_fold("advert_id")).ensemble.trees
+        return [part.tobytes() for tree in trees for part in tree]
 
     rows = inputs.training_adverts(spark, odd_dir)
     first = fingerprint(rows, SMALL[kind])
@@ -98,6 +100,25 @@ def test_a_fit_depends_on_the_seed_but_not_on_row_order_or_how_sums_travel(spark
     assert fingerprint(rows.repartition(5).sortWithinPartitions("price"), SMALL[kind]) == first
 
 
+def test_a_smaller_model_cut_from_a_larger_equals_its_own_fit(spark, odd_dir):
+    def errors(models: dict) -> dict:
+        prices = cross_validate(inputs.training_adverts(spark, odd_dir), models, [validation_split()])
+        return {row.model_name: row.mae for row in leaderboard(prices).collect()}
+
+    larger = {f"larger {name}": settings.sized(2 * settings.size) for name, settings in SMALL.items()}
+    assert errors(SMALL).items() < errors(SMALL | larger).items()
+
+
+def test_boosting_survives_the_loss_of_its_cached_residuals(spark, odd_dir, monkeypatch):
+    def leaf_values() -> list[list[float]]:
+        model = train(inputs.training_adverts(spark, odd_dir), Boosting(rounds=25, rate=1.0), inner_fold("advert_id"))
+        return [tree.value.tolist() for tree in model.ensemble.trees]
+
+    undisturbed, total = leaf_values(), shards.Shards.total
+    monkeypatch.setattr(shards.Shards, "total", lambda *call: spark.catalog.clearCache() or total(*call))
+    assert leaf_values() == undisturbed
+
+
 def test_copies_of_one_advert_are_shared_among_all_shards(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(shards, "SHARD_ROWS", 40)
     design = build_design(inputs.training_adverts(spark, odd_dir), [F.pmod(F.xxhash64("price"), F.lit(5)).cast("int")])
@@ -138,7 +159,8 @@ def test_a_handful_of_equal_adverts_is_enough_to_train_on(spark, tmp_path, kind)
 @pytest.mark.parametrize("analysis", [ensembles.random_forest_prices, ensembles.boosted_trees_prices])
 def test_new_adverts_are_priced_far_better_than_by_the_median(spark, data_dir, analysis):
     rows, training = analysis(spark, data_dir).collect(), stock_prices(data_dir)
-    updates = {row["update_id"]: row["price"] for row in brute_force.clean(brute_force.rows_of(data_dir, "advert_updates"))}
+    feed = brute_force.clean(brute_force.rows_of(data_dir, "advert_updates"))
+    updates = {row["update_id"]: row["price"] for row in feed}
     assert sorted(row[:2] for row in rows) == sorted(updates.items())
     error = np.mean([abs(row.price - row.predicted_price) for row in rows])
     assert error < 0.55 * error_of_the_median(training, list(updates.values()))
@@ -174,4 +196,6 @@ def test_the_search_picks_the_better_settings_of_each_kind(spark, odd_dir, monke
     monkeypatch.setattr(ensembles, "CANDIDATES", (Forest(trees=2, max_leaves=2), *SMALL.values(), Boosting(rounds=2)))
     rows = ensembles.tree_settings_search(spark, odd_dir).collect()
     assert {row.n for row in rows} == {len(stock_prices(odd_dir))}
-    assert {(row.model_name, row.n_trees) for row in rows if row.is_best} == {("random_forest", 8), ("boosted_trees", 30)}
+    best = {row.model_name: row.n_trees for row in rows if row.is_best}
+    assert best == {"random_forest": 8, "boosted_trees": 30}
+    assert sum(row.is_best for row in rows) == 2
