@@ -45,16 +45,16 @@ class Tree(NamedTuple):
         feature, threshold, left, right = (part.tolist() for part in self[:4])
         numbers = np.arange(len(left), dtype=np.uint8)[:, None]
 
-        def below(node: int) -> np.ndarray:
+        def below(node: int, cars: np.ndarray) -> np.ndarray:
             if left[node] == right[node]:
-                return numbers[node] if left[node] == LEAF else below(left[node])
-            if_left, if_right = below(left[node]), below(right[node])
-            reached = (matrix[feature[node]] > threshold[node]).view(np.uint8)
+                return numbers[node] if left[node] == LEAF else below(left[node], cars)
+            if_left, if_right = below(left[node], cars), below(right[node], cars)
+            reached = (cars[feature[node]] > threshold[node]).view(np.uint8)
             reached *= if_right - if_left
             reached += if_left
             return reached
 
-        return below(0)
+        return below(0, matrix)
 
     def _descend(self, matrix: np.ndarray) -> np.ndarray:
         """Move all cars down a level at a time; a leaf leads back to itself."""

@@ -14,6 +14,7 @@ from forecourt.functions.folds import random_bucket, shuffle_key
 from forecourt.models.bundle import Bundle
 from forecourt.models.ensemble import input_block
 from forecourt.models.forest import Forest
+from forecourt.runtime import over_all_cores
 
 RESAMPLES = 1_000
 RESAMPLING_UNITS = 1_024
@@ -84,7 +85,7 @@ def bootstrap_mean(rows: DataFrame, group: str, value: str, key: str, seed: int
     original = F.col("resample") == 0
     drawn = F.when(original, 1).otherwise(sum((F.col("chance") > level).cast("int") for level in at_most))
     means = (
-        units.repartition(rows.sparkSession.sparkContext.defaultParallelism, "unit")
+        over_all_cores(units, "unit")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(RESAMPLES))))
         .withColumn("chance", chance)
         .withColumn("drawn", drawn)

@@ -22,16 +22,11 @@ _MOMENTS_TYPE = "struct<n bigint, total double, squares double>"
 _CENTRE = 10.0
 
 
-def by_category(rows: DataFrame, *keep: str) -> DataFrame:
-    """Repeat each row for its make and its model, as ``feature`` and ``category``."""
-    return rows.unpivot(list(keep), list(TARGET_ENCODED), "feature", "category")
-
-
 def category_moments(rows: DataFrame, *groups: str) -> DataFrame:
     """The moments of ``log_price`` for each ``feature`` and ``category``, within ``groups``."""
     offset = F.col("log_price") - _CENTRE
     return (
-        by_category(rows, "log_price", *groups)
+        rows.unpivot(["log_price", *groups], list(TARGET_ENCODED), "feature", "category")
         .groupBy(*groups, "feature", "category")
         .agg(F.count("*").alias("n"), F.sum(offset).alias("total"), F.sum(offset * offset).alias("squares"))
     )

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.cleaning import clean, training_rows
 from forecourt.operators.requests import check_requests, is_valid
-from forecourt.runtime import spread
+from forecourt.runtime import checkpointed, leaves_cores_idle, over_all_cores, spread
 from forecourt.sources.tables import read_table
 
 
 def adverts(spark: SparkSession, data_dir: str, busy: bool = False) -> DataFrame:
     """The stock of adverts, as it is stored."""
     stock = read_table(spark, data_dir, "adverts")
-    return spread(stock) if busy else stock
+    return spread(stock, "advert_id") if busy else stock
 
 
 def clean_adverts(spark: SparkSession, data_dir: str, busy: bool = False) -> DataFrame:
@@ -23,8 +23,12 @@ def clean_adverts(spark: SparkSession, data_dir: str, busy: bool = False) -> Dat
 
 
 def training_adverts(spark: SparkSession, data_dir: str, busy: bool = False) -> DataFrame:
-    """The id, features, price and log price of the plausible adverts."""
-    return training_rows(clean_adverts(spark, data_dir, busy), "advert_id")
+    """The id, features, price and log price of the plausible adverts.
+
+    Training makes several passes, so a small table is shared out once and stored that way.
+    """
+    rows = training_rows(clean_adverts(spark, data_dir), "advert_id")
+    return checkpointed(over_all_cores(rows, "advert_id")) if busy and leaves_cores_idle(rows) else rows
 
 
 def updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +44,8 @@ def distinct_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plausible update once, with its age."""
     feed = updates(spark, data_dir)
-    return spread(clean(feed).dropDuplicates(["update_id"]), feed)
+    distinct = clean(feed).dropDuplicates(["update_id"])
+    return over_all_cores(distinct, "update_id") if leaves_cores_idle(feed) else distinct
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +61,10 @@ def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def valid_requests(spark: SparkSession, data_dir: str, busy: bool = False) -> DataFrame:
     """Each valid request once, with its car's fields."""
     valid = check_requests(requests(spark, data_dir)).where(is_valid()).dropDuplicates(["request_id"])
-    return spread(valid, read_table(spark, data_dir, "valuation_requests")) if busy else valid
+    small = busy and leaves_cores_idle(read_table(spark, data_dir, "valuation_requests"))
+    return over_all_cores(valid, "request_id") if small else valid
 
 
 def submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What people typed into the valuation form."""
-    return spread(read_table(spark, data_dir, "form_submissions"))
+    return spread(read_table(spark, data_dir, "form_submissions"), "submission_id")

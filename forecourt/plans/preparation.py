@@ -49,7 +49,7 @@ def csv_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "advert_lines")
     outcome, lacks_category = F.col("outcome"), F.concat(*CATEGORICAL).isNull()
     tallies = (
-        exports.parse_records(spread(lines))
+        exports.parse_records(spread(lines, "line_id"))
         .withColumn("outcome", exports.outcome())
         .groupBy("file_name")
         .agg(
@@ -71,5 +71,5 @@ def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_advert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advert's current version once the feed is merged into the stock, read from the merged table."""
     output = scratch_folder(spark, "current-adverts")
-    merged = merge_updates(inputs.adverts(spark, data_dir, busy=True), inputs.updates(spark, data_dir), output)
+    merged = merge_updates(inputs.adverts(spark, data_dir), inputs.updates(spark, data_dir), output)
     return merged.select("advert_id", *ADVERT_COLUMNS, "update_id", "is_clean")
