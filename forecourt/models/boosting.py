@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 from forecourt.domain import SEED
-from forecourt.models.ensemble import Tree, TreeEnsemble
+from forecourt.models.ensemble import Tree, TreeEnsemble, gather
 from forecourt.models.shards import Shard, Shards, fill_leaves, leaf_means, leaf_sums
 from forecourt.models.splitting import SplitSearch
 
@@ -45,6 +45,10 @@ class Boosting:
 
     kind = "boosted_trees"
 
+    def __post_init__(self):
+        if min(self.rounds, self.max_leaves, self.min_leaf_rows, self.max_bins) < 1 or not 0 < self.rate <= 1:
+            raise ValueError(f"counts must be positive and the rate in (0, 1]: {self}")
+
     @property
     def size(self) -> int:
         return self.rounds
@@ -146,7 +150,7 @@ def _boost_locally(shape: Tree, matrix: np.ndarray, residual: np.ndarray, copies
     """Move ``residual`` one step by the shard's own leaf means, and return the sums behind them."""
     leaves = shape.leaves(matrix)
     sums = leaf_sums(shape, leaves, residual, copies)
-    residual -= (rate * leaf_means(sums)).take(leaves)
+    residual -= gather(rate * leaf_means(sums), leaves)
     return sums
 
 

@@ -32,7 +32,7 @@ class Tree(NamedTuple):
         return np.broadcast_to(self._select(matrix), matrix.shape[1]).astype(np.intp)
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
-        return self.value.take(self.leaves(matrix))
+        return gather(self.value, self.leaves(matrix))
 
     def given(self, feature: int, value: float) -> "Tree":
         """The tree for cars whose ``feature`` is set to ``value``: tests on it lead one way only."""
@@ -57,15 +57,19 @@ class Tree(NamedTuple):
         return below(0, matrix)
 
     def _descend(self, matrix: np.ndarray) -> np.ndarray:
-        """Move all cars down a level at a time; a leaf leads back to itself."""
+        """Move all cars down a level at a time; a leaf leads back to itself.
+
+        Every node gets two adjacent entries, so that adding a test's outcome picks the child.
+        """
         n_cars, own = matrix.shape[1], np.arange(len(self.left))
-        children = np.where(self.left == LEAF, own, [self.left, self.right]).T.ravel()
-        cells, line = matrix.ravel(), self.feature.astype(np.intp) * n_cars
-        cars, node = np.arange(n_cars), np.zeros(n_cars, np.intp)
+        child = 2 * np.where(self.left == LEAF, own, [self.left, self.right]).T.ravel()
+        line = np.repeat(self.feature.astype(np.intp) * n_cars, 2)
+        threshold = np.repeat(self.threshold.astype(matrix.dtype), 2)
+        cells, cars, entry = matrix.ravel(), np.arange(n_cars), np.zeros(n_cars, np.intp)
         for _ in self.levels():
-            goes_right = cells.take(line.take(node) + cars) > self.threshold.take(node)
-            node = children.take(2 * node + goes_right)
-        return node
+            entry += gather(cells, gather(line, entry) + cars) > gather(threshold, entry)
+            entry = gather(child, entry)
+        return entry // 2
 
     def levels(self) -> Iterator[np.ndarray]:
         """The inner nodes at each depth, from the root down."""
@@ -105,6 +109,11 @@ class TreeEnsemble:
         return tree_score(inputs)
 
 
+def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` for places known to be in range, at half the cost of checked indexing."""
+    return values.take(places, axis=0, mode="wrap")
+
+
 def input_block(cars: pa.Array) -> np.ndarray:
     """An Arrow column of encoded cars as a (fields, cars) block."""
     return np.ascontiguousarray(cars.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES)).T)

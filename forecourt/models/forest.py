@@ -28,6 +28,10 @@ class Forest:
 
     kind = "random_forest"
 
+    def __post_init__(self):
+        if min(self.trees, self.min_leaf_rows, self.max_leaves, self.max_bins) < 1:
+            raise ValueError(f"counts must be positive: {self}")
+
     @property
     def size(self) -> int:
         return self.trees

@@ -29,6 +29,10 @@ class Ridge:
 
     kind = "ridge"
 
+    def __post_init__(self):
+        if self.penalty <= 0:
+            raise ValueError("the penalty must be positive: without one, the indicators have no unique fit")
+
 
 @dataclass(frozen=True)
 class LinearModel:

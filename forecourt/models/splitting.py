@@ -3,10 +3,11 @@
 import numpy as np
 
 from forecourt.domain import FEATURES, ONE_HOT
-from forecourt.models.ensemble import LEAF, Tree
+from forecourt.models.ensemble import LEAF, Tree, gather
 from forecourt.operators.one_hot import Layout
 
 MIN_GAIN = 1e-12
+LEAVES_IN_CACHE = 32
 
 
 class SplitSearch:
@@ -30,36 +31,43 @@ class SplitSearch:
                 self.bins[:, place] = first + np.searchsorted(edges, values)
                 tests += [(place, first, columns[0], edge, True) for edge in [*edges.tolist(), np.inf]]
         self.field, self.first_bin, self.feature, self.threshold, self.picks_left = map(np.array, zip(*tests))
+        self.later_fields = np.flatnonzero(np.diff(self.field)) + 1
 
     def shape(self, target: np.ndarray, weight: np.ndarray) -> Tree:
         """A tree without leaf values. Each sweep splits the more promising half of the leaves.
 
-        The heavier side of a split keeps its leaf's slot, so only the lighter side is counted anew.
+        Leaves live in numbered slots. The heavier side of a split keeps the slot, and its histogram
+        is what remains after the lighter side, which moves to a fresh slot, has been counted.
         """
-        drawn = weight > 0
-        bins, terms = self.bins[drawn], np.stack([weight, weight * target])[:, drawn]
-        slot, row_start = np.zeros(len(bins), np.intp), np.arange(len(bins)) * len(FEATURES)
-        sums, gain = np.empty((2, self.max_leaves, len(self.field))), np.zeros(self.max_leaves)
+        drawn = np.flatnonzero(weight)
+        bins, weight, moment = (gather(values, drawn) for values in (self.bins, weight, weight * target))
+        slot = np.zeros(len(drawn), np.intp)
+
+        histograms, gain = np.empty((2, self.max_leaves, len(self.field))), np.zeros(self.max_leaves)
         node, test, picks_lighter = np.zeros((3, self.max_leaves), np.intp)
         node_test, left = np.zeros(2 * self.max_leaves, np.intp), np.full(2 * self.max_leaves, LEAF, np.int32)
 
-        sums[:, :1], changed, n_leaves = self._histograms(slot, bins, terms), np.zeros(1, np.intp), 1
-        while n_leaves < min(self.max_leaves, len(bins)):
-            for part in np.array_split(changed, len(changed) // 64 + 1):
-                test[part], gain[part], picks_lighter[part] = self._best_tests(sums[:, part])
+        histograms[:, :1], changed, n_leaves = self._count(slot, bins, weight, moment), np.zeros(1, np.intp), 1
+        while n_leaves < self.max_leaves:
+            gain[changed] = 0
+            changed = changed[self._totals(histograms[0], changed) >= 2 * self.min_leaf_rows]
+            for start in range(0, len(changed), LEAVES_IN_CACHE):
+                some = changed[start : start + LEAVES_IN_CACHE]
+                test[some], gain[some], picks_lighter[some] = self._best_tests(histograms, some)
             n_splits = min((np.count_nonzero(gain > MIN_GAIN) + 1) // 2, self.max_leaves - n_leaves)
             if n_splits == 0:
                 break
             chosen, fresh = np.argsort(-gain, kind="stable")[:n_splits], np.arange(n_leaves, n_leaves + n_splits)
 
-            destination = np.zeros(n_leaves, np.intp)
-            destination[chosen] = fresh
-            own = bins.ravel().take(row_start + self.field[test].take(slot))
-            picked = (self.first_bin[test].take(slot) <= own) & (own <= test.take(slot))
-            moved = np.flatnonzero(picked == np.where(destination, picks_lighter[:n_leaves], -1).take(slot))
-            slot[moved] = destination.take(slot[moved])
-            sums[:, fresh] = self._histograms(slot[moved] - n_leaves, bins.take(moved, 0), terms.take(moved, 1))
-            sums[:, chosen] -= sums[:, n_leaves : n_leaves + n_splits]
+            turn = np.full(self.max_leaves, -1)
+            turn[chosen] = np.arange(n_splits)
+            moves_if_picked = np.where(turn < 0, -1, picks_lighter)
+            moved = np.flatnonzero(self._picked(bins, slot, test) == gather(moves_if_picked, slot))
+            moved_turn = gather(turn, slot[moved])
+            slot[moved] = n_leaves + moved_turn
+            lighter = self._count(moved_turn, *(gather(values, moved) for values in (bins, weight, moment)))
+            histograms[:, fresh] = lighter
+            histograms[:, chosen] -= lighter
 
             children, lighter_is_left = 2 * fresh - 1, picks_lighter[chosen] == self.picks_left[test[chosen]]
             node_test[node[chosen]], left[node[chosen]] = test[chosen], children
@@ -69,25 +77,37 @@ class SplitSearch:
         node_test, left = node_test[: 2 * n_leaves - 1], left[: 2 * n_leaves - 1]
         return Tree(self.feature[node_test].astype(np.int16), self.threshold[node_test], left, left + (left != LEAF))
 
-    def _histograms(self, leaf: np.ndarray, bins: np.ndarray, terms: np.ndarray) -> np.ndarray:
-        """The weight and the weighted target in each bin of each leaf."""
+    def _picked(self, bins: np.ndarray, slot: np.ndarray, test: np.ndarray) -> np.ndarray:
+        """For each car, whether the test of its slot picks it."""
+        own = gather(bins.ravel(), np.arange(0, bins.size, len(FEATURES)) + gather(self.field[test], slot))
+        return (gather(self.first_bin[test], slot) <= own) & (own <= gather(test, slot))
+
+    def _count(self, leaf: np.ndarray, bins: np.ndarray, *terms: np.ndarray) -> np.ndarray:
+        """The sum of each term in each bin of each leaf."""
         n_bins = len(self.field)
         keys, size = bins.ravel() + np.repeat(leaf * n_bins, len(FEATURES)), (leaf.max(initial=0) + 1) * n_bins
         return np.reshape([np.bincount(keys, np.repeat(term, len(FEATURES)), size) for term in terms], (2, -1, n_bins))
 
-    def _best_tests(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _totals(self, histogram: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """Each leaf's sum over its cars, which the bins of any one field add up to."""
+        return histogram[slots, : self.later_fields[0]].sum(axis=1)
+
+    def _best_tests(self, histograms: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per leaf: the best test, the squared error it removes and whether it picks the lighter side."""
-        picked = np.cumsum(sums, axis=2)
-        whole = picked[:, :, -1:] / len(FEATURES)
-        picked -= whole * self.field.astype(float)
-        picked[:, :, ~self.picks_left] = sums[:, :, ~self.picks_left]
-        (weight, moment), (whole_weight, whole_moment) = picked, whole
-
-        balance = weight * (whole_weight - weight)
-        allowed = np.minimum(weight, whole_weight - weight) >= self.min_leaf_rows
-        gain = allowed * np.square(moment - weight * (whole_moment / whole_weight)) / np.maximum(balance, 1)
-        best = np.arange(len(gain)), gain.argmax(axis=1)
-        return best[1], gain[best] * whole_weight[:, 0], 2 * weight[best] <= whole_weight[:, 0]
+        whole, whole_moment = (self._totals(histogram, slots)[:, None] for histogram in histograms)
+        weight, excess = own = histograms.take(slots, axis=1)
+        excess -= weight * (whole_moment / whole)
+        of_categories = own[:, :, ~self.picks_left]
+        # With the leaf's total taken off where a field begins, one running sum serves all fields.
+        weight[:, self.later_fields] -= whole
+        np.cumsum(own, axis=2, out=own)
+        own[:, :, ~self.picks_left] = of_categories
+
+        balance = weight * (whole - weight)
+        np.putmask(balance, balance < self.min_leaf_rows * (whole - self.min_leaf_rows), np.inf)
+        gain = np.square(excess) / balance
+        best = np.arange(len(slots)), gain.argmax(axis=1)
+        return best[1], gain[best] * whole[:, 0], 2 * weight[best] <= whole[:, 0]
 
 
 def _bin_edges(values: np.ndarray, max_bins: int) -> np.ndarray:

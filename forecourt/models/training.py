@@ -78,9 +78,9 @@ def _fit_ensembles(design: Design, wanted: dict[tuple[Name, int], Forest | Boost
         return (fit_forest if isinstance(settings, Forest) else fit_boosted)(shards[split], settings)
 
     by_size = sorted(wanted.items(), key=lambda entry: entry[1].size)
-    largest = {(settings.sized(0), split): partial(fit, settings, split) for (_, split), settings in by_size}
+    largest = {(settings.sized(1), split): partial(fit, settings, split) for (_, split), settings in by_size}
     fitted = dict(zip(largest, concurrently(spark, *largest.values())))
-    return {key: settings.cut_from(fitted[settings.sized(0), key[1]]) for key, settings in wanted.items()}
+    return {key: settings.cut_from(fitted[settings.sized(1), key[1]]) for key, settings in wanted.items()}
 
 
 def pack_split(design: Design, split: int, held_out: bool = False) -> Shards:
