@@ -27,7 +27,7 @@ def monitor_requests(feed: Feed, model_folder: str, output: str, bundle: str | N
     """Per UTC hour: requests, rejections, cars unknown to the model, and the mean price quoted."""
     model = load_bundle(feed.spark, model_folder, bundle).pinned()
     hours = (
-        model.value(first_deliveries(check_requests(feed.rows("valuation_requests")), "request_id"))
+        model.value(check_requests(first_deliveries(feed.rows("valuation_requests"), "request_id")))
         .groupBy(F.window("received_at", "1 hour")["start"].alias("hour_start"))
         .agg(
             F.count("*").alias("n_requests"),

@@ -20,7 +20,7 @@ def serve_requests(feed: Feed, model_folder: str, output: str, bundle: str | Non
     to ``model_folder`` and start again; earlier answers stay as they are.
     """
     model = load_bundle(feed.spark, model_folder, bundle).pinned()
-    checked = first_deliveries(check_requests(feed.rows("valuation_requests")), "request_id")
+    checked = check_requests(first_deliveries(feed.rows("valuation_requests"), "request_id"))
     answers = answer_requests(checked, model).select(
         "request_id", "received_at", F.lit(model.name).alias("bundle"), "status", "predicted_price_pln", "errors"
     )
