@@ -9,7 +9,7 @@ from forecourt.functions.literals import constant
 # Terms of the rule: money in PLN, distance in km. Fuels that are not listed have factor 1.
 BASE_PRICE = 6_000
 PRICE_PER_CM3 = 22
-FUEL_FACTORS = {"CNG": 0.85, "Diesel": 1.15, "Electric": 1.5, "Hybrid": 1.35, "LPG": 0.9}
+FUEL_FACTORS = {"CNG": 0.85, "Diesel": 1.15, "Electric": 1.5, "Gasoline": 1.0, "Hybrid": 1.35, "LPG": 0.9}
 KEPT_PER_YEAR = 0.92
 LIFETIME_MILEAGE = 400_000
 KEPT_WHEN_WORN = 0.25

@@ -39,15 +39,7 @@ def fit_premiums(rows: DataFrame, penalty: float = 1.0) -> DataFrame:
     )
     shared = _shared_effects(cells)
     named = spark.createDataFrame(shared)
-    numbers = [
-        Lookup(named.where(F.col("field") == field).selectExpr(f"field_value as {field}", f"number as {field}_no"),
-               (field,), 4 * shared.nbytes)
-        for field in SHARED_FIELDS
-    ]
-    # Effect 0 is the intercept.
-    involved = F.array(F.lit(0), *(f"{field}_no" for field in SHARED_FIELDS))
-    cells = look_up(cells, *numbers).select("model", "n", "total", involved.alias("effects"))
-    terms = checkpointed(_terms(cells, penalty))
+    terms = checkpointed(_terms(_numbered(cells, named, size=4 * shared.nbytes), penalty))
     solution = _solve(terms, shared.num_rows + 1, penalty) if shared.num_rows else np.zeros(1)
 
     effect_of = constant(solution.tolist(), "array<double>")
@@ -71,6 +63,17 @@ def _shared_effects(cells: DataFrame) -> pa.Table:
     return found.append_column("number", pa.array(np.arange(1, found.num_rows + 1, dtype=np.int32)))
 
 
+def _numbered(cells: DataFrame, named: DataFrame, size: int) -> DataFrame:
+    """Replace each cell's shared fields by ``effects``, their numbers; 0 is the intercept."""
+
+    def numbers_of(field: str) -> Lookup:
+        table = named.where(F.col("field") == field).selectExpr(f"field_value as {field}", f"number as {field}_no")
+        return Lookup(table, (field,), size)
+
+    effects = F.array(F.lit(0), *(f"{field}_no" for field in SHARED_FIELDS))
+    return look_up(cells, *map(numbers_of, SHARED_FIELDS)).select("model", "n", "total", effects.alias("effects"))
+
+
 def _terms(cells: DataFrame, penalty: float) -> DataFrame:
     """The reduced system as a sum of rank-one terms over sparse vectors ``links``.
 

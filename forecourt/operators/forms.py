@@ -12,17 +12,16 @@ from forecourt.operators.requests import is_valid, service_refusals
 
 MODEL, OFFLINE, REJECTED = "model", "offline", "rejected"
 
-# The wording that the form shows to its users.
-_LABELS = {"mark": "Make", "model": "Model"}
-_REQUIRED = "{label} is required."
-_TOO_LONG = "{label} is too long (max {limit} characters)."
-_NO_FUEL = "Pick a fuel type."
-_NO_PROVINCE = "Pick a province."
-_BAD_NUMBER = {
-    "year": "Year must be a whole number between {} and {}.",
-    "mileage": "Mileage must be between {} and {:,} km.",
-    "vol_engine": "Engine capacity must be between {} and {} cm³.",
-}
+# The messages that the form shows to its users.
+NO_MARK = "Make is required."
+LONG_MARK = "Make is too long (max 40 characters)."
+NO_MODEL = "Model is required."
+LONG_MODEL = "Model is too long (max 60 characters)."
+NO_FUEL = "Pick a fuel type."
+NO_PROVINCE = "Pick a province."
+BAD_YEAR = "Year must be a whole number between 1984 and 2024."
+BAD_MILEAGE = "Mileage must be between 0 and 1,000,000 km."
+BAD_VOLUME = "Engine capacity must be between 0 and 8000 cm³."
 
 
 def normalize(submissions: DataFrame) -> DataFrame:
@@ -34,18 +33,22 @@ def normalize(submissions: DataFrame) -> DataFrame:
 
 def problems() -> Column:
     """The form's messages about a normalized submission, in the order of its fields."""
-    names = [
-        F.when(F.col(name) == "", _REQUIRED.format(label=label)).when(
-            F.length(name) > MAX_LENGTH[name], _TOO_LONG.format(label=label, limit=MAX_LENGTH[name])
+    return F.array_compact(
+        F.array(
+            F.when(F.col("mark") == "", NO_MARK).when(F.length("mark") > MAX_LENGTH["mark"], LONG_MARK),
+            F.when(F.col("model") == "", NO_MODEL).when(F.length("model") > MAX_LENGTH["model"], LONG_MODEL),
+            F.when(~F.col("fuel").isin(*FUELS), NO_FUEL),
+            F.when(F.col("province") == "", NO_PROVINCE),
+            F.when(_is_unusable("year"), BAD_YEAR),
+            F.when(_is_unusable("mileage"), BAD_MILEAGE),
+            F.when(_is_unusable("vol_engine"), BAD_VOLUME),
         )
-        for name, label in _LABELS.items()
-    ]
-    choices = [F.when(~F.col("fuel").isin(*FUELS), _NO_FUEL), F.when(F.col("province") == "", _NO_PROVINCE)]
-    numbers = [
-        F.when(F.col(name).between(*BOUNDS[name]) & (F.col(name) % 1 == 0), None).otherwise(text.format(*BOUNDS[name]))
-        for name, text in _BAD_NUMBER.items()
-    ]
-    return F.array_compact(F.array(*names, *choices, *numbers))
+    )
+
+
+def _is_unusable(name: str) -> Column:
+    """Whether a number is missing, fractional or out of bounds."""
+    return ~(F.col(name).between(*BOUNDS[name]) & (F.col(name) % 1 == 0)).eqNullSafe(True)
 
 
 def check(submissions: DataFrame) -> DataFrame:

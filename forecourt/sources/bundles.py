@@ -70,10 +70,10 @@ def save_bundle(bundle: Bundle, folder: str) -> str:
 
 def load_bundle(spark: SparkSession, folder: str, name: str | None = None) -> Bundle:
     """The bundle called ``name``; by default the folder's only bundle, or else the served one."""
-    found = load_bundles(spark, folder, [name]) if name else find_bundles(spark, folder, deployed_only=True)
-    if not found:
-        raise ModelNotLoaded(f"model not loaded: no bundle is deployed in {folder}")
-    return found[0]
+    if name is None and (source := _tables_folder(spark, folder)):
+        first = read_table(spark, source, "model_bundles").select("bundle").take(2)
+        name = first[0].bundle if len(first) == 1 else None
+    return load_bundles(spark, folder, [name or SERVED])[0]
 
 
 def load_bundles(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> list[Bundle]:
@@ -85,16 +85,12 @@ def load_bundles(spark: SparkSession, folder: str, names: Sequence[str] | None =
     return found
 
 
-def find_bundles(
-    spark: SparkSession, folder: str, names: Sequence[str] | None = None, deployed_only: bool = False
-) -> list[Bundle]:
+def find_bundles(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> list[Bundle]:
     """Those of the wanted bundles that exist, in the order of their names."""
-    source = current_version(spark, folder) or folder
-    if not all(exists(spark, table_path(source, table)) for table in TABLES):
+    source = _tables_folder(spark, folder)
+    if source is None:
         return []
     headers, encodings, trees = (read_table(spark, source, table) for table in TABLES)
-    if deployed_only and headers.count() > 1:
-        names = [SERVED]
     if names is not None:
         headers, encodings, trees = (table.where(F.col("bundle").isin(*names)) for table in (headers, encodings, trees))
 
@@ -114,6 +110,11 @@ def find_bundles(
     return bundles
 
 
+def _tables_folder(spark: SparkSession, folder: str) -> str | None:
+    source = current_version(spark, folder) or folder
+    return source if all(exists(spark, table_path(source, table)) for table in TABLES) else None
+
+
 def _collect_trees(trees: DataFrame) -> pa.Table:
     if (trees.agg(F.sum(F.size("nodes"))).first()[0] or 0) > MAX_NODES:
         raise ValueError(f"the saved trees have over {MAX_NODES} nodes; load fewer bundles at a time")

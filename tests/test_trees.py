@@ -41,6 +41,12 @@ def test_the_standard_settings():
     }
 
 
+@pytest.mark.parametrize("make", [lambda: Ridge(0), lambda: Forest(min_leaf_rows=0), lambda: Boosting(rate=1.5)])
+def test_senseless_settings_are_refused(make):
+    with pytest.raises(ValueError, match="must be positive"):
+        make()
+
+
 def test_every_split_is_the_best_one_for_the_rows_that_reach_it():
     chance = np.random.default_rng(1)
     layout = Layout({"fuel": ("a", "b", None), "province": tuple("vwxyz")})
@@ -192,6 +198,20 @@ def test_the_quick_comparison_ranks_three_useful_models(spark, data_dir):
     assert rows[-1].mae < 0.55 * error_of_the_median(prices, prices)
 
 
+def test_the_full_comparison_prices_every_advert_usefully(spark, data_dir):
+    found, prices = ensembles.bakeoff_predictions(spark, data_dir).toPandas(), stock_prices(data_dir)
+    errors = (found.price - found.predicted_price).abs().groupby(found.model_name)
+    assert errors.count().to_dict() == dict.fromkeys(standard_models(), len(prices))
+    assert errors.mean().max() < 0.55 * error_of_the_median(prices, prices)
+
+
+def test_the_retrained_forest_is_useful_and_the_lower_error_is_chosen(spark, data_dir):
+    better, worse = ensembles.retrain_and_promote(spark, data_dir).orderBy("mae").collect()
+    assert {better.contender, worse.contender} == {"served", "retrained"}
+    assert (better.chosen, worse.chosen, better.n) == (True, False, worse.n)
+    assert worse.mae < 0.55 * error_of_the_median(stock_prices(data_dir), stock_prices(data_dir))
+
+
 def test_the_search_picks_the_better_settings_of_each_kind(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(ensembles, "CANDIDATES", (Forest(trees=2, max_leaves=2), *SMALL.values(), Boosting(rounds=2)))
     rows = ensembles.tree_settings_search(spark, odd_dir).collect()
