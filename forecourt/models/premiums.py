@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.buckets import band_label
-from forecourt.functions.literals import constant
-from forecourt.operators.lookup import Lookup, look_up
+from forecourt.operators.lookup import ROW_OVERHEAD, Lookup, look_up
 from forecourt.runtime import checkpointed
 
 SHARED_FIELDS = ("mark", "age", "mileage")
@@ -38,19 +37,23 @@ def fit_premiums(rows: DataFrame, penalty: float = 1.0) -> DataFrame:
         )
     )
     shared = _shared_effects(cells)
-    named = spark.createDataFrame(shared)
-    terms = checkpointed(_terms(_numbered(cells, named, size=4 * shared.nbytes), penalty))
+    terms = checkpointed(_terms(_numbered(cells, shared), penalty))
     solution = _solve(terms, shared.num_rows + 1, penalty) if shared.num_rows else np.zeros(1)
-
-    effect_of = constant(solution.tolist(), "array<double>")
-    explained = F.aggregate("links", F.lit(0.0), lambda total, link: total + link["n"] * effect_of[link["effect"]])
-    models = terms.where("is_model").select(
-        F.lit("model").alias("field"),
-        F.col("model").alias("field_value"),
-        "n",
-        ((F.col("total") - explained) / (F.col("n") + penalty)).alias("effect"),
+    solved = spark.createDataFrame(shared.drop_columns("number").append_column("effect", pa.array(solution[1:])))
+    return _model_effects(terms, solution, penalty).unionByName(solved)
+
+
+def _model_effects(terms: DataFrame, solution: np.ndarray, penalty: float) -> DataFrame:
+    """Each model's effect: what the shared effects leave of its log prices, shrunk by the penalty."""
+    values = terms.sparkSession.createDataFrame(pa.table({"effect": np.arange(len(solution)), "value": solution}))
+    links = terms.where("is_model").select("model", "n", "total", F.inline("links").alias("effect", "n_linked"))
+    explained = F.sum(F.col("n_linked") * F.col("value"))
+    return (
+        look_up(links, Lookup(values, ("effect",), len(solution) * (16 + ROW_OVERHEAD)))
+        .groupBy("model", "n", "total")
+        .agg(((F.col("total") - explained) / (F.col("n") + penalty)).alias("effect"))
+        .select(F.lit("model").alias("field"), F.col("model").alias("field_value"), "n", "effect")
     )
-    return models.unionByName(named.select("field", "field_value", "n", effect_of[F.col("number")].alias("effect")))
 
 
 def _shared_effects(cells: DataFrame) -> pa.Table:
@@ -63,8 +66,9 @@ def _shared_effects(cells: DataFrame) -> pa.Table:
     return found.append_column("number", pa.array(np.arange(1, found.num_rows + 1, dtype=np.int32)))
 
 
-def _numbered(cells: DataFrame, named: DataFrame, size: int) -> DataFrame:
+def _numbered(cells: DataFrame, shared: pa.Table) -> DataFrame:
     """Replace each cell's shared fields by ``effects``, their numbers; 0 is the intercept."""
+    named, size = cells.sparkSession.createDataFrame(shared), shared.nbytes + shared.num_rows * ROW_OVERHEAD
 
     def numbers_of(field: str) -> Lookup:
         table = named.where(F.col("field") == field).selectExpr(f"field_value as {field}", f"number as {field}_no")

@@ -44,13 +44,16 @@ class LinearModel:
 
     def score(self, inputs: Column) -> Column:
         """The estimate of ln(1 + price) for a column of encoded cars."""
-        return score_by_one_of(self.layout, [self], F.lit(0), inputs)
+        return linear_score(self.layout, weights_of([self])[0], inputs)
 
 
-def score_by_one_of(layout: Layout, models: Sequence[LinearModel | None], which: Column, inputs: Column) -> Column:
-    """Score each row with the model at position ``which``; null where there is none."""
-    table = [model and [*model.coefficients, model.base_score] for model in models]
-    weights = constant(table, "array<array<double>>")[which]
+def weights_of(models: Sequence[LinearModel | None]) -> Column:
+    """An array with each model's coefficients followed by its intercept; null for a missing model."""
+    return constant([model and [*model.coefficients, model.base_score] for model in models], "array<array<double>>")
+
+
+def linear_score(layout: Layout, weights: Column, inputs: Column) -> Column:
+    """The score of encoded cars under an entry of :func:`weights_of`, which may differ by row."""
     score = weights[len(layout.columns)]
     for place, field in enumerate(FEATURES):
         first, value = layout.span(field).start, inputs[place]

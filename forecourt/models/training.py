@@ -14,7 +14,7 @@ from forecourt.models.bundle import Bundle
 from forecourt.models.ensemble import TreeEnsemble
 from forecourt.models.exhaustive import fit_exhaustively
 from forecourt.models.forest import Forest, fit_forest
-from forecourt.models.ridge import LinearModel, Ridge, normal_equations, score_by_one_of
+from forecourt.models.ridge import LinearModel, Ridge, linear_score, normal_equations, weights_of
 from forecourt.models.shards import Shards, pack
 from forecourt.operators.design import Design, build_design, cross_validation, model_inputs
 from forecourt.operators.ranking import with_place
@@ -107,8 +107,8 @@ def _linear_scores(design: Design, fits: Fits, names: list[Name]) -> DataFrame:
     """One pass and one expression for any number of linear models: rows pick their coefficients."""
     models = [fits.get((name, split)) for split in design.splits for name in names]
     rows = design.held_out().withColumn("model_no", F.explode(F.lit(list(range(len(names))))))
-    which = F.col("split") * len(names) + F.col("model_no")
-    return rows.withColumn("score", score_by_one_of(design.layout, models, which, model_inputs()))
+    rows = rows.withColumn("weights", weights_of(models)[F.col("split") * len(names) + F.col("model_no")])
+    return rows.withColumn("score", linear_score(design.layout, F.col("weights"), model_inputs()))
 
 
 def _scores_split_by_split(design: Design, fits: Fits, names: list[Name]) -> DataFrame:
