@@ -47,8 +47,9 @@ def rank_values(rows: DataFrame, groups: Sequence[str], value: str, *totals: Col
         .select(*part, before.alias("_earlier"), (in_all - F.col("copies")).alias("_others"))
         .where(F.col("_others") > 0)
     )
+    task_per_range = cut.repartitionById(max(cut.rdd.getNumPartitions(), 1), "_range")
     # Only a range's first and last group can reach beyond it: two rows per range at most.
-    told = null_safe_join(cut, F.broadcast(elsewhere), part)
+    told = null_safe_join(task_per_range, F.broadcast(elsewhere), part)
     before, in_all = _copies_so_far(Window.partitionBy(*groups, "_range").orderBy(value))
     return told.select(
         *distinct.columns,

@@ -7,7 +7,7 @@ WITH tested AS (
         unnest([1000000, 1000000, 8000, 40]) AS highest
     FROM adverts
 ),
-judged AS (
+flagged AS (
     SELECT *, (x BETWEEN lowest AND highest) IS NOT TRUE AS fails, sum(fails::INT) OVER (PARTITION BY advert_id) AS n_failed
     FROM tested
 )
@@ -17,5 +17,5 @@ SELECT
     count(*) FILTER (x < lowest) AS n_below,
     count(*) FILTER (x > highest) AS n_above,
     count(*) FILTER (fails AND n_failed = 1) AS n_only
-FROM judged
+FROM flagged
 GROUP BY ALL
