@@ -22,15 +22,16 @@ class Lookup:
     size: int
 
 
-def table_bytes(numbers: int, text: str | None = None) -> Column:
+def table_bytes(numbers: int | Column, text: str | None = None) -> Column:
     """An aggregate that measures a lookup table with so many numbers, and a text key, per row."""
     key = F.lit(0) if text is None else F.coalesce(F.octet_length(text), F.lit(0))
     return F.sum(2 * key.cast("long") + 8 * numbers + ROW_OVERHEAD)
 
 
 def broadcast_if_small(numbers: DataFrame) -> DataFrame:
-    """Measure a stored table of numbers, and mark it for a broadcast or for a shuffled join."""
-    size = numbers.agg(table_bytes(len(numbers.columns))).first()[0] or 0
+    """Measure a stored table of numbers and arrays of numbers, and mark it for a broadcast or a shuffled join."""
+    lengths = [F.zeroifnull(F.array_size(name)) for name, kind in numbers.dtypes if kind.startswith("array")]
+    size = numbers.agg(table_bytes(sum(lengths, F.lit(len(numbers.columns)).cast("long")))).first()[0] or 0
     return numbers.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
 
 
