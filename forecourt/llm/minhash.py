@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from forecourt.llm.arrays import mix, offsets_of, run_starts
+from forecourt.llm.arrays import list_array, mix, offsets_of, run_starts
 from forecourt.llm.words import NON_SPACE, Words
 
 
@@ -62,3 +62,16 @@ class MinHash:
         """One key per band of each signature. Different bands never share their keys."""
         weights = mix(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64)) | 1
         return (signatures * weights).reshape(-1, self.bands, self.rows).sum(axis=2).view(np.int64)
+
+
+def parity_bitmaps(sizes: np.ndarray, hashes: np.ndarray) -> pa.ListArray:
+    """Per set a power of two of 64-bit words, four to eight bits a shingle, in which each shingle flips one bit.
+
+    Shared shingles cancel, so two bitmaps of one length differ in no more bits than their sets differ
+    in shingles (Sandes, Teodoro and Melo, 2020). Folding a bitmap's halves gives that of half the length.
+    """
+    words = 2 ** np.ceil(np.log2(np.maximum(sizes, 16) / 16)).astype(np.int64)
+    bit = hashes.view(np.int64) & np.repeat(64 * words - 1, sizes)
+    bitmaps = np.zeros(words.sum(), np.int64)
+    np.bitwise_xor.at(bitmaps, np.repeat(offsets_of(words)[:-1], sizes) + bit // 64, 1 << bit % 64)
+    return list_array(words, bitmaps)

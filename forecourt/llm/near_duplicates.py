@@ -4,7 +4,7 @@
 2. Each bucket proposes a star, from its centre to every other member: n - 1 edges, not n² / 2.
 3. Edges are confirmed on the full sets, and the links give components.
 4. Two members may be alike though neither is like the centre. Buckets that still span several
-   components get further stars, among just those members that an exact bound cannot rule out.
+   components get further stars, among just those members that exact bounds cannot rule out.
 """
 
 from functools import partial
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.arrays import list_array, mix, offsets_of
 from forecourt.llm.batches import map_batches, texts_of
 from forecourt.llm.components import connected_components
-from forecourt.llm.minhash import MinHash
+from forecourt.llm.minhash import MinHash, parity_bitmaps
 from forecourt.operators.lookup import broadcast_if_small
 from forecourt.runtime import checkpointed
 
@@ -39,7 +39,8 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
 
     members = _members_of_shared_buckets(signed.where("n_shingles > 0 and doc_id = leader"))
     involved = texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "semi")
-    sets = checkpointed(map_batches(involved, partial(_shingle_sets, settings), "doc_id long, shingles array<long>"))
+    schema = "doc_id long, shingles array<long>, parity array<long>"
+    sets = checkpointed(map_batches(involved, partial(_shingle_sets, settings), schema))
 
     spokes = _spokes(members)
     components = connected_components(_confirmed(spokes, sets, settings))
@@ -80,7 +81,8 @@ def _sign(settings: MinHash, batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _shingle_sets(settings: MinHash, batch: pa.RecordBatch) -> pa.RecordBatch:
     sizes, hashes = settings.sets(batch["text"])
-    return pa.record_batch({"doc_id": batch["doc_id"], "shingles": list_array(sizes, hashes.view(np.int64))})
+    columns = [batch["doc_id"], list_array(sizes, hashes.view(np.int64)), parity_bitmaps(sizes, hashes)]
+    return pa.record_batch(columns, ["doc_id", "shingles", "parity"])
 
 
 def _with_leaders(signed: DataFrame) -> DataFrame:
@@ -119,7 +121,7 @@ def _confirmed(edges: DataFrame, sets: DataFrame, settings: MinHash) -> DataFram
         edges.select("doc_id", "centre")
         .distinct()
         .join(sets.hint("merge"), "doc_id")
-        .join(sets.toDF("centre", "others").hint("merge"), "centre")
+        .join(sets.selectExpr("doc_id as centre", "shingles as others").hint("merge"), "centre")
     )
     common = F.size(F.array_intersect("shingles", "others"))
     return both.where(_alike(common, F.size("shingles"), F.size("others"), settings)).select("doc_id", "centre")
@@ -138,15 +140,27 @@ def _in_mixed_buckets(spokes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _with_reach(seats: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add ``reach``: how many of a member's shingles occur in any other component. No overlap can exceed it."""
+    """Add each member's ``parity`` bitmap and its ``reach``: how many of its shingles any other component has."""
     members = broadcast_if_small(checkpointed(seats.select("doc_id", "component").distinct()))
     held = sets.join(members, "doc_id").select("doc_id", "component", F.explode("shingles").alias("shingle"))
-    reach = checkpointed(_spanning_components(held, "shingle").groupBy("doc_id").agg(F.count("*").alias("reach")))
-    return seats.join(broadcast_if_small(reach), "doc_id")
+    reach = _spanning_components(held, "shingle").groupBy("doc_id").agg(F.count("*").alias("reach"))
+    bounds = checkpointed(reach.join(sets.select("doc_id", "parity").hint("merge"), "doc_id"))
+    return seats.join(broadcast_if_small(bounds), "doc_id")
+
+
+def _least_difference(smaller: Column, larger: Column) -> Column:
+    """From two parity bitmaps, a number of shingles in which their sets are sure to differ."""
+
+    def differing(word: Column, place: Column) -> Column:
+        upper_half = F.zeroifnull(F.get(larger, place + F.size(smaller)))
+        return F.bit_count(word.bitwiseXOR(larger[place]).bitwiseXOR(upper_half))
+
+    comparable = F.size(larger).between(F.size(smaller), 2 * F.size(smaller))
+    return F.when(comparable, F.aggregate(F.transform(smaller, differing), F.lit(0), lambda a, b: a + b)).otherwise(0)
 
 
 def _further_stars(seats: DataFrame, settings: MinHash) -> DataFrame:
-    """Edges between components of a bucket, wherever both ends have enough reach for a link.
+    """Edges between components of a bucket, wherever neither reach nor parity rules a link out.
 
     The smaller set of a link has the reach to match a set of its own size, so only such members are
     centres. Pages that add text of their own to one template thus get no edges at all. Members of a
@@ -161,11 +175,13 @@ def _further_stars(seats: DataFrame, settings: MinHash) -> DataFrame:
     centres = seats.where(_alike(reach, size, size, settings)).select("bucket", "inside", F.struct("*").alias("hub"))
     meets = F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))
     hub = F.col("hub")
+    most_in_common = F.floor((size + hub["n_shingles"] - _least_difference(hub["parity"], F.col("parity"))) / 2)
     return (
         seats.withColumn("inside", F.explode(meets))
         .join(centres.hint("merge"), ["bucket", "inside"])
         .where(F.col("component") != hub["component"])
         .where(F.struct(hub["n_shingles"], hub["doc_id"]) < F.struct("n_shingles", "doc_id"))
         .where(_alike(F.least(reach, hub["reach"]), size, hub["n_shingles"], settings))
+        .where(_alike(most_in_common, size, hub["n_shingles"], settings))
         .select("doc_id", hub["doc_id"].alias("centre"))
     )

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from forecourt.llm import near_duplicates
 from forecourt.llm.components import connected_components, contract
-from forecourt.llm.minhash import MinHash
+from forecourt.llm.minhash import MinHash, parity_bitmaps
 from forecourt.llm.near_duplicates import near_duplicate_groups
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, edited, prose, stored_rows, table
@@ -30,6 +30,14 @@ def test_signatures_agree_as_often_as_sets_overlap_however_many_bins_are_empty(n
     assert (signatures[::2] == signatures[1::2]).mean() == pytest.approx(1 - cut / (n_words - 4), abs=0.02)
 
 
+def test_parity_bitmaps_never_overstate_how_far_sets_differ():
+    texts = [prose(1, 130), edited(prose(1, 130), 40, 80), prose(1, 140)]
+    bitmaps = parity_bitmaps(*MinHash().sets(pa.array(map(" ".join, texts))))
+    base, changed, longer = map(np.array, bitmaps.to_pylist())
+    assert 14 <= np.bitwise_count((base ^ changed).view(np.uint64)).sum() <= 20
+    assert 6 <= np.bitwise_count((base ^ longer[:8] ^ longer[8:]).view(np.uint64)).sum() <= 10
+
+
 def test_groups_equal_brute_force_on_real_and_odd_rows(spark, corpus_dir):
     base, long = prose(1, 189), prose(2, 60_000)
     chain = [edited(base, *range(10, 10 + 12 * steps, 6)) for steps in range(12)]
@@ -54,8 +62,9 @@ def test_links_that_miss_the_centre_are_found_without_pairing_pages_of_one_templ
         return confirm(candidates, *others)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
-    pages = [prose(0, 400) + prose(seed, 45) for seed in range(1, 201)]
-    texts = dict(enumerate(map(" ".join, [*pages, *(edited(page, 444) for page in pages[100:110])])))
+    pages = [prose(0, 460) + prose(seed, 55) for seed in range(1, 201)]
+    lengthened = [page + prose(999, n_words) for n_words, page in enumerate(pages[100:110], 1)]
+    texts = dict(enumerate(map(" ".join, pages + lengthened)))
     found = near_duplicate_groups(table(spark, list(texts.items())), MinHash(bands=1, rows=1)).collect()
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == brute_force.near_duplicates(texts)
     assert sum(not row.kept for row in found) == 10
