@@ -1,0 +1,153 @@
+"""Training rows for trees: binned, packed into blocks of bounded size and cached on the executors.
+
+Growing trees takes hundreds of short passes over the same rows. Like MLlib's own learners, those
+passes run on a cached RDD, because planning a query for each would cost more than running it.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from forecourt.domain import FEATURES, FOLDS, ONE_HOT
+from forecourt.functions.literals import constant
+from forecourt.functions.reshape import one_row_each
+from forecourt.models.histograms import Bins
+from forecourt.operators.design import ENCODED, Design
+from forecourt.operators.one_hot import Layout
+from forecourt.runtime import checkpointed
+
+BLOCK_ROWS = 2**19
+
+_NUMBERS = [field for field in FEATURES if field not in ONE_HOT]
+
+# Values are counted at this many binary digits, so that any table has a bounded number of them.
+_PRECISION = 11
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """All rows of some splits, as records of ``(split, number, lane), (binned, copies, target)``.
+
+    ``binned`` is (fields, rows), ``copies`` says how often each row occurs, and targets start as log
+    prices less the split's centre. A block is there once per lane, and each lane serves its own trees.
+    """
+
+    records: RDD
+    layout: Layout
+    bins: Mapping[int, Bins]
+    centres: Mapping[int, float]
+    n_rows: Mapping[int, int]
+    lanes: int = 1
+
+    @property
+    def most_per_split(self) -> int:
+        return _blocks_for(max(self.n_rows.values()))
+
+    @property
+    def unit(self) -> float:
+        """Targets are summed as multiples of this, which leaves 64 bits room for 16 from every row."""
+        return 2.0 ** max(-24, max(self.n_rows.values()).bit_length() - 59)
+
+    def in_lanes(self, at_most: int) -> "Blocks":
+        """Cached, in as many lanes as it takes to give every core a task."""
+        context = self.records.context
+        lanes = min(at_most, math.ceil(context.defaultParallelism / self.records.getNumPartitions()))
+        copies = [self.records.map(lambda entry, lane=lane: ((*entry[0][:2], lane), entry[1])) for lane in range(lanes)]
+        return replace(self, records=context.union(copies).persist(StorageLevel.MEMORY_AND_DISK), lanes=lanes)
+
+
+def training_blocks(design: Design, splits: Sequence[int], max_bins: int) -> Blocks:
+    """The training rows of ``splits``. Each split's bins come from all of its own rows."""
+    for split in splits:
+        design.require_training_rows(split)
+    rows = _distinct(design.training().where(F.col("split").isin(*splits)))
+    centres = {split: round(design.encoder.means(split)[FOLDS], 8) for split in splits}
+    n_rows = {split: design.encoder.training_rows(split) for split in splits}
+    return _pack(rows, design.layout, _fit_bins(rows, design.layout, splits, max_bins), centres, n_rows)
+
+
+def held_out_blocks(design: Design, training: Blocks) -> Blocks:
+    """The rows that the splits of ``training`` hold out, in the same bins."""
+    rows = _distinct(design.held_out().where(F.col("split").isin(*training.bins)))
+    n_rows = dict(rows.groupBy("split").agg(F.sum("copies")).collect())
+    if not n_rows:
+        raise ValueError("there are no rows to validate trees on")
+    return _pack(rows, design.layout, training.bins, training.centres, n_rows)
+
+
+def _blocks_for(n_rows: int) -> int:
+    return math.ceil(n_rows / BLOCK_ROWS)
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Equal rows are counted, so that no group of copies can swell a block."""
+    values = [F.col(ENCODED[field]).cast("double").alias(field) for field in FEATURES]
+    return checkpointed(rows.groupBy("split", *values, "log_price").agg(F.count("*").alias("copies")))
+
+
+def _fit_bins(rows: DataFrame, layout: Layout, splits: Sequence[int], max_bins: int) -> dict[int, Bins]:
+    step = F.pow(2, F.floor(F.log2(F.abs("value") + 1)) - _PRECISION)
+    counted = (
+        rows.select("split", "copies", one_row_each({field: F.col(field) for field in _NUMBERS}, "field", "value"))
+        .groupBy("split", "field", (F.rint(F.col("value") / step) * step).alias("value"))
+        .agg(F.sum("copies").alias("n"))
+        .toArrow()
+        .sort_by("value")
+    )
+
+    def edges(split: int, field: str) -> np.ndarray:
+        own = counted.filter((pc.field("split") == split) & (pc.field("field") == field))
+        return bin_edges(own["value"].to_numpy(), own["n"].to_numpy(), max_bins)
+
+    return {split: Bins.of(layout, {field: edges(split, field) for field in _NUMBERS}) for split in splits}
+
+
+def bin_edges(values: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:
+    """Cuts halfway between neighbouring values.
+
+    If there are too many, they are thinned half by share of rows and half by share of the range,
+    which leaves a sparse tail its own bins.
+    """
+    edges = (values[:-1] + values[1:]) / 2
+    if len(edges) < max_bins:
+        return edges
+    progress = (np.cumsum(counts[:-1]) / counts.sum() + (edges - values[0]) / (values[-1] - values[0])) / 2
+    return edges[np.diff(np.floor(progress * max_bins), prepend=0) > 0]
+
+
+def _pack(rows: DataFrame, layout: Layout, bins: Mapping, centres: Mapping, n_rows: Mapping) -> Blocks:
+    """Deal rows into blocks by a hash of their values and order them, so that row order never matters."""
+
+    def to_block(group: pa.Table) -> pa.Table:
+        split = group["split"][0].as_py()
+        binned = bins[split].apply([group[field].to_numpy() for field in FEATURES])
+        copies, target = group["copies"].to_numpy().astype(float), group["log_price"].to_numpy() - centres[split]
+        order = np.lexsort([copies, target, *binned])
+        parts = {"binned": binned[:, order], "copies": copies[order], "target": target[order]}
+        named = {"split": group["split"][:1], "number": group["number"][:1]}
+        return pa.table(named | {name: [part.tobytes()] for name, part in parts.items()})
+
+    def to_record(row: Row) -> tuple:
+        binned = np.frombuffer(row.binned, bins[row.split].number_type).reshape(len(FEATURES), -1)
+        return (row.split, row.number, 0), (binned, np.frombuffer(row.copies), np.frombuffer(row.target))
+
+    counts = [_blocks_for(n_rows.get(split, 0)) for split in range(max(n_rows) + 1)]
+    count, before = (constant(values, "array<int>")[F.col("split")] for values in (counts, [0, *accumulate(counts)]))
+    # Single precision sheds the summation noise of the encodings.
+    ticket = F.xxhash64(*(F.col(field).cast("float") for field in FEATURES), "log_price")
+    blocks = (
+        rows.withColumn("number", F.pmod(ticket, count).cast("int"))
+        .withColumn("task", before + F.col("number"))
+        .repartitionById(sum(counts), "task")
+        .groupBy("task")
+        .applyInArrow(to_block, "split int, number int, binned binary, copies binary, target binary")
+    )
+    return Blocks(checkpointed(blocks).rdd.map(to_record), layout, bins, centres, n_rows)

@@ -1,52 +1,53 @@
-"""Gradient boosting with squared loss, in stages of many trees for three Spark jobs each.
+"""Gradient boosting with squared loss, at one pass over the rows for each tree.
 
-1. A few shards, drawn anew every stage, boost ahead on their own rows to shape the stage's trees,
-   as in stochastic gradient boosting (Friedman, 2002).
-2. Every shard boosts through those shapes, and each leaf gets the mean of the residuals that
-   reached it anywhere, as in iterative parameter mixing (McDonald, Hall and Mann, 2010).
-3. An exact line search over all rows scales each tree in turn, so the training error never rises.
+As many trees as a tree has levels are in the making at any time, each one level behind the one
+before, and every pass deepens them all. Every split is thus chosen on all rows. The last level and
+the leaf values see the residuals after all earlier trees; a level that is k above the last sees them
+as they were k trees earlier, which at a small rate is nearly the same.
 """
 
-from collections.abc import Iterator
+import math
+from collections import ChainMap
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
+from itertools import batched, islice
 
 import numpy as np
+from pyspark import StorageLevel
 
-from forecourt.domain import SEED
-from forecourt.models.ensemble import Tree, TreeEnsemble, gather
-from forecourt.models.shards import Shard, Shards, fill_leaves, leaf_means, leaf_sums
-from forecourt.models.splitting import SplitSearch
+from forecourt.models.blocks import Blocks
+from forecourt.models.ensemble import TreeEnsemble, gather
+from forecourt.models.growth import Growing, finished_tree, next_levels
+from forecourt.models.histograms import Bins, best_level, frontier_nodes, histogram
 
-# Both in units of the learning rate summed over trees: how far shards may boost before they agree
-# again, and the longest stride that a shard may take when it shapes only every n-th tree.
-STAGE_LENGTH = 5.0
-MAX_STRIDE = 0.4
-MAX_STAGE_TREES = 200
+# Passes run in stints, within which tasks redo the last few trees rather than store residuals. These
+# are cached after each stint and go to the shared folder after a few, so a lost executor costs little.
+STINT_PASSES = 10
+CHECKPOINT_STINTS = 5
 
-# Residuals are cached between stages, and stored this often so that a lost executor costs little.
-CHECKPOINT_STAGES = 4
+# A task of fewer rows costs more to start than it saves.
+ROWS_PER_LANE = 50_000
+
+# One round: per split, its tree's levels, its leaves' sums and what each leaf takes off the residuals.
+Round = Mapping[int, tuple[Sequence[np.ndarray], np.ndarray, np.ndarray]]
+Stint = tuple[Growing, list[Round]]
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """``rounds`` trees, each fitted to what the mean and the earlier trees leave unexplained.
-
-    With ``exhaustive``, MLlib searches every split on all rows instead, at many times the cost.
-    """
+    """``rounds`` trees, each fitted to what the mean and the earlier trees leave unexplained."""
 
     rounds: int = 600
     rate: float = 0.05
-    max_leaves: int = 63
+    max_depth: int = 6
     min_leaf_rows: int = 20
     max_bins: int = 255
-    seed: int = SEED
-    exhaustive: bool = False
 
     kind = "boosted_trees"
 
     def __post_init__(self):
-        if min(self.rounds, self.max_leaves, self.min_leaf_rows, self.max_bins) < 1 or not 0 < self.rate <= 1:
+        if min(self.rounds, self.max_depth, self.min_leaf_rows, self.max_bins) < 1 or not 0 < self.rate <= 1:
             raise ValueError(f"counts must be positive and the rate in (0, 1]: {self}")
 
     @property
@@ -61,136 +62,127 @@ class Boosting:
         return replace(larger, trees=larger.trees[: self.rounds], weights=larger.weights[: self.rounds])
 
 
-def fit_boosted(shards: Shards, settings: Boosting) -> TreeEnsemble:
-    """Boost for the full number of rounds."""
-    return _ensemble(shards, [tree for stage, _ in _stages(shards, settings) for tree in stage], settings)
+def fit_boosted(blocks: Blocks, settings: Boosting) -> dict[int, TreeEnsemble]:
+    """A model of the full number of rounds for each split of ``blocks``."""
+    rounds = list(_boost(blocks, settings))
+    return {split: _ensemble(blocks, split, rounds, settings) for split in blocks.bins}
 
 
 def fit_with_early_stopping(
-    training: Shards, validation: Shards, settings: Boosting, patience: int
+    training: Blocks, validation: Blocks, settings: Boosting, patience: int
 ) -> tuple[TreeEnsemble, list[tuple[float, float]]]:
-    """Boost until ``patience`` rounds bring no new lowest validation error.
+    """Boost one split until ``patience`` rounds bring no new lowest validation error.
 
-    Returns the model as of its best round, and the training and validation root mean squared
-    errors of every round that was looked at, from round 0.
+    Returns the model as of its best round, and the training and validation root mean squared errors
+    of every round from 0. They are measured at the first round at which boosting could stop.
     """
-    trees, best = [], 0
-    curve = [tuple(_errors(side, [], settings.rate)[0] for side in (training, validation))]
-    with closing(_stages(training, settings)) as stages:
-        for stage, training_errors in stages:
-            trees += stage
-            for point in zip(training_errors, _errors(validation, stage, settings.rate)[1:]):
-                best = len(curve) if point[1] < curve[best][1] else best
-                curve.append(point)
-                if len(curve) - 1 - best >= patience:
-                    return _ensemble(training, trees[:best], settings), curve
-            validation = _advance(validation, stage, settings, {}).stored()
-    return _ensemble(training, trees[:best], settings), curve
-
-
-def _ensemble(shards: Shards, trees: list[Tree], settings: Boosting) -> TreeEnsemble:
-    return TreeEnsemble(shards.layout, shards.centre, trees, [settings.rate] * len(trees))
-
-
-def _stages(shards: Shards, settings: Boosting) -> Iterator[tuple[list[Tree], list[float]]]:
-    """Each stage's trees, and the root mean squared training error after each of them."""
-    stage_size = int(np.clip(round(STAGE_LENGTH / settings.rate), 1, MAX_STAGE_TREES))
-    n_shapers = int(np.clip(round(MAX_STRIDE / settings.rate), 1, len(shards.numbers)))
-    draw = np.random.default_rng(settings.seed)
-    trees, cached = [], []
+    [split], rounds, best = training.bins, [], 0
+    curve = [(_errors(training, [])[0], _errors(validation, [])[0])]
+    with closing(_boost(training, settings)) as boosting:
+        while steps := list(islice(boosting, best + patience - len(rounds))):
+            rounds += steps
+            curve += zip(_errors(training, steps)[1:], _errors(validation, steps)[1:])
+            best = min(range(len(curve)), key=lambda number: curve[number][1])
+            training, validation = _after(training, steps), _after(validation, steps)
+            for side in (training, validation):
+                side.records.checkpoint()
+    return _ensemble(training, split, rounds[:best], settings), curve
+
+
+def _ensemble(blocks: Blocks, split: int, rounds: Sequence[Round], settings: Boosting) -> TreeEnsemble:
+    trees = [finished_tree(blocks, split, *step[split][:2]) for step in rounds]
+    return TreeEnsemble(blocks.layout, blocks.centres[split], trees, [settings.rate] * len(trees))
+
+
+def _boost(blocks: Blocks, settings: Boosting) -> Iterator[Round]:
+    blocks = blocks.in_lanes(min(settings.max_depth, math.ceil(max(blocks.n_rows.values()) / ROWS_PER_LANE)))
+    run_stint = _unshared_stint if blocks.most_per_split == blocks.lanes == 1 else _shared_stint
+    growing, earlier = {}, None
     try:
-        for stage, done in enumerate(range(0, settings.rounds, stage_size), 1):
-            size = min(stage_size, settings.rounds - done)
-            picked = draw.choice(len(shards.numbers), n_shapers, replace=False)
-            orders = {shards.numbers[place]: range(turn, size, n_shapers) for turn, place in enumerate(picked)}
-            shards = _advance(shards, trees, settings, orders)
-            if stage % CHECKPOINT_STAGES == 0:
-                shards = shards.stored()
-            cached.append(shards.table.persist())
-            shapes = shards.shapes()
-            if len(cached) > 1:
-                cached.pop(0).unpersist()
-            trees, errors = _line_search(shards, _fit_leaves(shards, shapes, settings.rate), settings.rate)
-            yield trees, errors
+        for number, passes in enumerate(batched(range(settings.rounds + settings.max_depth - 1), STINT_PASSES), 1):
+            growing, rounds = run_stint(blocks, growing, passes, settings)
+            yield from rounds
+            if earlier:
+                earlier.records.unpersist()
+            earlier, blocks = blocks, _after(blocks, rounds)
+            blocks.records.persist(StorageLevel.MEMORY_AND_DISK)
+            if number % CHECKPOINT_STINTS == 0:
+                blocks.records.checkpoint()
     finally:
-        for table in cached:
-            table.unpersist()
+        for cached in filter(None, (earlier, blocks)):
+            cached.records.unpersist()
 
 
-def _advance(shards: Shards, trees: list[Tree], settings: Boosting, orders: dict[int, range]) -> Shards:
-    """Take finished ``trees`` off the residuals; the shards in ``orders`` then shape the next ones."""
-    layout = shards.layout
+def _stint(
+    deepen: Callable, splits: Sequence[int], unit: float, growing: Growing, passes: Sequence[int], settings: Boosting
+) -> Stint:
+    """Each pass starts the tree of its number, deepens all that are growing and finishes the oldest."""
+    rounds = []
+    for newest in passes:
+        growing = {**growing, **{(split, newest): [] for split in splits if newest < settings.rounds}}
+        found = deepen(growing, rounds)
+        growing = {key: [*levels, found[key][0]] for key, levels in growing.items()}
+        if (oldest := newest + 1 - settings.max_depth) >= 0:
+            leaves = {split: found[split, oldest][1] for split in splits}
+            addends = {split: settings.rate * (unit * totals / rows) for split, (rows, totals) in leaves.items()}
+            rounds = [*rounds, {own: (growing.pop((own, oldest)), leaves[own], addends[own]) for own in splits}]
+    return growing, rounds
 
-    def step(shard: Shard) -> tuple[Shard, dict[int, Tree]]:
-        matrix = layout.expand(shard.inputs)
-        shard = shard._replace(target=shard.target - settings.rate * sum(tree.predict(matrix) for tree in trees))
-        shapes = {}
-        if own := orders.get(shard.number):
-            search = SplitSearch(shard.inputs, layout, settings.max_bins, settings.max_leaves, settings.min_leaf_rows)
-            residual = shard.target.copy()
-            for number in own:
-                shapes[number] = search.shape(residual, shard.copies)
-                _boost_locally(shapes[number], matrix, residual, shard.copies, settings.rate * own.step)
-        return shard, shapes
 
-    return shards.update(step)
+def _shared_stint(blocks: Blocks, growing: Growing, passes: Sequence[int], settings: Boosting) -> Stint:
+    """A job for each pass, since tasks must agree on every level."""
 
+    def deepen(trees: Growing, rounds: list[Round]) -> dict:
+        return next_levels(_after(blocks, rounds), trees, settings.min_leaf_rows)
 
-def _fit_leaves(shards: Shards, shapes: list[Tree], rate: float) -> list[Tree]:
-    layout = shards.layout
+    return _stint(deepen, list(blocks.bins), blocks.unit, growing, passes, settings)
 
-    def measure(shard: Shard) -> Iterator[np.ndarray]:
-        matrix, residual = layout.expand(shard.inputs), shard.target.copy()
-        return (_boost_locally(shape, matrix, residual, shard.copies, rate) for shape in shapes)
 
-    return list(map(fill_leaves, shapes, shards.total(measure, 2 * sum(len(shape.left) for shape in shapes))))
+def _unshared_stint(blocks: Blocks, growing: Growing, passes: Sequence[int], settings: Boosting) -> Stint:
+    """The very same trees in one job, when each split is so small that it has a single task anyway."""
+    all_bins, unit = blocks.bins, blocks.unit
 
+    def of_split(record: tuple) -> Stint:
+        (split, *_), (binned, copies, residual) = record
+        bins, begun = all_bins[split], {key: levels for key, levels in growing.items() if key[0] == split}
 
-def _boost_locally(shape: Tree, matrix: np.ndarray, residual: np.ndarray, copies: np.ndarray, rate: float):
-    """Move ``residual`` one step by the shard's own leaf means, and return the sums behind them."""
-    leaves = shape.leaves(matrix)
-    sums = leaf_sums(shape, leaves, residual, copies)
-    residual -= gather(rate * leaf_means(sums), leaves)
-    return sums
+        def deepen(trees: Growing, rounds: list[Round]) -> dict:
+            nonlocal residual
+            *_, residual = _residuals(all_bins, (record[0], (binned, copies, residual)), rounds[-1:])
+            target = np.rint(residual / unit)
+            nodes = (frontier_nodes(bins, levels, binned) for levels in trees.values())
+            sums = (histogram(bins, node, binned, copies, target) for node in nodes)
+            return {key: best_level(bins, own, settings.min_leaf_rows) for key, own in zip(trees, sums)}
 
+        return _stint(deepen, [split], unit, begun, passes, settings)
 
-def _line_search(shards: Shards, trees: list[Tree], rate: float) -> tuple[list[Tree], list[float]]:
-    """Scale each tree to fit what the earlier ones leave, and give the error after each.
+    unfinished, rounds = zip(*blocks.records.map(of_split).collect())
+    return dict(ChainMap(*unfinished)), [dict(ChainMap(*by_split)) for by_split in zip(*rounds)]
 
-    The sums of products among the trees' outputs and the first residual decide all of it.
-    """
-    layout, width = shards.layout, len(trees) + 1
-
-    def measure(shard: Shard) -> list[np.ndarray]:
-        matrix = layout.expand(shard.inputs)
-        outputs = np.stack([*(tree.predict(matrix) for tree in trees), shard.target])
-        outputs *= np.sqrt(shard.copies)
-        return [(outputs @ outputs.T).ravel(), shard.copies.sum(keepdims=True)]
-
-    products, [n_rows] = shards.total(measure, width**2 + 1)
-    products = products.reshape(width, width)
-    # The current residual, as a combination of the trees' outputs and the first residual.
-    residual, scaled, errors = np.eye(width)[-1], [], []
-    for place, tree in enumerate(trees):
-        own = products[place, place]
-        scale = np.clip(products[place] @ residual / own, 0, 2) if own > 0 else 0
-        residual[place] = -rate * scale
-        scaled.append(tree._replace(value=scale * tree.value))
-        errors.append(float(np.sqrt(max(residual @ products @ residual, 0) / n_rows)))
-    return scaled, errors
-
-
-def _errors(shards: Shards, trees: list[Tree], rate: float) -> list[float]:
-    """The root mean squared residual before the first of ``trees`` and after each."""
-    layout = shards.layout
-
-    def measure(shard: Shard) -> list[np.ndarray]:
-        matrix, residual = layout.expand(shard.inputs), shard.target
-        sums = [shard.copies.sum(), shard.copies @ residual**2]
-        for tree in trees:
-            residual = residual - rate * tree.predict(matrix)
-            sums.append(shard.copies @ residual**2)
-        return [np.array(sums)]
-
-    [sums] = shards.total(measure, len(trees) + 2)
-    return np.sqrt(sums[1:] / sums[0]).tolist()
+
+def _residuals(bins: Mapping[int, Bins], record: tuple, steps: Sequence[Round]) -> Iterator[np.ndarray]:
+    """A block's residuals before the first of ``steps`` and after each."""
+    (split, *_), (binned, _, residual) = record
+    yield residual
+    for levels, _, addends in (step[split] for step in steps):
+        yield (residual := residual - gather(addends, frontier_nodes(bins[split], levels, binned)))
+
+
+def _after(blocks: Blocks, steps: Sequence[Round]) -> Blocks:
+    bins = blocks.bins
+
+    def advance(record: tuple) -> tuple:
+        *_, residual = _residuals(bins, record, steps)
+        return record[0], (*record[1][:2], residual)
+
+    return replace(blocks, records=blocks.records.map(advance))
+
+
+def _errors(blocks: Blocks, steps: Sequence[Round]) -> list[float]:
+    """The root mean squared residual of all rows before the first of ``steps`` and after each."""
+    bins = blocks.bins
+
+    def squares(record: tuple) -> np.ndarray:
+        return np.array([(record[1][1] * residual**2).sum() for residual in _residuals(bins, record, steps)])
+
+    return np.sqrt(blocks.records.map(squares).treeReduce(np.add) / sum(blocks.n_rows.values())).tolist()

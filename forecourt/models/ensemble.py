@@ -81,12 +81,16 @@ class Tree(NamedTuple):
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """A forest or a boosted model. Its score is ``base_score`` plus the weighted leaf values."""
+    """A forest or a boosted model. Its score is ``base_score`` plus the weighted leaf values.
+
+    A loaded model also knows the ``numbers`` under which its trees were stored.
+    """
 
     layout: Layout
     base_score: float
     trees: list[Tree]
     weights: list[float]
+    numbers: list[int] | None = None
 
     def terms(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
         """What each tree in turn adds to the scores of a (columns, cars) matrix."""

@@ -1,35 +1,27 @@
-"""Random forests in two passes over the shards: one to shape the trees, one to fill their leaves."""
+"""Random forests: all trees grow together, with one pass over the rows for each level."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import cycle, islice
-
-import numpy as np
 
 from forecourt.domain import SEED
-from forecourt.models.ensemble import Tree, TreeEnsemble
-from forecourt.models.shards import Shard, Shards, fill_leaves, leaf_sums
-from forecourt.models.splitting import SplitSearch
+from forecourt.models.blocks import Blocks
+from forecourt.models.ensemble import TreeEnsemble
+from forecourt.models.growth import finished_tree, next_levels
 
 
 @dataclass(frozen=True)
 class Forest:
-    """The mean of ``trees`` trees, each fitted to a bootstrap sample with all features on offer.
-
-    With ``exhaustive``, MLlib searches every split on all rows instead, at many times the cost.
-    """
+    """The mean of ``trees`` trees, each fitted to a bootstrap sample of all rows with all features on offer."""
 
     trees: int = 200
     min_leaf_rows: int = 3
-    max_leaves: int = 2_048
+    max_depth: int = 12
     max_bins: int = 127
     seed: int = SEED
-    exhaustive: bool = False
 
     kind = "random_forest"
 
     def __post_init__(self):
-        if min(self.trees, self.min_leaf_rows, self.max_leaves, self.max_bins) < 1:
+        if min(self.trees, self.min_leaf_rows, self.max_depth, self.max_bins) < 1:
             raise ValueError(f"counts must be positive: {self}")
 
     @property
@@ -45,28 +37,19 @@ class Forest:
         return replace(larger, trees=trees, weights=[1 / len(trees) for _ in trees])
 
 
-def fit_forest(shards: Shards, settings: Forest) -> TreeEnsemble:
-    """Each tree has a bootstrap sample of all rows: one shard's part shapes it, the whole values it."""
-    layout = shards.layout
-    shaper = list(islice(cycle(shards.numbers), settings.trees))
-
-    def bootstrap(shard: Shard, tree: int) -> np.ndarray:
-        """Poisson counts stand for drawing with replacement and need no word between shards."""
-        return np.random.default_rng([settings.seed, tree, shard.number]).poisson(shard.copies).astype(float)
-
-    def shape_trees(shard: Shard) -> tuple[Shard, dict[int, Tree]]:
-        own = [tree for tree, number in enumerate(shaper) if number == shard.number]
-        search = SplitSearch(shard.inputs, layout, settings.max_bins, settings.max_leaves, settings.min_leaf_rows)
-        return shard, {tree: search.shape(shard.target, bootstrap(shard, tree)) for tree in own}
-
-    shapes = shards.only(shaper).update(shape_trees).shapes()
+def fit_forests(blocks: Blocks, settings: Forest) -> dict[int, TreeEnsemble]:
+    """A forest for each split of ``blocks``."""
+    blocks = blocks.in_lanes(settings.trees)
+    growing = {(split, tree): [] for split in blocks.bins for tree in range(settings.trees)}
+    try:
+        for _ in range(settings.max_depth):
+            found = next_levels(blocks, growing, settings.min_leaf_rows, settings.seed)
+            growing = {key: [*levels, found[key][0]] for key, levels in growing.items() if key in found}
+    finally:
+        blocks.records.unpersist()
 
-    def measure(shard: Shard) -> Iterator[np.ndarray]:
-        matrix = layout.expand(shard.inputs)
-        for tree, shape in enumerate(shapes):
-            yield leaf_sums(shape, shape.leaves(matrix), shard.target, bootstrap(shard, tree))
+    def forest(split: int) -> TreeEnsemble:
+        trees = [finished_tree(blocks, split, growing[key], found[key][1]) for key in growing if key[0] == split]
+        return TreeEnsemble(blocks.layout, blocks.centres[split], trees, [1 / len(trees) for _ in trees])
 
-    totals = shards.total(measure, 2 * sum(len(shape.left) for shape in shapes))
-    # With only a handful of rows a bootstrap sample can be empty; such a tree has nothing to say.
-    trees = [tree for tree in map(fill_leaves, shapes, totals) if tree.row_count[0]]
-    return TreeEnsemble(layout, shards.centre, trees, [1 / len(trees) for _ in trees])
+    return {split: forest(split) for split in blocks.bins}

@@ -1,0 +1,69 @@
+"""Growing trees a level at a time, from histograms that Spark sums over all training rows.
+
+One pass deepens any number of trees, of all splits at once. Every block reports its histograms,
+they are added up per tree in a reduction of bounded fan-in, and the best splits are chosen where
+the sums end up. Only the chosen splits are collected.
+"""
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+
+import numpy as np
+
+from forecourt.models.blocks import Blocks
+from forecourt.models.ensemble import LEAF, Tree
+from forecourt.models.histograms import NO_TEST, added, best_level, frontier_nodes, histogram
+
+FAN_IN = 64
+
+# A tree is named by its split and its number.
+TreeKey = tuple[int, int]
+Growing = Mapping[TreeKey, Sequence[np.ndarray]]
+
+
+def next_levels(
+    blocks: Blocks, growing: Growing, min_leaf_rows: int, seed: int | None = None
+) -> dict[TreeKey, tuple[np.ndarray, np.ndarray]]:
+    """Each growing tree's next level, and the sums of the frontier that follows it.
+
+    With a ``seed`` every tree has its own bootstrap sample. Poisson counts stand for drawing with
+    replacement and need no word between blocks. A tree whose sample is empty is left out.
+    """
+    bins, lanes, unit = blocks.bins, blocks.lanes, blocks.unit
+
+    def block_histograms(record: tuple) -> Iterator[tuple]:
+        (split, number, lane), block = record
+        for tree in (tree for of_split, tree in growing if of_split == split and tree % lanes == lane):
+            binned, weight, target = block
+            if seed is not None:
+                drawn = np.random.default_rng([seed, tree, number]).poisson(weight)
+                rows = np.flatnonzero(drawn)
+                binned, weight, target = binned.take(rows, axis=1), drawn[rows].astype(float), target[rows]
+            if len(target):
+                node = frontier_nodes(bins[split], growing[split, tree], binned)
+                yield (split, tree, number), histogram(bins[split], node, binned, weight, np.rint(target / unit))
+
+    sums, senders = blocks.records.flatMap(block_histograms), blocks.most_per_split
+    while senders > 1:
+        senders = math.ceil(senders / FAN_IN)
+        regrouped = sums.map(lambda entry, groups=senders: ((*entry[0][:2], entry[0][2] % groups), entry[1]))
+        sums = regrouped.reduceByKey(added, min(senders * len(growing), blocks.records.getNumPartitions()))
+    return sums.map(lambda entry: (entry[0][:2], best_level(bins[entry[0][0]], entry[1], min_leaf_rows))).collectAsMap()
+
+
+def finished_tree(blocks: Blocks, split: int, levels: Sequence[np.ndarray], leaf_sums: np.ndarray) -> Tree:
+    """A tree over the design matrix whose leaves are the frontier after ``levels``."""
+    size = 2 * leaf_sums.shape[1] - 1
+    node_test, left, frontier, used = np.zeros(size, np.intp), np.full(size, LEAF, np.int32), np.zeros(1, np.intp), 1
+    for test in levels:
+        is_split = test != NO_TEST
+        parents, children = frontier[is_split], used + 2 * np.arange(is_split.sum())
+        node_test[parents], left[parents], frontier[is_split] = test[is_split], children, children
+        frontier, used = np.insert(frontier, np.flatnonzero(is_split) + 1, children + 1), used + 2 * len(children)
+
+    bins, right, value, row_count = blocks.bins[split], left + (left != LEAF), np.zeros(size), np.zeros(size, np.int64)
+    value[frontier], row_count[frontier] = blocks.unit * leaf_sums[1] / leaf_sums[0], leaf_sums[0]
+    tree = Tree(bins.feature[node_test].astype(np.int32), bins.threshold[node_test], left, right, value, row_count)
+    for inner in reversed(list(tree.levels())):
+        row_count[inner] = row_count[left[inner]] + row_count[right[inner]]
+    return tree

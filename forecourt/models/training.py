@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from forecourt.domain import FOLDS, SEED
 from forecourt.functions.folds import inner_fold, outer_fold
 from forecourt.functions.metrics import error_metrics
+from forecourt.models.blocks import training_blocks
 from forecourt.models.boosting import Boosting, fit_boosted
 from forecourt.models.bundle import Bundle
 from forecourt.models.ensemble import TreeEnsemble
-from forecourt.models.exhaustive import fit_exhaustively
-from forecourt.models.forest import Forest, fit_forest
+from forecourt.models.forest import Forest, fit_forests
 from forecourt.models.ridge import LinearModel, Ridge, linear_score, normal_equations, weights_of
-from forecourt.models.shards import Shards, pack
 from forecourt.operators.design import Design, build_design, cross_validation, model_inputs
+from forecourt.operators.one_hot import MAX_INDICATORS
 from forecourt.operators.ranking import with_place
 from forecourt.runtime import concurrently
 
@@ -28,7 +28,14 @@ Fits = dict[tuple[Name, int], Regressor | None]
 
 def standard_models(seed: int = SEED) -> dict[str, Settings]:
     """The three contenders by name: a linear baseline and two tree ensembles."""
-    return {settings.kind: settings for settings in (Ridge(), Forest(seed=seed), Boosting(seed=seed))}
+    return {settings.kind: settings for settings in (Ridge(), Forest(seed=seed), Boosting())}
+
+
+def named_model(models: Mapping[str, Settings], name: str) -> Settings:
+    """The settings called ``name``; the error for an unknown one lists the choices."""
+    if name not in models:
+        raise KeyError(f"unknown model '{name}': choose from {', '.join(models)}")
+    return models[name]
 
 
 def shuffled_splits(key: Column | str, folds: int = FOLDS, seed: int = SEED) -> list[Column]:
@@ -36,30 +43,28 @@ def shuffled_splits(key: Column | str, folds: int = FOLDS, seed: int = SEED) ->
     return cross_validation(outer_fold(key, folds, seed), inner_fold(key), folds)
 
 
-def train(rows: DataFrame, settings: Settings, inner: Column) -> Bundle:
+def train(rows: DataFrame, settings: Settings, inner: Column, max_indicators: int = MAX_INDICATORS) -> Bundle:
     """Fit encoders and one regressor on all ``rows``, whose inner fold is ``inner``."""
-    design = build_design(rows, [inner])
+    design = build_design(rows, [inner], max_indicators)
     return as_bundle(design, 0, settings, fit_all(design, {settings.kind: settings})[settings.kind, 0])
 
 
 def as_bundle(design: Design, split: int, settings: Settings, regressor: Regressor) -> Bundle:
     """Join a split's regressor with the encodings of all that split's training rows."""
-    _require_training_rows(design, split)
+    design.require_training_rows(split)
     return Bundle(settings.kind, design.encoder.final(split), regressor)
 
 
-def _require_training_rows(design: Design, split: int) -> None:
-    if not design.encoder.can_train(split):
-        raise ValueError("too few training rows: they must fill at least two inner folds")
-
-
 def fit_all(design: Design, models: Mapping[Name, Settings], wanted: list[tuple[Name, int]] | None = None) -> Fits:
     """Fit every model on every split, or the ``wanted`` pairs of name and split.
 
-    All linear models share one pass. A split with too few rows to be encoded gets no model.
+    All linear models share one pass. A split with too few rows to be encoded gets no model,
+    and it is an error if that leaves none.
     """
     fits = dict.fromkeys(wanted or [(name, split) for name in models for split in design.splits])
     possible = [(name, split) for name, split in fits if design.encoder.can_train(split)]
+    if not possible:
+        design.require_training_rows(next(iter(fits))[1])
     if linear := [(name, split) for name, split in possible if isinstance(models[name], Ridge)]:
         equations = normal_equations(design)
         fits |= {(name, split): equations[split].solve(models[name]) for name, split in linear}
@@ -67,28 +72,17 @@ def fit_all(design: Design, models: Mapping[Name, Settings], wanted: list[tuple[
 
 
 def _fit_ensembles(design: Design, wanted: dict[tuple[Name, int], Forest | Boosting]) -> Fits:
-    """The tree models of a split share its shards, and those that differ only in size share their trees."""
-    spark = design.rows.sparkSession
-    splits = sorted({split for (_, split), settings in wanted.items() if not settings.exhaustive})
-    shards = dict(zip(splits, concurrently(spark, *(partial(pack_split, design, split) for split in splits))))
+    """All splits of a model share their passes, and models that differ only in size share their trees."""
 
-    def fit(settings: Forest | Boosting, split: int) -> TreeEnsemble:
-        if settings.exhaustive:
-            return fit_exhaustively(design.training(split), design.layout, settings)
-        return (fit_forest if isinstance(settings, Forest) else fit_boosted)(shards[split], settings)
+    def fit(family: Forest | Boosting) -> dict[int, TreeEnsemble]:
+        members = {key: settings for key, settings in wanted.items() if settings.sized(1) == family}
+        blocks = training_blocks(design, sorted({split for _, split in members}), family.max_bins)
+        largest = family.sized(max(settings.size for settings in members.values()))
+        return (fit_forests if isinstance(family, Forest) else fit_boosted)(blocks, largest)
 
-    by_size = sorted(wanted.items(), key=lambda entry: entry[1].size)
-    largest = {(settings.sized(1), split): partial(fit, settings, split) for (_, split), settings in by_size}
-    fitted = dict(zip(largest, concurrently(spark, *largest.values())))
-    return {key: settings.cut_from(fitted[settings.sized(1), key[1]]) for key, settings in wanted.items()}
-
-
-def pack_split(design: Design, split: int, held_out: bool = False) -> Shards:
-    """The shards of a split's training or held-out rows, centred on its mean training target."""
-    _require_training_rows(design, split)
-    rows = design.held_out(split) if held_out else design.training(split)
-    n_rows = rows.count() if held_out else design.encoder.training_rows(split)
-    return pack(rows, design.layout, n_rows, centre=round(design.encoder.means(split)[FOLDS], 8))
+    families = list(dict.fromkeys(settings.sized(1) for settings in wanted.values()))
+    fitted = dict(zip(families, concurrently(design.rows.sparkSession, *(partial(fit, own) for own in families))))
+    return {key: settings.cut_from(fitted[settings.sized(1)][key[1]]) for key, settings in wanted.items()}
 
 
 def held_out_prices(design: Design, fits: Fits, *keep: str) -> DataFrame:
@@ -129,6 +123,18 @@ def cross_validate(rows: DataFrame, models: Mapping[Name, Settings], splits: lis
     return held_out_prices(design, fit_all(design, models), *keep)
 
 
+def compare_and_refit(
+    rows: DataFrame, models: Mapping[str, Settings], chosen: str, splits: list[Column], inner: Column, *keep: str
+) -> tuple[DataFrame, Bundle]:
+    """:func:`cross_validate`, and the ``chosen`` model fitted on all rows in the same passes."""
+    design, whole = build_design(rows, [*splits, inner]), len(splits)
+    fits = fit_all(design, models, [(chosen, whole), *((name, split) for name in models for split in range(whole))])
+    for split in design.splits:
+        design.require_training_rows(split)
+    bundle = as_bundle(design, whole, models[chosen], fits.pop((chosen, whole)))
+    return held_out_prices(design, fits, *keep), bundle
+
+
 def leaderboard(predictions: DataFrame) -> DataFrame:
     """Each model's errors over all its predictions pooled, and its ``place`` by mean absolute error."""
     metrics = predictions.groupBy("model_name").agg(*error_metrics("price", "predicted_price"))

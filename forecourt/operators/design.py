@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.domain import FEATURES, FOLDS, NUMERIC, ONE_HOT, TARGET_ENCODED
-from forecourt.operators.one_hot import Layout, fit_layout
+from forecourt.operators.one_hot import MAX_INDICATORS, Layout, fit_layout, fit_vocabulary
 from forecourt.operators.target_encoding import CrossFit, cross_fit
 from forecourt.runtime import concurrently
 
@@ -44,24 +44,34 @@ class Design:
         """The held-out rows of one split, or of all."""
         return self._of(split).where(F.col("inner_fold").isNull())
 
+    def require_training_rows(self, split: int) -> None:
+        """Raise unless the split has enough training rows to be encoded."""
+        if not self.encoder.can_train(split):
+            raise ValueError("too few training rows: they must fill at least two inner folds")
+
     def _of(self, split: int | None) -> DataFrame:
         return self.rows if split is None else self.rows.where(F.col("split") == split)
 
-    def cells(self, *keep: str) -> DataFrame:
-        """The matrix's non-zero cells, as ``feature_no`` and ``feature_value``."""
-        cells = []
-        for field in FEATURES:
-            first, encoded = self.layout.span(field).start, F.col(ENCODED[field])
-            number, value = (first + encoded, F.lit(1)) if field in ONE_HOT else (F.lit(first), encoded)
-            cells += [number, value.cast("double")]
-        stacked = F.stack(F.lit(len(FEATURES)), *cells).alias("feature_no", "feature_value")
-        return self.rows.select(*keep, stacked).where(F.col("feature_value") != 0)
+
+def matrix_cells(rows: DataFrame, inner: Column, *keep: str) -> DataFrame:
+    """The non-zero cells of the training matrix, however wide, as ``feature_no`` and ``feature_value``."""
+    rows = per_split(rows, [inner])
+    vocabulary, encoder = concurrently(rows.sparkSession, lambda: fit_vocabulary(rows), lambda: cross_fit(rows))
+    cells = []
+    for field in FEATURES:
+        first, encoded = vocabulary.span(field).start, F.col(ENCODED[field])
+        number, value = (first + encoded, F.lit(1)) if field in ONE_HOT else (F.lit(first), encoded)
+        cells += [number, value.cast("double")]
+    stacked = F.stack(F.lit(len(FEATURES)), *cells).alias("feature_no", "feature_value")
+    return vocabulary.with_positions(encoder.apply(rows)).select(*keep, stacked).where(F.col("feature_value") != 0)
 
 
-def build_design(rows: DataFrame, splits: Sequence[Column]) -> Design:
+def build_design(rows: DataFrame, splits: Sequence[Column], max_indicators: int = MAX_INDICATORS) -> Design:
     """Encode training rows. Each split is a row's inner fold, or null if the row is held out."""
     layout, encoder = concurrently(
-        rows.sparkSession, lambda: fit_layout(rows), lambda: cross_fit(per_split(rows, splits), len(splits))
+        rows.sparkSession,
+        lambda: fit_layout(rows, max_indicators),
+        lambda: cross_fit(per_split(rows, splits), len(splits)),
     )
     return Design(encoder.apply(per_split(with_positions(rows, layout), splits)), layout, encoder)
 
@@ -74,6 +84,8 @@ def per_split(rows: DataFrame, splits: Sequence[Column]) -> DataFrame:
 
 def cross_validation(outer: Column, inner: Column, folds: int = FOLDS) -> list[Column]:
     """One split per outer fold, holding that fold out."""
+    if folds < 2:
+        raise ValueError("cross-validation needs at least two folds")
     # Outside the condition, ``inner`` is worked out once per row instead of once per split.
     return [inner + F.when(outer != fold, 0) for fold in range(folds)]
 

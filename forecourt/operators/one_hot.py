@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from forecourt.domain import FEATURES, ONE_HOT
 from forecourt.functions.literals import constant
+from forecourt.operators.lookup import Lookup, look_up, table_bytes
+from forecourt.operators.ranking import with_position
 
-MAX_INDICATORS = 2_048
+# By default a model may have this many indicators; each is a parameter that every task holds.
+MAX_INDICATORS = 4_096
 UNKNOWN = -1
 
 
@@ -23,11 +26,6 @@ class Layout:
 
     vocabularies: dict[str, tuple[str | None, ...]]
 
-    @classmethod
-    def of(cls, seen: dict[str, dict[str | None, int]]) -> "Layout":
-        """Order the categories of :func:`count_categories` by code point, with null last."""
-        return cls({field: tuple(sorted(seen[field], key=lambda text: (text is None, text))) for field in ONE_HOT})
-
     @property
     def columns(self) -> list[tuple[str, str | None]]:
         """The field behind each column and, for an indicator, its category."""
@@ -42,9 +40,7 @@ class Layout:
 
     def span(self, field: str) -> range:
         """The numbers of the columns that stand for ``field``."""
-        widths = [len(self.vocabularies[name]) if name in ONE_HOT else 1 for name in FEATURES]
-        place = FEATURES.index(field)
-        return range(sum(widths[:place]), sum(widths[: place + 1]))
+        return _span(field, {name: len(vocabulary) for name, vocabulary in self.vocabularies.items()})
 
     def position(self, field: str) -> Column:
         """Where a row's value stands in the field's vocabulary, or ``UNKNOWN``."""
@@ -52,11 +48,6 @@ class Layout:
         found = F.array_position(constant(list(vocabulary), "array<string>"), F.col(field)) - 1
         return F.coalesce(found.cast("int"), F.lit(vocabulary.index(None) if None in vocabulary else UNKNOWN))
 
-    def bits(self, field: str) -> Column:
-        """A row's indicators for ``field`` as text: one '0' or '1' per vocabulary entry."""
-        zeros, position = F.lit("0" * len(self.vocabularies[field])), self.position(field)
-        return F.when(position == UNKNOWN, zeros).otherwise(F.overlay(zeros, F.lit("1"), position + 1))
-
     def expand(self, inputs: np.ndarray) -> np.ndarray:
         """Turn a (fields, cars) block into the (columns, cars) design matrix."""
         lines = [
@@ -66,18 +57,62 @@ class Layout:
         return np.concatenate(lines, dtype=inputs.dtype)
 
 
-def count_categories(rows: DataFrame) -> dict[str, dict[str | None, int]]:
-    """The number of rows with each fuel and each province.
+@dataclass(frozen=True)
+class Vocabulary:
+    """Any number of fuels and provinces, as a table of ``field``, ``category``, ``n`` and ``position``.
 
-    Every category becomes a parameter of the model, so too many of them are an error.
+    A field's categories are ordered by code point, with null last. ``widths`` counts them.
     """
-    counts = rows.select(*ONE_HOT).unpivot([], list(ONE_HOT), "field", "category").groupBy("field", "category").count()
-    found = counts.limit(MAX_INDICATORS + 1).collect()
-    if len(found) > MAX_INDICATORS:
-        raise ValueError(f"{' and '.join(ONE_HOT)} hold over {MAX_INDICATORS} values, too many to one-hot encode")
-    return {field: {row.category: row["count"] for row in found if row.field == field} for field in ONE_HOT}
+
+    table: DataFrame
+    widths: dict[str, int]
+    sizes: dict[str, int]
+    n_rows: int
+
+    def span(self, field: str) -> range:
+        """The numbers of the columns that stand for ``field``."""
+        return _span(field, self.widths)
+
+    def with_positions(self, rows: DataFrame) -> DataFrame:
+        """Add ``fuel_position`` and ``province_position``, null for a value that is not listed."""
+
+        def lookup(field: str) -> Lookup:
+            own = self.table.where(F.col("field") == field).select("category", "position")
+            return Lookup(own.toDF(field, f"{field}_position"), (field,), self.sizes[field])
+
+        return look_up(rows, *map(lookup, ONE_HOT))
+
+    def bits(self, field: str) -> Column:
+        """After :meth:`with_positions`, a row's indicators as text: one '0' or '1' per entry."""
+        zeros = F.repeat(F.lit("0"), self.widths[field])
+        return F.coalesce(F.overlay(zeros, F.lit("1"), F.col(f"{field}_position") + 1), zeros)
+
+
+def _span(field: str, widths: dict[str, int]) -> range:
+    first = sum(widths.get(name, 1) for name in FEATURES[: FEATURES.index(field)])
+    return range(first, first + widths.get(field, 1))
+
+
+def _categories(rows: DataFrame) -> DataFrame:
+    pairs = rows.select(*ONE_HOT).unpivot([], list(ONE_HOT), "field", "category")
+    return pairs.groupBy("field", "category").agg(F.count("*").alias("n"))
+
+
+def fit_vocabulary(rows: DataFrame) -> Vocabulary:
+    """Learn the fuels and provinces of ``rows``. They stay distributed; only their totals are collected."""
+    ordered = with_position(_categories(rows), "field", F.asc_nulls_last("category"))
+    totals = ordered.groupBy("field").agg(F.min("position"), F.count("*"), table_bytes(1, "category"), F.sum("n"))
+    found = dict.fromkeys(ONE_HOT, (0, 0, 0, 0)) | {field: figures for field, *figures in totals.collect()}
+    first, widths, sizes, n_rows = (dict(zip(found, figures)) for figures in zip(*found.values()))
+    position = F.col("position") - constant(first, "map<string, bigint>")[F.col("field")]
+    table = ordered.select("field", "category", "n", position.cast("int").alias("position"))
+    return Vocabulary(table, widths, sizes, n_rows[ONE_HOT[0]])
 
 
-def fit_layout(rows: DataFrame) -> Layout:
-    """Learn the fuel and province vocabularies of ``rows``."""
-    return Layout.of(count_categories(rows))
+def fit_layout(rows: DataFrame, max_indicators: int = MAX_INDICATORS) -> Layout:
+    """The same vocabularies as part of a model. More than ``max_indicators`` values are an error."""
+    found = _categories(rows).limit(max_indicators + 1).collect()
+    if len(found) > max_indicators:
+        raise ValueError(f"{' and '.join(ONE_HOT)} hold over {max_indicators} values; raise max_indicators")
+    ordered = sorted(found, key=lambda row: (row.category is None, row.category))
+    return Layout({field: tuple(row.category for row in ordered if row.field == field) for field in ONE_HOT})

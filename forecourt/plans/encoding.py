@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.domain import ONE_HOT
+from forecourt.domain import FEATURES, ONE_HOT
 from forecourt.functions.folds import fold_from_id
-from forecourt.functions.literals import small_table
+from forecourt.functions.literals import constant, small_table
 from forecourt.jobs.refresh_encodings import refresh_encodings
-from forecourt.operators.design import build_design, per_split
-from forecourt.operators.one_hot import Layout, count_categories, fit_layout
+from forecourt.operators.design import matrix_cells, per_split
+from forecourt.operators.one_hot import fit_vocabulary
 from forecourt.operators.target_encoding import cross_fit, fit_encodings
 from forecourt.plans import inputs
 from forecourt.runtime import scratch_folder
@@ -53,25 +53,28 @@ def encoding_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each update's fuel and province as indicators over the stock's values; unknown ones are all zeros."""
-    layout = fit_layout(inputs.clean_adverts(spark, data_dir))
-    bits = [layout.bits(field).alias(f"{field}_bits") for field in ONE_HOT]
-    return inputs.distinct_updates(spark, data_dir).select("update_id", *bits)
+    vocabulary = fit_vocabulary(inputs.clean_adverts(spark, data_dir))
+    bits = [vocabulary.bits(field).alias(f"{field}_bits") for field in ONE_HOT]
+    return vocabulary.with_positions(inputs.distinct_updates(spark, data_dir)).select("update_id", *bits)
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero cells of the training matrix: out-of-fold encodings, indicators and plain numbers."""
-    return build_design(inputs.training_adverts(spark, data_dir), [fold_from_id("advert_id")]).cells("advert_id")
+    return matrix_cells(inputs.training_adverts(spark, data_dir), fold_from_id("advert_id"), "advert_id")
 
 
 def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training matrix's columns in order, with the number of clean adverts behind each."""
-    counts = count_categories(inputs.clean_adverts(spark, data_dir))
-    layout, total = Layout.of(counts), sum(counts[ONE_HOT[0]].values())
-    columns = [
-        {"feature_no": number, "feature": name, "n": counts[field][category] if field in ONE_HOT else total}
-        for number, (name, (field, category)) in enumerate(zip(layout.names(), layout.columns))
-    ]
-    return small_table(spark, columns, "feature_no int, feature string, n bigint")
+    vocabulary = fit_vocabulary(inputs.clean_adverts(spark, data_dir))
+    first = {field: vocabulary.span(field).start for field in FEATURES}
+    indicators = vocabulary.table.select(
+        constant(first, "map<string, int>")[F.col("field")] + F.col("position"),
+        F.concat_ws("_", "field", F.coalesce("category", F.lit("nan"))),
+        "n",
+    )
+    others = [field for field in FEATURES if field not in ONE_HOT]
+    numbers = [{"feature_no": first[field], "feature": field, "n": vocabulary.n_rows} for field in others]
+    return small_table(spark, numbers, "feature_no int, feature string, n bigint").union(indicators)
 
 
 def refresh_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,29 @@
 """The forest and the boosted model: their structure, their repeatability and their held-out accuracy."""
 
+import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from forecourt.functions.folds import in_validation, inner_fold
-from forecourt.models import shards
+from forecourt.models import blocks, boosting, growth
 from forecourt.models.boosting import Boosting, fit_with_early_stopping
 from forecourt.models.forest import Forest
+from forecourt.models.histograms import Bins, added, best_level, frontier_nodes, histogram
 from forecourt.models.ridge import Ridge
-from forecourt.models.splitting import SplitSearch
-from forecourt.models.training import cross_validate, leaderboard, pack_split, shuffled_splits, standard_models, train
+from forecourt.models.training import cross_validate, leaderboard, shuffled_splits, standard_models, train
+from forecourt.operators.cleaning import training_rows
 from forecourt.operators.design import build_design, model_inputs
 from forecourt.operators.one_hot import Layout
 from forecourt.plans import ensembles, inputs
 from tests import brute_force, made_up
 
-SMALL = {"random_forest": Forest(trees=8), "boosted_trees": Boosting(rounds=30, rate=0.3)}
+SMALL = {"random_forest": Forest(trees=8, max_depth=6), "boosted_trees": Boosting(rounds=30, rate=0.3)}
 
 
 def validation_split():
@@ -37,7 +42,7 @@ def test_the_standard_settings():
     assert standard_models() == {
         "ridge": Ridge(penalty=1),
         "random_forest": Forest(trees=200, min_leaf_rows=3, seed=42),
-        "boosted_trees": Boosting(rounds=600, rate=0.05, max_leaves=63, min_leaf_rows=20, seed=42),
+        "boosted_trees": Boosting(rounds=600, rate=0.05, max_depth=6, min_leaf_rows=20),
     }
 
 
@@ -53,7 +58,15 @@ def test_every_split_is_the_best_one_for_the_rows_that_reach_it():
     block = chance.integers(0, [[9], [30], [3], [5], [20], [50], [1]], (7, 400)).astype(np.float32)
     target = np.sin(block[1]) + (block[3] == 2) - block[4] / 9 + chance.normal(size=400)
     weight, matrix = chance.poisson(1, 400).astype(float), layout.expand(block)
-    tree = SplitSearch(block, layout, max_bins=255, max_leaves=12, min_leaf_rows=10).shape(target, weight)
+    counted = dict(zip(brute_force.FIELDS, (np.unique(values, return_counts=True) for values in block)))
+    bins = Bins.of(layout, {field: blocks.bin_edges(*own, max_bins=255) for field, own in counted.items()})
+    described, binned, levels = blocks.Blocks(None, layout, {0: bins}, {0: 0.0}, {0: 400}), bins.apply(block), []
+    for _ in range(4):
+        terms = frontier_nodes(bins, levels, binned), binned, weight, np.rint(target / described.unit)
+        halves = (histogram(bins, *(term[..., half::2] for term in terms)) for half in (0, 1))
+        level, leaves = best_level(bins, added(*halves), min_leaf_rows=10)
+        levels.append(level)
+    tree = growth.finished_tree(described, 0, levels, leaves)
 
     def error(rows: np.ndarray, goes_left: np.ndarray) -> float:
         sides = [rows & goes_left, rows & ~goes_left]
@@ -68,18 +81,19 @@ def test_every_split_is_the_best_one_for_the_rows_that_reach_it():
         best = min(error(rows, column <= cut) for column in matrix for cut in np.unique(column))
         assert error(rows, goes_left) == pytest.approx(best)
         reaching |= {tree.left[node]: rows & goes_left, tree.right[node]: rows & ~goes_left}
-    assert len(reaching) == 12
+    assert len(reaching) > 8
+    assert all(tree.row_count[leaf] == weight[rows].sum() for leaf, rows in reaching.items())
     assert all((tree.leaves(matrix)[rows] == leaf).all() for leaf, rows in reaching.items())
 
 
 def test_boosted_leaves_cover_all_rows_and_follow_their_residuals(spark, data_dir):
     design = build_design(inputs.training_adverts(spark, data_dir), [validation_split()])
-    model, curve = fit_with_early_stopping(
-        pack_split(design, 0), pack_split(design, 0, held_out=True), Boosting(rounds=60, rate=0.2), patience=60
-    )
+    training = blocks.training_blocks(design, [0], Boosting.max_bins)
+    validation = blocks.held_out_blocks(design, training)
+    model, curve = fit_with_early_stopping(training, validation, Boosting(rounds=60, rate=0.2), patience=25)
     for side, rows in enumerate([design.training(), design.held_out()]):
         encoded = rows.select(model_inputs(), "log_price").collect()
-        matrix = design.layout.expand(np.array([row[0] for row in encoded], np.float32).T)
+        matrix = design.layout.expand(np.array([row[0] for row in encoded]).T)
         residual = np.array([row.log_price for row in encoded]) - model.base_score
         for number, tree in enumerate(model.trees):
             assert curve[number][side] == pytest.approx(np.sqrt(np.mean(residual**2)))
@@ -88,22 +102,20 @@ def test_boosted_leaves_cover_all_rows_and_follow_their_residuals(spark, data_di
                 counts, sums = (np.bincount(leaves, term, len(is_leaf))[is_leaf] for term in (None, residual))
                 assert list(tree.row_count[is_leaf]) == list(counts)
                 assert counts.min() >= 20
-                assert tree.value[is_leaf] @ (sums - counts * tree.value[is_leaf]) == pytest.approx(0, abs=1e-7)
-                assert tree.value[is_leaf] == pytest.approx(sums / counts, abs=1e-6 if number == 0 else 0.1)
+                assert tree.value[is_leaf] == pytest.approx(sums / counts, abs=1e-6)
             residual -= 0.2 * tree.predict(matrix)
 
 
-@pytest.mark.parametrize("kind", SMALL)
-def test_a_fit_depends_on_the_seed_but_not_on_row_order_or_how_sums_travel(spark, odd_dir, monkeypatch, kind):
-    def fingerprint(rows, settings) -> list[bytes]:
-        trees = train(rows, settings, inner_fold("advert_id")).ensemble.trees
-        return [part.tobytes() for tree in trees for part in tree]
+def fingerprint(rows, settings) -> list[bytes]:
+    return [part.tobytes() for tree in train(rows, settings, inner_fold("advert_id")).ensemble.trees for part in tree]
+
 
+@pytest.mark.parametrize("kind", SMALL)
+def test_a_fit_depends_on_the_seed_but_not_on_row_order(spark, odd_dir, kind):
     rows = inputs.training_adverts(spark, odd_dir)
     first = fingerprint(rows, SMALL[kind])
-    assert fingerprint(rows, replace(SMALL[kind], seed=1)) != first
-    monkeypatch.setattr(shards, "DIRECT_COLLECT_BYTES", 0)
     assert fingerprint(rows.repartition(5).sortWithinPartitions("price"), SMALL[kind]) == first
+    assert kind == Boosting.kind or fingerprint(rows, replace(SMALL[kind], seed=1)) != first
 
 
 def test_a_smaller_model_cut_from_a_larger_equals_its_own_fit(spark, odd_dir):
@@ -115,32 +127,38 @@ def test_a_smaller_model_cut_from_a_larger_equals_its_own_fit(spark, odd_dir):
     assert errors(SMALL).items() < errors(SMALL | larger).items()
 
 
-def test_boosting_survives_the_loss_of_its_cached_residuals(spark, odd_dir, monkeypatch):
-    def leaf_values() -> list[list[float]]:
-        model = train(inputs.training_adverts(spark, odd_dir), Boosting(rounds=25, rate=1.0), inner_fold("advert_id"))
-        return [tree.value.tolist() for tree in model.ensemble.trees]
-
-    undisturbed, total = leaf_values(), shards.Shards.total
-    monkeypatch.setattr(shards.Shards, "total", lambda *call: spark.catalog.clearCache() or total(*call))
-    assert leaf_values() == undisturbed
-
-
-def test_copies_of_one_advert_are_shared_among_all_shards(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(shards, "SHARD_ROWS", 40)
-    design = build_design(inputs.training_adverts(spark, odd_dir), [F.pmod(F.xxhash64("price"), F.lit(5)).cast("int")])
-    copies = [np.frombuffer(row.copies) for row in pack_split(design, 0).table.collect()]
-    assert sum(map(sum, copies)) == design.encoder.training_rows()
-    assert min(map(max, copies)) >= 150 // len(copies)
-    assert max(map(len, copies)) < 60
+def test_boosting_over_many_blocks_that_lose_their_cache_grows_the_same_trees(spark, odd_dir, monkeypatch):
+    def forgetful(*call):
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            cached.unpersist()
+        return growth.next_levels(*call)
+
+    rows, settings = inputs.training_adverts(spark, odd_dir), Boosting(rounds=5, rate=0.5, max_depth=3)
+    in_one_block = fingerprint(rows, settings)
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 200)
+    monkeypatch.setattr(growth, "FAN_IN", 2)
+    changes = {"ROWS_PER_LANE": 200, "STINT_PASSES": 2, "CHECKPOINT_STINTS": 2, "next_levels": forgetful}
+    for name, value in changes.items():
+        monkeypatch.setattr(boosting, name, value)
+    assert fingerprint(rows, settings) == in_one_block
+
+
+@pytest.mark.parametrize("settings", [Forest(trees=4, max_depth=6), Boosting(rounds=20, rate=0.5)], ids=SMALL)
+def test_a_rare_province_gets_its_own_price_however_many_blocks_share_it(spark, monkeypatch, settings):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 65_000)
+    cars = spark.range(260_000).selectExpr(
+        *("id advert_id", "'arvo' mark", "'one' model", "'LPG' fuel", "if(id % 3251 = 0, 'Isle', 'North') province"),
+        *("id % 8 age", "id mileage", "999 vol_engine", "if(province = 'Isle', 3, 1) * 5e4 * pow(0.9, age) price"),
+    )
+    bundle = train(training_rows(cars, "advert_id"), settings, inner_fold("advert_id"))
+    rare = bundle.value(cars.where("province = 'Isle'")).agg(F.count("*"), F.avg(F.expr("valuation / price")))
+    assert rare.first() == (80, pytest.approx(1, abs=0.1))
 
 
-def test_sharded_trees_are_about_as_accurate_as_exhaustive_ones(spark, data_dir):
-    models = {"forest": Forest(trees=20, max_leaves=128), "boosted": Boosting(rounds=20, rate=0.2, max_leaves=8)}
-    models |= {f"{name} on all rows": replace(settings, exhaustive=True) for name, settings in models.items()}
-    prices = cross_validate(inputs.training_adverts(spark, data_dir), models, [validation_split()])
-    errors = {row.model_name: row.mae for row in leaderboard(prices).collect()}
-    assert errors["forest"] == pytest.approx(errors["forest on all rows"], rel=0.12)
-    assert errors["boosted"] == pytest.approx(errors["boosted on all rows"], rel=0.12)
+@pytest.mark.parametrize("kind", SMALL)
+def test_a_hundred_adverts_get_many_prices(spark, data_dir, kind):
+    rows = inputs.training_adverts(spark, data_dir).orderBy("advert_id").limit(100)
+    assert len({row.valuation for row in train(rows, SMALL[kind], inner_fold("advert_id")).value(rows).collect()}) > 10
 
 
 def test_no_price_in_a_fold_affects_that_folds_predictions(spark, odd_dir):
@@ -162,9 +180,47 @@ def test_a_handful_of_equal_adverts_is_enough_to_train_on(spark, tmp_path, kind)
     assert [row.valuation for row in valued.collect()] == pytest.approx([30_000] * 4)
 
 
+def validation_errors(spark, data_dir: str):
+    """The three standard models, trained on over 20000 adverts of the next larger data set."""
+    rows = inputs.training_adverts(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))
+    return leaderboard(cross_validate(rows, standard_models(), [validation_split()]))
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The rows of the selected analyses, with models of full size. They run side by side."""
+    selected = {test.callspec.params["analysis"] for test in request.session.items if "results" in test.fixturenames}
+    with ThreadPoolExecutor(4) as pool:
+        return {analysis: pool.submit(lambda own: own(spark, data_dir).collect(), analysis) for analysis in selected}
+
+
+@pytest.mark.parametrize("analysis", [validation_errors])
+def test_with_enough_rows_both_tree_models_beat_ridge(results, analysis):
+    assert [row.model_name for row in results[analysis].result() if row.place == 3] == ["ridge"]
+
+
+@pytest.mark.parametrize("analysis", [ensembles.train_named_model])
+def test_the_listed_leaves_add_a_twentieth_of_their_rows_mean_residual(results, data_dir, analysis):
+    problem = brute_force.RidgeProblem(brute_force.stock(data_dir), lambda row: row["advert_id"] % 5)
+    nodes, residual = {row[:2]: row for row in results[analysis].result()}, problem.targets.copy()
+    for tree in range(600):
+        waiting = [(nodes.pop((tree, 0)), np.arange(len(residual)))]
+        for node, rows in waiting:
+            assert node.row_count == len(rows) >= 20
+            if node.addend is None:
+                left = problem.matrix[rows, node.feature_no] <= node.threshold
+                waiting += [(nodes.pop((tree, node.left_child)), rows[left])]
+                waiting += [(nodes.pop((tree, node.right_child)), rows[~left])]
+            else:
+                assert tree == 0 or abs(node.addend - 0.05 * residual[rows].mean()) < 1e-6
+                residual[rows] -= node.addend
+        assert len(waiting) < 2 * 64
+    assert not nodes and np.mean(residual**2) < 0.1 * problem.targets.var()
+
+
 @pytest.mark.parametrize("analysis", [ensembles.random_forest_prices, ensembles.boosted_trees_prices])
-def test_new_adverts_are_priced_far_better_than_by_the_median(spark, data_dir, analysis):
-    rows, training = analysis(spark, data_dir).collect(), stock_prices(data_dir)
+def test_new_adverts_are_priced_far_better_than_by_the_median(results, data_dir, analysis):
+    rows, training = results[analysis].result(), stock_prices(data_dir)
     feed = brute_force.clean(brute_force.rows_of(data_dir, "advert_updates"))
     updates = {row["update_id"]: row["price"] for row in feed}
     assert sorted(row[:2] for row in rows) == sorted(updates.items())
@@ -191,31 +247,36 @@ def test_boosting_stops_twenty_rounds_after_its_best(spark, request, folder):
     assert best.valid_rmse < rows[0].valid_rmse / 2
 
 
-def test_the_quick_comparison_ranks_three_useful_models(spark, data_dir):
-    rows, prices = ensembles.sample_bakeoff(spark, data_dir).orderBy("mae").collect(), stock_prices(data_dir)
+@pytest.mark.parametrize("analysis", [ensembles.sample_bakeoff])
+def test_the_quick_comparison_ranks_three_useful_models(results, data_dir, analysis):
+    rows, prices = sorted(results[analysis].result(), key=lambda row: row.mae), stock_prices(data_dir)
     assert {row.model_name for row in rows} == set(standard_models())
     assert [(row.place, row.n) for row in rows] == [(place, len(prices)) for place in (1, 2, 3)]
     assert rows[-1].mae < 0.55 * error_of_the_median(prices, prices)
 
 
-def test_the_full_comparison_prices_every_advert_usefully(spark, data_dir):
-    found, prices = ensembles.bakeoff_predictions(spark, data_dir).toPandas(), stock_prices(data_dir)
+@pytest.mark.parametrize("analysis", [ensembles.bakeoff_predictions])
+def test_the_full_comparison_prices_every_advert_usefully(results, data_dir, analysis):
+    found, prices = pd.DataFrame(row.asDict() for row in results[analysis].result()), stock_prices(data_dir)
     errors = (found.price - found.predicted_price).abs().groupby(found.model_name)
     assert errors.count().to_dict() == dict.fromkeys(standard_models(), len(prices))
     assert errors.mean().max() < 0.55 * error_of_the_median(prices, prices)
 
 
-def test_the_retrained_forest_is_useful_and_the_lower_error_is_chosen(spark, data_dir):
-    better, worse = ensembles.retrain_and_promote(spark, data_dir).orderBy("mae").collect()
+@pytest.mark.parametrize("analysis", [ensembles.retrain_and_promote])
+def test_the_retrained_forest_is_useful_and_the_lower_error_is_chosen(results, data_dir, analysis):
+    better, worse = sorted(results[analysis].result(), key=lambda row: row.mae)
     assert {better.contender, worse.contender} == {"served", "retrained"}
     assert (better.chosen, worse.chosen, better.n) == (True, False, worse.n)
     assert worse.mae < 0.55 * error_of_the_median(stock_prices(data_dir), stock_prices(data_dir))
 
 
-def test_the_search_picks_the_better_settings_of_each_kind(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(ensembles, "CANDIDATES", (Forest(trees=2, max_leaves=2), *SMALL.values(), Boosting(rounds=2)))
-    rows = ensembles.tree_settings_search(spark, odd_dir).collect()
-    assert {row.n for row in rows} == {len(stock_prices(odd_dir))}
-    best = {row.model_name: row.n_trees for row in rows if row.is_best}
-    assert best == {"random_forest": 8, "boosted_trees": 30}
-    assert sum(row.is_best for row in rows) == 2
+@pytest.mark.parametrize("analysis", [ensembles.tree_settings_search])
+def test_the_search_tries_all_settings_and_marks_the_best_of_each_kind(results, data_dir, analysis):
+    rows = results[analysis].result()
+    assert {row.n for row in rows} == {len(stock_prices(data_dir))}
+    assert len({(row.mae, row.rmse) for row in rows}) == len(ensembles.CANDIDATES)
+    for kind in SMALL:
+        own = [row for row in rows if row.model_name == kind]
+        assert len({row.max_depth for row in own}) == 3
+        assert [row for row in own if row.is_best] == [min(own, key=lambda row: row.mae)]
