@@ -12,6 +12,9 @@ BROADCAST_BYTES = 64 * 2**20
 # What a row costs in a hash table beyond its own bytes.
 ROW_OVERHEAD = 48
 
+# A stream cannot be counted beforehand, so all its keys are shared among this many tasks.
+STREAM_SALTS = 16
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -38,20 +41,15 @@ def broadcast_if_small(numbers: DataFrame) -> DataFrame:
 def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add each table's other columns to ``rows``, null where a key is absent. Null matches null.
 
-    A table of a safe size is broadcast. Of a larger one only the keys that are frequent in ``rows``
-    are, and just the rows with rare keys are shuffled. A stream cannot be counted beforehand; it
-    is shuffled whole, one bounded batch at a time.
+    A table of a safe size is broadcast. A larger one is joined in one shuffle, in which the rows
+    of a frequent key are salted over several tasks and the table's row is copied to each.
     """
     result = rows
     for lookup in lookups:
         if lookup.size <= BROADCAST_BYTES:
             result = null_safe_join(result, F.broadcast(lookup.table), lookup.keys)
-        elif rows.isStreaming:
-            result = _shuffled_join(result, lookup)
         else:
-            marked = null_safe_join(result, F.broadcast(_frequent_part(rows, lookup)), lookup.keys)
-            rare = marked.where(F.col("_share").isNull()).select(*result.columns)
-            result = marked.where(F.col("_share").isNotNull()).drop("_share").unionByName(_shuffled_join(rare, lookup))
+            result = _salted_join(result, lookup, None if rows.isStreaming else _salts(rows, lookup.keys))
     return result
 
 
@@ -62,18 +60,25 @@ def null_safe_join(rows: DataFrame, table: DataFrame, keys: tuple[str, ...]) ->
     return rows.join(table.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())
 
 
-def _shuffled_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
-    return null_safe_join(rows, lookup.table.hint("merge"), lookup.keys)
-
-
-def _frequent_part(rows: DataFrame, lookup: Lookup) -> DataFrame:
-    """The frequent keys of ``rows``, listed in the table or not, with their values and their ``_share``.
+def _salts(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """For each key with more than half a task's share of ``rows``: its hash, and the tasks that it needs.
 
-    A key qualifies if its share of the rows is at least its share of the broadcast limit. Shares of
-    rows add up to one, so the result fits the limit, and no key left out can overload a task.
+    Shares add up to one, so there are fewer such keys than twice the shuffle partitions.
     """
-    counts = checkpointed(rows.groupBy(*lookup.keys).agg(F.count("*").alias("_rows")))
-    total = counts.agg(F.sum("_rows")).first()[0]
-    found = _shuffled_join(counts.select(*lookup.keys, (F.col("_rows") / F.lit(total)).alias("_share")), lookup)
-    own_bytes = F.octet_length(F.to_json(F.struct(*found.columns))) + ROW_OVERHEAD
-    return checkpointed(found.where(F.col("_share") * BROADCAST_BYTES >= own_bytes))
+    parts = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = checkpointed(rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.count("*").alias("_rows")))
+    needed = F.ceil(F.col("_rows") * parts / F.lit(counts.agg(F.sum("_rows")).first()[0] or 1))
+    return checkpointed(counts.select("_key", needed.alias("_salts")).where("_salts > 1"))
+
+
+def _salted_join(rows: DataFrame, lookup: Lookup, salts: DataFrame | None) -> DataFrame:
+    def with_salts(side: DataFrame) -> DataFrame:
+        if salts is None:
+            return side.withColumn("_salts", F.lit(STREAM_SALTS).cast("long"))
+        hashed = side.withColumn("_key", F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in lookup.keys)))
+        return hashed.join(F.broadcast(salts), "_key", "left").fillna({"_salts": 1}).drop("_key")
+
+    ticket = F.xxhash64(*(name for name, kind in rows.dtypes if "<" not in kind))
+    scattered = with_salts(rows).withColumn("_salt", F.pmod(ticket, F.col("_salts"))).drop("_salts")
+    copied = with_salts(lookup.table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return null_safe_join(scattered, copied.drop("_salts").hint("merge"), (*lookup.keys, "_salt")).drop("_salt")

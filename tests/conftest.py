@@ -53,6 +53,6 @@ def any_dir(request) -> str:
 
 @pytest.fixture
 def tiny_broadcasts(monkeypatch):
-    """No lookup table fits a broadcast, only its one or two most frequent keys."""
+    """No lookup table fits a broadcast."""
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 600)
     monkeypatch.setattr(lookup, "ROW_OVERHEAD", 200)
