@@ -28,7 +28,7 @@ TOLERANCE = 1e-10
 MAX_STEPS = 500
 
 
-def fit_premiums(rows: DataFrame, penalty: float = 1.0) -> DataFrame:
+def fit_premiums(rows: DataFrame, penalty: float = 1.0, max_effects: int = MAX_SHARED_EFFECTS) -> DataFrame:
     """``field``, ``field_value``, ``n`` and ``effect`` on ``log_price``, beside a free intercept."""
     spark = rows.sparkSession
     cells = checkpointed(
@@ -36,7 +36,7 @@ def fit_premiums(rows: DataFrame, penalty: float = 1.0) -> DataFrame:
             F.count("*").alias("n"), F.sum("log_price").alias("total")
         )
     )
-    shared = _shared_effects(cells)
+    shared = _shared_effects(cells, max_effects)
     terms = checkpointed(_terms(_numbered(cells, shared), penalty))
     solution = _solve(terms, shared.num_rows + 1, penalty) if shared.num_rows else np.zeros(1)
     solved = spark.createDataFrame(shared.drop_columns("number").append_column("effect", pa.array(solution[1:])))
@@ -56,12 +56,12 @@ def _model_effects(terms: DataFrame, solution: np.ndarray, penalty: float) -> Da
     )
 
 
-def _shared_effects(cells: DataFrame) -> pa.Table:
+def _shared_effects(cells: DataFrame, max_effects: int) -> pa.Table:
     """The makes, ages and mileage bands, numbered from 1 by falling frequency."""
     counts = cells.unpivot("n", list(SHARED_FIELDS), "field", "field_value").groupBy("field", "field_value")
-    found = counts.agg(F.sum("n").alias("n")).limit(MAX_SHARED_EFFECTS + 1).toArrow()
-    if found.num_rows > MAX_SHARED_EFFECTS:
-        raise ValueError(f"over {MAX_SHARED_EFFECTS} distinct makes: the column does not hold makes")
+    found = counts.agg(F.sum("n").alias("n")).limit(max_effects + 1).toArrow()
+    if found.num_rows > max_effects:
+        raise ValueError(f"over {max_effects} makes, ages and mileage bands; raise max_effects")
     found = found.sort_by([("n", "descending"), ("field", "ascending"), ("field_value", "ascending")])
     return found.append_column("number", pa.array(np.arange(1, found.num_rows + 1, dtype=np.int32)))
 

@@ -6,18 +6,18 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.domain import SEED
-from forecourt.functions.folds import random_bucket, shuffle_key
+from forecourt.functions.folds import shuffle_key
+from forecourt.functions.hashing import GOLDEN, mix
 from forecourt.models.bundle import Bundle
 from forecourt.models.ensemble import input_block
 from forecourt.models.forest import Forest
-from forecourt.runtime import over_all_cores
 
 RESAMPLES = 1_000
-RESAMPLING_UNITS = 1_024
+_ROWS_AT_ONCE = 256
 
 
 def error_curves(adverts: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
@@ -34,11 +34,12 @@ def error_curves(adverts: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
         price = batch["price"].to_numpy()
         target = np.log1p(price)
         for (name, ensemble, averaged), cars in zip(models, batch.columns[1:]):
+            numbers = ensemble.numbers or range(len(ensemble.trees))
             scales = sum(ensemble.weights) / np.cumsum(ensemble.weights)
             for place, partial in enumerate(accumulate(ensemble.terms(ensemble.layout.expand(input_block(cars))))):
                 score = ensemble.base_score + partial * (scales[place] if averaged else 1)
                 missed, squared = np.abs(price - np.expm1(score)).sum(), np.square(target - score).sum()
-                yield {"bundle": name, "tree_no": place, "n": len(price), "missed": missed, "squared": squared}
+                yield {"bundle": name, "tree_no": numbers[place], "n": len(price), "missed": missed, "squared": squared}
 
     sums = adverts.select("price", *(f"inputs_{number}" for number in range(len(bundles)))).mapInArrow(
         lambda batches: (pa.RecordBatch.from_pylist(list(error_sums(batch))) for batch in batches),
@@ -69,32 +70,40 @@ def what_if(cars: DataFrame, bundle: Bundle, grid: Mapping[str, Sequence[int]])
     )
 
 
-def bootstrap_mean(rows: DataFrame, group: str, value: str, key: str, seed: int = SEED) -> DataFrame:
-    """Each group's ``n``, exact ``mean`` and a 95% resampling interval from ``low`` to ``high``.
+def bootstrap_means(rows: DataFrame, values: Mapping[str, Column], key: str, seed: int = SEED) -> DataFrame:
+    """For each ``name`` of ``values``: ``n``, the exact ``mean`` and a 95% resampling interval, ``low`` to ``high``.
 
-    Rows are first summed into random units by their key, and a resample draws each unit a Poisson
-    number of times (Chamandy et al., 2012). The mean varies as it would if single rows were drawn,
-    but the table is read once and the resampling costs the same at any size.
+    Each resample draws each row a Poisson number of times (Chamandy et al., 2012). The draws are a
+    hash of the row's ``key``, so tasks sum their own rows for all resamples in one pass.
     """
-    units = rows.groupBy(group, random_bucket(key, "unit", RESAMPLING_UNITS, seed).alias("unit")).agg(
-        F.count(value).alias("n"), F.sum(value).alias("total")
-    )
-    chance = shuffle_key(F.struct("resample", "unit"), "resample", seed) / 2.0**64 + 0.5
-    at_most = accumulate(math.exp(-1) / math.factorial(times) for times in range(12))
-    # Resample 0 takes every unit once: it is the table itself.
-    original = F.col("resample") == 0
-    drawn = F.when(original, 1).otherwise(sum((F.col("chance") > level).cast("int") for level in at_most))
+    names = list(values)
+
+    def sums(batch: pa.RecordBatch) -> pa.RecordBatch:
+        tickets = batch["ticket"].to_numpy().view(np.uint64)
+        terms = np.stack([np.ones(len(tickets)), *(column.to_numpy() for column in batch.columns[1:])])
+        at_most = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(9)))
+        times_drawn = np.searchsorted(at_most, (np.arange(2**16) + 0.5) / 2**16).astype(float)
+        streams, totals = GOLDEN * np.arange(RESAMPLES // 4, dtype=np.uint64), np.zeros((len(terms), RESAMPLES + 1))
+        # Resample 0 takes every row once: it is the table itself.
+        totals[:, 0] = terms.sum(axis=1)
+        for start in range(0, len(tickets), _ROWS_AT_ONCE):
+            chances = mix(tickets[start : start + _ROWS_AT_ONCE, None] + streams).view(np.uint16)
+            totals[:, 1:] += terms[:, start : start + _ROWS_AT_ONCE] @ times_drawn.take(chances)
+        name, resample = np.indices(totals[1:].shape).reshape(2, -1)
+        columns = [pa.array(names).take(name), resample, totals[0, resample], totals[1:].ravel()]
+        return pa.record_batch(columns, ["name", "resample", "n", "total"])
+
     means = (
-        over_all_cores(units, "unit")
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(RESAMPLES))))
-        .withColumn("chance", chance)
-        .withColumn("drawn", drawn)
-        .groupBy(group, "resample")
-        .agg(F.sum("n").alias("n"), F.expr("try_divide(sum(drawn * total), sum(drawn * n))").alias("mean"))
+        rows.select(shuffle_key(key, "resample", seed).alias("ticket"), *values.values())
+        .toDF("ticket", *(f"value_{number}" for number in range(len(names))))
+        .mapInArrow(lambda batches: map(sums, batches), "name string, resample long, n double, total double")
+        .groupBy("name", "resample")
+        .agg(F.sum("n").cast("long").alias("n"), F.expr("try_divide(sum(total), sum(n))").alias("mean"))
     )
+    original = F.col("resample") == 0
     resampled = F.when(~original, F.col("mean"))
-    return means.groupBy(group).agg(
-        F.max("n").alias("n"),
+    return means.groupBy("name").agg(
+        F.max(F.when(original, F.col("n"))).alias("n"),
         F.max(F.when(original, F.col("mean"))).alias("mean"),
         F.percentile(resampled, 0.025).alias("low"),
         F.percentile(resampled, 0.975).alias("high"),

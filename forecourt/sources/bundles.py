@@ -68,24 +68,28 @@ def save_bundle(bundle: Bundle, folder: str) -> str:
     return path
 
 
-def load_bundle(spark: SparkSession, folder: str, name: str | None = None) -> Bundle:
+def load_bundle(spark: SparkSession, folder: str, name: str | None = None, max_nodes: int = MAX_NODES) -> Bundle:
     """The bundle called ``name``; by default the folder's only bundle, or else the served one."""
     if name is None and (source := _tables_folder(spark, folder)):
         first = read_table(spark, source, "model_bundles").select("bundle").take(2)
         name = first[0].bundle if len(first) == 1 else None
-    return load_bundles(spark, folder, [name or SERVED])[0]
+    return load_bundles(spark, folder, [name or SERVED], max_nodes)[0]
 
 
-def load_bundles(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> list[Bundle]:
+def load_bundles(
+    spark: SparkSession, folder: str, names: Sequence[str] | None = None, max_nodes: int = MAX_NODES
+) -> list[Bundle]:
     """The bundles with these names, or all. It is an error if one is missing or there are none."""
-    found = find_bundles(spark, folder, names)
+    found = find_bundles(spark, folder, names, max_nodes)
     absent = sorted(set(names or ()) - {bundle.name for bundle in found})
     if absent or not found:
         raise ModelNotLoaded(f"model not loaded: {folder} holds no bundle {', '.join(absent)}".rstrip())
     return found
 
 
-def find_bundles(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> list[Bundle]:
+def find_bundles(
+    spark: SparkSession, folder: str, names: Sequence[str] | None = None, max_nodes: int = MAX_NODES
+) -> list[Bundle]:
     """Those of the wanted bundles that exist, in the order of their names."""
     source = _tables_folder(spark, folder)
     if source is None:
@@ -98,7 +102,7 @@ def find_bundles(spark: SparkSession, folder: str, names: Sequence[str] | None =
         spark,
         headers.collect,
         encodings.groupBy("bundle", "feature").agg(table_bytes(1, "category").alias("size")).collect,
-        lambda: _collect_trees(trees),
+        lambda: _collect_trees(trees, max_nodes),
     )
     bundles = []
     for header in sorted(found):
@@ -115,9 +119,9 @@ def _tables_folder(spark: SparkSession, folder: str) -> str | None:
     return source if all(exists(spark, table_path(source, table)) for table in TABLES) else None
 
 
-def _collect_trees(trees: DataFrame) -> pa.Table:
-    if (trees.agg(F.sum(F.size("nodes"))).first()[0] or 0) > MAX_NODES:
-        raise ValueError(f"the saved trees have over {MAX_NODES} nodes; load fewer bundles at a time")
+def _collect_trees(trees: DataFrame, max_nodes: int) -> pa.Table:
+    if (trees.agg(F.sum(F.size("nodes"))).first()[0] or 0) > max_nodes:
+        raise ValueError(f"the saved trees have over {max_nodes} nodes; load fewer bundles or raise max_nodes")
     return trees.toArrow()
 
 
@@ -137,7 +141,7 @@ def _regressor(header: Row, trees: pa.Table) -> LinearModel | TreeEnsemble:
         return Tree(*(np.array(part) for part in (feature, *numbers)))
 
     fitted = [to_tree(nodes.values) for nodes in trees["nodes"]]
-    return TreeEnsemble(layout, header.base_score, fitted, trees["weight"].to_pylist())
+    return TreeEnsemble(layout, header.base_score, fitted, trees["weight"].to_pylist(), trees["tree_no"].to_pylist())
 
 
 def _vocabulary(field: str, names: list[str]) -> tuple[str | None, ...]:
