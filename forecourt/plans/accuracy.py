@@ -12,7 +12,8 @@ from forecourt.models.bundle import value_by_each
 from forecourt.models.training import leaderboard
 from forecourt.operators import forms
 from forecourt.operators.cleaning import with_age
-from forecourt.operators.evaluation import bootstrap_mean, error_curves
+from forecourt.operators.evaluation import bootstrap_means, error_curves
+from forecourt.operators.ranges import error_margins, with_ranges
 from forecourt.operators.ranking import quantile, rank_values, with_position
 from forecourt.operators.requests import is_valid
 from forecourt.plans import inputs
@@ -91,13 +92,19 @@ def ensemble_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_mae_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's mean absolute error with a 95% resampling interval around it."""
-    misses = (
-        value_by_each(inputs.clean_adverts(spark, data_dir, busy=True), load_bundles(spark, data_dir))
-        .select("advert_id", "price", F.explode("valuations").alias("bundle", "valuation"))
-        .withColumn("miss", F.abs(F.col("price") - F.col("valuation")))
-    )
-    intervals = bootstrap_mean(misses, "bundle", "miss", key="advert_id")
-    return intervals.withColumnsRenamed({"mean": "mae", "low": "mae_low", "high": "mae_high"})
+    bundles = load_bundles(spark, data_dir)
+    valued = value_by_each(inputs.clean_adverts(spark, data_dir, busy=True), bundles)
+    misses = {bundle.name: F.abs(F.col("price") - F.col("valuations")[bundle.name]) for bundle in bundles}
+    return bootstrap_means(valued, misses, key="advert_id").toDF("bundle", "n", "mae", "mae_low", "mae_high")
+
+
+def valuation_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid request's valuation with a 90% range, from the served model's errors on cars of its age."""
+    bundle = load_bundle(spark, data_dir, SERVED)
+    margins = error_margins(bundle.value(inputs.clean_adverts(spark, data_dir, busy=True)))
+    ranged = with_ranges(bundle.value(inputs.valid_requests(spark, data_dir)), margins)
+    prices = [F.round(name, 2).alias(name) for name in ("valuation", "low_price", "high_price")]
+    return ranged.select("request_id", "n_peers", *prices)
 
 
 def heuristic_gap(spark: SparkSession, data_dir: str) -> DataFrame:

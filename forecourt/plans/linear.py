@@ -13,6 +13,7 @@ from forecourt.domain import FEATURES, FOLDS, SEED
 from forecourt.functions.folds import fold_from_id, inner_fold
 from forecourt.functions.literals import small_table
 from forecourt.functions.metrics import error_metrics
+from forecourt.models.backtest import backtest
 from forecourt.models.bundle import Bundle
 from forecourt.models.ridge import Ridge
 from forecourt.models.training import cross_validate, train
@@ -72,6 +73,11 @@ def encoder_seed_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.withColumn("spread", F.max("mae").over(all_seeds) - F.min("mae").over(all_seeds))
 
 
+def backtest_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, the errors on new adverts of a model frozen on the stock and of one retrained on the past."""
+    return backtest(inputs.adverts(spark, data_dir), inputs.updates(spark, data_dir))
+
+
 def _fit(spark: SparkSession, data_dir: str) -> Bundle:
     return train(inputs.training_adverts(spark, data_dir), Ridge(), fold_from_id("advert_id"))
 
