@@ -7,7 +7,7 @@ from forecourt.domain import CANDIDATE, FEATURES, MAX_AGE, SERVED
 from forecourt.functions.buckets import band_label
 from forecourt.functions.reshape import one_row_each
 from forecourt.jobs.explain import LEADING_FEATURES, explain_prices, explanation_sample
-from forecourt.models.shapley import explain_features, explain_fields, rank_features
+from forecourt.models.shapley import explain_features, explain_fields, importance, rank_features
 from forecourt.operators.evaluation import what_if
 from forecourt.plans import inputs
 from forecourt.runtime import scratch_folder
@@ -25,8 +25,8 @@ def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate model's 20 leading features by mean absolute Shapley value over the whole stock."""
     bundle = load_bundle(spark, data_dir, CANDIDATE)
-    ranked = rank_features(explain_features(inputs.clean_adverts(spark, data_dir, busy=True), bundle))
-    return ranked.where(F.col("place") <= LEADING_FEATURES).select("feature", "place", "importance")
+    ranked = importance(inputs.clean_adverts(spark, data_dir, busy=True), bundle)
+    return ranked.where(F.col("place") <= LEADING_FEATURES)
 
 
 def sampled_shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,7 @@
 """What all streaming jobs share: their source, their pace and dropping redelivered rows."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
@@ -54,13 +51,5 @@ class Feed:
 
 
 def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
-    """Each ``key`` once over the life of the stream; rows that share it are copies.
-
-    A stream's ``dropDuplicates`` sends every copy to one task, so copies that arrive together are
-    thinned out before the shuffle.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1]) for batch in batches)
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+    """Each ``key`` once over the life of the stream; rows that share it are copies."""
+    return rows.dropDuplicates([key])
