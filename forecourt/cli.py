@@ -2,12 +2,14 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.jobs import explain, explore, ingest, merge, refresh_encodings, report, serve, train
+from forecourt.jobs import explain, explore, ingest, merge, refresh_encodings, report, serve, study, train
+from forecourt.operators.cleaning import require_columns
 from forecourt.plans import catalogue
 from forecourt.runtime import build_session
 from forecourt.sources.bundles import ModelNotLoaded
@@ -18,11 +20,14 @@ from forecourt.streaming.feed import Feed
 # A command's arguments are those parameters of its function that are described below.
 COMMANDS: dict[str, Callable] = {
     "ingest": ingest.ingest_exports,
+    "ingest-mixed": ingest.ingest_mixed_exports,
     "merge": merge.merge_updates,
     "refresh-encodings": refresh_encodings.refresh_encodings,
     "explore": explore.explore,
     "compare": train.compare_models,
     "train": train.train_from_exports,
+    "fit": train.train_model,
+    "study": study.study_exports,
     "retrain": train.challenge_served_model,
     "deploy": serve.deploy_bundle,
     "explain": explain.explain_prices,
@@ -54,9 +59,14 @@ _ARGUMENTS = {name: f"Parquet file or folder of {table}" for name, table in _TAB
     "output": "folder to write to",
     "bundle": "name of the saved model; by default the folder's only one, or 'served'",
     "model_name": "ridge, random_forest or boosted_trees (default: %(default)s)",
+    "folds": "number of cross-validation folds (default: %(default)s)",
+    "seed": "seed of the folds and the bootstrap samples (default: %(default)s)",
+    "metadata": "JSON object to save with the model",
     "analysis": f"one of: {', '.join(catalogue.ANALYSES)}",
     "data_dir": "folder that holds the tables",
 }
+_TYPES = {"folds": int, "seed": int, "metadata": json.loads}
+_OPTIONAL_COLUMNS = ("generation_name", "city", "service_up")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -80,18 +90,26 @@ def parser() -> argparse.ArgumentParser:
             if default is inspect.Parameter.empty:
                 command.add_argument(argument, help=_ARGUMENTS[argument])
             else:
-                command.add_argument(f"--{argument.replace('_', '-')}", default=default, help=_ARGUMENTS[argument])
+                flag = f"--{argument.replace('_', '-')}"
+                command.add_argument(flag, default=default, type=_TYPES.get(argument), help=_ARGUMENTS[argument])
         if "feed" in parameters:
             command.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     return top
 
 
+def _open_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A declared schema would read an absent column as nulls, so the stored columns are checked first."""
+    rows = read_as(spark, path, table)
+    require_columns(spark.read.parquet(path), rows.drop(*_OPTIONAL_COLUMNS).columns)
+    return rows
+
+
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Open the command's inputs, run its job and wait for it to end."""
     values = dict(vars(arguments))
     job = COMMANDS[values.pop("command")]
     for name in values.keys() & _TABLE_ARGUMENTS.keys():
-        values[name] = read_as(spark, values[name], _TABLE_ARGUMENTS[name])
+        values[name] = _open_table(spark, values[name], _TABLE_ARGUMENTS[name])
     if "feed" in values:
         values["feed"] = Feed(spark, values["feed"], values.pop("every"))
     if "spark" in inspect.signature(job).parameters:

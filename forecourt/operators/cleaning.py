@@ -52,7 +52,7 @@ def clean(adverts: DataFrame) -> DataFrame:
 def require_columns(rows: DataFrame, wanted: list[str]) -> DataFrame:
     """The ``wanted`` columns. A ``KeyError`` names every one of them that is missing."""
     if absent := [name for name in wanted if name not in rows.columns]:
-        raise KeyError(f"the adverts lack these columns: {', '.join(absent)}")
+        raise KeyError(f"the table lacks these columns: {', '.join(absent)}")
     return rows.select(*wanted)
 
 

@@ -1,0 +1,56 @@
+"""CSV files whose columns differ from file to file, each read by its own header.
+
+Quoted fields may hold line breaks, so a file is one task. Headers are found in a first pass and
+joined to the records of their files, so any number of layouts takes the same plan.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forecourt.functions.reshape import computed_once
+from forecourt.operators.lookup import broadcast_if_small
+from forecourt.runtime import checkpointed
+from forecourt.sources.exports import NEEDED, bad_number, null_missing_tokens, typed
+from forecourt.sources.tables import ADVERT_COLUMNS
+
+MAX_COLUMNS = 64
+
+_KNOWN = ["advert_id", *ADVERT_COLUMNS]
+
+
+def read_by_header(spark: SparkSession, folder: str, max_columns: int = MAX_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """The records of all files below ``folder``, and the files with their ``missing_columns``.
+
+    A record has its ``file``, ``advert_id``, the typed advert columns, ``is_refused`` if its header
+    lacks a needed column, and ``has_bad_number``. Absent columns and missing-value tokens are null.
+    Unnamed and unknown columns are dropped, and those after the first ``max_columns`` count as absent.
+    """
+    schema = ", ".join(f"cell_{number} string" for number in range(max_columns))
+    scan = spark.read.csv(folder, schema, escape='"', multiLine=True, recursiveFileLookup=True)
+    rows = scan.select(_file(F.col("_metadata.file_path")), F.array(*scan.columns).alias("cells"))
+
+    in_order = rows.withColumn("place", F.monotonically_increasing_id())
+    headers = checkpointed(in_order.groupBy("file").agg(F.min_by("cells", "place").alias("cells")))
+    missing = F.array_except(F.lit(list(NEEDED)), F.coalesce("cells", F.array()))
+    layouts = headers.select(
+        F.xxhash64("file").alias("file_hash"),
+        F.xxhash64("cells").alias("header_hash"),
+        F.array(*(F.array_position("cells", name).cast("int") - 1 for name in _KNOWN)).alias("places"),
+        (F.size(missing) > 0).alias("is_refused"),
+    )
+    by_name = [F.get("cells", F.col("places")[number]).alias(name) for number, name in enumerate(_KNOWN)]
+    texts = (
+        rows.join(broadcast_if_small(layouts), F.xxhash64("file") == F.col("file_hash"))
+        .where(F.xxhash64("cells") != F.col("header_hash"))
+        .select(computed_once("file", *by_name, "is_refused"))
+    )
+    values = {name: F.coalesce(F.col(name).try_cast(kind), typed(name)) for name, kind in ADVERT_COLUMNS.items()}
+    extras = {"advert_id": F.col("advert_id").try_cast("bigint"), "has_bad_number": bad_number().eqNullSafe(True)}
+    listed = spark.createDataFrame(scan.inputFiles(), "string").select(_file(F.col("value")))
+    files = listed.join(headers, "file", "left").select("file", missing.alias("missing_columns"))
+    return null_missing_tokens(texts).withColumns(values | extras), files
+
+
+def _file(address: Column) -> Column:
+    """A file's address in one spelling: Spark writes a missing host both as ``:/`` and as ``:///``."""
+    return F.regexp_replace(address, r"\A(\w+):///", "$1:/").alias("file")

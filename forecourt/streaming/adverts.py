@@ -21,7 +21,7 @@ from forecourt.streaming.live_table import LiveTable, is_replay
 
 def follow_exports(feed: Feed, output: str) -> StreamingQuery:
     """Append each landing CSV export once. Read the result as that of the batch job, from ``jobs.ingest``."""
-    records = ingest.sort_out(read_lines(feed.reader(), feed.folder))
+    records = ingest.sort_out(read_lines(feed.reader(), feed.folder)).withColumn("advert_id", ingest.car_hash())
     writer = records.writeStream.format("parquet").partitionBy("outcome")
     return feed.start(writer.option("path", table_path(output, ingest.TABLE)), output)
 
