@@ -2,21 +2,22 @@
 
 import base64
 from heapq import heapify, heappop, heappush
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
 
-from forecourt.llm.arrays import binary_array, offsets_of, raw_bytes
+from forecourt.llm.arrays import binary_array, list_array, raw_bytes
 
 # The pre-tokens of the GPT-2 family: English contractions, then letters, digits, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 Ranks = dict[bytes, int]
 
-# The bytes with which a white-space character can begin in UTF-8.
-_MAY_OPEN_SPACE = np.isin(np.arange(256), [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3])
+# For each byte, whether no white-space character begins with it in UTF-8.
+_NO_SPACE = bytes(value not in b"\t\n\v\f\r \xc2\xe1\xe2\xe3" for value in range(256))
 
 
 def read_ranks(path: str | Path, max_bytes: int = 32 * 2**20) -> Ranks:
@@ -37,20 +38,32 @@ def pre_tokens(texts: pa.Array) -> tuple[pa.BinaryArray, pa.ListArray]:
     the pattern has to run only on the distinct pieces.
     """
     data, origin = raw_bytes(texts)
-    data = np.frombuffer(data, np.uint8)
-    spaces, is_cut = np.flatnonzero(data[:-1] == ord(" ")), np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = ~_MAY_OPEN_SPACE[data[spaces + 1]]
+    is_cut = _sure_starts(data)
     is_cut[origin] = True
     cuts = np.flatnonzero(is_cut)
-    pieces = binary_array(np.diff(cuts), data).dictionary_encode()
-
-    split = regex.compile(SPLIT_PATTERN).findall
-    distinct = pieces.dictionary.cast(pa.string())
-    parts = [distinct[start : start + 2**14].to_pylist() for start in range(0, len(distinct) + 1, 2**14)]
-    matches = pa.concat_arrays([pa.array(list(map(split, part)), pa.list_(pa.binary())) for part in parts])
-    words = matches.flatten().dictionary_encode()
-    by_text = pa.ListArray.from_arrays(np.searchsorted(cuts, origin).astype(np.int32), pieces.indices)
-    return words.dictionary, substitute(by_text, pa.ListArray.from_arrays(matches.offsets, words.indices))
+    pieces = binary_array(np.diff(cuts), np.frombuffer(data, np.uint8)).dictionary_encode()
+    by_text = list_array(np.diff(np.searchsorted(cuts, origin)), pieces.indices)
+    words, by_piece = _split(pieces.dictionary)
+    # Arrow would hold on to the memory of its hash tables, in every worker of an executor.
+    pa.default_memory_pool().release_unused()
+    return words, substitute(by_text, by_piece)
+
+
+def _sure_starts(data: bytes) -> np.ndarray:
+    """For every byte and for the end: whether it is a space that opens a pre-token whatever precedes it."""
+    starts = np.zeros(len(data) + 1, bool)
+    starts[:-2] = (np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & np.frombuffer(data.translate(_NO_SPACE), bool)[1:]
+    return starts
+
+
+def _split(pieces: pa.BinaryArray) -> tuple[pa.BinaryArray, pa.ListArray]:
+    """Run the pattern over the pieces. One that opens with a sure start can be read on from the one before."""
+    data, offsets = raw_bytes(pieces)
+    findall, stretches = regex.compile(SPLIT_PATTERN).findall, pairwise([0, *offsets[~_sure_starts(data)[offsets]]])
+    found = chain.from_iterable(findall(data[start:end].decode(), concurrent=False) for start, end in stretches)
+    matches = pa.array(found, pa.binary())
+    words = matches.dictionary_encode()
+    return words.dictionary, list_array(np.diff(np.searchsorted(raw_bytes(matches)[1], offsets)), words.indices)
 
 
 def substitute(sequences: pa.ListArray, replacements: pa.ListArray) -> pa.ListArray:
