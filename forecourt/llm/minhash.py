@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from forecourt.llm.arrays import list_array, mix, offsets_of, run_starts
+from forecourt.functions.hashing import mix
+from forecourt.llm.arrays import list_array, offsets_of, run_starts
 from forecourt.llm.words import NON_SPACE, Words
 
 

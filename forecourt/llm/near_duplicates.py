@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import list_array, mix, offsets_of
+from forecourt.functions.hashing import mix
+from forecourt.llm.arrays import list_array, offsets_of
 from forecourt.llm.batches import map_batches, texts_of
 from forecourt.llm.components import connected_components
 from forecourt.llm.minhash import MinHash, parity_bitmaps

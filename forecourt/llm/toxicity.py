@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import GOLDEN, list_array, mix, offsets_of
+from forecourt.functions.hashing import GOLDEN, mix
+from forecourt.llm.arrays import list_array, offsets_of
 from forecourt.llm.batches import map_batches, texts_of
 from forecourt.llm.crf import NO_FEATURE, SLOT_BITS, ChainCrf
 from forecourt.llm.words import ALPHANUMERIC, Words, folded, leading_bytes

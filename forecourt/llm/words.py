@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from forecourt.llm.arrays import GOLDEN, binary_array, enumerate_runs, mix, raw_bytes
+from forecourt.functions.hashing import GOLDEN, mix
+from forecourt.llm.arrays import binary_array, enumerate_runs, raw_bytes
 
 _LOW_BYTES = np.array([2 ** (8 * size) - 1 for size in range(9)], np.uint64)
 
