@@ -57,9 +57,9 @@ class Blocks:
         return 2.0 ** max(-24, max(self.n_rows.values()).bit_length() - 59)
 
     def in_lanes(self, at_most: int) -> "Blocks":
-        """Cached, in as many lanes as it takes to give every core a task."""
+        """Cached, in as many lanes as there are cores to spare for."""
         context = self.records.context
-        lanes = min(at_most, math.ceil(context.defaultParallelism / self.records.getNumPartitions()))
+        lanes = min(at_most, max(1, context.defaultParallelism // self.records.getNumPartitions()))
         copies = [self.records.map(lambda entry, lane=lane: ((*entry[0][:2], lane), entry[1])) for lane in range(lanes)]
         return replace(self, records=context.union(copies).persist(StorageLevel.MEMORY_AND_DISK), lanes=lanes)
 

@@ -34,7 +34,7 @@ class Bins(NamedTuple):
     threshold: np.ndarray
 
     @classmethod
-    def of(cls, layout: "Layout", edges: Mapping[str, np.ndarray]) -> "Bins":
+    def of(cls, layout: Layout, edges: Mapping[str, np.ndarray]) -> "Bins":
         tests = []
         for place, field in enumerate(FEATURES):
             first, columns = len(tests), layout.span(field)

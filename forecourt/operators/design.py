@@ -69,9 +69,7 @@ def matrix_cells(rows: DataFrame, inner: Column, *keep: str) -> DataFrame:
 def build_design(rows: DataFrame, splits: Sequence[Column], max_indicators: int = MAX_INDICATORS) -> Design:
     """Encode training rows. Each split is a row's inner fold, or null if the row is held out."""
     layout, encoder = concurrently(
-        rows.sparkSession,
-        lambda: fit_layout(rows, max_indicators),
-        lambda: cross_fit(per_split(rows, splits), len(splits)),
+        rows.sparkSession, lambda: fit_layout(rows, max_indicators), lambda: cross_fit(rows, splits)
     )
     return Design(encoder.apply(per_split(with_positions(rows, layout), splits)), layout, encoder)
 

@@ -5,6 +5,7 @@ squares per category. These moments add up, so one aggregation serves all folds
 stored moments can be corrected without reading the old rows again.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -157,12 +158,17 @@ def _part(table: DataFrame, field: str, value: Column, *keys: str) -> DataFrame:
     return own.select(*keys, F.col("category").alias(field), value.alias(f"_{field}_found"))
 
 
-def cross_fit(rows: DataFrame, n_splits: int = 1) -> CrossFit:
-    """Fit on rows with ``log_price``, ``split`` and ``inner_fold``; a null fold holds a row out."""
+def cross_fit(rows: DataFrame, splits: Sequence[Column | str] = ("inner_fold",)) -> CrossFit:
+    """Fit on rows with ``log_price``. Each split is a row's inner fold, or null if the row is held out.
+
+    Rows are summed once by their folds in all splits, and only those sums are repeated per split.
+    """
     fold = F.col("inner_fold")
     entries = range(FOLDS + 1)
     moments = checkpointed(
-        category_moments(rows.where(fold.isNotNull()), "split", "inner_fold")
+        category_moments(rows.withColumn("folds", F.array(*splits)), "folds")
+        .select("*", F.posexplode("folds").alias("split", "inner_fold"))
+        .where(fold.isNotNull())
         .groupBy("split", "feature", "category")
         .agg(F.array(*(_summed(F.when(fold != entry, F.struct(*MOMENTS))) for entry in entries)).alias("moments"))
     )
@@ -170,7 +176,7 @@ def cross_fit(rows: DataFrame, n_splits: int = 1) -> CrossFit:
         F.array(*(_summed(F.col("moments")[entry]) for entry in entries)).alias("moments"),
         table_bytes(len(entries) + 4, "category").alias("size"),
     )
-    overall = [[dict.fromkeys(MOMENTS)] * len(entries)] * n_splits
+    overall = [[dict.fromkeys(MOMENTS)] * len(entries)] * len(splits)
     sizes = dict.fromkeys(TARGET_ENCODED, 0)
     for row in sorted(totals.collect()):
         overall[row.split] = [entry.asDict() for entry in row.moments]
