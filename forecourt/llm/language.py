@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.literals import constant
 from forecourt.llm.arrays import offsets_of
 from forecourt.llm.automaton import PADDING, SuffixAutomaton
 from forecourt.llm.batches import limit_batches, texts_of
@@ -92,17 +93,30 @@ def fit_languages(
         .otherwise(F.col("text"))
         .alias("text"),
     )
-    drawn = labelled.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("ticket")))
+    contenders = _contenders(labelled, sample_rows, max_languages)
+    drawn = contenders.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("ticket")))
     per_language = drawn.where(F.col("turn") <= sample_rows).groupBy("lang")
     built = per_language.applyInArrow(build, "lang string, length long, edges binary").where("length > 0")
-    found = built.orderBy("lang").limit(max_languages + 1).collect()
-    if len(found) > max_languages:
-        raise ValueError(f"the labels name over {max_languages} languages; raise max_languages to learn them all")
+    found = sorted(built.collect(), key=lambda row: row.lang)
     return LanguageModel(
         {row.lang: SuffixAutomaton(row.length, np.frombuffer(row.edges, np.int32).reshape(-1, 3)) for row in found}
     )
 
 
+def _contenders(labelled: DataFrame, sample_rows: int, max_languages: int) -> DataFrame:
+    """The distinct rows whose tickets may be among the ``sample_rows`` lowest of their language.
+
+    The others are discarded where they lie, so what a language's task reads does not grow with the
+    corpus. The cut-off allows ten standard deviations for the estimated count and ten for the draw.
+    """
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("ticket")).orderBy("lang").take(max_languages + 1)
+    if len(counts) > max_languages:
+        raise ValueError(f"the labels name over {max_languages} languages; raise max_languages to learn them all")
+    wanted = 1.5 * (sample_rows + 10 * math.isqrt(sample_rows) + 100)
+    shares = constant({lang: wanted / count for lang, count in counts}, "map<string, double>")
+    return labelled.where(F.col("ticket") / 2.0**64 + 0.5 <= shares[F.col("lang")]).dropDuplicates(["lang", "ticket"])
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` for each row, from its whole text alone and without a shuffle.
 

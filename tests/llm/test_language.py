@@ -2,6 +2,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from forecourt.llm.automaton import SuffixAutomaton
 from forecourt.llm.language import (
@@ -68,3 +69,13 @@ def test_without_labels_nothing_is_identified_and_nothing_with_letters_is_droppe
     assert sorted(identify_languages(docs, model).collect()) == [(1, "und", 0.0), (2, "und", 0.0)]
     assert [row.doc_id for row in keep_identified(docs, model).collect()] == [1]
     assert identify_languages(table(spark, []), model).collect() == []
+
+
+def test_a_large_language_is_learned_from_its_lowest_hashes_however_often_a_row_repeats(spark):
+    rows = [(doc_id, " ".join(prose(doc_id, 6)), "large") for doc_id in range(3_000)]
+    docs = table(spark, [*rows, *[rows[0]] * 3_000, (-1, "brg dwy", "rare")], LABELLED)
+    lowest = table(spark, rows, LABELLED).orderBy(F.xxhash64("doc_id", "text")).limit(8)
+    found, expected = fit_languages(docs, sample_rows=8).automata, fit_languages(lowest).automata
+    assert list(found) == ["large", "rare"] and found["large"].edges.tolist() == expected["large"].edges.tolist()
+    with pytest.raises(ValueError, match="raise max_languages"):
+        fit_languages(docs, max_languages=1)
