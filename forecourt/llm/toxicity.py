@@ -20,6 +20,8 @@ from forecourt.llm.arrays import list_array, offsets_of
 from forecourt.llm.batches import map_batches, texts_of
 from forecourt.llm.crf import NO_FEATURE, SLOT_BITS, ChainCrf
 from forecourt.llm.words import ALPHANUMERIC, Words, folded, leading_bytes
+from forecourt.operators.sampling import draw_sample
+from forecourt.runtime import checkpointed
 
 # A word's features are itself and its stems of these many bytes, where it is longer than they are.
 STEM_BYTES = (4, 5, 6, 7, 8)
@@ -99,18 +101,18 @@ def fit_toxicity(
     and of contradicting labels the toxic one counts. Without any example every score is 0.5.
     """
     spans = F.col("toxic_spans") if dict(labels.dtypes).get("toxic_spans", "").startswith("array") else F.lit(None)
-    judged = (
+    judged = checkpointed(
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"), spans.cast(_SPANS).alias("spans"))
         .where(F.col("toxic").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"), F.max("spans").alias("spans"))
     )
+    harmless, toxic = (draw_sample(judged.where(F.col("toxic") == label), sample_rows, "doc_id") for label in (0, 1))
     in_turn = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"))
-    drawn = judged.withColumn("turn", F.row_number().over(in_turn)).where(F.col("turn") <= sample_rows)
     sample = (
         texts_of(docs)
         .where(F.octet_length("text") <= sample_bytes)
-        .join(F.broadcast(drawn), "doc_id")
+        .join(F.broadcast(harmless.union(toxic)), "doc_id")
         .distinct()
         .withColumn("bytes", F.sum(F.octet_length("text")).over(in_turn))
         .where(F.col("bytes") <= sample_bytes)
