@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.literals import constant
 from forecourt.functions.reshape import computed_once
+from forecourt.operators.sampling import draw_sample
 from forecourt.runtime import checkpointed
 
 ALLOW, BLOCK = "allow", "block"
@@ -56,10 +57,9 @@ def fit_url_model(labelled: DataFrame, sample_rows: int = 2_000, penalty: float
     with a null in either column are left out. If one verdict has no examples the model always gives
     the other, and without any it allows everything.
     """
-    known = labelled.select("url", F.col("blocked").cast("boolean").cast("double").alias("label")).dropna().distinct()
-    allowed, blocked = (
-        known.where(F.col("label") == label).orderBy(F.xxhash64("url"), "url").limit(sample_rows) for label in (0, 1)
-    )
+    verdicts = labelled.select("url", F.col("blocked").cast("boolean").cast("double").alias("label"))
+    known = checkpointed(verdicts.dropna().distinct())
+    allowed, blocked = (draw_sample(known.where(F.col("label") == label), sample_rows, "url") for label in (0, 1))
     sample = _with_parts(allowed.union(blocked), "label")
     sample = checkpointed(sample.select("label", _grams(F.col("host"), F.col("path")).alias("grams")))
     n_rows, n_blocked = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
