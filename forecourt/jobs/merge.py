@@ -1,36 +1,58 @@
 """Keeping a table of current adverts: the stock, with the feed of updates merged in.
 
-Every merge publishes a new version of the table, so one that stops halfway changes nothing.
+Every merge publishes a new version, so one that stops halfway changes nothing. Most versions hold
+only the adverts that changed, and readers lay them over the last version with the whole table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.cleaning import is_plausible
-from forecourt.operators.versions import unversioned, upsert
-from forecourt.sources.folders import current_version, new_version
-from forecourt.sources.tables import read_current, write_table
+from forecourt.operators.versions import effective_updates, latest, overlaid, unversioned, upsert
+from forecourt.sources.folders import current_version, exists, new_version, published_versions
+from forecourt.sources.tables import table_path, write_table
 
 TABLE = "current_adverts"
+CHANGES = "changed_adverts"
 
 
-def merge_updates(stock: DataFrame, updates: DataFrame, output: str) -> DataFrame:
+def merge_updates(stock: DataFrame, updates: DataFrame, output: str, compact_every: int = 16) -> DataFrame:
     """Merge ``updates`` into the table at ``output``, which starts as ``stock`` if there is none.
 
     Rows remember the update they came from, so updates may arrive in any order and more than once.
+    Only every ``compact_every``-th merge writes the whole table again.
     """
     spark = stock.sparkSession
     if current_version(spark, output) is None:
-        _publish(unversioned(stock), output)
-    return _publish(upsert(current_adverts(spark, output).drop("is_clean"), updates), output)
+        _publish(unversioned(stock), output, TABLE)
+    current, (_, changes) = current_adverts(spark, output).drop("is_clean"), _layers(spark, output)
+    if len(changes) + 1 < compact_every:
+        _publish(effective_updates(current, updates), output, CHANGES)
+    else:
+        _publish(upsert(current, updates), output, TABLE)
+    return current_adverts(spark, output)
 
 
 def current_adverts(spark: SparkSession, output: str) -> DataFrame:
     """Each advert's current version, implausible ones included; ``is_clean`` tells them apart."""
-    return read_current(spark, output, TABLE)
+    whole, changes = _layers(spark, output)
+    if not changes:
+        return spark.read.parquet(whole)
+    changed = spark.read.parquet(*changes)
+    return overlaid(spark.read.parquet(whole), latest(changed) if len(changes) > 1 else changed)
 
 
-def _publish(adverts: DataFrame, output: str) -> DataFrame:
+def _layers(spark: SparkSession, output: str) -> tuple[str, list[str]]:
+    """The paths of the last whole table and of the changes published since."""
+    changes = []
+    for version in published_versions(spark, output):
+        if exists(spark, whole := table_path(version, TABLE)):
+            return whole, changes
+        changes.append(table_path(version, CHANGES))
+    raise FileNotFoundError(f"nothing has been published in {output}")
+
+
+def _publish(adverts: DataFrame, output: str, table: str) -> None:
     stored = adverts.withColumns({"price": F.nanvl("price", F.lit(None)), "is_clean": is_plausible().eqNullSafe(True)})
     with new_version(adverts.sparkSession, output) as path:
-        return write_table(stored, path, TABLE)
+        write_table(stored, path, table)

@@ -41,10 +41,14 @@ def last_published(spark: SparkSession, folder: str) -> int | None:
     return next((number for number in _versions(spark, folder) if is_published(spark, folder, number)), None)
 
 
+def published_versions(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths of the versions that were written to their end, the latest first."""
+    return (version_path(folder, number) for number in _versions(spark, folder) if is_published(spark, folder, number))
+
+
 def current_version(spark: SparkSession, folder: str) -> str | None:
     """The path of the last version that was written to its end."""
-    number = last_published(spark, folder)
-    return None if number is None else version_path(folder, number)
+    return next(published_versions(spark, folder), None)
 
 
 @contextmanager
