@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.domain import SERVED
@@ -38,9 +38,13 @@ class Bundle:
         known = F.col("mark_seen") & F.col("model_seen")
         return encoded.select(*cars.drop("known_car").columns, model_inputs().alias(into), known.alias("known_car"))
 
-    def value(self, cars: DataFrame) -> DataFrame:
-        """Add ``known_car``, the ``score`` on the log scale and the unrounded ``valuation`` in PLN."""
-        scored = self.encode(cars).withColumn("score", self.regressor.score(F.col("inputs")))
+    def value(self, cars: DataFrame, only: Column | None = None) -> DataFrame:
+        """Add ``known_car``, the ``score`` on the log scale and the unrounded ``valuation`` in PLN.
+
+        Cars that fail the condition ``only`` stay, but get neither a score nor a valuation.
+        """
+        inputs = F.col("inputs") if only is None else F.when(only, F.col("inputs"))
+        scored = self.encode(cars).withColumn("score", self.regressor.score(inputs))
         return scored.drop("inputs").withColumn("valuation", F.expm1("score"))
 
 

@@ -104,11 +104,13 @@ class TreeEnsemble:
         return replace(self, trees=[tree.given(self.layout.span(field).start, value) for tree in self.trees])
 
     def score(self, inputs: Column) -> Column:
-        """The estimate of ln(1 + price) for a column of encoded cars."""
+        """The estimate of ln(1 + price) for a column of encoded cars. A null car walks no tree and gets null."""
 
         @F.arrow_udf("double")
         def tree_score(cars: pa.Array) -> pa.Array:
-            return pa.array(self.predict(self.layout.expand(input_block(cars))))
+            present, scores = cars.is_valid().to_numpy(zero_copy_only=False), np.zeros(len(cars))
+            scores[present] = self.predict(self.layout.expand(input_block(cars)))
+            return pa.array(scores, mask=~present)
 
         return tree_score(inputs)
 
@@ -119,5 +121,5 @@ def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def input_block(cars: pa.Array) -> np.ndarray:
-    """An Arrow column of encoded cars as a (fields, cars) block."""
+    """An Arrow column of encoded cars as a (fields, cars) block, without the null ones."""
     return np.ascontiguousarray(cars.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES)).T)

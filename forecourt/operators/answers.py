@@ -14,11 +14,8 @@ PRICED, REFUSED = 200, 422
 
 def answer_requests(checked: DataFrame, bundle: Bundle) -> DataFrame:
     """Add ``status`` to checked requests, and for the valid ones ``predicted_price_pln``."""
-    return bundle.value(checked).withColumns(
-        {
-            "status": F.when(is_valid(), PRICED).otherwise(REFUSED),
-            "predicted_price_pln": F.when(is_valid(), F.round("valuation", 2)),
-        }
+    return bundle.value(checked, only=is_valid()).withColumns(
+        {"status": F.when(is_valid(), PRICED).otherwise(REFUSED), "predicted_price_pln": F.round("valuation", 2)}
     )
 
 
@@ -30,6 +27,6 @@ def answer_submissions(submissions: DataFrame, bundle: Bundle | None) -> DataFra
     routed = forms.route(submissions, model_loaded=bundle is not None)
     price = F.when(F.col("source") == forms.OFFLINE, offline_estimate())
     if bundle is not None:
-        routed = bundle.value(with_age(routed))
-        price = price.when(F.col("source") == forms.MODEL, F.round("valuation", 2))
+        routed = bundle.value(with_age(routed), only=F.col("source") == forms.MODEL)
+        price = price.otherwise(F.round("valuation", 2))
     return routed.select("submission_id", "source", price.alias("price"), "errors")
