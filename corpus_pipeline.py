@@ -14,11 +14,14 @@ from forecourt.llm import bpe
 from forecourt.llm.boilerplate import remove_boilerplate
 from forecourt.llm.decontamination import drop_contaminated
 from forecourt.llm.language import fit_languages, keep_identified
+from forecourt.llm.minhash import MinHash
 from forecourt.llm.near_duplicates import drop_near_duplicates
 from forecourt.llm.queries import standard_ranks
 from forecourt.runtime import build_session, scratch_folder, spread
 from forecourt.sources.tables import read_table, write_table
 
+NEAR_COPIES = MinHash(percent=80)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop the documents that are clearly in none of them.
@@ -38,8 +41,11 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact copies, near copies and repeated rows keep one, with the smallest id. Wordless texts stay."""
-    return drop_near_duplicates(docs)
+    """Of exact copies, near copies and repeated rows keep one, with the smallest id. Wordless texts stay.
+
+    Near copies have 80% or more of their five-word shingles in common.
+    """
+    return drop_near_duplicates(docs, NEAR_COPIES)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
