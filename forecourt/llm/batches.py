@@ -1,6 +1,9 @@
 """Handing documents to Python tasks in Arrow batches of bounded size."""
 
-from collections.abc import Callable
+import ctypes
+import inspect
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +21,35 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses its workers, and each would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(ctypes.c_size_t(0))
+
+
+def releasing_memory(step: Callable) -> Callable:
+    """``step``, followed by :func:`release_memory` once its working arrays are gone."""
+
+    @wraps(step)
+    def released(*inputs):
+        result = step(*inputs)
+        release_memory()
+        return result
+
+    released.__signature__ = inspect.signature(step)
+    return released
+
+
 def map_batches(rows: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Replace each batch of ``rows`` by what ``step`` makes of it. A text is never cut in two."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (step(batch) for batch in batches if batch.num_rows)
+        release_memory()
+
     limit_batches(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: (step(batch) for batch in batches if batch.num_rows), schema)
+    return rows.mapInArrow(task, schema)
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

@@ -10,19 +10,19 @@ one entry per block instead of a row per occurrence, and its positions never lea
 """
 
 import math
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import list_array, raw_bytes
-from forecourt.llm.batches import limit_batches, map_batches, texts_of
+from forecourt.llm.arrays import binary_array, list_array, raw_bytes
+from forecourt.llm.batches import limit_batches, map_batches, releasing_memory, texts_of
 from forecourt.llm.vocabulary import Ranks, merge, pre_tokens, substitute
 from forecourt.llm.words import hash_ranges
 
@@ -40,6 +40,35 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> Dat
     A null or empty text has no ids. A text longer than ``block_bytes`` is still encoded whole. Null
     and repeated ids pass through, other columns are ignored, and no rows give no rows.
     """
+    return _encoded(docs, ranks, block_bytes)
+
+
+def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
+    """Add ``decoded``, the bytes that ``token_ids`` stand for, in place of any column of that name.
+
+    The ids are joined to the table of token bytes inside each task, since a vocabulary is of bounded
+    size. No ids give no bytes. A null array, or one with a null or unknown id, gives null.
+    """
+    table = _token_table(ranks)
+
+    @F.arrow_udf("binary")
+    def join_token_bytes(sequences: pa.Array) -> pa.Array:
+        return _token_bytes(table, sequences)
+
+    limit_batches(encoded.sparkSession)
+    return encoded.withColumn("decoded", join_token_bytes(F.col("token_ids").cast("array<int>")))
+
+
+def round_trip(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """What :func:`decode` makes of :func:`encode`, and ``id_bytes``: the ids as little-endian 32-bit numbers.
+
+    Ids are decoded where they are put together, so a task needs one Python worker and not two.
+    """
+    return _encoded(docs, ranks, block_bytes, decoded=partial(_token_bytes, _token_table(ranks)), id_bytes=_id_bytes)
+
+
+def _encoded(docs: DataFrame, ranks: Ranks, block_bytes: int, **derived: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """The ids, and a binary column for each function of them in ``derived``."""
     texts = texts_of(docs).fillna({"text": ""})
     total = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -48,6 +77,7 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> Dat
     word_end = max(ranks.values()) + 1
     id_type = np.min_scalar_type(word_end)
 
+    @releasing_memory
     def ask(block: pa.Table) -> pa.Table:
         words, _ = pre_tokens(_unpacked(block))
         order, bounds = _by_shard(words, n_shards)
@@ -62,41 +92,38 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> Dat
             replies = [b"".join(map(ids_of, words.split(_BETWEEN_WORDS))) for words in _unpacked(batch).to_pylist()]
             yield batch.set_column(2, "packed", _compressed(replies))
 
+    @releasing_memory
     def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
         words, positions = pre_tokens(_unpacked(block))
         ids = np.frombuffer(raw_bytes(_unpacked(answers.sort_by("shard")))[0], id_type).astype(np.int32)
         as_asked = list_array(np.diff(np.flatnonzero(ids == word_end), prepend=-1) - 1, ids[ids != word_end])
         by_word = as_asked.take(np.argsort(_by_shard(words, n_shards)[0]))
-        return pa.table({"doc_id": block["doc_id"], "token_ids": substitute(positions, by_word)})
+        token_ids = substitute(positions, by_word)
+        further = {name: derive(token_ids) for name, derive in derived.items()}
+        return pa.table({"doc_id": block["doc_id"], "token_ids": token_ids} | further)
 
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
     blocks = map_batches(dealt, _pack_texts, "block long, doc_id long, packed binary").groupBy("block")
     packets = "block long, shard int, packed binary"
     answers = blocks.applyInArrow(ask, packets).repartitionById(n_shards, "shard").mapInArrow(answer, packets)
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(assemble, "doc_id long, token_ids array<int>")
+    schema = ", ".join(["doc_id long", "token_ids array<int>", *(f"{name} binary" for name in derived)])
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
 
 
-def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
-    """Add ``decoded``, the bytes that ``token_ids`` stand for, in place of any column of that name.
-
-    The ids are joined to the table of token bytes inside each task, since a vocabulary is of bounded
-    size. No ids give no bytes. A null array, or one with a null or unknown id, gives null.
-    """
-    limit_batches(encoded.sparkSession)
-    return encoded.withColumn("decoded", _token_bytes(F.col("token_ids").cast("array<int>"), ranks))
+def _token_table(ranks: Ranks) -> pa.BinaryArray:
+    """The bytes of each id, and a last null that stands for all unknown ones."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
 
 
-def _token_bytes(token_ids: Column, ranks: Ranks) -> Column:
-    by_id = {rank: token for token, rank in ranks.items()}
-    table = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+def _token_bytes(table: pa.BinaryArray, sequences: pa.Array) -> pa.Array:
+    rows = np.minimum(sequences.flatten().fill_null(-1).to_numpy().view(np.uint32), len(table) - 1)
+    joined = pc.binary_join(list_array(sequences.value_lengths().fill_null(0).to_numpy(), table.take(rows)), b"")
+    return pc.if_else(sequences.is_valid(), joined, None)
 
-    @F.arrow_udf("binary")
-    def join_token_bytes(sequences: pa.Array) -> pa.Array:
-        rows = np.minimum(sequences.flatten().fill_null(-1).to_numpy().view(np.uint32), len(table) - 1)
-        joined = pc.binary_join(list_array(sequences.value_lengths().fill_null(0).to_numpy(), table.take(rows)), b"")
-        return pc.if_else(sequences.is_valid(), joined, None)
 
-    return join_token_bytes(token_ids)
+def _id_bytes(sequences: pa.Array) -> pa.Array:
+    return binary_array(sequences.value_lengths().to_numpy(), sequences.flatten().to_numpy().astype("<i4", copy=False))
 
 
 def _by_shard(words: pa.BinaryArray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,3 +1,4 @@
+import struct
 from collections import Counter
 
 import pyarrow as pa
@@ -41,6 +42,17 @@ def test_many_blocks_equal_tiktoken_and_decode_to_the_text(spark, data_dir, rank
     assert "ReusedExchange" in plan_of(result)
 
 
+def test_a_round_trip_decodes_in_the_task_that_encodes(spark, ranks, library):
+    rows = [*enumerate([*ODD_TEXTS, " ".join(prose(1, 40_000))]), (None, "no id"), (3, "one")]
+    texts, result = dict(rows), bpe.round_trip(table(spark, rows), ranks, block_bytes=30_000)
+    found = result.collect()
+    assert len(found) == len(rows) and "ArrowEvalPython" not in plan_of(result)
+    for row in found:
+        text = texts[row.doc_id] or ""
+        ids = library.encode_ordinary(text)
+        assert (row.token_ids, row.id_bytes, row.decoded) == (ids, struct.pack(f"<{len(ids)}I", *ids), text.encode())
+
+
 def test_ids_that_are_no_tokens_decode_to_null(spark, ranks):
     rows = list(enumerate([[ranks[b"a"], ranks[b"\xff"]], [], None, [1, None], [-1], [len(ranks)]]))
     found = bpe.decode(table(spark, rows, "doc_id long, token_ids array<int>"), ranks).orderBy("doc_id")
@@ -50,3 +62,4 @@ def test_ids_that_are_no_tokens_decode_to_null(spark, ranks):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_text_at_all(spark, ranks, rows):
     assert bpe.encode(table(spark, rows), ranks).collect() == [(doc_id, []) for doc_id, _ in rows]
+    assert bpe.round_trip(table(spark, rows), ranks).collect() == [(doc_id, [], b"", b"") for doc_id, _ in rows]
