@@ -12,7 +12,7 @@ from forecourt.operators.cleaning import clean, is_plausible, with_age, with_log
 from forecourt.operators.target_encoding import category_moments, encodings_from
 from forecourt.operators.versions import VERSION, latest
 from forecourt.sources.bundles import load_bundle
-from forecourt.sources.exports import read_lines
+from forecourt.sources.exports import read_lines, stopping_at_foreign_headers
 from forecourt.sources.folders import new_version
 from forecourt.sources.tables import read_current, table_path, write_table
 from forecourt.streaming.feed import Feed, first_deliveries
@@ -20,9 +20,13 @@ from forecourt.streaming.live_table import LiveTable, is_replay
 
 
 def follow_exports(feed: Feed, output: str) -> StreamingQuery:
-    """Append each landing CSV export once. Read the result as that of the batch job, from ``jobs.ingest``."""
+    """Append each landing CSV export once. Read the result as that of the batch job, from ``jobs.ingest``.
+
+    A file with another header stops the stream by name before any of it is stored. Correct or empty
+    that file and start again.
+    """
     records = ingest.sort_out(read_lines(feed.reader(), feed.folder)).withColumn("advert_id", ingest.car_hash())
-    writer = records.writeStream.format("parquet").partitionBy("outcome")
+    writer = stopping_at_foreign_headers(records).writeStream.format("parquet").partitionBy("outcome")
     return feed.start(writer.option("path", table_path(output, ingest.TABLE)), output)
 
 
