@@ -63,10 +63,11 @@ _ARGUMENTS = {name: f"Parquet file or folder of {table}" for name, table in _TAB
     "seed": "seed of the folds and the bootstrap samples (default: %(default)s)",
     "compact_every": "write the whole table again once in so many merges (default: %(default)s)",
     "metadata": "JSON object to save with the model",
+    "max_indicators": "refuse to learn more fuels and provinces than this (default: %(default)s)",
     "analysis": f"one of: {', '.join(catalogue.ANALYSES)}",
     "data_dir": "folder that holds the tables",
 }
-_TYPES = {"folds": int, "seed": int, "compact_every": int, "metadata": json.loads}
+_TYPES = {"folds": int, "seed": int, "compact_every": int, "max_indicators": int, "metadata": json.loads}
 _OPTIONAL_COLUMNS = ("generation_name", "city", "service_up")
 
 
