@@ -1,16 +1,12 @@
 """The corpus operators applied to the whole tables of a folder, with their standard settings."""
 
-import hashlib
 import os
-from itertools import pairwise
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import bpe
-from forecourt.llm.arrays import offsets_of
 from forecourt.llm.boilerplate import boilerplate_report
 from forecourt.llm.decontamination import check_corpus
 from forecourt.llm.embeddings import embedding_groups
@@ -63,17 +59,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(sequences: pa.Array) -> pa.Array:
-        ids, offsets = sequences.flatten().to_numpy().astype("<u4"), offsets_of(sequences.value_lengths().to_numpy())
-        return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(offsets)], pa.string())
-
-    ranks = standard_ranks()
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), ranks), ranks).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), standard_ranks()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
