@@ -7,6 +7,7 @@ place in that sample.
 
 import math
 import re
+import zlib
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -74,22 +75,27 @@ def fit_languages(
     """Learn each non-null ``lang`` from a sample of its documents' ``text``.
 
     The sample is bounded: at most ``sample_bytes`` a language, in even shares from the distinct texts
-    among at most ``sample_rows`` documents drawn by hash. A model takes under 36 bytes per sampled
-    byte. Rows without a label or a letter teach nothing; more than ``max_languages`` are an error.
+    among at most ``sample_rows`` documents drawn by hash. A text longer than its share gives a stretch
+    from a hashed offset anywhere in it, so a common header does not crowd out the body. A model takes
+    under 36 bytes per sampled byte. Rows without a label or a letter teach nothing; more than
+    ``max_languages`` are an error.
     """
 
     def build(rows: pa.Table) -> pa.Table:
         texts = sorted(set(normalised(rows["text"].combine_chunks())), key=lambda text: (len(text), text))
         sample = b""
         for done, text in enumerate(texts):
-            sample += text[: (sample_bytes - len(sample)) // (len(texts) - done)]
+            share = min(len(text), (sample_bytes - len(sample)) // (len(texts) - done))
+            start = zlib.crc32(text) % (len(text) - share + 1)
+            sample += text[start : start + share]
         edges = SuffixAutomaton.of(sample).edges
         return pa.table({"lang": rows["lang"][:1], "length": [len(sample)], "edges": [edges.tobytes()]})
 
+    offset = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - sample_bytes, F.lit(0)) + 1).cast("int")
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
         F.col("lang").cast("string"),
         F.xxhash64("doc_id", "text").alias("ticket"),
-        F.when(F.octet_length("text") > sample_bytes, F.substring("text", 1, sample_bytes))
+        F.when(F.octet_length("text") > sample_bytes, F.substring("text", offset + 1, sample_bytes))
         .otherwise(F.col("text"))
         .alias("text"),
     )

@@ -64,6 +64,21 @@ def test_odd_rows_ties_and_unequal_samples(spark):
     assert kept.columns == docs.columns and {row.doc_id for row in kept.collect()} == {0, 2, None}
 
 
+@pytest.mark.parametrize(("header_words", "sample_bytes"), [(60, 2**14), (400, 2**11)])
+def test_a_language_is_learned_from_beyond_a_header_that_all_documents_share(spark, header_words, sample_bytes):
+    header, syllables = prose(0, header_words, "eh ho hu"), {"hard": "brg dwy fjh gch xqy", "soft": "ka lo mi ne pu"}
+    rows = [
+        (seed, " ".join(header + prose(seed, 3 * header_words, own)), lang)
+        for lang, own in syllables.items()
+        for seed in range(64)
+    ]
+    model = fit_languages(table(spark, rows, LABELLED), sample_bytes)
+    bodies = table(spark, list(enumerate(" ".join(prose(99, 40, own)) for own in syllables.values())))
+    assert [row.lang_pred for row in sorted(identify_languages(bodies, model).collect())] == list(syllables)
+    assert keep_identified(bodies, model).count() == 2
+    assert {automaton.length for automaton in model.automata.values()} == {sample_bytes}
+
+
 def test_without_labels_nothing_is_identified_and_nothing_with_letters_is_dropped(spark):
     model, docs = fit_languages(table(spark, [], LABELLED)), table(spark, [(1, "word"), (2, "?")])
     assert sorted(identify_languages(docs, model).collect()) == [(1, "und", 0.0), (2, "und", 0.0)]
