@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.hashing import GOLDEN, mix
+from forecourt.functions.hashing import GOLDEN
 from forecourt.llm.arrays import list_array, offsets_of
 from forecourt.llm.batches import map_batches, texts_of
 from forecourt.llm.crf import NO_FEATURE, SLOT_BITS, ChainCrf
@@ -30,9 +30,8 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 MIN_CUE_LIFT = 20
 MIN_CUE_DOCUMENTS = 2
 
-# The field is trained on stretches of this many words: so many with a toxic word, and so many without.
+# The field is trained on all words of the sample, in stretches of this many.
 STRETCH_WORDS = 8
-STRETCHES = (4_000, 8_000)
 
 _SCORED = "doc_id long, score double, toxic_words double, spans array<struct<start int, end int, probability double>>"
 _SPANS = "array<struct<start int, end int>>"
@@ -97,8 +96,9 @@ def fit_toxicity(
     """Learn from ``labels``: ``doc_id``, ``toxic`` as 0 or 1 and, if known, ``toxic_spans`` of start and end.
 
     The sample is bounded: for each of the two labels, whole documents drawn by hash, at most
-    ``sample_rows`` of them with ``sample_bytes`` of text in all. Null labels and texts are left out,
-    and of contradicting labels the toxic one counts. Without any example every score is 0.5.
+    ``sample_rows`` of them with ``sample_bytes`` of text in all. Near copies among them count once, and
+    the field learns from every word of the rest. Null labels and texts are left out, and of
+    contradicting labels the toxic one counts. Without any example every score is 0.5.
     """
     spans = F.col("toxic_spans") if dict(labels.dtypes).get("toxic_spans", "").startswith("array") else F.lit(None)
     judged = checkpointed(
@@ -128,8 +128,7 @@ def fit_on_sample(sample: pa.Table) -> ToxicityModel:
     tags = np.where(annotated, _in_spans(tokens, sample["spans"].combine_chunks()), _cued(tokens, toxic))
 
     opens = tokens.opens | (np.arange(len(tags)) % STRETCH_WORDS == 0)
-    chosen = _training_words(np.cumsum(opens) - 1, tags)
-    field = ChainCrf.fit(tokens.features[:, chosen], tags[chosen].astype(int), opens[chosen])
+    field = ChainCrf.fit(tokens.features, tags.astype(int), opens)
     expected = tokens.per_text(field.marginals(tokens.features, tokens.opens))
     return ToxicityModel(field, _calibrate(_evidence(expected, tokens.words.counts), toxic))
 
@@ -180,13 +179,6 @@ def _cued(tokens: _Tokens, toxic: np.ndarray) -> np.ndarray:
     return cued & in_toxic
 
 
-def _training_words(stretch: np.ndarray, tags: np.ndarray) -> np.ndarray:
-    tagged = np.bincount(stretch, tags) > 0
-    shuffled = np.argsort(mix(np.arange(1, len(tagged) + 1, dtype=np.uint64)))
-    drawn = [shuffled[tagged[shuffled] == kind][:count] for kind, count in zip((True, False), STRETCHES)]
-    return np.isin(stretch, np.concatenate(drawn))
-
-
 def _evidence(expected: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     per_thousand = 1_000 * expected / np.maximum(n_words, 50)
     return np.stack([np.ones(len(expected)), np.log1p(expected), np.log1p(per_thousand)], axis=1)

@@ -1,4 +1,4 @@
-from itertools import pairwise, product
+from itertools import batched, pairwise, product
 
 import numpy as np
 import pytest
@@ -47,6 +47,22 @@ def test_annotated_spans_are_learned_and_found_again_in_odd_rows(spark):
     assert score_toxicity(table(spark, [(1, None)]), model).first().spans == []
 
 
+def test_every_word_of_a_large_toxic_vocabulary_gets_a_weight(spark):
+    # Made-up insults, each in a stretch of its own and too short to share a stem.
+    insults = ["q" + "".join(letters) for letters in product("abcdefghijklmnopq", repeat=3)]
+    docs, labels = [], []
+    for number, own in enumerate(batched(insults, 50)):
+        text = " ".join(f"{word} {' '.join(prose(50 * number + at, 7))}" for at, word in enumerate(own))
+        docs.append((number, text))
+        labels.append((number, 1, [(text.index(f"{word} "), text.index(f"{word} ") + 4) for word in own]))
+    schema = "doc_id long, toxic int, toxic_spans array<struct<start int, end int>>"
+    model = fit_toxicity(table(spark, docs), table(spark, labels, schema))
+
+    unknown, *found = sorted(score_toxicity(table(spark, list(enumerate(["zzzz", *insults]))), model).collect())
+    assert sum(row.toxic_words != unknown.toxic_words for row in found) == len(insults)
+    assert np.mean([row.toxic_words > unknown.toxic_words for row in found]) > 0.99
+
+
 def test_without_labels_nothing_is_flagged(spark):
     model = fit_toxicity(table(spark, []), table(spark, [], "doc_id long, toxic int"))
     assert score_toxicity(table(spark, [(1, INSULT)]), model).first().score == 0.5
