@@ -1,7 +1,7 @@
 """CSV files whose columns differ from file to file, each read by its own header.
 
-Quoted fields may hold line breaks, so a file is one task. Headers are found in a first pass and
-joined to the records of their files, so any number of layouts takes the same plan.
+Quoted fields may hold line breaks, so a file is one task. A first pass measures the headers. A second
+reads them, and they are joined to the records of their files, so any number of layouts takes the same plan.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,20 +13,19 @@ from forecourt.runtime import checkpointed
 from forecourt.sources.exports import NEEDED, bad_number, null_missing_tokens, typed
 from forecourt.sources.tables import ADVERT_COLUMNS
 
-MAX_COLUMNS = 64
-
 _KNOWN = ["advert_id", *ADVERT_COLUMNS]
+_DIALECT = {"escape": '"', "multiLine": True, "recursiveFileLookup": True}
 
 
-def read_by_header(spark: SparkSession, folder: str, max_columns: int = MAX_COLUMNS) -> tuple[DataFrame, DataFrame]:
+def read_by_header(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The records of all files below ``folder``, and the files with their ``missing_columns``.
 
     A record has its ``file``, ``advert_id``, the typed advert columns, ``is_refused`` if its header
     lacks a needed column, and ``has_bad_number``. Absent columns and missing-value tokens are null.
-    Unnamed and unknown columns are dropped, and those after the first ``max_columns`` count as absent.
+    Unnamed and unknown columns are dropped, however many of them come before a known one.
     """
-    schema = ", ".join(f"cell_{number} string" for number in range(max_columns))
-    scan = spark.read.csv(folder, schema, escape='"', multiLine=True, recursiveFileLookup=True)
+    schema = ", ".join(f"cell_{number} string" for number in range(_header_width(spark, folder)))
+    scan = spark.read.csv(folder, schema, **_DIALECT)
     rows = scan.select(_file(F.col("_metadata.file_path")), F.array(*scan.columns).alias("cells"))
 
     in_order = rows.withColumn("place", F.monotonically_increasing_id())
@@ -51,6 +50,14 @@ def read_by_header(spark: SparkSession, folder: str, max_columns: int = MAX_COLU
     return null_missing_tokens(texts).withColumns(values | extras), files
 
 
+def _header_width(spark: SparkSession, folder: str) -> int:
+    """Enough cells for every header. One of several cells does not fit this scan, so Spark hands over its text."""
+    scan = spark.read.csv(folder, "cell string, line string", columnNameOfCorruptRecord="line", **_DIALECT)
+    rows = scan.select("*", "_metadata.file_path", F.monotonically_increasing_id().alias("place"))
+    headers = rows.groupBy("file_path").agg(F.min_by(F.array("cell", "line"), "place").alias("header"))
+    return 1 + (headers.agg(F.max(F.regexp_count(F.col("header")[1], F.lit(",")))).first()[0] or 0)
+
+
 def _file(address: Column) -> Column:
     """A file's address in one spelling: Spark writes a missing host both as ``:/`` and as ``:///``."""
     return F.regexp_replace(address, r"\A(\w+):///", "$1:/").alias("file")
