@@ -6,13 +6,16 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm import bpe
+from forecourt.llm import bpe, filter_audit
 from forecourt.llm.boilerplate import boilerplate_report
 from forecourt.llm.decontamination import check_corpus
 from forecourt.llm.embeddings import embedding_groups
 from forecourt.llm.language import fit_languages, identify_languages
 from forecourt.llm.near_duplicates import near_duplicate_groups
+from forecourt.llm.negatives import hard_negatives
+from forecourt.llm.packing import pack_pieces
 from forecourt.llm.passages import remove_repeated_passages
+from forecourt.llm.pieces import token_pieces
 from forecourt.llm.toxicity import fit_toxicity, score_toxicity
 from forecourt.llm.vocabulary import Ranks, read_ranks
 from forecourt.runtime import spread
@@ -21,6 +24,10 @@ from forecourt.sources.tables import read_table
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 TOXIC_FROM = 0.7
 
+PACKING_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2_048
+END_OF_DOCUMENT = 0
+
 
 def held_out(key: str) -> Column:
     """Whether a row is in the third of the ids that no model may learn from."""
@@ -92,5 +99,35 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("shares_passage", F.col("n_removed") + F.col("n_copied") > 0)
 
 
+def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for each of five positives of every fiftieth vector, under label noise.
+
+    Every seventh vector counts as one of the next of the ten labels, as if it had been mislabelled.
+    """
+    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
+    noisy = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
+    return hard_negatives(read_table(spark, data_dir, "embeddings").withColumn("label", noisy), vec_id % 50 == 0)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five quality filters remove in each of their orders, and how much of it is good or toxic."""
+    filters = {
+        "A": filter_audit.too_short(min_words=100),
+        "B": filter_audit.too_repetitive(min_distinct_percent=80),
+        "C": filter_audit.too_many_capitals(max_percent=10),
+        "D": filter_audit.matches("[#$%&*|]"),
+        "E": filter_audit.IS_COPY,
+    }
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 1 as good", "toxic = 1 as toxic")
+    return filter_audit.audit_filters(_documents(spark, data_dir), filters, "lang", labels)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    tokenizer_file = Path(os.environ["TOKENIZER_DIR"]) / PACKING_TOKENIZER
+    pieces = token_pieces(_documents(spark, data_dir), tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("id_bytes")).drop("id_bytes"), SEQUENCE_TOKENS)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
