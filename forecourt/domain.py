@@ -1,5 +1,7 @@
 """What the library knows about cars: the role of each field and the values it may take."""
 
+from dataclasses import dataclass
+
 # Ages count from a fixed year, so that a saved model prices a car the same whenever it is asked.
 BASE_YEAR = 2024
 
@@ -36,3 +38,29 @@ CANDIDATE = "candidate"
 
 FOLDS = 5
 SEED = 42
+
+
+@dataclass(frozen=True)
+class Roles:
+    """Which fields a model reads, by the way in which they become numbers."""
+
+    target_encoded: tuple[str, ...] = TARGET_ENCODED
+    one_hot: tuple[str, ...] = ONE_HOT
+    numeric: tuple[str, ...] = NUMERIC
+
+    def __post_init__(self):
+        if not self.target_encoded or len(set(self.fields)) < len(self.fields):
+            raise ValueError(f"one field at least must be target-encoded, and none may have two roles: {self}")
+
+    @property
+    def fields(self) -> tuple[str, ...]:
+        return self.target_encoded + self.one_hot + self.numeric
+
+    @property
+    def dense(self) -> tuple[str, ...]:
+        """The fields that take a single column of the design matrix."""
+        return self.target_encoded + self.numeric
+
+    def encoded(self, field: str) -> str:
+        """The column that holds a field once it is a number."""
+        return field if field in self.numeric else f"{field}_enc"

@@ -12,7 +12,7 @@ from forecourt.functions.folds import fold_from_id
 from forecourt.functions.literals import small_table
 from forecourt.functions.metrics import METRICS, error_metrics
 from forecourt.models.ridge import Ridge
-from forecourt.models.training import Settings, as_bundle, fit_all
+from forecourt.models.training import Settings, fit_bundle
 from forecourt.operators.cleaning import clean, training_rows
 from forecourt.operators.design import build_design
 from forecourt.operators.versions import unversioned, upsert
@@ -40,7 +40,7 @@ def backtest(stock: DataFrame, updates: DataFrame, settings: Settings = Ridge())
         design = build_design(training_rows(clean(adverts), "advert_id"), [fold_from_id("advert_id")])
         valued = cars.withColumn("valuation", F.lit(None).cast("double"))
         if design.encoder.can_train():
-            valued = as_bundle(design, 0, settings, fit_all(design, {policy: settings})[policy, 0]).value(cars)
+            valued = fit_bundle(design, settings).value(cars)
         by_month = valued.groupBy(F.col("month_start").cast("string").alias("month_start"))
         errors = by_month.agg(F.count("*").alias("n"), *error_metrics("price", "valuation")[1:])
         fitted = {"policy": policy, "n_train": design.encoder.training_rows()}

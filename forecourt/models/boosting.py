@@ -1,54 +1,47 @@
-"""Gradient boosting with squared loss, at one pass over the rows for each tree.
-
-As many trees as a tree has levels are in the making at any time, each one level behind the one
-before, and every pass deepens them all. Every split is thus chosen on all rows. The last level and
-the leaf values see the residuals after all earlier trees; a level that is k above the last sees them
-as they were k trees earlier, which at a small rate is nearly the same.
-"""
-
-import math
-from collections import ChainMap
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import closing
+"""Gradient boosting with squared loss, by MLlib: every split is chosen on the current residuals of all rows."""
+
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import batched, islice
+from itertools import accumulate
 
 import numpy as np
-from pyspark import StorageLevel
+import pyarrow as pa
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from forecourt.models.blocks import Blocks
-from forecourt.models.ensemble import TreeEnsemble, gather
-from forecourt.models.growth import Growing, finished_tree, next_levels
-from forecourt.models.histograms import Bins, best_level, frontier_nodes, histogram
+from forecourt.domain import SEED
+from forecourt.models.ensemble import Tree, TreeEnsemble
+from forecourt.models.matrices import Matrix, fit_trees, training_matrices
+from forecourt.operators.design import Design, model_inputs
 
-# Passes run in stints, within which tasks redo the last few trees rather than store residuals. These
-# are cached after each stint and go to the shared folder after a few, so a lost executor costs little.
-STINT_PASSES = 10
-CHECKPOINT_STINTS = 5
+# The residuals go to the shared folder this often, so a lost executor costs so many rounds at most.
+CHECKPOINT_ROUNDS = 10
 
-# A task of fewer rows costs more to start than it saves.
-ROWS_PER_LANE = 50_000
+# MLlib cannot resume a fit. Early stopping tries this share of the rounds before it fits them all.
+FIRST_TRY = 1 / 3
 
-# One round: per split, its tree's levels, its leaves' sums and what each leaf takes off the residuals.
-Round = Mapping[int, tuple[Sequence[np.ndarray], np.ndarray, np.ndarray]]
-Stint = tuple[Growing, list[Round]]
+# MLlib's later trees fit the gradient of the squared error, which is twice the residual.
+_GRADIENT = 2
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """``rounds`` trees, each fitted to what the mean and the earlier trees leave unexplained."""
+    """``rounds`` trees. The first sets the starting score; each other adds ``rate`` times its rows' mean residual."""
 
     rounds: int = 600
     rate: float = 0.05
     max_depth: int = 6
     min_leaf_rows: int = 20
     max_bins: int = 255
+    seed: int = SEED
 
     kind = "boosted_trees"
+    parts = 1
 
     def __post_init__(self):
-        if min(self.rounds, self.max_depth, self.min_leaf_rows, self.max_bins) < 1 or not 0 < self.rate <= 1:
-            raise ValueError(f"counts must be positive and the rate in (0, 1]: {self}")
+        if min(self.rounds, self.max_depth, self.min_leaf_rows, self.max_bins - 1) < 1 or not 0 < self.rate <= 1:
+            raise ValueError(f"counts must be positive, with two bins or more, and the rate in (0, 1]: {self}")
 
     @property
     def size(self) -> int:
@@ -57,132 +50,68 @@ class Boosting:
     def sized(self, size: int) -> "Boosting":
         return replace(self, rounds=size)
 
-    def cut_from(self, larger: TreeEnsemble) -> TreeEnsemble:
-        """The model of these settings, out of one that differs only in having more rounds."""
-        return replace(larger, trees=larger.trees[: self.rounds], weights=larger.weights[: self.rounds])
-
-
-def fit_boosted(blocks: Blocks, settings: Boosting) -> dict[int, TreeEnsemble]:
-    """A model of the full number of rounds for each split of ``blocks``."""
-    rounds = list(_boost(blocks, settings))
-    return {split: _ensemble(blocks, split, rounds, settings) for split in blocks.bins}
+    def grow(self, matrix: Matrix, part: int = 0) -> list[Tree]:
+        """All trees, in one part since each builds on those before it. Leaves hold mean residuals."""
+        learner = GBTRegressor(
+            maxIter=self.rounds,
+            stepSize=self.rate / _GRADIENT,
+            minInstancesPerNode=self.min_leaf_rows,
+            maxDepth=self.max_depth,
+            maxBins=self.max_bins,
+            checkpointInterval=CHECKPOINT_ROUNDS,
+            seed=self.seed,
+        )
+        first, *later = fit_trees(learner, matrix.rows)
+        return [first, *(tree._replace(value=tree.value / _GRADIENT) for tree in later)]
+
+    def ensemble(self, matrix: Matrix, grown: Sequence[Tree]) -> TreeEnsemble:
+        """The model of these settings, from the trees of one that may differ in having more."""
+        trees = list(grown[: self.rounds])
+        return TreeEnsemble(matrix.layout, matrix.centre, trees, [1.0, *[self.rate] * len(trees)][: len(trees)])
 
 
 def fit_with_early_stopping(
-    training: Blocks, validation: Blocks, settings: Boosting, patience: int
+    design: Design, settings: Boosting, patience: int, split: int = 0
 ) -> tuple[TreeEnsemble, list[tuple[float, float]]]:
-    """Boost one split until ``patience`` rounds bring no new lowest validation error.
+    """Boost until ``patience`` rounds bring no new lowest error on the rows that the split holds out.
 
-    Returns the model as of its best round, and the training and validation root mean squared errors
-    of every round from 0. They are measured at the first round at which boosting could stop.
+    Returns the model as of its best round, and the training and validation root mean squared errors of
+    every round up to the stop. In round 0 the score is the training mean.
     """
-    [split], rounds, best = training.bins, [], 0
-    curve = [(_errors(training, [])[0], _errors(validation, [])[0])]
-    with closing(_boost(training, settings)) as boosting:
-        while steps := list(islice(boosting, best + patience - len(rounds))):
-            rounds += steps
-            curve += zip(_errors(training, steps)[1:], _errors(validation, steps)[1:])
-            best = min(range(len(curve)), key=lambda number: curve[number][1])
-            training, validation = _after(training, steps), _after(validation, steps)
-            for side in (training, validation):
-                side.records.checkpoint()
-    return _ensemble(training, split, rounds[:best], settings), curve
-
-
-def _ensemble(blocks: Blocks, split: int, rounds: Sequence[Round], settings: Boosting) -> TreeEnsemble:
-    trees = [finished_tree(blocks, split, *step[split][:2]) for step in rounds]
-    return TreeEnsemble(blocks.layout, blocks.centres[split], trees, [settings.rate] * len(trees))
-
-
-def _boost(blocks: Blocks, settings: Boosting) -> Iterator[Round]:
-    blocks = blocks.in_lanes(min(settings.max_depth, math.ceil(max(blocks.n_rows.values()) / ROWS_PER_LANE)))
-    run_stint = _unshared_stint if blocks.most_per_split == blocks.lanes == 1 else _shared_stint
-    growing, earlier = {}, None
-    try:
-        for number, passes in enumerate(batched(range(settings.rounds + settings.max_depth - 1), STINT_PASSES), 1):
-            growing, rounds = run_stint(blocks, growing, passes, settings)
-            yield from rounds
-            if earlier:
-                earlier.records.unpersist()
-            earlier, blocks = blocks, _after(blocks, rounds)
-            blocks.records.persist(StorageLevel.MEMORY_AND_DISK)
-            if number % CHECKPOINT_STINTS == 0:
-                blocks.records.checkpoint()
-    finally:
-        for cached in filter(None, (earlier, blocks)):
-            cached.records.unpersist()
-
-
-def _stint(
-    deepen: Callable, splits: Sequence[int], unit: float, growing: Growing, passes: Sequence[int], settings: Boosting
-) -> Stint:
-    """Each pass starts the tree of its number, deepens all that are growing and finishes the oldest."""
-    rounds = []
-    for newest in passes:
-        growing = {**growing, **{(split, newest): [] for split in splits if newest < settings.rounds}}
-        found = deepen(growing, rounds)
-        growing = {key: [*levels, found[key][0]] for key, levels in growing.items()}
-        if (oldest := newest + 1 - settings.max_depth) >= 0:
-            leaves = {split: found[split, oldest][1] for split in splits}
-            addends = {split: settings.rate * (unit * totals / rows) for split, (rows, totals) in leaves.items()}
-            rounds = [*rounds, {own: (growing.pop((own, oldest)), leaves[own], addends[own]) for own in splits}]
-    return growing, rounds
-
-
-def _shared_stint(blocks: Blocks, growing: Growing, passes: Sequence[int], settings: Boosting) -> Stint:
-    """A job for each pass, since tasks must agree on every level."""
-
-    def deepen(trees: Growing, rounds: list[Round]) -> dict:
-        return next_levels(_after(blocks, rounds), trees, settings.min_leaf_rows)
-
-    return _stint(deepen, list(blocks.bins), blocks.unit, growing, passes, settings)
-
-
-def _unshared_stint(blocks: Blocks, growing: Growing, passes: Sequence[int], settings: Boosting) -> Stint:
-    """The very same trees in one job, when each split is so small that it has a single task anyway."""
-    all_bins, unit = blocks.bins, blocks.unit
-
-    def of_split(record: tuple) -> Stint:
-        (split, *_), (binned, copies, residual) = record
-        bins, begun = all_bins[split], {key: levels for key, levels in growing.items() if key[0] == split}
-
-        def deepen(trees: Growing, rounds: list[Round]) -> dict:
-            nonlocal residual
-            *_, residual = _residuals(all_bins, (record[0], (binned, copies, residual)), rounds[-1:])
-            target = np.rint(residual / unit)
-            nodes = (frontier_nodes(bins, levels, binned) for levels in trees.values())
-            sums = (histogram(bins, node, binned, copies, target) for node in nodes)
-            return {key: best_level(bins, own, settings.min_leaf_rows) for key, own in zip(trees, sums)}
-
-        return _stint(deepen, [split], unit, begun, passes, settings)
-
-    unfinished, rounds = zip(*blocks.records.map(of_split).collect())
-    return dict(ChainMap(*unfinished)), [dict(ChainMap(*by_split)) for by_split in zip(*rounds)]
-
-
-def _residuals(bins: Mapping[int, Bins], record: tuple, steps: Sequence[Round]) -> Iterator[np.ndarray]:
-    """A block's residuals before the first of ``steps`` and after each."""
-    (split, *_), (binned, _, residual) = record
-    yield residual
-    for levels, _, addends in (step[split] for step in steps):
-        yield (residual := residual - gather(addends, frontier_nodes(bins[split], levels, binned)))
-
-
-def _after(blocks: Blocks, steps: Sequence[Round]) -> Blocks:
-    bins = blocks.bins
-
-    def advance(record: tuple) -> tuple:
-        *_, residual = _residuals(bins, record, steps)
-        return record[0], (*record[1][:2], residual)
-
-    return replace(blocks, records=blocks.records.map(advance))
-
-
-def _errors(blocks: Blocks, steps: Sequence[Round]) -> list[float]:
-    """The root mean squared residual of all rows before the first of ``steps`` and after each."""
-    bins = blocks.bins
-
-    def squares(record: tuple) -> np.ndarray:
-        return np.array([(record[1][1] * residual**2).sum() for residual in _residuals(bins, record, steps)])
-
-    return np.sqrt(blocks.records.map(squares).treeReduce(np.add) / sum(blocks.n_rows.values())).tolist()
+    if design.held_out(split).isEmpty():
+        raise ValueError("there are no rows to validate trees on")
+    matrix = training_matrices(design, [split])[split]
+    for rounds in sorted({max(1, round(FIRST_TRY * settings.rounds)), settings.rounds}):
+        trees, best = settings.sized(rounds).grow(matrix), 0
+        curve = _error_curve(design.of_split(split), settings.ensemble(matrix, trees))
+        for number, (_, error) in enumerate(curve):
+            if number <= best + patience and error < curve[best][1]:
+                best = number
+        if best + patience <= rounds:
+            break
+    return settings.ensemble(matrix, trees[:best]), curve[: best + patience + 1]
+
+
+def _error_curve(rows: DataFrame, model: TreeEnsemble) -> list[tuple[float, float]]:
+    """Both errors after every round, from one pass in which each batch reports only its sums."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            target, side = batch["log_price"].to_numpy(), batch["side"].to_numpy()
+            for own, matrix in model.layout.matrices(batch["inputs"]):
+                scores = accumulate(model.terms(matrix), initial=model.base_score)
+                squares = np.array([np.bincount(side[own], np.square(target[own] - score), 2) for score in scores])
+                round_no, sides = np.indices(squares.shape).reshape(2, -1)
+                n_rows = np.bincount(side[own], minlength=2)[sides]
+                yield pa.record_batch({"round_no": round_no, "side": sides, "n": n_rows, "squares": squares.ravel()})
+
+    side = F.col("inner_fold").isNull().cast("int").alias("side")
+    errors = (
+        model.with_one_hot(rows)
+        .select("log_price", side, model_inputs(model.roles).alias("inputs"))
+        .mapInArrow(sums, "round_no long, side long, n long, squares double")
+        .groupBy("round_no")
+        .pivot("side", [0, 1])
+        .agg(F.sqrt(F.sum("squares") / F.sum("n")))
+    )
+    return [tuple(row[1:]) for row in sorted(errors.collect())]

@@ -1,6 +1,8 @@
 """A bundle is everything needed to value a car: encoders, a regressor and notes on its training."""
 
+import operator
 from dataclasses import dataclass, field, replace
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,8 @@ from pyspark.sql import functions as F
 from forecourt.domain import SERVED
 from forecourt.models.ensemble import TreeEnsemble
 from forecourt.models.ridge import LinearModel
-from forecourt.operators.design import model_inputs, with_positions
+from forecourt.models.stored_trees import StoredEnsemble
+from forecourt.operators.design import model_inputs
 from forecourt.operators.target_encoding import Encodings
 from forecourt.runtime import checkpointed
 
@@ -17,26 +20,32 @@ from forecourt.runtime import checkpointed
 class Bundle:
     kind: str
     encodings: Encodings
-    regressor: LinearModel | TreeEnsemble
+    regressor: LinearModel | TreeEnsemble | StoredEnsemble
     name: str = SERVED
     metadata: dict = field(default_factory=dict)
 
-    @property
+    @cached_property
     def ensemble(self) -> TreeEnsemble:
-        """The regressor, for work that only makes sense on trees."""
-        if not isinstance(self.regressor, TreeEnsemble):
+        """All trees in memory, for explaining and probing them. Valuation does not need that."""
+        if isinstance(self.regressor, LinearModel):
             raise TypeError(f"bundle '{self.name}' holds a {self.kind} model, not trees")
-        return self.regressor
+        return self.regressor.whole() if isinstance(self.regressor, StoredEnsemble) else self.regressor
 
     def pinned(self) -> "Bundle":
         """A copy that no later change to the model folder can reach, for long-running jobs."""
-        return replace(self, encodings=replace(self.encodings, table=checkpointed(self.encodings.table)))
+        encodings = replace(self.encodings, table=checkpointed(self.encodings.table))
+        return replace(self, encodings=encodings, regressor=self.regressor.pinned())
+
+    def with_categories(self, cars: DataFrame) -> DataFrame:
+        """Add for each categorical field its number, ``*_enc``, and whether the model knows the value, ``*_seen``."""
+        return self.encodings.apply(self.regressor.with_one_hot(cars))
 
     def encode(self, cars: DataFrame, into: str = "inputs") -> DataFrame:
         """Add the model's inputs, and ``known_car``: whether it has seen both the make and the model."""
-        encoded = self.encodings.apply(with_positions(cars, self.regressor.layout))
-        known = F.col("mark_seen") & F.col("model_seen")
-        return encoded.select(*cars.drop("known_car").columns, model_inputs().alias(into), known.alias("known_car"))
+        roles = self.regressor.roles
+        known = reduce(operator.and_, (F.col(f"{name}_seen") for name in roles.target_encoded))
+        added = model_inputs(roles).alias(into), known.alias("known_car")
+        return self.with_categories(cars).select(*cars.drop("known_car").columns, *added)
 
     def value(self, cars: DataFrame, only: Column | None = None) -> DataFrame:
         """Add ``known_car``, the ``score`` on the log scale and the unrounded ``valuation`` in PLN.
@@ -44,7 +53,7 @@ class Bundle:
         Cars that fail the condition ``only`` stay, but get neither a score nor a valuation.
         """
         inputs = F.col("inputs") if only is None else F.when(only, F.col("inputs"))
-        scored = self.encode(cars).withColumn("score", self.regressor.score(inputs))
+        scored = self.regressor.with_score(self.encode(cars), inputs, "score")
         return scored.drop("inputs").withColumn("valuation", F.expm1("score"))
 
 
@@ -53,5 +62,7 @@ def value_by_each(cars: DataFrame, bundles: list[Bundle]) -> DataFrame:
     columns, entries = cars.columns, []
     for number, bundle in enumerate(bundles):
         cars = bundle.encode(cars, f"inputs_{number}")
-        entries += [F.lit(bundle.name), F.expm1(bundle.regressor.score(F.col(f"inputs_{number}")))]
+    for number, bundle in enumerate(bundles):
+        cars = bundle.regressor.with_score(cars, F.col(f"inputs_{number}"), f"score_{number}")
+        entries += [F.lit(bundle.name), F.expm1(f"score_{number}")]
     return cars.select(*columns, F.create_map(*entries).alias("valuations"))

@@ -6,10 +6,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.domain import FEATURES
+from forecourt.domain import Roles
 from forecourt.operators.one_hot import Layout
 
 LEAF = -1
@@ -92,6 +92,19 @@ class TreeEnsemble:
     weights: list[float]
     numbers: list[int] | None = None
 
+    @property
+    def roles(self) -> Roles:
+        return self.layout.roles
+
+    def pinned(self) -> "TreeEnsemble":
+        return self
+
+    def with_one_hot(self, rows: DataFrame) -> DataFrame:
+        return self.layout.with_positions(rows)
+
+    def with_score(self, rows: DataFrame, inputs: Column, into: str) -> DataFrame:
+        return rows.withColumn(into, self.score(inputs))
+
     def terms(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
         """What each tree in turn adds to the scores of a (columns, cars) matrix."""
         return (weight * tree.predict(matrix) for tree, weight in zip(self.trees, self.weights))
@@ -109,7 +122,8 @@ class TreeEnsemble:
         @F.arrow_udf("double")
         def tree_score(cars: pa.Array) -> pa.Array:
             present, scores = cars.is_valid().to_numpy(zero_copy_only=False), np.zeros(len(cars))
-            scores[present] = self.predict(self.layout.expand(input_block(cars)))
+            for own, matrix in self.layout.matrices(cars):
+                scores[own][present[own]] = self.predict(matrix)
             return pa.array(scores, mask=~present)
 
         return tree_score(inputs)
@@ -118,8 +132,3 @@ class TreeEnsemble:
 def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """``values[places]`` for places known to be in range, at half the cost of checked indexing."""
     return values.take(places, axis=0, mode="wrap")
-
-
-def input_block(cars: pa.Array) -> np.ndarray:
-    """An Arrow column of encoded cars as a (fields, cars) block, without the null ones."""
-    return np.ascontiguousarray(cars.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES)).T)

@@ -1,11 +1,25 @@
-"""Random forests: all trees grow together, with one pass over the rows for each level."""
+"""Random forests, grown by MLlib from histograms that all partitions of the rows add up."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
+
 from forecourt.domain import SEED
-from forecourt.models.blocks import Blocks
-from forecourt.models.ensemble import TreeEnsemble
-from forecourt.models.growth import finished_tree, next_levels
+from forecourt.models.ensemble import Tree, TreeEnsemble
+from forecourt.models.matrices import Matrix, fit_trees
+
+# MLlib holds the trees of a fit as objects and sends them out with every pass, so a forest grows in groves.
+GROVE_TREES = 25
+
+# What a task may spend on the histograms of one pass.
+HISTOGRAM_MB = 64
+
+# Targets are whole multiples of this. Sums over small nodes, where splits tie, are then exact in any order.
+_TARGET_UNIT = 2.0**-16
 
 
 @dataclass(frozen=True)
@@ -21,35 +35,37 @@ class Forest:
     kind = "random_forest"
 
     def __post_init__(self):
-        if min(self.trees, self.min_leaf_rows, self.max_depth, self.max_bins) < 1:
-            raise ValueError(f"counts must be positive: {self}")
+        if min(self.trees, self.min_leaf_rows, self.max_depth, self.max_bins - 1) < 1:
+            raise ValueError(f"counts must be positive, with two bins or more: {self}")
 
     @property
     def size(self) -> int:
         return self.trees
 
+    @property
+    def parts(self) -> int:
+        """The number of fits that make up the model. They may run side by side."""
+        return math.ceil(self.trees / GROVE_TREES)
+
     def sized(self, size: int) -> "Forest":
         return replace(self, trees=size)
 
-    def cut_from(self, larger: TreeEnsemble) -> TreeEnsemble:
-        """The model of these settings, out of one that differs only in having more trees."""
-        trees = larger.trees[: self.trees]
-        return replace(larger, trees=trees, weights=[1 / len(trees) for _ in trees])
-
-
-def fit_forests(blocks: Blocks, settings: Forest) -> dict[int, TreeEnsemble]:
-    """A forest for each split of ``blocks``."""
-    blocks = blocks.in_lanes(settings.trees)
-    growing = {(split, tree): [] for split in blocks.bins for tree in range(settings.trees)}
-    try:
-        for _ in range(settings.max_depth):
-            found = next_levels(blocks, growing, settings.min_leaf_rows, settings.seed)
-            growing = {key: [*levels, found[key][0]] for key, levels in growing.items() if key in found}
-    finally:
-        blocks.records.unpersist()
-
-    def forest(split: int) -> TreeEnsemble:
-        trees = [finished_tree(blocks, split, growing[key], found[key][1]) for key in growing if key[0] == split]
-        return TreeEnsemble(blocks.layout, blocks.centres[split], trees, [1 / len(trees) for _ in trees])
+    def grow(self, matrix: Matrix, part: int) -> list[Tree]:
+        """One grove. It is always whole, so a smaller forest is the beginning of a larger one."""
+        learner = RandomForestRegressor(
+            numTrees=GROVE_TREES,
+            featureSubsetStrategy="all",
+            minInstancesPerNode=self.min_leaf_rows,
+            maxDepth=self.max_depth,
+            maxBins=self.max_bins,
+            maxMemoryInMB=HISTOGRAM_MB,
+            cacheNodeIds=True,
+            seed=int(np.random.SeedSequence([self.seed % 2**64, part]).generate_state(1)[0]),
+        )
+        # Cut toward the centre, so that no prediction leaves the range of the prices.
+        target = (F.col("label") / _TARGET_UNIT).cast("long") * _TARGET_UNIT
+        return fit_trees(learner, matrix.rows.withColumn("label", target))
 
-    return {split: forest(split) for split in blocks.bins}
+    def ensemble(self, matrix: Matrix, grown: Sequence[Tree]) -> TreeEnsemble:
+        """The model of these settings, from the trees of one that may differ in having more."""
+        return TreeEnsemble(matrix.layout, matrix.centre, list(grown[: self.trees]), [1 / self.trees] * self.trees)

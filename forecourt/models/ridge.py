@@ -1,23 +1,17 @@
-"""Ridge regression on the design matrix, from sums that a single aggregation yields.
-
-The sums of products of the columns decide the fit. Spark computes them for all splits in one
-pass; every penalty and every subset of fields is then a small system of equations.
-"""
+"""The linear baseline: its settings, and scoring with any number of indicators."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from dataclasses import dataclass, replace
 
-import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.domain import FEATURES, ONE_HOT, TARGET_ENCODED
+from forecourt.domain import Roles
 from forecourt.functions.literals import constant
-from forecourt.operators.design import ENCODED, Design
-from forecourt.operators.one_hot import UNKNOWN, Layout
-
-_DENSE = [field for field in FEATURES if field not in ONE_HOT]
+from forecourt.operators.design import model_inputs
+from forecourt.operators.lookup import Lookup, look_up
+from forecourt.operators.target_encoding import Encodings
+from forecourt.runtime import checkpointed
 
 
 @dataclass(frozen=True)
@@ -36,82 +30,57 @@ class Ridge:
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A score of ``base_score`` plus one coefficient times each column of the layout."""
+    """A score of ``base_score`` plus each field's number times its entry in ``weights``.
+
+    The number of a one-hot field is the coefficient of the row's own indicator, with weight 1. Those grow with
+    the vocabulary and stay distributed: ``table`` has them as ``encoding``, by ``feature`` and ``category``, and
+    ``sizes`` its bytes per feature. Models that were fitted together share it, each under its number ``fit``.
+    """
 
-    layout: Layout
+    roles: Roles
     base_score: float
-    coefficients: list[float]
+    weights: list[float]
+    table: DataFrame
+    sizes: dict[str, int]
+    fit: int = 0
 
-    def score(self, inputs: Column) -> Column:
-        """The estimate of ln(1 + price) for a column of encoded cars."""
-        return linear_score(self.layout, weights_of([self])[0], inputs)
+    @property
+    def indicators(self) -> DataFrame:
+        """This model's rows of ``table``: one for every value that its training rows held."""
+        return self.table.where(F.col("fit") == self.fit).select("feature", "category", "encoding")
 
+    def pinned(self) -> "LinearModel":
+        return replace(self, table=checkpointed(self.table))
 
-def weights_of(models: Sequence[LinearModel | None]) -> Column:
-    """An array with each model's coefficients followed by its intercept; null for a missing model."""
-    return constant([model and [*model.coefficients, model.base_score] for model in models], "array<array<double>>")
+    def with_one_hot(self, rows: DataFrame) -> DataFrame:
+        """Add each one-hot field's coefficient as ``*_enc``, zero unless ``*_seen``."""
+        return Encodings(self.indicators, 0.0, self.sizes, self.roles.one_hot).apply(rows)
 
+    def with_score(self, rows: DataFrame, inputs: Column, into: str) -> DataFrame:
+        """Add the estimate of ln(1 + price) for a column of encoded cars."""
+        return rows.withColumn(into, _score(self.roles, _weights_of([self])[0], inputs))
 
-def linear_score(layout: Layout, weights: Column, inputs: Column) -> Column:
-    """The score of encoded cars under an entry of :func:`weights_of`, which may differ by row."""
-    score = weights[len(layout.columns)]
-    for place, field in enumerate(FEATURES):
-        first, value = layout.span(field).start, inputs[place]
-        if field in ONE_HOT:
-            score += F.when(value == UNKNOWN, 0.0).otherwise(weights[first + value.cast("int")])
-        else:
-            score += weights[first] * value
-    return score
 
+def with_own_scores(rows: DataFrame, models: Sequence[LinearModel | None], which: Column) -> DataFrame:
+    """Add the ``score`` of ``models[which]`` to target-encoded rows, in one pass for all that were fitted together."""
+    shared = next(filter(None, models))
 
-@dataclass(frozen=True)
-class NormalEquations:
-    """Means and centred sums of products of the design matrix's columns and, last, the target."""
+    def coefficients(field: str) -> Lookup:
+        own = shared.table.where(F.col("feature") == field).select("fit", "category", "encoding")
+        return Lookup(own.toDF("_fit", field, shared.roles.encoded(field)), ("_fit", field), shared.sizes.get(field, 0))
 
-    layout: Layout
-    means: np.ndarray
-    products: np.ndarray
+    numbered = rows.withColumn("_fit", constant([model and model.fit for model in models], "array<int>")[which])
+    found = look_up(numbered, *map(coefficients, shared.roles.one_hot))
+    return (
+        found.withColumns({name: F.zeroifnull(name) for name in map(shared.roles.encoded, shared.roles.one_hot)})
+        .withColumn("score", _score(shared.roles, _weights_of(models)[which], model_inputs(shared.roles)))
+        .drop("_fit")
+    )
 
-    def solve(self, settings: Ridge) -> LinearModel:
-        used = [number for number, (field, _) in enumerate(self.layout.columns) if field not in settings.left_out]
-        system = self.products[np.ix_(used, used)] + settings.penalty * np.eye(len(used))
-        # Mileage and indicators differ by ten orders of magnitude; balancing keeps the solve accurate.
-        scale = np.sqrt(system.diagonal())
-        coefficients = np.zeros(len(self.layout.columns))
-        coefficients[used] = np.linalg.solve(system / np.outer(scale, scale), self.products[used, -1] / scale) / scale
-        return LinearModel(self.layout, float(self.means[-1] - self.means[:-1] @ coefficients), coefficients.tolist())
 
+def _weights_of(models: Sequence[LinearModel | None]) -> Column:
+    return constant([model and [*model.weights, model.base_score] for model in models], "array<array<double>>")
 
-def normal_equations(design: Design) -> list[NormalEquations | None]:
-    """The equations of each split; none for a split with too few rows to be encoded.
 
-    Rows that share a fuel and a province share all indicators. Grouping by those two leaves only
-    the five dense columns and the target to multiply, however many indicators there are.
-    """
-    centre = design.encoder.means()[-1] or 0.0
-    shifts = [centre * (field in TARGET_ENCODED) for field in _DENSE] + [centre]
-    names = [*(ENCODED[field] for field in _DENSE), "log_price"]
-    terms = [*(f"({name} - {shift!r}D)" for name, shift in zip(names, shifts)), "1D"]
-    pairs = list(combinations_with_replacement(range(len(terms)), 2))
-    sums = F.expr(f"array({', '.join(f'sum({terms[a]} * {terms[b]})' for a, b in pairs)})")
-    cells = design.training().groupBy("split", *(ENCODED[field] for field in ONE_HOT)).agg(sums).collect()
-
-    layout, width = design.layout, len(design.layout.columns)
-    dense = [*(layout.span(field).start for field in _DENSE), width]
-    totals = {split: np.zeros((width + 2, width + 2)) for split in design.splits if design.encoder.can_train(split)}
-    for split, *positions, values in sorted(cells):
-        if split in totals:
-            block = np.zeros((len(terms), len(terms)))
-            block[np.triu_indices(len(terms))] = values
-            # Within a cell its indicators equal the constant term, which is the block's last.
-            source = [*range(len(terms)), *[-1] * len(ONE_HOT)]
-            target = [*dense, width + 1, *(layout.span(field)[at] for field, at in zip(ONE_HOT, positions))]
-            totals[split][np.ix_(target, target)] += (block + np.triu(block, 1).T)[np.ix_(source, source)]
-
-    def centred(total: np.ndarray) -> NormalEquations:
-        n, means = total[-1, -1], total[-1, :-1] / total[-1, -1]
-        products = total[:-1, :-1] - n * np.outer(means, means)
-        means[dense] += shifts
-        return NormalEquations(layout, means, products)
-
-    return [centred(totals[split]) if split in totals else None for split in design.splits]
+def _score(roles: Roles, weights: Column, inputs: Column) -> Column:
+    return sum((weights[place] * inputs[place] for place in range(len(roles.fields))), weights[len(roles.fields)])

@@ -1,22 +1,23 @@
 """Fitting regressors and comparing them by cross-validation, without leaking prices."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.domain import FOLDS, SEED
+from forecourt.domain import FOLDS, SEED, Roles
 from forecourt.functions.folds import inner_fold, outer_fold
 from forecourt.functions.metrics import error_metrics
-from forecourt.models.blocks import training_blocks
-from forecourt.models.boosting import Boosting, fit_boosted
+from forecourt.models.boosting import Boosting
 from forecourt.models.bundle import Bundle
 from forecourt.models.ensemble import TreeEnsemble
-from forecourt.models.forest import Forest, fit_forests
-from forecourt.models.ridge import LinearModel, Ridge, linear_score, normal_equations, weights_of
+from forecourt.models.forest import Forest
+from forecourt.models.least_squares import fit_linear
+from forecourt.models.matrices import training_matrices
+from forecourt.models.ridge import LinearModel, Ridge, with_own_scores
 from forecourt.operators.design import Design, build_design, cross_validation, model_inputs
-from forecourt.operators.one_hot import MAX_INDICATORS
 from forecourt.operators.ranking import with_place
 from forecourt.runtime import concurrently
 
@@ -28,7 +29,7 @@ Fits = dict[tuple[Name, int], Regressor | None]
 
 def standard_models(seed: int = SEED) -> dict[str, Settings]:
     """The three contenders by name: a linear baseline and two tree ensembles."""
-    return {settings.kind: settings for settings in (Ridge(), Forest(seed=seed), Boosting())}
+    return {settings.kind: settings for settings in (Ridge(), Forest(seed=seed), Boosting(seed=seed))}
 
 
 def named_model(models: Mapping[str, Settings], name: str) -> Settings:
@@ -43,9 +44,13 @@ def shuffled_splits(key: Column | str, folds: int = FOLDS, seed: int = SEED) ->
     return cross_validation(outer_fold(key, folds, seed), inner_fold(key), folds)
 
 
-def train(rows: DataFrame, settings: Settings, inner: Column, max_indicators: int = MAX_INDICATORS) -> Bundle:
+def train(rows: DataFrame, settings: Settings, inner: Column, roles: Roles = Roles()) -> Bundle:
     """Fit encoders and one regressor on all ``rows``, whose inner fold is ``inner``."""
-    design = build_design(rows, [inner], max_indicators)
+    return fit_bundle(build_design(rows, [inner], roles), settings)
+
+
+def fit_bundle(design: Design, settings: Settings) -> Bundle:
+    """Fit one regressor on a design that has a single split."""
     return as_bundle(design, 0, settings, fit_all(design, {settings.kind: settings})[settings.kind, 0])
 
 
@@ -58,81 +63,88 @@ def as_bundle(design: Design, split: int, settings: Settings, regressor: Regress
 def fit_all(design: Design, models: Mapping[Name, Settings], wanted: list[tuple[Name, int]] | None = None) -> Fits:
     """Fit every model on every split, or the ``wanted`` pairs of name and split.
 
-    All linear models share one pass. A split with too few rows to be encoded gets no model,
-    and it is an error if that leaves none.
+    All linear models share one pass, and all tree models of a split one stored matrix. A split with too
+    few rows to be encoded gets no model.
     """
     fits = dict.fromkeys(wanted or [(name, split) for name in models for split in design.splits])
     possible = [(name, split) for name, split in fits if design.encoder.can_train(split)]
-    if not possible:
-        design.require_training_rows(next(iter(fits))[1])
     if linear := [(name, split) for name, split in possible if isinstance(models[name], Ridge)]:
-        equations = normal_equations(design)
-        fits |= {(name, split): equations[split].solve(models[name]) for name, split in linear}
-    return fits | _fit_ensembles(design, {fit: models[fit[0]] for fit in possible if fit not in linear})
+        fits |= zip(linear, fit_linear(design, [(split, models[name]) for name, split in linear]))
+    if trees := {fit: models[fit[0]] for fit in possible if fit not in linear}:
+        fits |= _fit_ensembles(design, trees)
+    return fits
 
 
 def _fit_ensembles(design: Design, wanted: dict[tuple[Name, int], Forest | Boosting]) -> Fits:
-    """All splits of a model share their passes, and models that differ only in size share their trees."""
-
-    def fit(family: Forest | Boosting) -> dict[int, TreeEnsemble]:
-        members = {key: settings for key, settings in wanted.items() if settings.sized(1) == family}
-        blocks = training_blocks(design, sorted({split for _, split in members}), family.max_bins)
-        largest = family.sized(max(settings.size for settings in members.values()))
-        return (fit_forests if isinstance(family, Forest) else fit_boosted)(blocks, largest)
-
-    families = list(dict.fromkeys(settings.sized(1) for settings in wanted.values()))
-    fitted = dict(zip(families, concurrently(design.rows.sparkSession, *(partial(fit, own) for own in families))))
-    return {key: settings.cut_from(fitted[settings.sized(1)][key[1]]) for key, settings in wanted.items()}
+    """Models that differ only in size share their trees. Fits overlap, and those in one long part start first."""
+    matrices = training_matrices(design, sorted({split for _, split in wanted}))
+    by_size = sorted(wanted.items(), key=lambda entry: entry[1].size)
+    largest = {(settings.sized(1), split): settings for (_, split), settings in by_size}
+    in_order = sorted(largest, key=lambda family: largest[family].parts)
+    parts = [(family, part) for family in in_order for part in range(largest[family].parts)]
+    steps = (partial(largest[family].grow, matrices[family[1]], part) for family, part in parts)
+    grown = defaultdict(list)
+    for (family, _), trees in zip(parts, concurrently(design.rows.sparkSession, *steps)):
+        grown[family] += trees
+    return {key: own.ensemble(matrices[key[1]], grown[own.sized(1), key[1]]) for key, own in wanted.items()}
 
 
 def held_out_prices(design: Design, fits: Fits, *keep: str) -> DataFrame:
-    """Each held-out row's ``predicted_price`` from every model fitted without it.
+    """Each held-out row's ``predicted_price`` from every model fitted without it; null where there is none.
 
     The other columns are ``keep``, ``split``, ``model_name`` and ``price``.
     """
-    names = list(dict.fromkeys(name for name, _ in fits))
-    linear = not any(isinstance(fit, TreeEnsemble) for fit in fits.values())
-    scored = (_linear_scores if linear else _scores_split_by_split)(design, fits, names)
-    model_name = F.lit(names)[F.col("model_no")].alias("model_name")
-    return scored.select(*keep, "split", "price", model_name, F.expm1("score").alias("predicted_price"))
+    linear = list(dict.fromkeys(name for (name, _), fit in fits.items() if isinstance(fit, LinearModel)))
+    others = list(dict.fromkeys(name for name, _ in fits if name not in linear))
+
+    def priced(scored: DataFrame, names: list[Name]) -> DataFrame:
+        model_name = F.lit(names)[F.col("model_no")].alias("model_name")
+        return scored.select(*keep, "split", "price", model_name, F.expm1("score").alias("predicted_price"))
+
+    ways = (_linear_scores, linear), (_tree_scores, others)
+    return reduce(DataFrame.unionByName, (priced(score(design, fits, names), names) for score, names in ways if names))
 
 
 def _linear_scores(design: Design, fits: Fits, names: list[Name]) -> DataFrame:
-    """One pass and one expression for any number of linear models: rows pick their coefficients."""
+    """One pass for any number of linear models: rows pick their coefficients."""
     models = [fits.get((name, split)) for split in design.splits for name in names]
     rows = design.held_out().withColumn("model_no", F.explode(F.lit(list(range(len(names))))))
-    rows = rows.withColumn("weights", weights_of(models)[F.col("split") * len(names) + F.col("model_no")])
-    return rows.withColumn("score", linear_score(design.layout, F.col("weights"), model_inputs()))
+    return with_own_scores(rows, models, F.col("split") * len(names) + F.col("model_no"))
 
 
-def _scores_split_by_split(design: Design, fits: Fits, names: list[Name]) -> DataFrame:
+def _tree_scores(design: Design, fits: Fits, names: list[Name]) -> DataFrame:
     """A pass per split, so that a task holds the trees of one split only."""
 
     def of_split(split: int) -> DataFrame:
-        models = [fits[name, split] for name in names]
-        scores = [F.lit(None).cast("double") if model is None else model.score(model_inputs()) for model in models]
-        scored = design.held_out(split).withColumn("scores", F.array(*scores))
-        return scored.select("*", F.posexplode_outer("scores").alias("model_no", "score"))
+        models, rows, inputs = [fits[name, split] for name in names], design.held_out(split), model_inputs(design.roles)
+        scores = [F.lit(None).cast("double") if model is None else model.score(inputs) for model in models]
+        scored = (design.layout.with_positions(rows) if any(models) else rows).withColumn("scores", F.array(*scores))
+        return scored.select(*rows.columns, F.posexplode_outer("scores").alias("model_no", "score"))
 
     return reduce(DataFrame.unionByName, map(of_split, sorted({split for _, split in fits})))
 
 
 def cross_validate(rows: DataFrame, models: Mapping[Name, Settings], splits: list[Column], *keep: str) -> DataFrame:
-    """:func:`held_out_prices` with encoders and regressors refitted for every split."""
+    """:func:`held_out_prices` with encoders and regressors refitted for every split. One at least must have a fit."""
     design = build_design(rows, splits)
+    design.require_training_rows(max(design.splits, key=design.encoder.can_train))
     return held_out_prices(design, fit_all(design, models), *keep)
 
 
 def compare_and_refit(
-    rows: DataFrame, models: Mapping[str, Settings], chosen: str, splits: list[Column], inner: Column, *keep: str
-) -> tuple[DataFrame, Bundle]:
-    """:func:`cross_validate`, and the ``chosen`` model fitted on all rows in the same passes."""
-    design, whole = build_design(rows, [*splits, inner]), len(splits)
+    rows: DataFrame,
+    models: Mapping[str, Settings],
+    chosen: str,
+    splits: list[Column],
+    inner: Column,
+    *keep: str,
+    roles: Roles = Roles(),
+) -> tuple[DataFrame, Bundle | None]:
+    """:func:`cross_validate`, and the ``chosen`` model fitted on all rows in the same passes, if they are enough."""
+    design, whole = build_design(rows, [*splits, inner], roles), len(splits)
     fits = fit_all(design, models, [(chosen, whole), *((name, split) for name in models for split in range(whole))])
-    for split in design.splits:
-        design.require_training_rows(split)
-    bundle = as_bundle(design, whole, models[chosen], fits.pop((chosen, whole)))
-    return held_out_prices(design, fits, *keep), bundle
+    refitted = fits.pop((chosen, whole))
+    return held_out_prices(design, fits, *keep), refitted and as_bundle(design, whole, models[chosen], refitted)
 
 
 def leaderboard(predictions: DataFrame) -> DataFrame:

@@ -49,10 +49,15 @@ def clean(adverts: DataFrame) -> DataFrame:
     return with_age(adverts.where(is_plausible()))
 
 
-def require_columns(rows: DataFrame, wanted: list[str]) -> DataFrame:
-    """The ``wanted`` columns. A ``KeyError`` names every one of them that is missing."""
+def check_columns(rows: DataFrame, wanted: list[str]) -> None:
+    """Raise a ``KeyError`` that names every one of the ``wanted`` columns that is missing."""
     if absent := [name for name in wanted if name not in rows.columns]:
         raise KeyError(f"the table lacks these columns: {', '.join(absent)}")
+
+
+def require_columns(rows: DataFrame, wanted: list[str]) -> DataFrame:
+    """The ``wanted`` columns, all of which must be there."""
+    check_columns(rows, wanted)
     return rows.select(*wanted)
 
 

@@ -2,54 +2,58 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.domain import FEATURES, FOLDS, NUMERIC, ONE_HOT, TARGET_ENCODED
-from forecourt.operators.one_hot import MAX_INDICATORS, Layout, fit_layout, fit_vocabulary
+from forecourt.domain import FEATURES, FOLDS, ONE_HOT, Roles
+from forecourt.operators.one_hot import Layout, fit_layout, fit_vocabulary
 from forecourt.operators.target_encoding import CrossFit, cross_fit
 from forecourt.runtime import concurrently
 
-# The column that holds each field once it is encoded as a number.
-ENCODED = (
-    {field: f"{field}_enc" for field in TARGET_ENCODED}
-    | {field: f"{field}_position" for field in ONE_HOT}
-    | {field: field for field in NUMERIC}
-)
+TOO_FEW_ROWS = "too few training rows: they must fill at least two inner folds"
 
 
 @dataclass(frozen=True)
 class Design:
-    """Every row once per ``split``, with its ``inner_fold`` and the ``ENCODED`` columns.
+    """Every row of ``source`` once per ``split``, with its ``inner_fold`` and its target encodings.
 
     Training rows are encoded from the other inner folds, held-out rows from all training rows.
-    The vocabularies are shared by all splits. That leaks nothing: a category without training rows
-    is a column of zeros, which gets no coefficient and no test, exactly like an unknown one.
     """
 
+    source: DataFrame
     rows: DataFrame
-    layout: Layout
+    roles: Roles
     encoder: CrossFit
 
+    @cached_property
+    def layout(self) -> Layout:
+        """The columns that trees can test, shared by all splits. Linear models never ask for them.
+
+        Sharing leaks nothing: a category without training rows is a column of zeros, which gets no test.
+        """
+        return fit_layout(self.source, self.roles)
+
     @property
     def splits(self) -> range:
         return range(len(self.encoder.overall))
 
     def training(self, split: int | None = None) -> DataFrame:
         """The training rows of one split, or of all."""
-        return self._of(split).where(F.col("inner_fold").isNotNull())
+        return self.of_split(split).where(F.col("inner_fold").isNotNull())
 
     def held_out(self, split: int | None = None) -> DataFrame:
         """The held-out rows of one split, or of all."""
-        return self._of(split).where(F.col("inner_fold").isNull())
+        return self.of_split(split).where(F.col("inner_fold").isNull())
 
     def require_training_rows(self, split: int) -> None:
         """Raise unless the split has enough training rows to be encoded."""
         if not self.encoder.can_train(split):
-            raise ValueError("too few training rows: they must fill at least two inner folds")
+            raise ValueError(TOO_FEW_ROWS)
 
-    def _of(self, split: int | None) -> DataFrame:
+    def of_split(self, split: int | None) -> DataFrame:
+        """The training and held-out rows of one split, or of all."""
         return self.rows if split is None else self.rows.where(F.col("split") == split)
 
 
@@ -59,19 +63,17 @@ def matrix_cells(rows: DataFrame, inner: Column, *keep: str) -> DataFrame:
     vocabulary, encoder = concurrently(rows.sparkSession, lambda: fit_vocabulary(rows), lambda: cross_fit(rows))
     cells = []
     for field in FEATURES:
-        first, encoded = vocabulary.span(field).start, F.col(ENCODED[field])
-        number, value = (first + encoded, F.lit(1)) if field in ONE_HOT else (F.lit(first), encoded)
+        first, encoded = vocabulary.span(field).start, F.col(Roles().encoded(field))
+        number, value = (first + F.col(f"{field}_position"), F.lit(1)) if field in ONE_HOT else (F.lit(first), encoded)
         cells += [number, value.cast("double")]
     stacked = F.stack(F.lit(len(FEATURES)), *cells).alias("feature_no", "feature_value")
     return vocabulary.with_positions(encoder.apply(rows)).select(*keep, stacked).where(F.col("feature_value") != 0)
 
 
-def build_design(rows: DataFrame, splits: Sequence[Column], max_indicators: int = MAX_INDICATORS) -> Design:
+def build_design(rows: DataFrame, splits: Sequence[Column], roles: Roles = Roles()) -> Design:
     """Encode training rows. Each split is a row's inner fold, or null if the row is held out."""
-    layout, encoder = concurrently(
-        rows.sparkSession, lambda: fit_layout(rows, max_indicators), lambda: cross_fit(rows, splits)
-    )
-    return Design(encoder.apply(per_split(with_positions(rows, layout), splits)), layout, encoder)
+    encoder = cross_fit(rows, splits, roles.target_encoded)
+    return Design(rows, encoder.apply(per_split(rows, splits)), roles, encoder)
 
 
 def per_split(rows: DataFrame, splits: Sequence[Column]) -> DataFrame:
@@ -88,11 +90,6 @@ def cross_validation(outer: Column, inner: Column, folds: int = FOLDS) -> list[C
     return [inner + F.when(outer != fold, 0) for fold in range(folds)]
 
 
-def with_positions(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Add each one-hot field's position in its vocabulary."""
-    return rows.withColumns({ENCODED[field]: layout.position(field) for field in ONE_HOT})
-
-
-def model_inputs() -> Column:
-    """An encoded car as the array of seven numbers that every model takes."""
-    return F.array(*(F.col(ENCODED[field]).cast("double") for field in FEATURES))
+def model_inputs(roles: Roles = Roles()) -> Column:
+    """An encoded car as the array of one number per field that every model takes."""
+    return F.array(*(F.col(roles.encoded(field)).cast("double") for field in roles.fields))

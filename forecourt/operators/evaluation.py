@@ -13,7 +13,6 @@ from forecourt.domain import SEED
 from forecourt.functions.folds import shuffle_key
 from forecourt.functions.hashing import GOLDEN, mix
 from forecourt.models.bundle import Bundle
-from forecourt.models.ensemble import input_block
 from forecourt.models.forest import Forest
 
 RESAMPLES = 1_000
@@ -36,7 +35,7 @@ def error_curves(adverts: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
         for (name, ensemble, averaged), cars in zip(models, batch.columns[1:]):
             numbers = ensemble.numbers or range(len(ensemble.trees))
             scales = sum(ensemble.weights) / np.cumsum(ensemble.weights)
-            for place, partial in enumerate(accumulate(ensemble.terms(ensemble.layout.expand(input_block(cars))))):
+            for place, partial in enumerate(accumulate(ensemble.terms(ensemble.layout.matrix(cars)))):
                 score = ensemble.base_score + partial * (scales[place] if averaged else 1)
                 missed, squared = np.abs(price - np.expm1(score)).sum(), np.square(target - score).sum()
                 yield {"bundle": name, "tree_no": numbers[place], "n": len(price), "missed": missed, "squared": squared}
@@ -55,7 +54,7 @@ def what_if(cars: DataFrame, bundle: Bundle, grid: Mapping[str, Sequence[int]])
     ensemble = bundle.ensemble
 
     def valuation_sums(batch: pa.RecordBatch) -> Iterator[dict]:
-        matrix = ensemble.layout.expand(input_block(batch["inputs"]))
+        matrix = ensemble.layout.matrix(batch["inputs"])
         for field, values in grid.items():
             for value in values:
                 total = np.expm1(ensemble.given(field, value).predict(matrix)).sum()

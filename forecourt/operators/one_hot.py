@@ -1,46 +1,53 @@
 """One-hot vocabularies, and the order of the design matrix's columns that follows from them.
 
-Rows travel through Spark as seven numbers, one per field, with a fuel or a province given as its
+Rows travel through Spark as one number per field, with a fuel or a province given as its
 position in the vocabulary. Indicator columns only come into being inside a task.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.domain import FEATURES, ONE_HOT
+from forecourt.domain import FEATURES, ONE_HOT, Roles
 from forecourt.functions.literals import constant
 from forecourt.operators.lookup import Lookup, look_up, table_bytes
 from forecourt.operators.ranking import with_position
 
-# By default a model may have this many indicators; each is a parameter that every task holds.
-MAX_INDICATORS = 4_096
 UNKNOWN = -1
 
+# No category's name can end like this, so a stored null is never mistaken for the text 'nan'.
+STORED_NULL = " is null"
+
+# A task spells out this many cells of the design matrix at a time.
+MATRIX_CELLS = 2**22
+
 
 @dataclass(frozen=True)
 class Layout:
     """The design matrix's columns: encodings, then indicators, then plain numbers."""
 
     vocabularies: dict[str, tuple[str | None, ...]]
+    roles: Roles = Roles()
 
     @property
     def columns(self) -> list[tuple[str, str | None]]:
         """The field behind each column and, for an indicator, its category."""
-        return [(field, category) for field in FEATURES for category in self.vocabularies.get(field, (None,))]
+        return [(field, category) for field in self.roles.fields for category in self.vocabularies.get(field, (None,))]
 
     def names(self, null_suffix: str = "_nan") -> list[str]:
         """Readable column names, such as ``age`` and ``fuel_Diesel``."""
         return [
-            field if field not in ONE_HOT else field + (null_suffix if category is None else f"_{category}")
+            field if field not in self.vocabularies else field + (null_suffix if category is None else f"_{category}")
             for field, category in self.columns
         ]
 
     def span(self, field: str) -> range:
         """The numbers of the columns that stand for ``field``."""
-        return _span(field, {name: len(vocabulary) for name, vocabulary in self.vocabularies.items()})
+        return _span(field, {name: len(own) for name, own in self.vocabularies.items()}, self.roles.fields)
 
     def position(self, field: str) -> Column:
         """Where a row's value stands in the field's vocabulary, or ``UNKNOWN``."""
@@ -48,11 +55,27 @@ class Layout:
         found = F.array_position(constant(list(vocabulary), "array<string>"), F.col(field)) - 1
         return F.coalesce(found.cast("int"), F.lit(vocabulary.index(None) if None in vocabulary else UNKNOWN))
 
+    def with_positions(self, rows: DataFrame) -> DataFrame:
+        """Add each one-hot field's :meth:`position` as ``*_enc``, and in ``*_seen`` whether it has one."""
+        placed = rows.withColumns({self.roles.encoded(field): self.position(field) for field in self.roles.one_hot})
+        seen = {f"{field}_seen": F.col(self.roles.encoded(field)) != UNKNOWN for field in self.roles.one_hot}
+        return placed.withColumns(seen)
+
+    def matrix(self, cars: pa.Array) -> np.ndarray:
+        """An Arrow column of encoded cars as the (columns, cars) design matrix, without the null ones."""
+        block = cars.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(self.roles.fields))
+        return self.expand(np.ascontiguousarray(block.T))
+
+    def matrices(self, cars: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
+        """:meth:`matrix` for one stretch of the cars after another, of bounded size however wide it is."""
+        step = max(1, MATRIX_CELLS // len(self.columns))
+        return ((slice(at, at + step), self.matrix(cars[at : at + step])) for at in range(0, len(cars), step))
+
     def expand(self, inputs: np.ndarray) -> np.ndarray:
         """Turn a (fields, cars) block into the (columns, cars) design matrix."""
         lines = [
-            values == np.arange(len(self.vocabularies[field]))[:, None] if field in ONE_HOT else values[None]
-            for field, values in zip(FEATURES, inputs)
+            values == np.arange(len(self.vocabularies[field]))[:, None] if field in self.vocabularies else values[None]
+            for field, values in zip(self.roles.fields, inputs)
         ]
         return np.concatenate(lines, dtype=inputs.dtype)
 
@@ -88,13 +111,13 @@ class Vocabulary:
         return F.coalesce(F.overlay(zeros, F.lit("1"), F.col(f"{field}_position") + 1), zeros)
 
 
-def _span(field: str, widths: dict[str, int]) -> range:
-    first = sum(widths.get(name, 1) for name in FEATURES[: FEATURES.index(field)])
+def _span(field: str, widths: dict[str, int], fields: tuple[str, ...] = FEATURES) -> range:
+    first = sum(widths.get(name, 1) for name in fields[: fields.index(field)])
     return range(first, first + widths.get(field, 1))
 
 
-def _categories(rows: DataFrame) -> DataFrame:
-    pairs = rows.select(*ONE_HOT).unpivot([], list(ONE_HOT), "field", "category")
+def _categories(rows: DataFrame, fields: tuple[str, ...] = ONE_HOT) -> DataFrame:
+    pairs = rows.select(*fields).unpivot([], list(fields), "field", "category")
     return pairs.groupBy("field", "category").agg(F.count("*").alias("n"))
 
 
@@ -109,10 +132,8 @@ def fit_vocabulary(rows: DataFrame) -> Vocabulary:
     return Vocabulary(table, widths, sizes, n_rows[ONE_HOT[0]])
 
 
-def fit_layout(rows: DataFrame, max_indicators: int = MAX_INDICATORS) -> Layout:
-    """The same vocabularies as part of a model. More than ``max_indicators`` values are an error."""
-    found = _categories(rows).limit(max_indicators + 1).collect()
-    if len(found) > max_indicators:
-        raise ValueError(f"{' and '.join(ONE_HOT)} hold over {max_indicators} values; raise max_indicators")
+def fit_layout(rows: DataFrame, roles: Roles = Roles()) -> Layout:
+    """The same vocabularies as part of a tree model, whose nodes name the columns that they test."""
+    found = _categories(rows, roles.one_hot).collect() if roles.one_hot else []
     ordered = sorted(found, key=lambda row: (row.category is None, row.category))
-    return Layout({field: tuple(row.category for row in ordered if row.field == field) for field in ONE_HOT})
+    return Layout({own: tuple(row.category for row in ordered if row.field == own) for own in roles.one_hot}, roles)

@@ -23,11 +23,11 @@ _MOMENTS_TYPE = "struct<n bigint, total double, squares double>"
 _CENTRE = 10.0
 
 
-def category_moments(rows: DataFrame, *groups: str) -> DataFrame:
+def category_moments(rows: DataFrame, *groups: str, fields: Sequence[str] = TARGET_ENCODED) -> DataFrame:
     """The moments of ``log_price`` for each ``feature`` and ``category``, within ``groups``."""
     offset = F.col("log_price") - _CENTRE
     return (
-        rows.unpivot(["log_price", *groups], list(TARGET_ENCODED), "feature", "category")
+        rows.unpivot(["log_price", *groups], list(fields), "feature", "category")
         .groupBy(*groups, "feature", "category")
         .agg(F.count("*").alias("n"), F.sum(offset).alias("total"), F.sum(offset * offset).alias("squares"))
     )
@@ -64,14 +64,15 @@ class Encodings:
     table: DataFrame
     unseen: float | None
     sizes: dict[str, int]
+    fields: tuple[str, ...] = TARGET_ENCODED
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``mark_enc`` and ``model_enc``, and in ``*_seen`` whether the category was known."""
         lookups = [
             Lookup(_part(self.table, field, F.col("encoding")), (field,), self.sizes.get(field, 0))
-            for field in TARGET_ENCODED
+            for field in self.fields
         ]
-        found = {field: F.col(f"_{field}_found") for field in TARGET_ENCODED}
+        found = {field: F.col(f"_{field}_found") for field in self.fields}
         return (
             look_up(rows, *lookups)
             .withColumns({f"{field}_enc": F.coalesce(value, F.lit(self.unseen)) for field, value in found.items()})
@@ -92,6 +93,7 @@ class CrossFit:
     table: DataFrame
     overall: list[list[dict]]
     sizes: dict[str, int]
+    fields: tuple[str, ...] = TARGET_ENCODED
 
     def training_rows(self, split: int = 0) -> int:
         return self.overall[split][FOLDS]["n"] or 0
@@ -109,9 +111,9 @@ class CrossFit:
         entry = F.coalesce("inner_fold", F.lit(FOLDS))
         lookups = [
             Lookup(_part(self.table, field, F.col("encodings"), "split"), ("split", field), self.sizes.get(field, 0))
-            for field in TARGET_ENCODED
+            for field in self.fields
         ]
-        found = {field: F.col(f"_{field}_found") for field in TARGET_ENCODED}
+        found = {field: F.col(f"_{field}_found") for field in self.fields}
         unseen = self._unseen()[entry]
         return (
             look_up(rows, *lookups)
@@ -149,7 +151,7 @@ class CrossFit:
         """The encodings from all training rows of a split, which a fitted model scores with."""
         table = self.table.where(F.col("split") == split)
         table = table.select("feature", "category", "n", F.col("encodings")[FOLDS].alias("encoding"))
-        return Encodings(table, self.means(split)[FOLDS], self.sizes)
+        return Encodings(table, self.means(split)[FOLDS], self.sizes, self.fields)
 
 
 def _part(table: DataFrame, field: str, value: Column, *keys: str) -> DataFrame:
@@ -158,7 +160,9 @@ def _part(table: DataFrame, field: str, value: Column, *keys: str) -> DataFrame:
     return own.select(*keys, F.col("category").alias(field), value.alias(f"_{field}_found"))
 
 
-def cross_fit(rows: DataFrame, splits: Sequence[Column | str] = ("inner_fold",)) -> CrossFit:
+def cross_fit(
+    rows: DataFrame, splits: Sequence[Column | str] = ("inner_fold",), fields: tuple[str, ...] = TARGET_ENCODED
+) -> CrossFit:
     """Fit on rows with ``log_price``. Each split is a row's inner fold, or null if the row is held out.
 
     Rows are summed once by their folds in all splits, and only those sums are repeated per split.
@@ -166,7 +170,7 @@ def cross_fit(rows: DataFrame, splits: Sequence[Column | str] = ("inner_fold",))
     fold = F.col("inner_fold")
     entries = range(FOLDS + 1)
     moments = checkpointed(
-        category_moments(rows.withColumn("folds", F.array(*splits)), "folds")
+        category_moments(rows.withColumn("folds", F.array(*splits)), "folds", fields=fields)
         .select("*", F.posexplode("folds").alias("split", "inner_fold"))
         .where(fold.isNotNull())
         .groupBy("split", "feature", "category")
@@ -177,7 +181,7 @@ def cross_fit(rows: DataFrame, splits: Sequence[Column | str] = ("inner_fold",))
         table_bytes(len(entries) + 4, "category").alias("size"),
     )
     overall = [[dict.fromkeys(MOMENTS)] * len(entries)] * len(splits)
-    sizes = dict.fromkeys(TARGET_ENCODED, 0)
+    sizes = dict.fromkeys(fields, 0)
     for row in sorted(totals.collect()):
         overall[row.split] = [entry.asDict() for entry in row.moments]
         sizes[row.feature] += row.size
@@ -191,7 +195,7 @@ def cross_fit(rows: DataFrame, splits: Sequence[Column | str] = ("inner_fold",))
         F.col("moments")[FOLDS]["n"].alias("n"),
         F.zip_with("moments", of_split, _shrunk_mean).alias("encodings"),
     )
-    return CrossFit(table, overall, sizes)
+    return CrossFit(table, overall, sizes, fields)
 
 
 def fit_encodings(rows: DataFrame) -> Encodings:

@@ -8,7 +8,6 @@ from forecourt.functions.buckets import band_label, utc_day, utc_period
 from forecourt.functions.folds import random_bucket
 from forecourt.functions.literals import constant
 from forecourt.functions.reshape import one_row_each
-from forecourt.operators.one_hot import UNKNOWN
 from forecourt.operators.requests import is_valid
 from forecourt.plans import inputs
 from forecourt.runtime import checkpointed, concurrently
@@ -49,15 +48,10 @@ def request_rejections_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_request_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The makes, models and provinces that are asked about but unknown to the served model."""
     bundle = load_bundle(spark, data_dir, SERVED)
-    unseen = {
-        "mark": ~F.col("mark_seen"),
-        "model": ~F.col("model_seen"),
-        "province": bundle.regressor.layout.position("province") == UNKNOWN,
-    }
-    unseen_values = {field: F.when(test, F.col(field)) for field, test in unseen.items()}
+    unseen_values = {field: F.when(~F.col(f"{field}_seen"), F.col(field)) for field in ("mark", "model", "province")}
     categories = one_row_each(unseen_values, "field", "category")
     return (
-        bundle.encodings.apply(inputs.valid_requests(spark, data_dir))
+        bundle.with_categories(inputs.valid_requests(spark, data_dir))
         .select("received_at", categories)
         .where(F.col("category").isNotNull())
         .groupBy("field", "category")

@@ -1,25 +1,24 @@
 """Saved models: the tables ``model_bundles``, ``bundle_encodings`` and ``bundle_trees``.
 
-A model folder holds those three tables, either directly or in published versions.
+A model folder holds those three tables, either directly or in published versions. The coefficients of a
+linear model's indicators are rows of ``bundle_encodings``, like every number that stands for a category.
 """
 
 import json
 from collections.abc import Sequence
+from dataclasses import asdict
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.domain import ONE_HOT, SERVED
+from forecourt.domain import SERVED, Roles
 from forecourt.functions.literals import small_table
 from forecourt.models.bundle import Bundle
-from forecourt.models.ensemble import LEAF, Tree, TreeEnsemble
 from forecourt.models.ridge import LinearModel
+from forecourt.models.stored_trees import GROUP_NODES, StoredEnsemble, bounded_groups, tree_rows
 from forecourt.operators.lookup import table_bytes
-from forecourt.operators.one_hot import Layout
+from forecourt.operators.one_hot import STORED_NULL, Layout
 from forecourt.operators.target_encoding import Encodings
 from forecourt.runtime import concurrently
 from forecourt.sources.folders import current_version, exists, new_version
@@ -27,13 +26,6 @@ from forecourt.sources.tables import SCHEMAS, read_table, table_path, write_tabl
 
 TABLES = ("model_bundles", "bundle_encodings", "bundle_trees")
 
-# Trees are sent to every task, at about 40 bytes a node.
-MAX_NODES = 8_000_000
-
-# No category's name can take this form, so a stored null is never mistaken for the text 'nan'.
-_NULL_SUFFIX = " is null"
-_NODE_FIELDS = ("feature", "threshold", "left_child", "right_child", "leaf_value", "row_count")
-
 
 class ModelNotLoaded(FileNotFoundError):
     """There is no saved model to value cars with."""
@@ -45,42 +37,48 @@ def save_bundle(bundle: Bundle, folder: str) -> str:
     Until it is written whole, loading the folder gives the earlier bundle.
     """
     spark, regressor = bundle.encodings.table.sparkSession, bundle.regressor
-    linear = isinstance(regressor, LinearModel)
     header = {
-        "bundle": bundle.name,
         "kind": bundle.kind,
         "base_score": regressor.base_score,
         "unseen_encoding": bundle.encodings.unseen,
-        "feature_names": regressor.layout.names(_NULL_SUFFIX),
         "metadata": json.dumps(bundle.metadata),
-        "coefficients": regressor.coefficients if linear else None,
-    }
-    ensemble = TreeEnsemble(regressor.layout, 0.0, [], []) if linear else regressor
-    tables = {
-        "model_bundles": small_table(spark, [header], SCHEMAS["model_bundles"]),
-        "bundle_encodings": bundle.encodings.table.select(
-            F.lit(bundle.name).alias("bundle"), "feature", "category", "encoding"
-        ),
-        "bundle_trees": _tree_rows(spark, bundle.name, ensemble),
+        "roles": asdict(regressor.roles),
     }
+    encodings = bundle.encodings.table.select("feature", "category", "encoding")
+    trees = small_table(spark, [], SCHEMAS["bundle_trees"])
+    if isinstance(regressor, LinearModel):
+        header |= {"feature_names": regressor.roles.fields, "coefficients": regressor.weights}
+        encodings = encodings.union(regressor.indicators)
+    else:
+        header["feature_names"] = regressor.layout.names(STORED_NULL)
+        if isinstance(regressor, StoredEnsemble):
+            trees = regressor.table
+        elif regressor.trees:
+            trees = tree_rows(spark, regressor)
+
+    parts, label = [small_table(spark, [header], SCHEMAS["model_bundles"]), encodings, trees], F.lit(bundle.name)
+    tables = {name: rows.drop("bundle").select(label.alias("bundle"), "*") for name, rows in zip(TABLES, parts)}
     with new_version(spark, folder) as path:
         concurrently(spark, *(partial(write_table, rows, path, name) for name, rows in tables.items()))
     return path
 
 
-def load_bundle(spark: SparkSession, folder: str, name: str | None = None, max_nodes: int = MAX_NODES) -> Bundle:
-    """The bundle called ``name``; by default the folder's only bundle, or else the served one."""
+def load_bundle(spark: SparkSession, folder: str, name: str | None = None, group_nodes: int = GROUP_NODES) -> Bundle:
+    """The bundle called ``name``; by default the folder's only bundle, or else the served one.
+
+    A bundle of any size loads. Trees beyond ``group_nodes`` nodes stay in their table and score group by group.
+    """
     if name is None and (source := _tables_folder(spark, folder)):
         first = read_table(spark, source, "model_bundles").select("bundle").take(2)
         name = first[0].bundle if len(first) == 1 else None
-    return load_bundles(spark, folder, [name or SERVED], max_nodes)[0]
+    return load_bundles(spark, folder, [name or SERVED], group_nodes)[0]
 
 
 def load_bundles(
-    spark: SparkSession, folder: str, names: Sequence[str] | None = None, max_nodes: int = MAX_NODES
+    spark: SparkSession, folder: str, names: Sequence[str] | None = None, group_nodes: int = GROUP_NODES
 ) -> list[Bundle]:
     """The bundles with these names, or all. It is an error if one is missing or there are none."""
-    found = find_bundles(spark, folder, names, max_nodes)
+    found = find_bundles(spark, folder, names, group_nodes)
     absent = sorted(set(names or ()) - {bundle.name for bundle in found})
     if absent or not found:
         raise ModelNotLoaded(f"model not loaded: {folder} holds no bundle {', '.join(absent)}".rstrip())
@@ -88,7 +86,7 @@ def load_bundles(
 
 
 def find_bundles(
-    spark: SparkSession, folder: str, names: Sequence[str] | None = None, max_nodes: int = MAX_NODES
+    spark: SparkSession, folder: str, names: Sequence[str] | None = None, group_nodes: int = GROUP_NODES
 ) -> list[Bundle]:
     """Those of the wanted bundles that exist, in the order of their names."""
     source = _tables_folder(spark, folder)
@@ -101,17 +99,16 @@ def find_bundles(
     found, sizes, nodes = concurrently(
         spark,
         headers.collect,
-        encodings.groupBy("bundle", "feature").agg(table_bytes(1, "category").alias("size")).collect,
-        lambda: _collect_trees(trees, max_nodes),
+        encodings.groupBy("bundle", "feature").agg(table_bytes(1, "category")).collect,
+        trees.select("bundle", "tree_no", F.size("nodes")).collect,
     )
-    bundles = []
-    for header in sorted(found):
-        table = encodings.where(F.col("bundle") == header.bundle).drop("bundle")
-        own_sizes = {row.feature: row.size for row in sizes if row.bundle == header.bundle}
-        regressor = _regressor(header, nodes.filter(pc.field("bundle") == header.bundle).sort_by("tree_no"))
-        own_encodings = Encodings(table, header.unseen_encoding, own_sizes)
-        bundles.append(Bundle(header.kind, own_encodings, regressor, header.bundle, json.loads(header.metadata)))
-    return bundles
+
+    def load(header: Row) -> Bundle:
+        own_sizes, own_nodes = ([row[1:] for row in rows if row.bundle == header.bundle] for rows in (sizes, nodes))
+        own_tables = (table.where(F.col("bundle") == header.bundle).drop("bundle") for table in (encodings, trees))
+        return _bundle(header, *own_tables, dict(own_sizes), bounded_groups(own_nodes, group_nodes))
+
+    return concurrently(spark, *(partial(load, header) for header in sorted(found)))
 
 
 def _tables_folder(spark: SparkSession, folder: str) -> str | None:
@@ -119,48 +116,25 @@ def _tables_folder(spark: SparkSession, folder: str) -> str | None:
     return source if all(exists(spark, table_path(source, table)) for table in TABLES) else None
 
 
-def _collect_trees(trees: DataFrame, max_nodes: int) -> pa.Table:
-    if (trees.agg(F.sum(F.size("nodes"))).first()[0] or 0) > max_nodes:
-        raise ValueError(f"the saved trees have over {max_nodes} nodes; load fewer bundles or raise max_nodes")
-    return trees.toArrow()
-
-
-def _regressor(header: Row, trees: pa.Table) -> LinearModel | TreeEnsemble:
-    layout = Layout({field: _vocabulary(field, header.feature_names) for field in ONE_HOT})
-    if layout.names(_NULL_SUFFIX) != header.feature_names:
+def _bundle(header: Row, numbers: DataFrame, trees: DataFrame, sizes: dict[str, int], groups: list[tuple]) -> Bundle:
+    roles = Roles(*map(tuple, header.roles or ()))
+    if header.coefficients is None:
+        layout = Layout({field: _vocabulary(field, header.feature_names) for field in roles.one_hot}, roles)
+        names, regressor = layout.names(STORED_NULL), StoredEnsemble(layout, header.base_score, trees, groups)
+    else:
+        indicators = numbers.where(F.col("feature").isin(*roles.one_hot)).withColumn("fit", F.lit(0))
+        names = list(roles.fields)
+        regressor = LinearModel(roles, header.base_score, header.coefficients, indicators, sizes)
+    if names != header.feature_names:
         raise ValueError(f"bundle '{header.bundle}' has features that this library does not build")
-    if header.coefficients is not None:
-        return LinearModel(layout, header.base_score, header.coefficients)
+    if isinstance(regressor, StoredEnsemble) and len(groups) <= 1:
+        regressor = regressor.whole()
 
-    def to_tree(nodes: pa.StructArray) -> Tree:
-        named, *numbers = (nodes.field(name) for name in _NODE_FIELDS)
-        feature = pc.index_in(named, pa.array(header.feature_names))
-        feature = pc.if_else(pc.equal(nodes.field("left_child"), LEAF), 0, feature)
-        if feature.null_count:
-            raise ValueError(f"bundle '{header.bundle}' has a tree that tests an unlisted feature")
-        return Tree(*(np.array(part) for part in (feature, *numbers)))
-
-    fitted = [to_tree(nodes.values) for nodes in trees["nodes"]]
-    return TreeEnsemble(layout, header.base_score, fitted, trees["weight"].to_pylist(), trees["tree_no"].to_pylist())
+    means = numbers.where(F.col("feature").isin(*roles.target_encoded))
+    encodings = Encodings(means, header.unseen_encoding, sizes, roles.target_encoded)
+    return Bundle(header.kind, encodings, regressor, header.bundle, json.loads(header.metadata))
 
 
 def _vocabulary(field: str, names: list[str]) -> tuple[str | None, ...]:
-    own = [name for name in names if name.startswith(f"{field}_") or name == field + _NULL_SUFFIX]
-    return tuple(name.removeprefix(f"{field}_") if name != field + _NULL_SUFFIX else None for name in own)
-
-
-def _tree_rows(spark: SparkSession, name: str, ensemble: TreeEnsemble) -> DataFrame:
-    if not ensemble.trees:
-        return small_table(spark, [], SCHEMAS["bundle_trees"])
-    feature, *numbers = (np.concatenate(part) for part in zip(*ensemble.trees))
-    named = pa.array(ensemble.layout.names(_NULL_SUFFIX)).take(feature)
-    starts = np.cumsum([0, *(len(tree.left) for tree in ensemble.trees)], dtype=np.int32)
-    table = pa.table(
-        {
-            "bundle": [name] * len(ensemble.trees),
-            "tree_no": np.arange(len(ensemble.trees)),
-            "weight": ensemble.weights,
-            "nodes": pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays([named, *numbers], _NODE_FIELDS)),
-        }
-    )
-    return spark.createDataFrame(table)
+    own = [name for name in names if name.startswith(f"{field}_") or name == field + STORED_NULL]
+    return tuple(name.removeprefix(f"{field}_") if name != field + STORED_NULL else None for name in own)

@@ -35,7 +35,8 @@ SCHEMAS = {
     ),
     "model_bundles": (
         "bundle string, kind string, base_score double, unseen_encoding double, feature_names array<string>, "
-        "metadata string, coefficients array<double>"
+        "metadata string, coefficients array<double>, "
+        "roles struct<target_encoded array<string>, one_hot array<string>, numeric array<string>>"
     ),
     "bundle_encodings": "bundle string, feature string, category string, encoding double",
     "bundle_trees": f"bundle string, tree_no bigint, weight double, nodes array<struct<{_NODE}>>",

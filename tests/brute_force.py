@@ -44,20 +44,21 @@ def encoder(rows: list[dict]) -> Callable[[dict], list[float]]:
 class RidgeProblem:
     """The full, dense training matrix of some rows, with vocabularies of their own."""
 
-    def __init__(self, rows: list[dict], inner_fold: Callable[[dict], int]):
+    def __init__(self, rows: list[dict], inner_fold: Callable[[dict], int], one_hot=FIELDS[2:4], numeric=FIELDS[4:]):
+        self.numeric = numeric
         self.indicators = [
             (field, value)
-            for field in ("fuel", "province")
+            for field in one_hot
             for value in sorted({row[field] for row in rows}, key=lambda text: (text is None, text or ""))
         ]
-        self.fields = ["mark", "model", *(field for field, _ in self.indicators), *FIELDS[4:]]
+        self.fields = ["mark", "model", *(field for field, _ in self.indicators), *numeric]
         self.encode = encoder(rows)
         without = [encoder([row for row in rows if inner_fold(row) != fold]) for fold in range(5)]
         self.matrix = np.array([self._line(row, without[inner_fold(row)]) for row in rows])
         self.targets = np.array([row["y"] for row in rows])
 
     def _line(self, car: dict, encode: Callable) -> list[float]:
-        return [*encode(car), *(car[field] == value for field, value in self.indicators), *map(car.get, FIELDS[4:])]
+        return [*encode(car), *(car[field] == value for field, value in self.indicators), *map(car.get, self.numeric)]
 
     def solve(self, penalty: float = 1.0, left_out: str | None = None) -> np.ndarray:
         """The intercept and the coefficients, by least squares on rows padded with the penalty."""
@@ -67,8 +68,9 @@ class RidgeProblem:
         orthogonal, triangular = np.linalg.qr(padded)
         return np.linalg.solve(triangular, orthogonal.T @ np.append(self.targets, np.zeros(width)))
 
-    def prices(self, cars: list[dict], **settings) -> np.ndarray:
-        return np.expm1(np.array([[1, *self._line(car, self.encode)] for car in cars]) @ self.solve(**settings))
+    def prices(self, cars: list[dict], solution: np.ndarray | None = None, **settings) -> np.ndarray:
+        solution = self.solve(**settings) if solution is None else solution
+        return np.expm1(np.array([[1, *self._line(car, self.encode)] for car in cars]) @ solution)
 
 
 class SavedModel:

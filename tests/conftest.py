@@ -3,11 +3,18 @@ from pathlib import Path
 
 import pytest
 
+from forecourt.models.boosting import Boosting
+from forecourt.models.forest import Forest
 from forecourt.operators import lookup
+from forecourt.plans import ensembles
 from forecourt.runtime import build_session
 from tests import made_up
 
 
+def pytest_addoption(parser):
+    parser.addoption("--full-size", action="store_true", help="run the tree analyses with all their trees")
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -51,6 +58,18 @@ def any_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def standard_sizes(request):
+    """The analyses grow an eighth of their trees unless ``--full-size`` is given, which takes most of an hour."""
+    with pytest.MonkeyPatch.context() as patch:
+        if not request.config.getoption("--full-size", False):
+            for settings in (Forest, Boosting):
+                size, *others = settings.__init__.__defaults__
+                patch.setattr(settings.__init__, "__defaults__", (size // 8, *others))
+            patch.setattr(ensembles, "CANDIDATES", [own.sized(own.size // 8) for own in ensembles.CANDIDATES])
+        yield
+
+
 @pytest.fixture
 def tiny_broadcasts(monkeypatch):
     """No lookup table fits a broadcast."""

@@ -1,7 +1,7 @@
 """The forest and the boosted model: their structure, their repeatability and their held-out accuracy."""
 
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,15 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.functions.folds import in_validation, inner_fold
-from forecourt.models import blocks, boosting, growth
+from forecourt.models import matrices
 from forecourt.models.boosting import Boosting, fit_with_early_stopping
 from forecourt.models.forest import Forest
-from forecourt.models.histograms import Bins, added, best_level, frontier_nodes, histogram
 from forecourt.models.ridge import Ridge
 from forecourt.models.training import cross_validate, leaderboard, shuffled_splits, standard_models, train
 from forecourt.operators.cleaning import training_rows
 from forecourt.operators.design import build_design, model_inputs
-from forecourt.operators.one_hot import Layout
 from forecourt.plans import ensembles, inputs
 from tests import brute_force, made_up
 
@@ -52,50 +50,45 @@ def test_senseless_settings_are_refused(make):
         make()
 
 
-def test_every_split_is_the_best_one_for_the_rows_that_reach_it():
-    chance = np.random.default_rng(1)
-    layout = Layout({"fuel": ("a", "b", None), "province": tuple("vwxyz")})
-    block = chance.integers(0, [[9], [30], [3], [5], [20], [50], [1]], (7, 400)).astype(np.float32)
-    target = np.sin(block[1]) + (block[3] == 2) - block[4] / 9 + chance.normal(size=400)
-    weight, matrix = chance.poisson(1, 400).astype(float), layout.expand(block)
-    counted = dict(zip(brute_force.FIELDS, (np.unique(values, return_counts=True) for values in block)))
-    bins = Bins.of(layout, {field: blocks.bin_edges(*own, max_bins=255) for field, own in counted.items()})
-    described, binned, levels = blocks.Blocks(None, layout, {0: bins}, {0: 0.0}, {0: 400}), bins.apply(block), []
-    for _ in range(4):
-        terms = frontier_nodes(bins, levels, binned), binned, weight, np.rint(target / described.unit)
-        halves = (histogram(bins, *(term[..., half::2] for term in terms)) for half in (0, 1))
-        level, leaves = best_level(bins, added(*halves), min_leaf_rows=10)
-        levels.append(level)
-    tree = growth.finished_tree(described, 0, levels, leaves)
-
-    def error(rows: np.ndarray, goes_left: np.ndarray) -> float:
-        sides = [rows & goes_left, rows & ~goes_left]
-        if min(weight[side].sum() for side in sides) < 10:
-            return np.inf
-        means = [np.average(target[side], weights=weight[side]) for side in sides]
-        return sum(weight[side] @ (target[side] - mean) ** 2 for side, mean in zip(sides, means))
-
-    reaching = {0: weight > 0}
-    for node in np.concatenate(list(tree.levels())):
-        rows, goes_left = reaching.pop(node), matrix[tree.feature[node]] <= tree.threshold[node]
-        best = min(error(rows, column <= cut) for column in matrix for cut in np.unique(column))
-        assert error(rows, goes_left) == pytest.approx(best)
-        reaching |= {tree.left[node]: rows & goes_left, tree.right[node]: rows & ~goes_left}
-    assert len(reaching) > 8
-    assert all(tree.row_count[leaf] == weight[rows].sum() for leaf, rows in reaching.items())
-    assert all((tree.leaves(matrix)[rows] == leaf).all() for leaf, rows in reaching.items())
+def dense(design, rows) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of a design as a (columns, cars) matrix, and their log prices."""
+    encoded = design.layout.with_positions(rows).select(model_inputs(), "log_price").collect()
+    return design.layout.expand(np.array([row[0] for row in encoded]).T), np.array([row[1] for row in encoded])
+
+
+def test_every_split_is_the_best_one_for_the_current_residuals_of_its_rows(spark, odd_dir):
+    # Fewer rows than bins, so that every cut between two values is on offer.
+    rows = inputs.training_adverts(spark, odd_dir).orderBy("advert_id").limit(250)
+    design = build_design(rows, [inner_fold("advert_id")])
+    model = train(rows, Boosting(rounds=12, rate=0.5, max_depth=4, min_leaf_rows=10), inner_fold("advert_id")).ensemble
+    matrix, target = dense(design, design.training())
+    matrix, residual = matrix.astype(np.float32).astype(float), target - model.base_score
+
+    def error(reached: np.ndarray, goes_left: np.ndarray) -> float:
+        sides = [residual[reached & goes_left], residual[reached & ~goes_left]]
+        return sum(len(side) * side.var() for side in sides) if min(map(len, sides)) >= 10 else np.inf
+
+    for tree, weight in zip(model.trees, model.weights):
+        reaching = {0: np.ones(len(target), bool)}
+        for node in np.concatenate(list(tree.levels())):
+            reached, goes_left = reaching.pop(node), matrix[tree.feature[node]] <= tree.threshold[node]
+            best = min(error(reached, column <= cut) for column in matrix for cut in np.unique(column))
+            assert error(reached, goes_left) == pytest.approx(best)
+            reaching |= {tree.left[node]: reached & goes_left, tree.right[node]: reached & ~goes_left}
+        assert len(reaching) > 4
+        assert all(tree.row_count[leaf] == reached.sum() for leaf, reached in reaching.items())
+        assert all((tree.leaves(matrix)[reached] == leaf).all() for leaf, reached in reaching.items())
+        residual -= weight * tree.predict(matrix)
 
 
 def test_boosted_leaves_cover_all_rows_and_follow_their_residuals(spark, data_dir):
     design = build_design(inputs.training_adverts(spark, data_dir), [validation_split()])
-    training = blocks.training_blocks(design, [0], Boosting.max_bins)
-    validation = blocks.held_out_blocks(design, training)
-    model, curve = fit_with_early_stopping(training, validation, Boosting(rounds=60, rate=0.2), patience=25)
+    model, curve = fit_with_early_stopping(design, Boosting(rounds=60, rate=0.2), patience=25)
+    assert model.weights[:3] == [1, 0.2, 0.2]
     for side, rows in enumerate([design.training(), design.held_out()]):
-        encoded = rows.select(model_inputs(), "log_price").collect()
-        matrix = design.layout.expand(np.array([row[0] for row in encoded]).T)
-        residual = np.array([row.log_price for row in encoded]) - model.base_score
-        for number, tree in enumerate(model.trees):
+        matrix, target = dense(design, rows)
+        residual = target - model.base_score
+        for number, (tree, weight) in enumerate(zip(model.trees, model.weights)):
             assert curve[number][side] == pytest.approx(np.sqrt(np.mean(residual**2)))
             if side == 0:
                 leaves, is_leaf = tree.leaves(matrix), tree.left < 0
@@ -103,7 +96,23 @@ def test_boosted_leaves_cover_all_rows_and_follow_their_residuals(spark, data_di
                 assert list(tree.row_count[is_leaf]) == list(counts)
                 assert counts.min() >= 20
                 assert tree.value[is_leaf] == pytest.approx(sums / counts, abs=1e-6)
-            residual -= 0.2 * tree.predict(matrix)
+            residual -= weight * tree.predict(matrix)
+
+
+def test_each_fold_is_stored_once_for_all_models_and_no_task_holds_a_whole_one(spark, odd_dir, monkeypatch):
+    stored, store = [], matrices.checkpointed
+    monkeypatch.setattr(matrices, "checkpointed", lambda rows: stored.append(own := store(rows)) or own)
+    rows = inputs.training_adverts(spark, odd_dir)
+    models = {"forest": Forest(trees=2, max_depth=1), "boosted": Boosting(rounds=1), "other": Boosting(1, max_depth=1)}
+    cross_validate(rows, models, shuffled_splits("advert_id", folds=3))
+    sizes = [matrix.rdd.glom().map(len).collect() for matrix in stored]
+    assert len(sizes) == 3 and sum(map(sum, sizes)) == 2 * rows.count()
+    assert all(max(own) < 0.6 * sum(own) for own in sizes)
+
+
+@pytest.mark.parametrize("n_rows", [2, 30_000, 300_000, 10**9, 10**12])
+def test_partitions_stay_bounded_at_any_size(n_rows):
+    assert n_rows / matrices.partitions_for(n_rows) <= min(n_rows / 2, 2**20)
 
 
 def fingerprint(rows, settings) -> list[bytes]:
@@ -127,25 +136,20 @@ def test_a_smaller_model_cut_from_a_larger_equals_its_own_fit(spark, odd_dir):
     assert errors(SMALL).items() < errors(SMALL | larger).items()
 
 
-def test_boosting_over_many_blocks_that_lose_their_cache_grows_the_same_trees(spark, odd_dir, monkeypatch):
-    def forgetful(*call):
-        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
-            cached.unpersist()
-        return growth.next_levels(*call)
-
-    rows, settings = inputs.training_adverts(spark, odd_dir), Boosting(rounds=5, rate=0.5, max_depth=3)
-    in_one_block = fingerprint(rows, settings)
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", 200)
-    monkeypatch.setattr(growth, "FAN_IN", 2)
-    changes = {"ROWS_PER_LANE": 200, "STINT_PASSES": 2, "CHECKPOINT_STINTS": 2, "next_levels": forgetful}
-    for name, value in changes.items():
-        monkeypatch.setattr(boosting, name, value)
-    assert fingerprint(rows, settings) == in_one_block
+@pytest.mark.parametrize("kind", SMALL)
+def test_a_fit_that_keeps_losing_its_cached_rows_grows_the_same_trees(spark, odd_dir, kind):
+    rows, settings = inputs.training_adverts(spark, odd_dir), SMALL[kind].sized(12)
+    undisturbed = fingerprint(rows, settings)
+    with ThreadPoolExecutor(1) as pool:
+        disturbed = pool.submit(fingerprint, rows, settings)
+        while not wait([disturbed], timeout=0.3).done:
+            for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+                cached.unpersist()
+    assert disturbed.result() == undisturbed
 
 
 @pytest.mark.parametrize("settings", [Forest(trees=4, max_depth=6), Boosting(rounds=20, rate=0.5)], ids=SMALL)
-def test_a_rare_province_gets_its_own_price_however_many_blocks_share_it(spark, monkeypatch, settings):
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", 65_000)
+def test_a_rare_province_gets_its_own_price_however_many_partitions_share_it(spark, settings):
     cars = spark.range(260_000).selectExpr(
         *("id advert_id", "'arvo' mark", "'one' model", "'LPG' fuel", "if(id % 3251 = 0, 'Isle', 'North') province"),
         *("id % 8 age", "id mileage", "999 vol_engine", "if(province = 'Isle', 3, 1) * 5e4 * pow(0.9, age) price"),
@@ -187,8 +191,8 @@ def validation_errors(spark, data_dir: str):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    """The rows of the selected analyses, with models of full size. They run side by side."""
+def results(request, spark, data_dir, standard_sizes):
+    """The rows of the selected analyses. They run side by side."""
     selected = {test.callspec.params["analysis"] for test in request.session.items if "results" in test.fixturenames}
     with ThreadPoolExecutor(4) as pool:
         return {analysis: pool.submit(lambda own: own(spark, data_dir).collect(), analysis) for analysis in selected}
@@ -203,7 +207,7 @@ def test_with_enough_rows_both_tree_models_beat_ridge(results, analysis):
 def test_the_listed_leaves_add_a_twentieth_of_their_rows_mean_residual(results, data_dir, analysis):
     problem = brute_force.RidgeProblem(brute_force.stock(data_dir), lambda row: row["advert_id"] % 5)
     nodes, residual = {row[:2]: row for row in results[analysis].result()}, problem.targets.copy()
-    for tree in range(600):
+    for tree in range(Boosting().rounds):
         waiting = [(nodes.pop((tree, 0)), np.arange(len(residual)))]
         for node, rows in waiting:
             assert node.row_count == len(rows) >= 20
@@ -238,7 +242,7 @@ def learnable_dir(tmp_path) -> str:
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "learnable_dir"])
-def test_boosting_stops_twenty_rounds_after_its_best(spark, request, folder):
+def test_boosting_stops_twenty_rounds_after_its_best(spark, request, standard_sizes, folder):
     rows = sorted(ensembles.boosting_early_stopping(spark, request.getfixturevalue(folder)).collect())
     [best] = [row for row in rows if row.is_best]
     assert best == min(rows, key=lambda row: row.valid_rmse)
