@@ -63,11 +63,11 @@ _ARGUMENTS = {name: f"Parquet file or folder of {table}" for name, table in _TAB
     "seed": "seed of the folds and the bootstrap samples (default: %(default)s)",
     "compact_every": "write the whole table again once in so many merges (default: %(default)s)",
     "metadata": "JSON object to save with the model",
-    "max_indicators": "refuse to learn more fuels and provinces than this (default: %(default)s)",
+    "multiline": "quoted fields may hold line breaks, and every file starts with its header",
     "analysis": f"one of: {', '.join(catalogue.ANALYSES)}",
     "data_dir": "folder that holds the tables",
 }
-_TYPES = {"folds": int, "seed": int, "compact_every": int, "max_indicators": int, "metadata": json.loads}
+_TYPES = {"folds": int, "seed": int, "compact_every": int, "metadata": json.loads}
 _OPTIONAL_COLUMNS = ("generation_name", "city", "service_up")
 
 
@@ -88,11 +88,12 @@ def parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         parameters = inspect.signature(job).parameters
         for argument in filter(_ARGUMENTS.__contains__, parameters):
-            default = parameters[argument].default
+            default, flag = parameters[argument].default, f"--{argument.replace('_', '-')}"
             if default is inspect.Parameter.empty:
                 command.add_argument(argument, help=_ARGUMENTS[argument])
+            elif default is False:
+                command.add_argument(flag, action="store_true", help=_ARGUMENTS[argument])
             else:
-                flag = f"--{argument.replace('_', '-')}"
                 command.add_argument(flag, default=default, type=_TYPES.get(argument), help=_ARGUMENTS[argument])
         if "feed" in parameters:
             command.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")

@@ -1,7 +1,7 @@
 """Folders on the cluster's file system, and publishing into them without ever breaking a reader."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -16,6 +16,24 @@ def file_system(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def file_opener(spark: SparkSession) -> Callable:
+    """A function from a file's URI to a JVM stream of its content, decompressed as Spark's readers would."""
+    settings, hadoop, to_uri = spark._jsc.hadoopConfiguration(), spark._jvm.org.apache.hadoop, spark._jvm.java.net.URI
+    to_path, codecs = hadoop.fs.Path, hadoop.io.compress.CompressionCodecFactory(settings)
+
+    def open_file(address: str):
+        location = to_path(to_uri(address))
+        stream, codec = location.getFileSystem(settings).open(location), codecs.getCodec(location)
+        return stream if codec is None else codec.createInputStream(stream)
+
+    return open_file
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = file_system(spark, path)
+    system.mkdirs(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = file_system(spark, path)
     return system.exists(location)

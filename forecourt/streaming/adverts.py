@@ -12,22 +12,37 @@ from forecourt.operators.cleaning import clean, is_plausible, with_age, with_log
 from forecourt.operators.target_encoding import category_moments, encodings_from
 from forecourt.operators.versions import VERSION, latest
 from forecourt.sources.bundles import load_bundle
-from forecourt.sources.exports import read_lines, stopping_at_foreign_headers
-from forecourt.sources.folders import new_version
+from forecourt.sources.exports import hidden_exports, parse_records, refuse_foreign_headers, refuse_hidden_exports
+from forecourt.sources.folders import make_folder, new_version
+from forecourt.sources.lines import export_name, number_lines, read_lines
 from forecourt.sources.tables import read_current, table_path, write_table
 from forecourt.streaming.feed import Feed, first_deliveries
 from forecourt.streaming.live_table import LiveTable, is_replay
 
+# Each batch of exports numbers its adverts within a range of this many ids.
+IDS_PER_BATCH = 2**38
+
 
 def follow_exports(feed: Feed, output: str) -> StreamingQuery:
     """Append each landing CSV export once. Read the result as that of the batch job, from ``jobs.ingest``.
 
-    A file with another header stops the stream by name before any of it is stored. Correct or empty
-    that file and start again.
+    A file with another header than the standard one, or one that Spark would skip for its name, stops the
+    stream by name before any of its batch is stored. Correct, empty or rename that file and start again.
     """
-    records = ingest.sort_out(read_lines(feed.reader(), feed.folder)).withColumn("advert_id", ingest.car_hash())
-    writer = stopping_at_foreign_headers(records).writeStream.format("parquet").partitionBy("outcome")
-    return feed.start(writer.option("path", table_path(output, ingest.TABLE)), output)
+    path = table_path(output, ingest.TABLE)
+
+    def store(landed: DataFrame, batch: int) -> None:
+        refuse_hidden_exports(hidden_exports(feed.spark, feed.folder))
+        lines = number_lines(landed).withColumn("file_name", export_name(F.col("address")))
+        refuse_foreign_headers(lines)
+        records = parse_records(lines, "line_no").withColumn("advert_id", batch * IDS_PER_BATCH + F.col("line_no"))
+        # A batch that is run again replaces its own partitions and no others.
+        writer = ingest.sort_out(records).withColumn("batch", F.lit(batch)).write.partitionBy("outcome", "batch")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+
+    refuse_hidden_exports(hidden_exports(feed.spark, feed.folder))
+    make_folder(feed.spark, path)
+    return feed.start(read_lines(feed.reader(), feed.folder).writeStream.foreachBatch(store), output)
 
 
 def follow_valuations(feed: Feed, model_folder: str, output: str, bundle: str | None = None) -> StreamingQuery:
