@@ -1,6 +1,7 @@
 """Checking what people ask, and answering it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.domain import CAR_FIELDS, FEATURES, SERVED
 from forecourt.functions.heuristic import offline_estimate
@@ -8,8 +9,10 @@ from forecourt.jobs import serve
 from forecourt.jobs.report import publish_report
 from forecourt.operators import forms
 from forecourt.operators.answers import answer_submissions
+from forecourt.operators.comparables import with_comparables
 from forecourt.plans import inputs
-from forecourt.runtime import scratch_folder
+from forecourt.runtime import checkpointed, scratch_folder
+from forecourt.sources.bundles import load_bundle
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +31,23 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve.answer_all_requests(inputs.requests(spark, data_dir), data_dir, output, SERVED)
 
 
+def valuation_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beside each valid request's valuation, the five adverts of its make, model, fuel and year nearest in mileage.
+
+    A request without such adverts still gets one row.
+    """
+    valued = load_bundle(spark, data_dir, SERVED).value(inputs.valid_requests(spark, data_dir, busy=True))
+    cars = checkpointed(valued.select("request_id", *FEATURES, "valuation"))
+    listed = with_comparables(cars, inputs.clean_adverts(spark, data_dir))
+    return listed.select("*", F.posexplode_outer("comparables").alias("before", "advert")).select(
+        "request_id",
+        (F.zeroifnull("before") + 1).alias("place"),
+        "valuation",
+        "n_matches",
+        *(f"advert.{name}" for name in ("advert_id", "price", "mileage_gap")),
+    )
+
+
 def normalize_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each form submission with its text trimmed and its numbers parsed; a blank number is null."""
     return forms.normalize(inputs.submissions(spark, data_dir)).select("submission_id", *CAR_FIELDS)
