@@ -6,19 +6,25 @@ so every figure can be reproduced exactly.
 
 from collections.abc import Mapping
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.domain import FEATURES, FOLDS, SEED
+from forecourt.domain import BASE_YEAR, FEATURES, FOLDS, NUMERIC, SEED, Roles
 from forecourt.functions.folds import fold_from_id, inner_fold
 from forecourt.functions.literals import small_table
 from forecourt.functions.metrics import error_metrics
+from forecourt.jobs.chain import load_chain, publish_chain
+from forecourt.jobs.train import compare_and_publish, folds_by_id
 from forecourt.models.backtest import backtest
 from forecourt.models.bundle import Bundle
 from forecourt.models.ridge import Ridge
+from forecourt.models.stage import PriceEstimator
 from forecourt.models.training import cross_validate, train
+from forecourt.operators.cleaning import is_plausible, training_rows
 from forecourt.operators.design import cross_validation
-from forecourt.operators.ranking import with_place
+from forecourt.operators.ranking import with_place, with_position
 from forecourt.plans import inputs
 from forecourt.runtime import scratch_folder
 from forecourt.sources.bundles import load_bundle, save_bundle
@@ -30,9 +36,17 @@ ENCODER_SEEDS = range(SEED, SEED + 5)
 def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intercept, as number -1, and the coefficients of the linear model of all clean adverts."""
     model = _fit(spark, data_dir).regressor
-    terms = zip(["intercept", *model.layout.names()], [model.base_score, *model.coefficients])
-    rows = [{"feature_no": no, "feature": name, "coefficient": value} for no, (name, value) in enumerate(terms, -1)]
-    return small_table(spark, rows, "feature_no int, feature string, coefficient double")
+    fields = ["intercept", *model.roles.fields]
+    weights = zip(fields, [model.base_score, *model.weights])
+    dense = [{"feature": field, "encoding": weight} for field, weight in weights if field not in model.roles.one_hot]
+    terms = small_table(spark, dense, "feature string, category string, encoding double").union(model.indicators)
+    in_order = with_position(terms, F.array_position(F.lit(fields), F.col("feature")), F.asc_nulls_last("category"))
+    suffix = F.when(F.col("feature").isin(*model.roles.one_hot), F.coalesce("category", F.lit("nan")))
+    return in_order.select(
+        (F.col("position") - 1).cast("int").alias("feature_no"),
+        F.concat_ws("_", "feature", suffix).alias("feature"),
+        F.col("encoding").alias("coefficient"),
+    )
 
 
 def train_ridge_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +63,45 @@ def ridge_oof_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.select("advert_id", F.col("split").alias("fold"), "price", "predicted_price")
 
 
+def train_open_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear model with an indicator for every city, however many and rare, in place of the provinces.
+
+    Each clean advert gets its cross-validated price, and its price from the model of all adverts once that is
+    saved and loaded again. ``n_places`` counts the cities of the saved model.
+    """
+    model_folder, roles = scratch_folder(spark, "city-model"), Roles(one_hot=("fuel", "city"))
+    rows = training_rows(inputs.clean_adverts(spark, data_dir), "advert_id", "city")
+    prices, fitted = compare_and_publish(rows, model_folder, {Ridge.kind: Ridge()}, Ridge.kind, folds_by_id(), roles)
+    valued, n_places = rows.withColumn("valuation", F.lit(None).cast("double")), 0
+    if fitted is not None:
+        saved = load_bundle(spark, model_folder)
+        valued, n_places = saved.value(rows), saved.regressor.indicators.where("feature = 'city'").count()
+    return prices.join(valued.select("advert_id", "valuation").hint("merge"), "advert_id").select(
+        "advert_id",
+        F.col("split").alias("fold"),
+        F.col("predicted_price").alias("held_out_price"),
+        F.col("valuation").alias("fitted_price"),
+        F.lit(n_places).cast("long").alias("n_places"),
+    )
+
+
+def train_model_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each update's price from a saved and reloaded ``pyspark.ml`` pipeline, null if its numbers are implausible.
+
+    A feature stage adds the square of the age and the logarithm of the mileage, so that the linear model
+    behind it can follow depreciation that is not a straight line.
+    """
+    features = SQLTransformer(
+        statement=f"SELECT *, try_subtract({BASE_YEAR}, year) AS age, pow(age, 2) AS age_squared, "
+        "log1p(mileage) AS log_mileage FROM __THIS__"
+    )
+    valuation = PriceEstimator(regressor=Ridge.kind, numericCols=[*NUMERIC, "age_squared", "log_mileage"])
+    model_folder, stock = scratch_folder(spark, "chain"), inputs.adverts(spark, data_dir).where(is_plausible())
+    publish_chain(Pipeline(stages=[features, valuation]), stock, model_folder)
+    priced = load_chain(spark, model_folder).transform(inputs.distinct_updates(spark, data_dir))
+    return priced.select("update_id", "advert_id", "city", "predicted_price")
+
+
 def ridge_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated errors for penalties from 0.01 to 10000; of equally good ones the larger is best."""
     prices = _held_out(spark, data_dir, {exponent: Ridge(10.0**exponent) for exponent in PENALTY_EXPONENTS})
