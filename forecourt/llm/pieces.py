@@ -1,5 +1,6 @@
 """Documents as token ids of a ``tokenizers`` file, cut into pieces that fit a training sequence."""
 
+import os
 import re
 from collections.abc import Iterator
 from itertools import batched, chain
@@ -20,7 +21,10 @@ ID_TYPE = np.dtype("<u4")
 # A task remembers the ids of words until they take about this much memory.
 REMEMBERED_BYTES = 32 * 2**20
 
-_WORDS_PER_CALL = 2_000
+# New words are encoded so many to a text, each followed by a mark that shows where its ids end.
+_WORDS_PER_TEXT = 100
+_MARK = " \x01 "
+
 _PROBE = "It's THE\tend,\r\n of v2.0...\x0b\x0c(Ünï)  é X"
 _FOLDED = re.sub(rb"[\t-\r]", b" ", bytes(range(256)).lower())
 _PIECES = "doc_id long, piece int, start long, length long, id_bytes binary"
@@ -37,6 +41,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | Path, max_tokens: int, e
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = TextEncoder(definition)
         for batch in batches:
             yield _cut(batch["doc_id"], *encoder.encode(batch["text"]), max_tokens, end_id)
@@ -66,7 +71,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets that divide them."""
         texts = texts.fill_null("")
-        data, offsets = raw_bytes(self._word_by_word(texts) if self.by_word else self._ids_of_each(texts, 1))
+        data, offsets = raw_bytes(self._word_by_word(texts) if self.by_word else self._ids_of_each(texts))
         return np.frombuffer(data, ID_TYPE), offsets // ID_TYPE.itemsize
 
     def _word_by_word(self, texts: pa.Array) -> pa.BinaryArray:
@@ -77,7 +82,7 @@ class TextEncoder:
         # An added token is matched before a text is split into words.
         for token in self.added:
             if (spelled := pc.match_substring_regex(texts, re.escape(token.content))).true_count:
-                ids = pc.replace_with_mask(ids, spelled, self._ids_of_each(texts.filter(spelled), 1))
+                ids = pc.replace_with_mask(ids, spelled, self._ids_of_each(texts.filter(spelled)))
         return ids
 
     def _pre_tokens(self, text: str) -> list[str]:
@@ -89,17 +94,26 @@ class TextEncoder:
         if self.words.nbytes + self.word_ids.nbytes > REMEMBERED_BYTES:
             self.words = self.word_ids = pa.array([], pa.binary())
         n_known, merged = len(self.words), pa.concat_arrays([self.words, words]).dictionary_encode()
-        new_ids = self._ids_of_each(merged.dictionary[n_known:].cast(pa.string()), _WORDS_PER_CALL)
+        new_ids = self._ids_of_words(merged.dictionary[n_known:].cast(pa.string()))
         self.words, self.word_ids = merged.dictionary, pa.concat_arrays([self.word_ids, new_ids])
         return self.word_ids.take(merged.indices[n_known:])
 
-    def _ids_of_each(self, texts: pa.Array, per_call: int) -> pa.BinaryArray:
-        sizes, ids = [], [np.empty(0, ID_TYPE)]
-        for some in batched(texts.to_numpy(zero_copy_only=False), per_call):
-            encodings = [own.ids for own in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            sizes += map(len, encodings)
-            ids.append(np.fromiter(chain.from_iterable(encodings), ID_TYPE))
-        return binary_array(np.array(sizes, np.int64), np.concatenate(ids))
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+    def _ids_of_each(self, texts: pa.Array) -> pa.BinaryArray:
+        return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
+
+    def _ids_of_words(self, words: pa.Array) -> pa.BinaryArray:
+        mark, parts = self._ids(_MARK), [pa.array([], pa.binary())]
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_TEXT):
+            ids = self._ids(_MARK.join(some) + _MARK)
+            ends = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
+            if len(ends) == len(some):
+                parts.append(binary_array(np.diff(ends, prepend=-1) - 1, ids[ids != mark[0]]))
+            else:
+                parts.append(self._ids_of_each(pa.array(some)))
+        return pa.concat_arrays(parts)
 
 
 def _words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:

@@ -60,7 +60,8 @@ def test_the_query_equals_replaying_all_orders(spark, corpus_dir):
 def test_borders_ties_and_odd_rows(spark, tmp_path):
     distinct = [f"w{number}" for number in range(100)]
     on_borders = [distinct, distinct[:99], distinct[:80] + distinct[:20], distinct[:79] + distinct[:21]]
-    texts = [*map("\x0b".join, on_borders), "A" + "🙂" * 9, "A" + "É" * 8, "a|b", " ".join(prose(1, 50_000)), *ODD_TEXTS]
+    texts = [*map("\x0b".join, on_borders), "A" + "🙂" * 9, "A" + "É" * 8, "a|b", " ".join(prose(1, 50_000))]
+    texts += ODD_TEXTS
     docs = [(number, text, ["en", None, ""][number % 3]) for number, text in enumerate(texts * 2)]
     docs += [docs[0], docs[len(texts)], (None, texts[0], "en"), (None, texts[0], "en"), (-5, texts[1], "only")]
     labels = [(0, 1, 0), (1, 1, 0), (1, 0, 1), (3, None, 1), (None, 1, 1), (999, 1, 1), (len(texts), 1, None)] * 2
