@@ -12,10 +12,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.hashing import GOLDEN
+from forecourt.functions.literals import constant
 from forecourt.llm.arrays import list_array, offsets_of
 from forecourt.llm.batches import map_batches, texts_of
 from forecourt.llm.crf import NO_FEATURE, SLOT_BITS, ChainCrf
@@ -30,9 +31,6 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 MIN_CUE_LIFT = 20
 MIN_CUE_DOCUMENTS = 2
 
-# The field is trained on all words of the sample, in stretches of this many.
-STRETCH_WORDS = 8
-
 _SCORED = "doc_id long, score double, toxic_words double, spans array<struct<start int, end int, probability double>>"
 _SPANS = "array<struct<start int, end int>>"
 
@@ -96,9 +94,9 @@ def fit_toxicity(
     """Learn from ``labels``: ``doc_id``, ``toxic`` as 0 or 1 and, if known, ``toxic_spans`` of start and end.
 
     The sample is bounded: for each of the two labels, whole documents drawn by hash, at most
-    ``sample_rows`` of them with ``sample_bytes`` of text in all. Near copies among them count once, and
-    the field learns from every word of the rest. Null labels and texts are left out, and of
-    contradicting labels the toxic one counts. Without any example every score is 0.5.
+    ``sample_rows`` of them with ``sample_bytes`` of text in all. A text that does not fit is passed over for
+    later ones. Near copies count once, and the field learns from the rest as whole sequences. Null labels and
+    texts are left out, and of contradicting labels the toxic one counts. Without any example every score is 0.5.
     """
     spans = F.col("toxic_spans") if dict(labels.dtypes).get("toxic_spans", "").startswith("array") else F.lit(None)
     judged = checkpointed(
@@ -108,15 +106,15 @@ def fit_toxicity(
         .agg(F.max("toxic").alias("toxic"), F.max("spans").alias("spans"))
     )
     harmless, toxic = (draw_sample(judged.where(F.col("toxic") == label), sample_rows, "doc_id") for label in (0, 1))
-    in_turn = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"))
-    sample = (
-        texts_of(docs)
-        .where(F.octet_length("text") <= sample_bytes)
-        .join(F.broadcast(harmless.union(toxic)), "doc_id")
-        .distinct()
-        .withColumn("bytes", F.sum(F.octet_length("text")).over(in_turn))
-        .where(F.col("bytes") <= sample_bytes)
-    )
+    fitting = texts_of(docs).where(F.octet_length("text") <= sample_bytes)
+    drawn = checkpointed(fitting.join(F.broadcast(harmless.union(toxic)), "doc_id").distinct())
+    sizes = drawn.groupBy(F.xxhash64("doc_id"), "doc_id", "toxic").agg(F.sum(F.octet_length("text")))
+    room, taken = [sample_bytes, sample_bytes], []
+    for _, doc_id, label, size in sorted(sizes.collect()):
+        if size <= room[label]:
+            room[label] -= size
+            taken.append(doc_id)
+    sample = drawn.where(F.array_contains(constant(taken, "array<bigint>"), F.col("doc_id")))
     return fit_on_sample(sample.toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]))
 
 
@@ -127,8 +125,7 @@ def fit_on_sample(sample: pa.Table) -> ToxicityModel:
     annotated = sample["spans"].is_valid().to_numpy()[tokens.text]
     tags = np.where(annotated, _in_spans(tokens, sample["spans"].combine_chunks()), _cued(tokens, toxic))
 
-    opens = tokens.opens | (np.arange(len(tags)) % STRETCH_WORDS == 0)
-    field = ChainCrf.fit(tokens.features, tags.astype(int), opens)
+    field = ChainCrf.fit(tokens.features, tags.astype(int), tokens.opens)
     expected = tokens.per_text(field.marginals(tokens.features, tokens.opens))
     return ToxicityModel(field, _calibrate(_evidence(expected, tokens.words.counts), toxic))
 

@@ -3,7 +3,7 @@ from itertools import batched, pairwise, product
 import numpy as np
 import pytest
 
-from forecourt.llm.crf import forward_backward
+from forecourt.llm.crf import ChainCrf, forward_backward
 from forecourt.llm.queries import document_toxicity
 from forecourt.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, prose, stored_rows, table
@@ -63,6 +63,16 @@ def test_every_word_of_a_large_toxic_vocabulary_gets_a_weight(spark):
     assert np.mean([row.toxic_words > unknown.toxic_words for row in found]) > 0.99
 
 
+def test_long_texts_push_no_short_ones_out_of_the_sample_and_each_is_one_chain(spark, monkeypatch):
+    chains, fit = [], ChainCrf.fit
+    monkeypatch.setattr(ChainCrf, "fit", lambda *call: chains.append(call[2].sum()) or fit(*call))
+    # Made-up texts: one of the 20 long ones fits beside all 98 short ones.
+    texts = [" ".join(prose(seed, 8 if seed < 98 else 2_000)) for seed in range(118)]
+    labels = table(spark, [(number, 1) for number in range(len(texts))], "doc_id long, toxic int")
+    fit_toxicity(table(spark, list(enumerate(texts))), labels, sample_bytes=22_000)
+    assert chains == [99]
+
+
 def test_without_labels_nothing_is_flagged(spark):
     model = fit_toxicity(table(spark, []), table(spark, [], "doc_id long, toxic int"))
     assert score_toxicity(table(spark, [(1, INSULT)]), model).first().score == 0.5
