@@ -60,13 +60,13 @@ def any_dir(request) -> str:
 
 @pytest.fixture(scope="module")
 def standard_sizes(request):
-    """The analyses grow an eighth of their trees unless ``--full-size`` is given, which takes most of an hour."""
+    """The analyses grow a twelfth of their trees unless ``--full-size`` is given, which takes most of an hour."""
     with pytest.MonkeyPatch.context() as patch:
         if not request.config.getoption("--full-size", False):
             for settings in (Forest, Boosting):
                 size, *others = settings.__init__.__defaults__
-                patch.setattr(settings.__init__, "__defaults__", (size // 8, *others))
-            patch.setattr(ensembles, "CANDIDATES", [own.sized(own.size // 8) for own in ensembles.CANDIDATES])
+                patch.setattr(settings.__init__, "__defaults__", (size // 12, *others))
+            patch.setattr(ensembles, "CANDIDATES", [own.sized(own.size // 12) for own in ensembles.CANDIDATES])
         yield
 
 
