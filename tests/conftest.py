@@ -20,8 +20,7 @@ def spark():
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
-        # On so few rows the JVM's optimising compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # Small data would otherwise be merged into one partition, and hide mistakes across partitions.
