@@ -246,11 +246,18 @@ def test_boosting_stops_twenty_rounds_after_its_best(spark, request, standard_si
     rows = sorted(ensembles.boosting_early_stopping(spark, request.getfixturevalue(folder)).collect())
     [best] = [row for row in rows if row.is_best]
     assert best == min(rows, key=lambda row: row.valid_rmse)
-    assert [row.round_no for row in rows] == list(range(min(best.round_no + 20, 600) + 1))
+    assert [row.round_no for row in rows] == list(range(min(best.round_no + 20, Boosting().rounds) + 1))
     assert all(later.train_rmse <= earlier.train_rmse for earlier, later in zip(rows, rows[1:]))
     assert best.valid_rmse < rows[0].valid_rmse / 2
 
 
+def test_boosting_that_overfits_stops_long_before_its_last_round(spark, learnable_dir):
+    design = build_design(inputs.training_adverts(spark, learnable_dir), [validation_split()])
+    model, curve = fit_with_early_stopping(design, Boosting(rounds=36, rate=1, min_leaf_rows=3), patience=3)
+    errors = [validation for _, validation in curve]
+    assert errors.index(min(errors)) == len(model.trees) == len(curve) - 1 - 3 < 24
+
+
 @pytest.mark.parametrize("analysis", [ensembles.sample_bakeoff])
 def test_the_quick_comparison_ranks_three_useful_models(results, data_dir, analysis):
     rows, prices = sorted(results[analysis].result(), key=lambda row: row.mae), stock_prices(data_dir)
