@@ -36,7 +36,8 @@ def remove_boilerplate(
 
     A null text stays null, and one that loses every line becomes empty. A null site counts as no
     site, though its documents are cleaned. Repeated rows add no sites and are cleaned alike, as are
-    rows without an id. Other columns may have any name, and no rows give no rows.
+    rows without an id. Texts of any length are read whole. Other columns may have any name, and no
+    rows give no rows.
     """
     cleaned = _cleaned(docs, site, min_sites, keep_first)
     return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

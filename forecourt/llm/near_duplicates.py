@@ -57,7 +57,10 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each group of :func:`near_duplicate_groups`."""
+    """One row of ``docs``, with all its columns, for each group of :func:`near_duplicate_groups`.
+
+    Rows that share an id are one document. If they differ, any one of them may be the row that stays.
+    """
     verdicts = near_duplicate_groups(docs, settings).dropna(subset="doc_id").groupBy("doc_id")
     per_id = verdicts.agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
     affected = checkpointed(per_id.where("not kept or n_rows > 1"))
