@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.reshape import computed_once
+from forecourt.llm.skew import attach
 from forecourt.operators.lookup import broadcast_if_small
 from forecourt.runtime import checkpointed
 
@@ -50,7 +51,7 @@ def boilerplate_report(docs: DataFrame, site: str = "source", min_sites: int = M
 
 def _cleaned(docs: DataFrame, site: str, min_sites: int, keep_first: bool) -> DataFrame:
     sightings = _sightings(docs, site)
-    doomed = sightings.join(broadcast_if_small(_widespread_lines(sightings, min_sites)), _LINE)
+    doomed = attach(sightings, _widespread_lines(sightings, min_sites), *_LINE)
     if keep_first:
         doomed = doomed.where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
     removals = checkpointed(doomed.groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("removed")))
@@ -94,7 +95,7 @@ def _widespread_lines(sightings: DataFrame, min_sites: int) -> DataFrame:
     candidates = checkpointed(estimates.where(F.col("spread") >= round(min_sites * (1 - MARGIN))))
     is_close = F.col("spread") <= math.ceil(min_sites * (1 + MARGIN))
     recounted = (
-        sightings.join(broadcast_if_small(candidates.where(is_close)), _LINE)
+        attach(sightings, candidates.where(is_close), *_LINE)
         .groupBy(*_LINE, "first_id")
         .agg(F.count_distinct("site").alias("spread"))
         .where(F.col("spread") >= min_sites)
