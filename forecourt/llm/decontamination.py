@@ -1,11 +1,11 @@
 """Finding benchmark items in a corpus through its positional index.
 
-Only the posting lists of the benchmark's terms are read. They are brought together by segment, and
-each window of each item is intersected there from its rarest term on.
+One scan of the index picks out the posting lists of the benchmark's terms. A shard of a few segments
+then meets each block of the benchmark in a task, where every window of every item is intersected from
+its rarest term on. Neither the corpus nor the benchmark is ever held in one place.
 """
 
 import math
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,15 +15,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import enumerate_runs, offsets_of
-from forecourt.llm.postings import PostingLists, build_index, index_words
-from forecourt.operators.lookup import broadcast_if_small
+from forecourt.llm.batches import map_batches
+from forecourt.llm.postings import Index, PostingLists, build_index, index_words
+from forecourt.llm.skew import each_of, one_of
+from forecourt.operators import lookup
 from forecourt.runtime import checkpointed, scratch_folder
 
 WINDOW_WORDS = 13
 MIN_PERCENT = 5
 
-# The benchmark is searched for in blocks of about this much text, each of which goes to every task.
+# The benchmark is searched for in blocks of about this much text, each of which goes to every shard.
 BLOCK_BYTES = 2 * 2**20
+SHARD_WORDS = 2**22
+
+# Terms that are too many to broadcast are each joined in so many tasks, since some are very frequent.
+TERM_SALTS = 64
 
 
 class _Windows(NamedTuple):
@@ -44,7 +50,7 @@ class _Windows(NamedTuple):
 
 
 def find_matches(
-    index: DataFrame,
+    index: Index,
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     slop: int = 0,
@@ -59,15 +65,21 @@ def find_matches(
     """
     items = checkpointed(benchmark.select("item_id", F.col("text").cast("string")).dropna(subset="text").distinct())
     n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1) / block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    found = (
-        _search(index, _Windows.of(items.where(block == number).toArrow(), window_words), items.dtypes[0][1], slop)
-        for number in range(n_blocks)
-    )
-    return reduce(DataFrame.union, map(checkpointed, found))
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)))
+    n_words = index.documents.select(F.inline("documents")).agg(F.sum("n_words")).first()[0] or 0
+    n_shards = F.lit(max(math.ceil(n_words / SHARD_WORDS), items.sparkSession.sparkContext.defaultParallelism))
+
+    listed = index.documents.withColumn("block", each_of(F.lit(n_blocks)))
+    wanted = _postings_by_block(index.postings, items).unionByName(listed, allowMissingColumns=True)
+    shards = wanted.withColumn("shard", one_of(n_shards, "segment")).groupBy("shard", "block")
+    blocks = items.withColumn("shard", each_of(n_shards.cast("long"))).groupBy("shard", "block")
+    id_type = dict(items.dtypes)["item_id"]
+    schema = f"segment long, doc_no long, doc_id long, item_id {id_type}, start long, end long, exact boolean"
+    found = shards.cogroup(blocks).applyInArrow(lambda shard, block: _search(shard, block, window_words, slop), schema)
+    return checkpointed(found)
 
 
-def contamination(index: DataFrame, matches: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
+def contamination(index: Index, matches: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """For each indexed row: ``doc_id``, ``n_words``, ``n_hit``, the sorted ``item_ids`` and ``contaminated``.
 
     ``n_hit`` counts the words inside any match. A document is contaminated if that is not zero and
@@ -80,7 +92,7 @@ def contamination(index: DataFrame, matches: DataFrame, min_percent: int = MIN_P
         _words_covered(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("n_hit"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
-    documents = index.select("segment", F.posexplode("documents").alias("doc_no", "document"))
+    documents = index.documents.select("segment", F.posexplode("documents").alias("doc_no", "document"))
     n_hit = F.zeroifnull("n_hit")
     return documents.join(hits.hint("merge"), ["segment", "doc_no"], "left").select(
         "document.*",
@@ -99,7 +111,7 @@ def check_corpus(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the contaminated documents. Rows that share an id, or have none, go together."""
     doomed = checkpointed(check_corpus(docs, benchmark).where("contaminated").select("doc_id"))
-    return docs.join(broadcast_if_small(doomed), docs["doc_id"].eqNullSafe(doomed["doc_id"]), "anti")
+    return docs.join(lookup.broadcast_if_small(doomed), docs["doc_id"].eqNullSafe(doomed["doc_id"]), "anti")
 
 
 def _words_covered(ordered_spans: Column) -> Column:
@@ -111,12 +123,28 @@ def _words_covered(ordered_spans: Column) -> Column:
     return F.aggregate(ordered_spans, F.expr("struct(0L as covered, 0L as reached)"), add)["covered"]
 
 
-def _search(index: DataFrame, windows: _Windows, id_type: str, slop: int) -> DataFrame:
-    terms = pa.table({"term": windows.terms, "term_no": np.arange(len(windows.terms))})
-    wanted = index.join(F.broadcast(index.sparkSession.createDataFrame(terms)), "term", "left")
-    by_segment = wanted.where("term_no is not null or documents is not null").drop("term").groupBy("segment")
-    schema = f"segment long, doc_no long, doc_id long, item_id {id_type}, start long, end long, exact boolean"
-    return by_segment.applyInArrow(lambda segment: _search_segment(segment, windows, slop), schema)
+def _postings_by_block(postings: DataFrame, items: DataFrame) -> DataFrame:
+    """Each posting list, once for every ``block`` of the benchmark that has its term."""
+
+    def terms_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = index_words(batch["text"])
+        return pa.record_batch({"term": words.strings(), "block": np.repeat(batch["block"].to_numpy(), words.counts)})
+
+    terms = checkpointed(map_batches(items, terms_of, "term binary, block long").distinct())
+    if (terms.agg(lookup.table_bytes(1, "term")).first()[0] or 0) <= lookup.BROADCAST_BYTES:
+        return postings.join(F.broadcast(terms), "term")
+    copied = terms.withColumn("salt", each_of(F.lit(TERM_SALTS))).hint("merge")
+    return postings.withColumn("salt", one_of(F.lit(TERM_SALTS), "segment")).join(copied, ["term", "salt"]).drop("salt")
+
+
+def _search(shard: pa.Table, block: pa.Table, window_words: int, slop: int) -> pa.Table:
+    if not (shard.num_rows and block.num_rows):
+        ids = {"segment": pa.int64(), "doc_no": pa.int64(), "doc_id": pa.int64(), "item_id": block["item_id"].type}
+        return pa.schema(ids | {"start": pa.int64(), "end": pa.int64(), "exact": pa.bool_()}).empty_table()
+    windows = _Windows.of(block, window_words)
+    shard = shard.append_column("term_no", pc.index_in(shard["term"], windows.terms))
+    segments = (shard.filter(pc.equal(shard["segment"], segment)) for segment in pc.unique(shard["segment"]))
+    return pa.concat_tables([_search_segment(segment, windows, slop) for segment in segments])
 
 
 def _search_segment(segment: pa.Table, windows: _Windows, slop: int) -> pa.Table:

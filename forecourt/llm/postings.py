@@ -1,4 +1,4 @@
-"""A positional inverted index of a corpus, stored as a Parquet table.
+"""A positional inverted index of a corpus, stored as Parquet tables.
 
 The index is partitioned by document. Each batch of texts becomes a segment, with one row per term
 that lists its positions and one row that lists the documents. A frequent term is thereby split into
@@ -33,17 +33,31 @@ def index_words(texts: pa.Array) -> Words:
     return Words.split(pc.ascii_lower(texts), ALPHANUMERIC)
 
 
-def build_index(docs: DataFrame, path: str) -> DataFrame:
-    """Index every word of ``docs`` into the new folder ``path``, and return the stored index."""
-    limit_batches(docs.sparkSession)
+class Index(NamedTuple):
+    """Per ``segment``: the ``gaps`` of each ``term`` in ``postings``, and the list of its ``documents``."""
+
+    postings: DataFrame
+    documents: DataFrame
+
+
+def build_index(docs: DataFrame, path: str) -> Index:
+    """Index every word of ``docs`` into the new folder ``path``, and return the stored index.
+
+    The lists of documents also get a table of their own, so that no report has to pass the postings.
+    """
+    spark = docs.sparkSession
+    limit_batches(spark)
     segments = texts_of(docs).mapInArrow(_segments, SCHEMA)
-    segments.write.option("parquet.enable.dictionary", False).parquet(path)
-    return read_index(docs.sparkSession, path)
+    segments.write.option("parquet.enable.dictionary", False).parquet(f"{path}/segments")
+    stored = spark.read.schema(SCHEMA).parquet(f"{path}/segments")
+    stored.where("term is null").select("segment", "documents").write.parquet(f"{path}/documents")
+    return read_index(spark, path)
 
 
-def read_index(spark: SparkSession, path: str) -> DataFrame:
+def read_index(spark: SparkSession, path: str) -> Index:
     """An index that :func:`build_index` wrote, to search for further benchmarks."""
-    return spark.read.schema(SCHEMA).parquet(path)
+    segments, documents = (spark.read.schema(SCHEMA).parquet(f"{path}/{name}") for name in ("segments", "documents"))
+    return Index(segments.where("term is not null").drop("documents"), documents.select("segment", "documents"))
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
