@@ -17,16 +17,18 @@ class MinHash:
     """Texts are alike if their sets of ``width``-word shingles have ``percent`` of their union in common.
 
     A pair of similarity s shares no bucket with probability (1 - s ** rows) ** bands. By default
-    that is 3 in a million at the threshold, and less than one in a billion at 0.9.
+    that is 3 in a million at the threshold, and less than one in a billion at 0.9. Crowded buckets
+    are compared in blocks of about ``tile_rows`` members, which has no effect on the result.
     """
 
     percent: int = 85
     width: int = 5
     bands: int = 40
     rows: int = 8
+    tile_rows: int = 1_024
 
     def __post_init__(self):
-        if not 0 < self.percent <= 100 or min(self.width, self.bands, self.rows) < 1:
+        if not 0 < self.percent <= 100 or min(self.width, self.bands, self.rows, self.tile_rows) < 1:
             raise ValueError(f"percent must be in (0, 100] and the counts positive: {self}")
 
     def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

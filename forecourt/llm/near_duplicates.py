@@ -5,9 +5,10 @@
 3. Edges are confirmed on the full sets, and the links give components.
 4. Two members may be alike though neither is like the centre. Buckets that still span several
    components get further stars, among just those members that exact bounds cannot rule out.
+   They are sought by digests of parts of the sets where that is sure to find them, in bounded tiles.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,15 @@ from forecourt.llm.arrays import list_array, offsets_of
 from forecourt.llm.batches import map_batches, texts_of
 from forecourt.llm.components import connected_components
 from forecourt.llm.minhash import MinHash, parity_bitmaps
+from forecourt.llm.skew import attach, tiled_join, with_both_ends
 from forecourt.operators.lookup import broadcast_if_small
 from forecourt.runtime import checkpointed
 
 _FINGERPRINT = ["sum", "mixed_sum"]
 
+# Into how many parts a set may be split. Finer parts agree by chance more often than buckets do.
+_SPLITS = (1, 2, 4, 8, 16)
+
 
 def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -41,16 +46,18 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     members = _members_of_shared_buckets(signed.where("n_shingles > 0 and doc_id = leader"))
     involved = texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "semi")
     schema = "doc_id long, shingles array<long>, parity array<long>"
-    sets = checkpointed(map_batches(involved, partial(_shingle_sets, settings), schema))
+    sets = map_batches(involved, partial(_shingle_sets, settings), schema)
+    sets = checkpointed(sets.withColumn("set_no", F.monotonically_increasing_id()))
 
     spokes = _spokes(members)
     components = connected_components(_confirmed(spokes, sets, settings))
     unsettled = _in_mixed_buckets(spokes, components)
     if not unsettled.isEmpty():
-        further = _confirmed(_further_stars(_with_reach(unsettled, sets), settings), sets, settings)
+        meetings = _meetings(_with_places(_with_reach(unsettled, sets), settings), settings)
+        further = _confirmed(_further_stars(meetings, settings), sets, settings)
         components = connected_components(components.union(further))
 
-    grouped = signed.join(broadcast_if_small(components.toDF("leader", "component")), "leader", "left")
+    grouped = attach(signed, components.toDF("leader", "component"), "leader", keep_unmatched=True)
     component = F.coalesce("component", "leader")
     kept = F.col("doc_id").eqNullSafe(component)
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
@@ -59,7 +66,8 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """One row of ``docs``, with all its columns, for each group of :func:`near_duplicate_groups`.
 
-    Rows that share an id are one document. If they differ, any one of them may be the row that stays.
+    Rows that share an id are one document. If they differ, the one with the smallest text stays,
+    and among those the one that comes first when written as JSON.
     """
     verdicts = near_duplicate_groups(docs, settings).dropna(subset="doc_id").groupBy("doc_id")
     per_id = verdicts.agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
@@ -68,8 +76,9 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
     repeated = affected.where("kept").select("doc_id")
     if not repeated.isEmpty():
         copies = docs.join(broadcast_if_small(repeated), "doc_id", "semi")
-        remaining = remaining.union(copies.dropDuplicates(["doc_id"]))
-    return remaining.to(docs.schema)
+        first = F.min_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*")))).alias("row")
+        remaining = remaining.union(copies.groupBy("doc_id").agg(first).select("row.*"))
+    return remaining.to(docs.schema.toNullable())
 
 
 def _sign(settings: MinHash, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -93,14 +102,14 @@ def _with_leaders(signed: DataFrame) -> DataFrame:
     """Add ``leader``, the smallest id with the same set."""
     same_set = signed.where("n_shingles > 0").groupBy(*_FINGERPRINT)
     copied = checkpointed(same_set.agg(F.min("doc_id").alias("leader"), F.count("doc_id").alias("n")).where("n > 1"))
-    led = signed.join(broadcast_if_small(copied.drop("n")), _FINGERPRINT, "left")
+    led = attach(signed, copied.drop("n"), *_FINGERPRINT, keep_unmatched=True)
     return led.withColumn("leader", F.when(F.col("doc_id").isNotNull(), F.coalesce("leader", "doc_id")))
 
 
 def _members_of_shared_buckets(leaders: DataFrame) -> DataFrame:
     entries = leaders.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = checkpointed(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    in_company = entries.join(broadcast_if_small(shared), "bucket", "semi")
+    in_company = attach(entries, shared, "bucket")
     return checkpointed(in_company.groupBy("doc_id", "n_shingles").agg(F.collect_set("bucket").alias("buckets")))
 
 
@@ -112,7 +121,7 @@ def _spokes(members: DataFrame) -> DataFrame:
     standing = F.struct(-F.size("buckets"), "doc_id").alias("standing")
     seats = members.select("doc_id", "n_shingles", standing, F.explode("buckets").alias("bucket"))
     centres = checkpointed(seats.groupBy("bucket").agg(F.min("standing")["doc_id"].alias("centre")))
-    return seats.drop("standing").join(broadcast_if_small(centres), "bucket").where("doc_id != centre")
+    return attach(seats.drop("standing"), centres, "bucket").where("doc_id != centre")
 
 
 def _alike(common: Column, size: Column, other_size: Column, settings: MinHash) -> Column:
@@ -121,20 +130,16 @@ def _alike(common: Column, size: Column, other_size: Column, settings: MinHash)
 
 
 def _confirmed(edges: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
-    both = (
-        edges.select("doc_id", "centre")
-        .distinct()
-        .join(sets.hint("merge"), "doc_id")
-        .join(sets.selectExpr("doc_id as centre", "shingles as others").hint("merge"), "centre")
-    )
-    common = F.size(F.array_intersect("shingles", "others"))
-    return both.where(_alike(common, F.size("shingles"), F.size("others"), settings)).select("doc_id", "centre")
+    both = with_both_ends(edges.select("doc_id", "centre"), sets.select("doc_id", "shingles"), settings.tile_rows)
+    common = F.size(F.array_intersect("doc_id_value", "centre_value"))
+    is_link = _alike(common, F.size("doc_id_value"), F.size("centre_value"), settings)
+    return both.where(is_link).select("doc_id", "centre")
 
 
 def _spanning_components(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in more than one component."""
     spans = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("spans"))
-    return rows.join(broadcast_if_small(checkpointed(spans.where("spans").select(key))), key, "semi")
+    return attach(rows, checkpointed(spans.where("spans").select(key)), key)
 
 
 def _in_mixed_buckets(spokes: DataFrame, components: DataFrame) -> DataFrame:
@@ -144,12 +149,68 @@ def _in_mixed_buckets(spokes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _with_reach(seats: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add each member's ``parity`` bitmap and its ``reach``: how many of its shingles any other component has."""
-    members = broadcast_if_small(checkpointed(seats.select("doc_id", "component").distinct()))
-    held = sets.join(members, "doc_id").select("doc_id", "component", F.explode("shingles").alias("shingle"))
-    reach = _spanning_components(held, "shingle").groupBy("doc_id").agg(F.count("*").alias("reach"))
-    bounds = checkpointed(reach.join(sets.select("doc_id", "parity").hint("merge"), "doc_id"))
-    return seats.join(broadcast_if_small(bounds), "doc_id")
+    """A row per set of a member, with its ``buckets``, ``parity`` bitmap and what it shares with other components.
+
+    ``reach`` counts those shared shingles. They are dealt into ``parts``, each summed up by XOR.
+    """
+    members = checkpointed(seats.groupBy("doc_id", "component").agg(F.collect_set("bucket").alias("buckets")))
+    held = sets.join(broadcast_if_small(members.select("doc_id", "component")), "doc_id")
+    held = held.select("set_no", "component", F.explode("shingles").alias("shingle"))
+    part = F.pmod("shingle", F.lit(_SPLITS[-1]))
+    parts = F.array(*(F.bit_xor(F.when(part == own, F.col("shingle")).otherwise(0)) for own in range(_SPLITS[-1])))
+    shared = _spanning_components(held, "shingle").groupBy("set_no")
+    size = F.size("shingles").cast("long").alias("n_shingles")
+    return (
+        shared.agg(F.count("*").alias("reach"), parts.alias("parts"))
+        .join(sets.select("set_no", "doc_id", size, "parity").hint("merge"), "set_no")
+        .join(members.hint("merge"), "doc_id")
+        .drop("set_no")
+    )
+
+
+def _with_places(members: DataFrame, settings: MinHash) -> DataFrame:
+    """Add the places that a member ``visits`` to meet centres, and those that it ``hosts`` as a centre itself.
+
+    A member's ``slack`` is its share of the differences that a link allows, less the shingles that no
+    other component has. The shared shingles of a link differ by no more than both slacks together, and
+    its centre is the one with more. Split into more parts than twice that, the two must agree on a whole
+    part (Arasu, Ganti and Kaushik, 2006), so the centre waits at the digests of its parts. If it has too
+    much slack for that, or an empty part, it waits in its buckets. Without slack it is no centre: pages
+    that add enough text of their own to one template get no edges at all.
+    """
+    reach, size, scale = F.col("reach"), F.col("n_shingles"), 100 + settings.percent
+    slack = (100 - settings.percent) * size - scale * (size - reach)
+    finest = [F.col("parts")[number] for number in range(_SPLITS[-1])]
+    splits = {
+        n_parts: F.array(*(reduce(lambda a, b: a.bitwiseXOR(b), finest[first::n_parts]) for first in range(n_parts)))
+        for n_parts in _SPLITS
+    }
+    own = F.coalesce(*(F.when(2 * slack < scale * n_parts, digests) for n_parts, digests in splits.items()))
+    hosts = F.when(slack >= 0, F.when(~F.array_contains(own, 0), own).otherwise(F.col("buckets")))
+    visits = F.array_union(F.array_remove(F.concat(*splits.values()), 0), "buckets")
+    placed = members.where(_alike(reach, size, reach, settings))
+    return checkpointed(placed.withColumns({"slack": slack, "hosts": hosts, "visits": visits}).drop("parts", "buckets"))
+
+
+def _meetings(members: DataFrame, settings: MinHash) -> DataFrame:
+    """Each member beside every ``hub``, a centre that hosts a place it visits.
+
+    Members of a place's largest component meet only those outside it, never each other.
+    """
+    traits = members.drop("hosts", "visits").columns
+    visitors = members.select(*traits, F.explode("visits").alias("place"))
+    centres = members.select(*traits, F.explode("hosts").alias("place"))
+    weights = visitors.groupBy("place", "component").count().groupBy("place")
+    largest = weights.agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("n_components"))
+    largest = checkpointed(largest.where("n_components > 1").drop("n_components"))
+
+    inside = F.col("component") == F.col("largest")
+    meets = F.explode(F.when(inside, F.lit([False])).otherwise(F.lit([False, True])))
+    visitors = attach(visitors, largest, "place").select(*traits, "place", meets.alias("inside"))
+    centres = attach(centres, largest, "place").select(
+        F.col("doc_id").alias("centre"), F.struct(*traits).alias("hub"), "place", inside.alias("inside")
+    )
+    return tiled_join(visitors, centres, ["place", "inside"], settings.tile_rows)
 
 
 def _least_difference(smaller: Column, larger: Column) -> Column:
@@ -163,29 +224,15 @@ def _least_difference(smaller: Column, larger: Column) -> Column:
     return F.when(comparable, F.aggregate(F.transform(smaller, differing), F.lit(0), lambda a, b: a + b)).otherwise(0)
 
 
-def _further_stars(seats: DataFrame, settings: MinHash) -> DataFrame:
-    """Edges between components of a bucket, wherever neither reach nor parity rules a link out.
-
-    The smaller set of a link has the reach to match a set of its own size, so only such members are
-    centres. Pages that add text of their own to one template thus get no edges at all. Members of a
-    bucket's largest component meet only those outside it, never each other.
-    """
-    reach, size = F.col("reach"), F.col("n_shingles")
-    seats = checkpointed(seats.where(_alike(reach, size, reach, settings)))
-    weights = seats.groupBy("bucket", "component").count()
-    largest = checkpointed(weights.groupBy("bucket").agg(F.max_by("component", "count").alias("largest")))
-    seats = seats.join(broadcast_if_small(largest), "bucket").withColumn("inside", F.expr("component = largest"))
-
-    centres = seats.where(_alike(reach, size, size, settings)).select("bucket", "inside", F.struct("*").alias("hub"))
-    meets = F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))
-    hub = F.col("hub")
-    most_in_common = F.floor((size + hub["n_shingles"] - _least_difference(hub["parity"], F.col("parity"))) / 2)
+def _further_stars(meetings: DataFrame, settings: MinHash) -> DataFrame:
+    """Edges between components, wherever neither reach nor parity rules a link out."""
+    hub, size, parity = F.col("hub"), F.col("n_shingles"), F.col("parity")
+    apart = F.when(hub["n_shingles"] <= size, _least_difference(hub["parity"], parity))
+    apart = apart.otherwise(_least_difference(parity, hub["parity"]))
     return (
-        seats.withColumn("inside", F.explode(meets))
-        .join(centres.hint("merge"), ["bucket", "inside"])
-        .where(F.col("component") != hub["component"])
-        .where(F.struct(hub["n_shingles"], hub["doc_id"]) < F.struct("n_shingles", "doc_id"))
-        .where(_alike(F.least(reach, hub["reach"]), size, hub["n_shingles"], settings))
-        .where(_alike(most_in_common, size, hub["n_shingles"], settings))
-        .select("doc_id", hub["doc_id"].alias("centre"))
+        meetings.where(F.col("component") != hub["component"])
+        .where(F.struct("slack", "doc_id") < F.struct(hub["slack"], hub["doc_id"]))
+        .where(_alike(F.least("reach", hub["reach"]), size, hub["n_shingles"], settings))
+        .where(_alike(F.floor((size + hub["n_shingles"] - apart) / 2), size, hub["n_shingles"], settings))
+        .select("doc_id", "centre")
     )

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from forecourt.llm import near_duplicates
 from forecourt.llm.components import connected_components, contract
 from forecourt.llm.minhash import MinHash, parity_bitmaps
-from forecourt.llm.near_duplicates import near_duplicate_groups
+from forecourt.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, edited, prose, stored_rows, table
 
@@ -71,6 +71,35 @@ def test_links_that_miss_the_centre_are_found_without_pairing_pages_of_one_templ
     assert sum(edges) < 3 * len(texts)
 
 
+def test_edited_copies_of_one_template_equal_brute_force_and_few_of_their_pairs_meet(spark, monkeypatch):
+    met, narrow = [], near_duplicates._further_stars
+
+    def counting(meetings, *others):
+        met.append(meetings.count())
+        return narrow(meetings, *others)
+
+    monkeypatch.setattr(near_duplicates, "_further_stars", counting)
+    draw = random.Random(0)
+    pages = [edited(prose(0, 400), *draw.sample(range(400), 7), mark=f"page{number}x") for number in range(300)]
+    # Twins are edited in the same places with different words, which leaves them just alike.
+    places = [draw.sample(range(400), 6) for _ in range(20)]
+    twins = [edited(prose(0, 400), *places[number // 2], mark=f"twin{number}x") for number in range(40)]
+    texts = dict(enumerate(map(" ".join, pages + twins)))
+    repeated = [(doc_id, texts[doc_id]) for doc_id in range(300, 340, 4)]
+
+    found = near_duplicate_groups(table(spark, [*texts.items(), *repeated]), MinHash(tile_rows=16)).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == brute_force.near_duplicates(texts)
+    assert sum(not row.kept for row in found) >= 20
+    assert 0 < met[0] < len(texts) ** 2 / 10
+
+
+def test_of_differing_rows_with_one_id_the_smallest_text_stays(spark):
+    rows = [("b", 1, "x"), ("a", 1, "z"), ("a", 1, "y"), ("c", 2, None)]
+    docs = table(spark, rows, "text string, doc_id long, source string")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(row[:3] for row in kept.collect()) == [rows[2], rows[3]]
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(-9, 30), st.integers(-9, 30)), max_size=40))
 def test_contraction_points_each_node_at_the_smallest_it_reaches(links):
