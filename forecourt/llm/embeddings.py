@@ -1,8 +1,9 @@
 """Groups of near-identical embeddings, from a product-quantised index and an exact rerank.
 
-Identical vectors are indexed once. Every vector is a member of one inverted list and a query in
-several. A list is cut into tiles of bounded size, each of which looks up approximate distances,
-takes the exact cosine of those that pass, and reports counts and a spanning forest, never pairs.
+Identical vectors are indexed once. Every vector resides in one inverted list, and visits the lists that
+it probes as its codes alone. A list is cut into tiles of bounded size, each of which looks up the
+approximate distances between its visitors and residents. Only the vectors on that shortlist are fetched
+for exact cosines, and a tile reports counts and a spanning forest, never pairs.
 """
 
 import math
@@ -11,19 +12,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import binary_array, enumerate_runs, list_array, raw_bytes
 from forecourt.llm.batches import map_batches
 from forecourt.llm.components import connected_components, contract
 from forecourt.llm.quantiser import SUBSPACE_DIMENSIONS, Quantiser
+from forecourt.llm.skew import attach, each_of, one_of
 from forecourt.operators.lookup import broadcast_if_small
 from forecourt.operators.sampling import draw_sample
 from forecourt.runtime import checkpointed
 
 _SAMPLE_ROWS_PER_LIST = 16
 _ROUNDING = 1e-4
+_TILE = ["space", "list_no", "visitor_block", "resident_block"]
+_SEAT = [*_TILE, "vector_no", "home"]
 _FOUND = pa.schema({"leader": pa.int64(), "n_links": pa.int64(), "root": pa.int64()})
 
 
@@ -71,27 +75,25 @@ def embedding_groups(vectors: DataFrame, settings: VectorSearch = VectorSearch()
     found = distinct.selectExpr("leader", "copies - 1 as n_links", "leader as root").where("n_links > 0")
     if n_distinct := distinct.count():
         quantiser = _fit(distinct, n_distinct, settings)
-        tiles = _tiles(_indexed(distinct, quantiser, settings), settings.tile_rows)
-        searched = tiles.applyInArrow(lambda tile: _search_tile(quantiser, settings, tile), found.schema.toNullable())
+        shortlisted = _shortlisted(_indexed(distinct, quantiser, settings), quantiser, settings).groupBy(*_TILE)
+        searched = shortlisted.applyInArrow(lambda tile: _rerank(settings, tile), found.schema.toNullable())
         found = checkpointed(found.union(searched))
 
     n_links = checkpointed(found.groupBy("leader").agg(F.sum("n_links").alias("n_links")))
     components = connected_components(found.where("leader != root").select("leader", "root"))
     fingerprint = {f"hash_{salt}": F.xxhash64(F.lit(salt), "space", "embedding") for salt in range(2)}
     copied = distinct.where("copies > 1").withColumns(fingerprint).select(*fingerprint, "leader")
+    marked = rows.withColumns(fingerprint).select("vec_id", *fingerprint)
+    led = attach(marked, copied, *fingerprint, keep_unmatched=True)
+    led = led.select("vec_id", F.coalesce("leader", "vec_id").alias("leader"))
+    for of_leader in (n_links, components.toDF("leader", "component")):
+        led = attach(led, of_leader, "leader", keep_unmatched=True)
     component = F.coalesce("component", "leader")
-    return (
-        rows.withColumns(fingerprint)
-        .join(broadcast_if_small(copied), list(fingerprint), "left")
-        .select("vec_id", F.coalesce("leader", "vec_id").alias("leader"))
-        .join(broadcast_if_small(n_links), "leader", "left")
-        .join(broadcast_if_small(components.toDF("leader", "component")), "leader", "left")
-        .select(
-            "vec_id",
-            F.zeroifnull("n_links").alias("n_links"),
-            component.alias("component_id"),
-            F.col("vec_id").eqNullSafe(component).alias("kept"),
-        )
+    return led.select(
+        "vec_id",
+        F.zeroifnull("n_links").alias("n_links"),
+        component.alias("component_id"),
+        F.col("vec_id").eqNullSafe(component).alias("kept"),
     )
 
 
@@ -100,12 +102,16 @@ def _comparable() -> Column:
     return F.isnotnull("vec_id") & F.isnotnull("label") & finite & F.exists("embedding", lambda value: value != 0)
 
 
-def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Rows of length one in double precision, padded with zeros to whole subspaces."""
+def _scaled(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Rows of doubles, padded with zeros to whole subspaces and scaled by a power of two, which rounds nothing."""
     lengths = pc.list_value_length(embeddings).to_numpy()
     vectors = np.zeros((len(lengths), SUBSPACE_DIMENSIONS * math.ceil(lengths.max() / SUBSPACE_DIMENSIONS)))
     vectors[enumerate_runs(lengths)] = pc.list_flatten(embeddings).to_numpy()
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    vectors = _scaled(embeddings)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -115,7 +121,7 @@ def _fit(distinct: DataFrame, n_distinct: int, settings: VectorSearch) -> Quanti
 
 
 def _indexed(distinct: DataFrame, quantiser: Quantiser, settings: VectorSearch) -> DataFrame:
-    """Add each vector's ``codes``, their ``error`` and the ``lists`` it visits, its own first.
+    """Add each vector's ``vector_no``, its ``codes``, their ``error`` and the ``lists`` it visits, its own first.
 
     A pair is sought only in the later of its two lists, so that it is counted once.
     """
@@ -133,52 +139,72 @@ def _indexed(distinct: DataFrame, quantiser: Quantiser, settings: VectorSearch)
         )
 
     schema = f"{distinct.schema.toNullable().toDDL()}, lists array<int>, codes binary, error float"
-    return checkpointed(map_batches(distinct, index, schema))
+    return checkpointed(map_batches(distinct, index, schema).withColumn("vector_no", F.monotonically_increasing_id()))
+
 
+def _tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:
+    """Each list's visitors and residents in blocks, copied so that every two blocks meet once.
 
-def _tiles(indexed: DataFrame, tile_rows: int) -> GroupedData:
-    """Each list's queries and members in blocks, grouped so that every two blocks meet once."""
-    visits = indexed.select("*", F.posexplode("lists").alias("visit", "list_no")).drop("lists")
-    sizes = visits.groupBy("space", "list_no").agg(
-        F.ceil(F.count("*") / tile_rows).alias("query_blocks"),
-        F.ceil(F.count_if(F.col("visit") == 0) / tile_rows).alias("member_blocks"),
+    A resident has its ``embedding``. A visitor has its ``home`` list, ``codes`` and ``error`` instead.
+    """
+    home, visited = F.col("lists")[0], F.explode("lists").alias("list_no")
+    residents = indexed.select("space", home.alias("list_no"), "vector_no", "embedding")
+    visitors = indexed.select("space", visited, "vector_no", home.alias("home"), "codes", "error")
+    sizes = visitors.groupBy("space", "list_no").agg(
+        F.ceil(F.count("*") / tile_rows).alias("visitor_blocks"),
+        F.ceil(F.count_if(F.col("home") == F.col("list_no")) / tile_rows).alias("resident_blocks"),
     )
-    visits = visits.join(broadcast_if_small(checkpointed(sizes.where("member_blocks > 0"))), ["space", "list_no"])
+    sizes = checkpointed(sizes.where("resident_blocks > 0"))
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:
-        placed = rows.withColumn(f"{own}_block", F.pmod(F.xxhash64("leader"), F.col(f"{own}_blocks")))
-        placed = placed.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-        return placed.withColumn("is_member", F.lit(own == "member")).drop("query_blocks", "member_blocks")
-
-    both = side(visits, "query", "member").unionByName(side(visits.where("visit = 0"), "member", "query"))
-    return both.groupBy("space", "list_no", "query_block", "member_block")
-
-
-def _search_tile(quantiser: Quantiser, settings: VectorSearch, tile: pa.Table) -> pa.Table:
-    """Each linked vector of a tile, with the rows it is linked to there and the least id it reaches."""
-    members, queries = tile.filter(tile["is_member"]), tile.filter(pc.invert(tile["is_member"]))
-    if not (members.num_rows and queries.num_rows):
-        return _FOUND.empty_table()
-    member, query = _linked(quantiser, settings, members, queries)
-    ends = members["leader"].to_numpy()[member], queries["leader"].to_numpy()[query]
-    partners = queries["copies"].to_numpy()[query], members["copies"].to_numpy()[member]
+        return attach(rows, sizes, "space", "list_no").select(
+            *rows.columns,
+            one_of(F.col(f"{own}_blocks"), "vector_no").alias(f"{own}_block"),
+            each_of(F.col(f"{other}_blocks")).alias(f"{other}_block"),
+        )
+
+    return side(visitors, "visitor", "resident").unionByName(side(residents, "resident", "visitor"), True)
+
+
+def _shortlisted(indexed: DataFrame, quantiser: Quantiser, settings: VectorSearch) -> DataFrame:
+    """The visitors and residents that may have a link in their tile, now all with their vectors."""
+    tiles = _tiles(indexed, settings.tile_rows)
+    schema = tiles.select(*_SEAT).schema.toNullable()
+    seats = tiles.groupBy(*_TILE).applyInArrow(lambda tile: _shortlist(quantiser, settings, tile), schema)
+    vectors = indexed.select("vector_no", "leader", "copies", "embedding")
+    return vectors.join(broadcast_if_small(checkpointed(seats)), "vector_no")
+
+
+def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """A tile's visitors and residents, and which of their pairs count here: within a list, only one way round."""
+    visitors, residents = tile.filter(tile["home"].is_valid()), tile.filter(tile["home"].is_null())
+    from_afar = visitors["home"].to_numpy() != visitors["list_no"].to_numpy()
+    in_order = visitors["vector_no"].to_numpy()[:, None] < residents["vector_no"].to_numpy()
+    return visitors, residents, from_afar[:, None] | in_order
+
+
+def _shortlist(quantiser: Quantiser, settings: VectorSearch, tile: pa.Table) -> pa.Table:
+    """The ends of the pairs that seem close. Each code's error is allowed for, so no link is lost."""
+    visitors, residents, close = _sides(tile)
+    if close.any():
+        codes = np.frombuffer(raw_bytes(visitors["codes"].combine_chunks())[0], np.uint8).reshape(len(close), -1)
+        queries = quantiser.project(_unit_vectors(residents["embedding"]))
+        estimates = quantiser.distances(queries, visitors["home"].to_numpy(), codes)
+        close &= estimates <= np.square(settings.radius + visitors["error"].to_numpy())[:, None] + _ROUNDING
+    ends = [visitors.select(_SEAT).filter(close.any(axis=1)), residents.select(_SEAT).filter(close.any(axis=0))]
+    return pa.concat_tables(ends)
+
+
+def _rerank(settings: VectorSearch, tile: pa.Table) -> pa.Table:
+    """Each linked vector of a shortlist, with the rows it is linked to there and the least id it reaches."""
+    visitors, residents, counted = _sides(tile)
+    one, other = _scaled(visitors["embedding"]), _scaled(residents["embedding"])
+    cosines = one @ other.T / np.outer(np.linalg.norm(one, axis=1), np.linalg.norm(other, axis=1))
+    visitor, resident = np.nonzero(counted & (cosines >= settings.min_cosine))
+    ends = visitors["leader"].to_numpy()[visitor], residents["leader"].to_numpy()[resident]
+    partners = residents["copies"].to_numpy()[resident], visitors["copies"].to_numpy()[visitor]
     leaders, which = np.unique(np.concatenate(ends), return_inverse=True)
     moved, roots = contract(*ends)
     root = leaders.copy()
     root[np.searchsorted(leaders, moved)] = roots
     return pa.table([leaders, np.bincount(which, np.concatenate(partners)).astype(np.int64), root], schema=_FOUND)
-
-
-def _linked(quantiser: Quantiser, settings: VectorSearch, members: pa.Table, queries: pa.Table):
-    """The places of linked members and queries. The shortlist allows for each code's error, so it loses none."""
-    stored, asked = _unit_vectors(members["embedding"]), _unit_vectors(queries["embedding"])
-    codes = np.frombuffer(raw_bytes(members["codes"].combine_chunks())[0], np.uint8).reshape(len(stored), -1)
-    estimates = quantiser.distances(quantiser.project(asked), members["list_no"][0].as_py(), codes)
-    shortlist = estimates <= np.square(settings.radius + members["error"].to_numpy())[:, None] + _ROUNDING
-    from_other_list = queries["visit"].to_numpy() > 0
-    shortlist &= from_other_list | (queries["leader"].to_numpy() < members["leader"].to_numpy()[:, None])
-
-    rows, columns = np.flatnonzero(shortlist.any(axis=1)), np.flatnonzero(shortlist.any(axis=0))
-    cosines = stored[rows] @ asked[columns].T
-    member, query = np.nonzero(shortlist[np.ix_(rows, columns)] & (cosines >= settings.min_cosine))
-    return rows[member], columns[query]

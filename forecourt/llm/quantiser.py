@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-SUBSPACE_DIMENSIONS = 8
+SUBSPACE_DIMENSIONS = 4
 CODEWORDS = 256
 _ROWS_PER_CODEWORD = 24
 _LLOYD_ROUNDS = 8
@@ -50,12 +50,17 @@ class Quantiser(NamedTuple):
         lost = residuals - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
         return np.ascontiguousarray(codes.T, np.uint8), np.sqrt(np.square(lost).sum(axis=(0, 2)))
 
-    def distances(self, queries: np.ndarray, list_no: int, codes: np.ndarray) -> np.ndarray:
-        """Squared distances from each coded member of a list to each uncoded query, by table lookups."""
-        total = np.zeros((len(codes), len(queries)), np.float32)
-        for part, book, own in zip(_subspaces(queries - self.centres[list_no]), self.codebooks, codes.T):
-            total += _squared_distances(book, part)[own]
-        return total
+    def distances(self, queries: np.ndarray, home: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Squared distances from each coded vector to each uncoded query, by table lookups.
+
+        The tables hold the queries' inner products with centres and codewords, so they serve codes of any list.
+        """
+        lists, which = np.unique(home, return_inverse=True)
+        products = (self.centres[lists] @ queries.T)[which]
+        for part, book, own in zip(_subspaces(queries), self.codebooks, codes.T):
+            products += (book @ part.T)[own]
+        decoded = self.centres[home] + self.codebooks[np.arange(codes.shape[1]), codes].reshape(len(codes), -1)
+        return np.square(decoded).sum(axis=1, keepdims=True) + np.square(queries).sum(axis=1) - 2 * products
 
 
 def _subspaces(vectors: np.ndarray) -> np.ndarray:
