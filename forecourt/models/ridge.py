@@ -70,7 +70,7 @@ def with_own_scores(rows: DataFrame, models: Sequence[LinearModel | None], which
         return Lookup(own.toDF("_fit", field, shared.roles.encoded(field)), ("_fit", field), shared.sizes.get(field, 0))
 
     numbered = rows.withColumn("_fit", constant([model and model.fit for model in models], "array<int>")[which])
-    found = look_up(numbered, *map(coefficients, shared.roles.one_hot))
+    found = look_up(numbered, *map(coefficients, shared.roles.one_hot), reread=True)
     return (
         found.withColumns({name: F.zeroifnull(name) for name in map(shared.roles.encoded, shared.roles.one_hot)})
         .withColumn("score", _score(shared.roles, _weights_of(models)[which], model_inputs(shared.roles)))
