@@ -15,8 +15,9 @@ from forecourt.models.ridge import Ridge
 from forecourt.models.training import Settings, fit_bundle
 from forecourt.operators.cleaning import clean, training_rows
 from forecourt.operators.design import build_design
-from forecourt.operators.versions import unversioned, upsert
-from forecourt.runtime import checkpointed, concurrently
+from forecourt.operators.versions import as_of, history
+from forecourt.runtime import checkpointed, concurrently, scratch_folder
+from forecourt.sources.tables import write_table
 
 FROZEN, RETRAINED = "frozen", "retrained"
 
@@ -28,13 +29,15 @@ def backtest(stock: DataFrame, updates: DataFrame, settings: Settings = Ridge())
 
     The ``frozen`` model is fitted once on the stock. The ``retrained`` one is fitted anew on the stock
     merged with the updates dated before the month. Errors are null if there is too little to fit on.
+    The feed is merged into the stock once, and every month picks its rows from the stored versions.
     """
-    spark, stock = stock.sparkSession, unversioned(stock.select("advert_id", *CAR_FIELDS, "price"))
+    spark, stock = stock.sparkSession, stock.select("advert_id", *CAR_FIELDS, "price")
     updates = updates.withColumn("month_start", utc_period("updated_at", "month"))
     debuts = updates.groupBy("advert_id").agg(F.min("month_start").alias("month_start"))
     debuts = checkpointed(debuts.join(stock, "advert_id", "anti"))
     distinct = training_rows(clean(updates), "update_id", "advert_id", "month_start").dropDuplicates(["update_id"])
     tests = checkpointed(distinct.join(debuts, ["advert_id", "month_start"], "semi"))
+    versions = write_table(history(stock, updates, "month_start"), scratch_folder(spark, "backtest"), "versions")
 
     def measure(policy: str, adverts: DataFrame, cars: DataFrame) -> list[dict]:
         design = build_design(training_rows(clean(adverts), "advert_id"), [fold_from_id("advert_id")])
@@ -47,8 +50,7 @@ def backtest(stock: DataFrame, updates: DataFrame, settings: Settings = Ridge())
         return [row.asDict() | fitted for row in errors.collect()]
 
     def retrained(month: date) -> list[dict]:
-        known = upsert(stock, updates.where(F.col("month_start") < month))
-        return measure(RETRAINED, known, tests.where(F.col("month_start") == month))
+        return measure(RETRAINED, as_of(versions, F.lit(month)), tests.where(F.col("month_start") == month))
 
     months = [partial(retrained, month) for (month,) in tests.select("month_start").distinct().collect()]
     found = concurrently(spark, partial(measure, FROZEN, stock, tests), *months)
