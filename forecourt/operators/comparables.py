@@ -9,6 +9,9 @@ from forecourt.runtime import checkpointed
 KIND = ("mark", "model", "fuel", "age")
 COMPARABLES = 5
 
+# A task sorts the mileages of about this many adverts and cars.
+SORTED_ROWS = 2**18
+
 
 def with_comparables(cars: DataFrame, clean_adverts: DataFrame, count: int = COMPARABLES) -> DataFrame:
     """Add ``n_matches``, the adverts of a car's kind, and the ``count`` nearest of them as ``comparables``.
@@ -27,11 +30,13 @@ def with_comparables(cars: DataFrame, clean_adverts: DataFrame, count: int = COM
         .groupBy(*point)
         .agg(F.collect_list(F.struct("mileage", "advert_id", "price")).alias("offers"))
     )
-    around = Window.partitionBy(*KIND, "is_asked").orderBy("mileage").rowsBetween(1 - count, count)
-    so_far = Window.partitionBy(*KIND).orderBy("mileage", "is_asked")
-    throughout = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    matches = checkpointed(clean_adverts.groupBy(*KIND).agg(F.count("*").alias("n_matches")))
+    n_rows = (matches.agg(F.sum("n_matches")).first()[0] or 0) + cars.count()
+    n_tasks = max(cars.sparkSession.sparkContext.defaultParallelism, n_rows // SORTED_ROWS + 1)
+    on_offer = f"ignore nulls over (partition by {', '.join(KIND)} order by mileage, is_asked)"
+    near = [F.expr(f"{side}(offers, {step + 1}) {on_offer}") for side in ("lag", "lead") for step in range(count)]
     with_gaps = F.transform(
-        "near",
+        F.flatten(F.array_compact("near")),
         lambda offer: F.struct(
             F.abs(offer["mileage"] - F.col("mileage")).alias("mileage_gap"),
             offer["advert_id"].alias("advert_id"),
@@ -40,13 +45,12 @@ def with_comparables(cars: DataFrame, clean_adverts: DataFrame, count: int = COM
     )
     answers = checkpointed(
         offered.unionByName(cars.select(*point).dropna().distinct(), allowMissingColumns=True)
-        .repartition(*KIND)
+        .repartition(n_tasks, *KIND)
         .withColumn("is_asked", F.col("offers").isNull())
-        .withColumn("near", F.when(~F.col("is_asked"), F.flatten(F.collect_list("offers").over(around))))
-        .withColumn("near", F.coalesce(F.last("near", True).over(so_far), F.first("near", True).over(throughout)))
+        .withColumn("near", F.array(*near))
         .where("is_asked")
         .select(*point, F.slice(F.sort_array(with_gaps), 1, count).alias("comparables"))
-        .join(clean_adverts.groupBy(*KIND).agg(F.count("*").alias("n_matches")).hint("merge"), list(KIND))
+        .join(matches.hint("merge"), list(KIND))
     )
     size = answers.withColumn("key", F.concat(*KIND[:-1])).agg(table_bytes(5 * count + 8, "key")).first()[0] or 0
     return look_up(cars, Lookup(answers, tuple(point), size)).fillna({"n_matches": 0})
