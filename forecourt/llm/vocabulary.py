@@ -39,6 +39,8 @@ def pre_tokens(texts: pa.Array) -> tuple[pa.BinaryArray, pa.ListArray]:
     """
     data, origin = raw_bytes(texts)
     is_cut = _sure_starts(data)
+    # What follows a text has no say in how its last space is read.
+    is_cut[origin - 1] = False
     is_cut[origin] = True
     cuts = np.flatnonzero(is_cut)
     pieces = binary_array(np.diff(cuts), np.frombuffer(data, np.uint8)).dictionary_encode()
@@ -59,7 +61,8 @@ def _sure_starts(data: bytes) -> np.ndarray:
 def _split(pieces: pa.BinaryArray) -> tuple[pa.BinaryArray, pa.ListArray]:
     """Run the pattern over the pieces. One that opens with a sure start can be read on from the one before."""
     data, offsets = raw_bytes(pieces)
-    findall, stretches = regex.compile(SPLIT_PATTERN).findall, pairwise([0, *offsets[~_sure_starts(data)[offsets]]])
+    is_sure = _sure_starts(data)[offsets] & (np.diff(offsets, append=len(data)) > 1)
+    findall, stretches = regex.compile(SPLIT_PATTERN).findall, pairwise([0, *offsets[~is_sure]])
     found = chain.from_iterable(findall(data[start:end].decode(), concurrent=False) for start, end in stretches)
     matches = pa.array(found, pa.binary())
     words = matches.dictionary_encode()

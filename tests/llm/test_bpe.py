@@ -4,7 +4,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from forecourt.llm import bpe
@@ -25,6 +25,8 @@ def library(ranks):
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text("  \n\t\x1c\x85\xa0 　'stlre1٣.é—漢🙂\0", max_size=30), min_size=1, max_size=4))
+@example(texts=["\n", " ", "1"])
+@example(texts=["e\n ", "1"])
 def test_splitting_and_merging_equal_tiktoken(ranks, library, texts):
     words, positions = pre_tokens(pa.array(texts))
     ids = [merge(word, ranks) for word in words.to_pylist()]
